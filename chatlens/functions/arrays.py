@@ -55,6 +55,16 @@ def runs(values: Column) -> Column:
     return bind(values, of)
 
 
+def count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many elements of a sorted list are at most ``value``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(max_length.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get(ascending, n + step - 1) <= value, n + step).otherwise(n),
+    )
+
+
 def piece_offsets(pieces: Column, origin: Column) -> Column:
     """Where each of the non-empty ``pieces`` starts when they are laid end to end from ``origin``.
 

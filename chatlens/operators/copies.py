@@ -17,7 +17,8 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     content = F.to_json(F.struct(*rows.columns, "_partition"))
     return (
         rows.withColumn("_partition", F.spark_partition_id())
-        .groupBy(F.unhex(F.sha2(content, 224)).alias("row_key"))
+        .withColumn("row_key", F.unhex(F.sha2(content, 224)))
+        .groupBy("row_key")
         .agg(F.first(F.struct(*rows.columns)).alias("row"), F.count("*").alias("copies"))
         .select("row_key", "row.*", "copies")
     )

@@ -22,11 +22,8 @@ def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
 
 def number_messages(messages: DataFrame) -> DataFrame:
     """Messages as turns, numbered from 1 within their conversation by time and then id."""
-    known = distinct_messages(
-        messages.where(F.col("trans_id").isNotNull()),
-        *("trans_id", "sent_at", "agent_or_user", "speaker", "chat"),
-    )
-    order = [F.asc_nulls_last("sent_at"), "msg_id"]
+    known = messages.dropna(subset=["trans_id"]).dropDuplicates(["trans_id", "sent_at", "msg_id"])
+    order = [F.isnull("sent_at"), "sent_at", "msg_id"]
     return number_rows(known, "n_before", order, group=["trans_id"]).select(
         "msg_id",
         "trans_id",

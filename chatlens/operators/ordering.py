@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.functions.arrays import count_up_to, evaluated_once
 from chatlens.operators.joins import join_lookup
-from chatlens.session import materialize
+from chatlens.session import task_count
+
+_CUTS_PER_TASK = 16
+_MAX_CUTS = 50_000
 
 
 def top_per_group(
@@ -25,26 +29,36 @@ def top_per_group(
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[str | Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add column ``name``: the number of rows of the same group that come earlier in ``order``.
+    """Add column ``name``: the number of rows of the same group with a smaller, unique ``order``.
 
-    Rows are sorted into ranges of equal size, so a large group spans many tasks. Each task counts
-    its own rows, and only those counts, one per task and group, pass through a window.
+    A fixed number of rows, picked by hash, cut the sorted table into ranges, so a large group
+    spans many tasks. Rows are numbered within their range, in one shuffle. Only a group that holds
+    a cut needs the sizes of its earlier ranges, which makes at most two rows per cut to broadcast.
+    The sort columns are read three times and the others once.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    placed = materialize(
-        ranged.withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    keys = [*group, "_range"]
-    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
-    shifts = (
-        placed.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
-        .select(*keys, (so_far - F.col("_size") - F.col("_first")).alias("_shift"))
+    owner = F.xxhash64(F.lit(0), *group)
+    key = F.struct(owner.alias("owner"), F.struct(*order).alias("order"))
+    n_cuts = min(_CUTS_PER_TASK * task_count(rows.sparkSession), _MAX_CUTS)
+    cuts = _sorted_sample(rows.select(key.alias("key")), n_cuts)
+    placed = rows.withColumn("_range", evaluated_once(count_up_to(cuts, key, n_cuts)))
+
+    ranges = [*group, "_range"]
+    below, above = (F.get(cuts["owner"], F.col("_range") + side) for side in (-1, 0))
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
+    earlier = (
+        placed.where((owner == below) | (owner == above))
+        .groupBy(*ranges)
+        .count()
+        .select(*ranges, (so_far - F.col("count")).alias("_earlier"))
     )
-    if not group:
-        shifts = F.broadcast(shifts)  # one row per task
-    return join_lookup(placed, shifts, keys).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    within = F.row_number().over(Window.partitionBy(*ranges).orderBy(*order)) - 1
+    return join_lookup(placed, F.broadcast(earlier), ranges, "left").select(
+        *rows.columns, (F.coalesce("_earlier", F.lit(0)) + within).alias(name)
     )
+
+
+def _sorted_sample(keys: DataFrame, n: int) -> Column:
+    """Up to ``n`` values of ``key`` as a sorted constant, which no task has to copy per row."""
+    picked = keys.orderBy(F.xxhash64("key")).limit(n).agg(F.collect_list("key").alias("keys"))
+    as_text = picked.select(F.to_json("keys")).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_text), picked.schema["keys"].dataType))

@@ -117,9 +117,9 @@ def collocations(transcripts: DataFrame, stop_words: DataFrame, min_pairs: int =
     for side in pairs.columns:
         totals = counts.groupBy(side).agg(F.sum("n_pairs").alias(f"{side}_pairs"))
         frequent = join_lookup(frequent, totals, [side])
-    given_first = F.col("n_pairs") / F.col("first_word_pairs")
-    by_chance = F.col("second_word_pairs") / _total(counts, "n_pairs")
-    return frequent.select(*counts.columns, (given_first / by_chance).alias("lift"))
+    observed = F.col("n_pairs").cast("double") * _total(counts, "n_pairs")
+    by_chance = F.col("first_word_pairs").cast("double") * F.col("second_word_pairs")
+    return frequent.select(*counts.columns, (observed / by_chance).alias("lift"))
 
 
 def frequent_terms(

@@ -89,7 +89,7 @@ def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a close FAQ for every customer question; null where nothing can be said."""
-    faqs = faq_lemmas(spark, data_dir)
+    faqs = materialize(inputs.faq_lemmas(spark, data_dir))
     model = ConceptModel.fit(faqs)
     by_customer = normalize_party(F.col("agent_or_user")) == USER
     asking = input_table(spark, data_dir, "chat_messages").where(
@@ -124,12 +124,6 @@ def full_vocabulary_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectrum(materialize(chats))
 
 
-def faq_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored content lemmas of the FAQs, from which their concept model is fitted."""
-    faqs = files.read_faq_documents(spark, data_dir).select("line_id", "text")
-    return materialize(inputs.lemmas_of(faqs, data_dir))
-
-
 def _note_model(spark: SparkSession, data_dir: str) -> tuple[ConceptModel, DataFrame]:
     notes = materialize(inputs.note_lemmas(spark, data_dir))
     return ConceptModel.fit(notes), notes

@@ -8,7 +8,7 @@ from chatlens.operators.messages import distinct_messages
 from chatlens.operators.terms import content_lemmas, content_words
 from chatlens.operators.versions import current_versions
 from chatlens.session import spread
-from chatlens.sources.documents import adhoc_documents
+from chatlens.sources.documents import adhoc_documents, faq_documents
 from chatlens.sources.tables import input_table
 
 
@@ -58,6 +58,12 @@ def note_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return lemmas_of(adhoc_documents(input_table(spark, data_dir, "adhoc_lines")), data_dir)
 
 
+def faq_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The FAQs as concept analysis sees them."""
+    faqs = faq_documents(input_table(spark, data_dir, "faq_lines"))
+    return lemmas_of(faqs.select("line_id", "text"), data_dir)
+
+
 def note_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case notes as topic modelling sees them."""
     notes = adhoc_documents(spread(input_table(spark, data_dir, "adhoc_lines")), strict=True)

@@ -24,19 +24,23 @@ _UNPACKED = "file_name string, raw_line binary, fault string"
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_name`` and ``archive_bytes`` of the archives whose plain file is absent or empty.
+    """``archive_name`` and ``archive_bytes`` of the archives whose plain file is absent.
 
-    Finding the plain files lists their names only. Spark holds each archive in memory, up to
-    2 GB, so the work is shared out by the number of archives.
+    Plain files are only listed, not read. Spark holds each archive in memory, up to 2 GB, so the
+    work is shared out by the number of archives.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .select(file_name_below(spark, folder).alias("name"), "content")
-    )
-    archives = files.where(F.col("name").endswith(ARCHIVE_SUFFIX))
-    unpacked = files.select(F.concat("name", F.lit(ARCHIVE_SUFFIX)).alias("name"))
-    return archives.join(unpacked, "name", "left_anti").toDF("archive_name", "archive_bytes")
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    name, is_archive = F.col("archive_name"), F.col("archive_name").endswith(ARCHIVE_SUFFIX)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = uris.select(file_name_below(spark, folder, "uri").alias("archive_name"))
+    scanned = scan.select(
+        file_name_below(spark, folder).alias("archive_name"), F.col("content").alias("archive_bytes")
+    ).where(is_archive)
+    # The scan passes over empty files, which must be reported like any other broken archive.
+    empty = listed.where(is_archive).subtract(scanned.select(name))
+    archives = scanned.unionByName(empty.withColumn("archive_bytes", F.lit(b"")))
+    shadowed = listed.select(F.concat(name, F.lit(ARCHIVE_SUFFIX)).alias("archive_name"))
+    return archives.join(shadowed.intersect(listed), "archive_name", "left_anti")
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:

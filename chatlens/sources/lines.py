@@ -20,11 +20,14 @@ BAD_FIELDS = "bad_fields"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def file_name_below(spark: SparkSession, folder: str) -> Column:
-    """The path of the scanned file within ``folder``. A folder of part files counts as one file."""
+def file_name_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path within ``folder`` of the file that is scanned, or that column ``uri`` names.
+
+    A folder of part files counts as one file.
+    """
     below = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folders.depth(spark, folder)}}}/(.*)"
-    relative = F.regexp_extract("_metadata.file_path", below, 1)
-    name = F.coalesce(F.nullif(relative, F.lit("")), "_metadata.file_name")
+    relative = F.nullif(F.regexp_extract(uri, below, 1), F.lit(""))
+    name = F.coalesce(relative, F.substring_index(uri, "/", -1))
     whole = F.regexp_replace(name, r"/part-[^/]*\z", "")
     return F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
 
