@@ -70,7 +70,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     command(
         "build",
         build_chat_tables,
-        *("input_folder", "output_folder"),
+        "input_folder",
+        "output_folder",
         lexicon_path=str,
         gazetteer_path=str,
         reload=bool,
@@ -79,7 +80,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     command(
         "concepts",
         run_concept_job,
-        *("input_path", "report_folder"),
+        "input_path",
+        "report_folder",
         stop_words_path=str,
         lexicon_path=str,
         model_path=str,
@@ -92,7 +94,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     command(
         "topics",
         run_topic_job,
-        *("input_path", "output_folder"),
+        "input_path",
+        "output_folder",
         stop_words_path=str,
         model_path=str,
         n_topics=int,
@@ -100,6 +103,7 @@ def _argument_parser() -> argparse.ArgumentParser:
         vocabulary_size=int,
         seed=int,
         with_counts=bool,
+        max_iter=int,
     )
     query = command("query", run_query, output=str, show=int)
     query.add_argument("name", choices=available_queries(), metavar="name")

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SHORT_LIST = 100
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
@@ -68,16 +70,28 @@ def count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
 def piece_offsets(pieces: Column, origin: Column) -> Column:
     """Where each of the non-empty ``pieces`` starts when they are laid end to end from ``origin``.
 
-    Every piece is expanded to one slot per code point, and the first slots are kept. Unlike a
-    running sum that appends to a list, this stays linear for very long texts.
+    A running sum copies its list at every step, which is fastest for a sentence but quadratic for
+    a book. A long list is instead expanded to a slot per code point, of which the first are kept.
     """
-    slots = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.lit(1), F.length(piece))))
-    return bind(
-        origin,
-        lambda first: F.array_compact(
-            F.transform(slots, lambda slot, at: F.when(slot == 1, first + at))
-        ),
-    )
+
+    def by_running_sum(lengths: Column) -> Column:
+        ends = F.aggregate(
+            lengths,
+            F.array(origin),
+            lambda sums, length: F.concat(sums, F.array(F.element_at(sums, -1) + length)),
+        )
+        return F.slice(ends, 1, F.array_size(lengths))
+
+    def by_slots(lengths: Column, first: Column) -> Column:
+        slots = F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(1), length)))
+        return F.array_compact(F.transform(slots, lambda slot, at: F.when(slot == 1, first + at)))
+
+    def offsets(lengths: Column) -> Column:
+        is_short = F.array_size(lengths) <= _SHORT_LIST
+        long_way = bind(origin, lambda first: by_slots(lengths, first))
+        return F.when(is_short, by_running_sum(lengths)).otherwise(long_way)
+
+    return bind(F.transform(pieces, F.length), offsets)
 
 
 def collect_in_order(value: Column, order: Column) -> Column:

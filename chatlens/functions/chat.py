@@ -45,7 +45,7 @@ def turn_name(raw_turn: Column) -> Column:
 
 def turn_text(raw_turn: Column) -> Column:
     """What was said, without outer spaces."""
-    return F.trim(F.regexp_extract(raw_turn, TURN_WITH_BRACKETS, _TEXT_GROUP))
+    return F.trim(F.regexp_replace(raw_turn, rf"\A{MARKER}", ""))
 
 
 def parties(chat: Column) -> Column:

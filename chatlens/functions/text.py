@@ -79,8 +79,8 @@ def is_capitalised(text: Column) -> Column:
 
 
 def starts_with_digit(text: Column) -> Column:
-    """Whether a text starts with a decimal digit of any script."""
-    return text.rlike(r"\A\p{Nd}")
+    """Whether a text starts with a decimal digit of any script. ASCII needs no pattern."""
+    return F.when(text < "\x80", (text >= "0") & (text < ":")).otherwise(text.rlike(r"\A\p{Nd}"))
 
 
 def words(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import DenseVector
 from pyspark.mllib.linalg.distributed import RowMatrix
@@ -86,7 +87,7 @@ class ConceptModel:
         save_table(self._to_frame(spark).coalesce(1), path)
 
     def factors(self, spark: SparkSession) -> DataFrame:
-        """``concept``, ``sigma``, ``term_id``, ``term`` and ``weight`` for every concept and term."""
+        """Every ``weight``, with its ``concept``, ``sigma``, ``term_id`` and ``term``."""
         entries = F.posexplode("weights").alias("concept", "weight")
         sigma = F.get("sigmas", F.col("concept")).alias("sigma")
         exploded = self._to_frame(spark).select("term_id", "term", "sigmas", entries)
@@ -97,7 +98,7 @@ class ConceptModel:
         return ConceptModel(self.vocabulary, self.sigmas[:n_concepts], self.weights[:, :n_concepts])
 
     def top_terms(self, spark: SparkSession, n_concepts: int = 10, n_terms: int = 10) -> DataFrame:
-        """``concept``, ``rank``, ``term``, ``weight``: the highest weights of the first concepts."""
+        """The terms with the highest signed weights in the first concepts, ranked from 1."""
         factors = self.leading(n_concepts).factors(spark)
         ranked = top_per_group(factors, ["concept"], [_rounded_weight().desc(), "term_id"], n_terms)
         return ranked.select("concept", "rank", "term", "weight")
@@ -126,9 +127,11 @@ class ConceptModel:
         """
         vectors = self.weights * self.sigmas
         lengths = np.linalg.norm(vectors, axis=1)
-        usable = sorted(np.flatnonzero(lengths >= NEGLIGIBLE), key=self.vocabulary.terms.__getitem__)
-        names = pa.array([self.vocabulary.terms[at] for at in usable], pa.string())
-        space = spark.sparkContext.broadcast((names, vectors[usable] / lengths[usable, None]))
+        names = pa.array(self.vocabulary.terms, pa.string())
+        by_name = pc.sort_indices(names).to_numpy()
+        usable = by_name[lengths[by_name] >= NEGLIGIBLE]
+        units = vectors[usable] / lengths[usable, None]
+        space = spark.sparkContext.broadcast((names.take(usable), units))
 
         def relate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, directions = space.value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.chat import transcript_id
 from chatlens.functions.text import squeeze_white_space
 from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
-from chatlens.operators.relations import dependency_path, dependent_lemmas, mention_pairs
+from chatlens.operators.relations import mention_pairs
 from chatlens.session import materialize
 
 CUE_CONFIDENCE = 0.9
@@ -79,24 +79,21 @@ def _statements(
 
     Where the gazetteer is unanimous about a name, its type overrules the annotator's.
     """
-    top, a, b = F.col("top"), F.col("a.token"), F.col("b.token")
-    case_a, case_b = dependent_lemmas(a, "case"), dependent_lemmas(b, "case")
-    link = F.when(top == a, case_b).when(top == b, case_a)
+    top, before_a, before_b = F.col("top.token"), F.col("a.preposition"), F.col("b.preposition")
+    link = F.when(top == F.col("a.token"), before_b).when(top == F.col("b.token"), before_a)
     pairs = (
         mention_pairs(sentences.distinct())
-        .where(dependent_lemmas(top, "neg") == "")
+        .where(~F.col("top.negated"))
         .select(
             transcript_id(F.col("doc_id")).alias("trans_id"),
             *(F.lower(f"{side}.text").alias(f"name_{side}") for side in "ab"),
             *(F.col(f"{side}.type").alias(f"type_{side}") for side in "ab"),
-            F.concat_ws("/", case_a, dependency_path(), case_b).alias("pattern"),
-            link.otherwise(F.lower(F.element_at("lemmas", top))).alias("link"),
+            F.concat_ws("/", before_a, "dep_path", before_b).alias("pattern"),
+            link.otherwise(F.lower("top.lemma")).alias("link"),
         )
     )
-    listed = (
-        gazetteer.groupBy(squeeze_white_space(F.lower("phrase")))
-        .agg(F.when(F.min("tag") == F.max("tag"), F.min("tag")))
-    )
+    unanimous = F.when(F.min("tag") == F.max("tag"), F.min("tag"))
+    listed = gazetteer.groupBy(squeeze_white_space(F.lower("phrase"))).agg(unanimous)
     small = fits_broadcast(gazetteer)
     for side in "ab":
         lookup = broadcast_if(small, listed.toDF(f"name_{side}", "listed_type"))

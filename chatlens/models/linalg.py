@@ -15,7 +15,9 @@ from chatlens.session import task_count
 
 _STRIPE = 2**16
 _STRIPES = "stripe int, cells binary, sums binary"
-_DENSE_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
+_DENSE_BLOCK_ROWS = 2_048
+_FEW_CELLS = 2**18
 
 
 class SparseRows(NamedTuple):
@@ -40,13 +42,17 @@ class SparseRows(NamedTuple):
     def dot(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Equal rows give equal results, to the last bit."""
         longest_first = np.argsort(-self.lengths, kind="stable")
-        starts = (np.cumsum(self.lengths) - self.lengths)[longest_first]
-        n_longer = len(starts) - np.cumsum(np.bincount(self.lengths))
-        sums = np.zeros((len(starts), dense.shape[1]), dense.dtype)
-        for step, n_rows in enumerate(n_longer[:-1]):
-            at = starts[:n_rows] + step
-            sums[:n_rows] += self.values[at, None] * dense[self.columns[at]]
-        return sums[np.argsort(longest_first)]
+        starts = np.cumsum(self.lengths) - self.lengths
+        product = np.zeros((len(starts), dense.shape[1]), dense.dtype)
+        for first in range(0, len(starts), _BLOCK_ROWS):
+            rows = longest_first[first : first + _BLOCK_ROWS]
+            sums, row_starts = product[rows], starts[rows]
+            n_longer = len(rows) - np.cumsum(np.bincount(self.lengths[rows]))
+            for step, n_rows in enumerate(n_longer[:-1]):
+                at = row_starts[:n_rows] + step
+                sums[:n_rows] += self.values[at, None] * dense[self.columns[at]]
+            product[rows] = sums
+        return product
 
     def add_half_gram(self, half: np.ndarray) -> None:
         """Add to a square matrix, so that it plus its transpose gains this batch's Gram matrix.
@@ -93,8 +99,8 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Let ``add_batch`` add every batch of ``rows`` into an array of ``shape``; return the sum.
 
-    Each task keeps one array. Its non-zero cells are shuffled in stripes and added up on the
-    cluster, so what comes back is one array however many tasks there are.
+    Each task keeps one array. Unless these are tiny all together, their non-zero cells are
+    shuffled in stripes and added up on the cluster, so that only one array comes back.
     """
     n_stripes = math.ceil(math.prod(shape) / _STRIPE)
 
@@ -102,12 +108,13 @@ def sum_over_tasks(
         for stripe, sums in stripes:
             cells = np.flatnonzero(sums).astype(np.uint16)
             if len(cells):
-                packed = [pa.array([stripe], pa.int32()), [cells.tobytes()], [sums[cells].tobytes()]]
+                packed = [np.int32([stripe]), [cells.tobytes()], [sums[cells].tobytes()]]
                 yield pa.record_batch(packed, ["stripe", "cells", "sums"])
 
     def unpack(packed: Iterable, into) -> None:
         for row in packed:
-            into[row["stripe"]][np.frombuffer(row["cells"], np.uint16)] += np.frombuffer(row["sums"])
+            cells = np.frombuffer(row["cells"], np.uint16)
+            into[row["stripe"]][cells] += np.frombuffer(row["sums"])
 
     def new_total() -> tuple[np.ndarray, np.ndarray]:
         stripes = np.zeros((n_stripes, _STRIPE))
@@ -127,9 +134,11 @@ def sum_over_tasks(
 
     n_tasks = task_count(rows.sparkSession)
     partial_sums = rows.coalesce(n_tasks).mapInArrow(add_rows, _STRIPES)
-    by_stripe = partial_sums.repartitionById(min(n_tasks, n_stripes), "stripe")
+    if n_tasks * math.prod(shape) > _FEW_CELLS:
+        by_stripe = partial_sums.repartitionById(min(n_tasks, n_stripes), "stripe")
+        partial_sums = by_stripe.mapInArrow(add_stripes, _STRIPES)
     stripes, total = new_total()
-    unpack(by_stripe.mapInArrow(add_stripes, _STRIPES).collect(), stripes)
+    unpack(partial_sums.collect(), stripes)
     return total
 
 

@@ -6,7 +6,7 @@ Both sides are tables of a unique ``key`` and a ``vector``. Results have ``key``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +65,8 @@ class CellSearch:
     def neighbours(self, queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
         """``n`` close items for every query, or all items if there are fewer."""
         # No query can use more than n items of one direction, so further copies are redundant.
-        direction = F.sha2(F.col("vector").cast("string"), 224)
-        candidates = top_per_group(_compact(items), [direction], ["key"], n)
+        direction = [F.xxhash64("vector"), F.hash("vector")]
+        candidates = top_per_group(_compact(items), direction, ["key"], n)
         return self._search(_compact(queries), materialize(candidates), n, level=0)
 
     def other_neighbours(self, items: DataFrame, n: int) -> DataFrame:
@@ -85,10 +85,11 @@ class CellSearch:
             leads = lottery <= max(lowest, -(2**63) + 2**64 // self.cell_size)
             locate = self._locator(items.where(leads), level)
             own_cell = F.when(leads, F.array("key")).otherwise(F.col("cells"))
-            askers, members = locate(queries, probes), locate(items, 1).withColumn("cells", own_cell)
+            askers = locate(queries, probes)
+            members = locate(items, 1).withColumn("cells", own_cell)
         return _best(self._compare_in_cells(askers, members, n), n)
 
-    def _locator(self, leaders: DataFrame, level: int):
+    def _locator(self, leaders: DataFrame, level: int) -> Callable[[DataFrame, int], DataFrame]:
         """A function that adds ``cells``, the keys of a row's closest leaders."""
         few = leaders.select("key", "vector").limit(self.max_leaders + 1).toArrow()
 
@@ -98,6 +99,7 @@ class CellSearch:
             return rows.join(closest.agg(F.collect_list("neighbour").alias("cells")), "key")
 
         if len(few) > self.max_leaders:
+            leaders = materialize(leaders)
             return by_search
         few = few.sort_by("key")
         context = leaders.sparkSession.sparkContext

@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.arrays import runs
 from chatlens.models.concepts import MIN_DOC_FREQ, NEGLIGIBLE
 from chatlens.models.linalg import SparseRows, sum_over_tasks
-from chatlens.operators.joins import join_by_frequency
-from chatlens.operators.terms import term_frequencies, with_idf
+from chatlens.operators.terms import term_frequencies, weighted_terms, with_idf
 from chatlens.session import materialize, task_count
 
 ENTRIES_PER_BLOCK = 500_000
@@ -37,22 +35,19 @@ def spectrum(documents: DataFrame, n_values: int = 100, tolerance: float = 0.04)
     """
     weights = with_idf(materialize(term_frequencies(documents)))
     weights = weights.where(F.col("doc_freq") >= MIN_DOC_FREQ)
-    counts = (
-        documents.withColumn("document", F.monotonically_increasing_id())
-        .select("document", F.inline(runs(F.sort_array("terms"))))
-        .withColumnRenamed("value", "term")
-    )
+    numbered = documents.select(F.monotonically_increasing_id().alias("document"), "terms")
     entries = materialize(
-        join_by_frequency(counts, weights, ["term"], "doc_freq").select(
+        weighted_terms(numbered, weights).select(
             "document",
             F.xxhash64("term").alias("term"),
-            (F.col("length") * F.col("idf")).alias("weight"),
+            (F.col("tf") * F.col("idf")).alias("weight"),
+            (F.col("corpus_freq") * F.col("idf") ** 2).alias("heft"),
         )
     )
     n_entries, energy, n_terms = entries.agg(
         F.count("*"), F.sum(F.col("weight") ** 2), weights.agg(F.count("*")).scalar()
     ).first()
-    sigmas = singular_values(entries, n_entries, n_values, tolerance) if energy else np.zeros(0)
+    sigmas = _singular_values(entries, n_entries, n_values, tolerance) if energy else np.zeros(0)
     report = {
         "concept": np.arange(len(sigmas), dtype=np.int32),
         "n_terms": np.full(len(sigmas), n_terms),
@@ -62,7 +57,7 @@ def spectrum(documents: DataFrame, n_values: int = 100, tolerance: float = 0.04)
     return documents.sparkSession.createDataFrame(pa.table(report))
 
 
-def singular_values(
+def _singular_values(
     entries: DataFrame, n_entries: int, n_values: int, tolerance: float
 ) -> np.ndarray:
     """The largest singular values of a matrix stored as ``document``, ``term`` and ``weight``."""
@@ -95,28 +90,31 @@ def singular_values(
 
 
 def _start(block: pa.Table, width: int) -> pa.Table:
-    """Give every document of a block a random vector, and pass those on to its terms."""
-    block = block.sort_by([("document", "ascending"), ("term", "ascending")])
-    random = np.random.default_rng(block["block"][0].as_py())
-    return _to_terms(block, random.standard_normal((len(block["document"].unique()), width)))
+    """Begin with pseudo-random term vectors, which every block derives alike from the term's hash.
+
+    Heavier terms get longer vectors, which saves about one pass.
+    """
+    terms, first = np.unique(block["term"].to_numpy(), return_index=True)
+    multipliers = np.random.default_rng(0).integers(2**63, size=width) | 1
+    uniform = terms[:, None] * multipliers / 2**63
+    return _multiply(block, uniform * block["heft"].to_numpy()[first, None], np.eye(width))
 
 
 def _stepper(basis: np.ndarray):
     def step(block: pa.Table, term_vectors: pa.Table) -> pa.Table:
-        """Multiply a block by the orthonormalised vectors of its terms, and pass the result back."""
-        block = block.sort_by([("document", "ascending"), ("term", "ascending")])
-        rows, columns = (_dense_ids(block[name])[1] for name in ("document", "term"))
-        matrix = SparseRows.from_entries(rows, columns, block["weight"].to_numpy())
-        return _to_terms(block, matrix.dot(_unpack(term_vectors.sort_by("term"))) @ basis)
+        return _multiply(block, _unpack(term_vectors.sort_by("term")), basis)
 
     return step
 
 
-def _to_terms(block: pa.Table, document_vectors: np.ndarray) -> pa.Table:
+def _multiply(block: pa.Table, term_vectors: np.ndarray, basis: np.ndarray) -> pa.Table:
+    """Take the vectors of a block's terms to its documents, change basis, and take them back."""
     (_, rows), (terms, columns) = _dense_ids(block["document"]), _dense_ids(block["term"])
-    sums = SparseRows.from_entries(columns, rows, block["weight"].to_numpy()).dot(document_vectors)
-    vectors = _pack(pa.repeat(block["block"][0], len(terms)), terms, sums)
-    return pa.concat_tables([vectors, _pack_gram(_DOCUMENT_SIDE, document_vectors)])
+    weights = block["weight"].to_numpy()
+    document_vectors = SparseRows.from_entries(rows, columns, weights).dot(term_vectors) @ basis
+    sums = SparseRows.from_entries(columns, rows, weights).dot(document_vectors)
+    shares = _pack(pa.repeat(block["block"][0], len(terms)), terms, sums)
+    return pa.concat_tables([shares, _pack_gram(_DOCUMENT_SIDE, document_vectors)])
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
@@ -127,7 +125,8 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     if not len(shares):
         return grams
     _, term = _dense_ids(shares["term"])
-    sums = SparseRows.from_entries(term, np.arange(len(term)), np.ones(len(term))).dot(_unpack(shares))
+    belonging = SparseRows.from_entries(term, np.arange(len(term)), np.ones(len(term)))
+    sums = belonging.dot(_unpack(shares))
     answers = _pack(shares["block"], shares["term"], sums[term])
     return pa.concat_tables([answers, grams, _pack_gram(_TERM_SIDE, sums)])
 

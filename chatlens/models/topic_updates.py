@@ -22,6 +22,7 @@ TOPIC_COUNTS = "term string, counts array<double>"
 _TERM_PRIOR = 0.05
 _TOPIC_PRIOR = 0.1
 _MIXTURE_STEPS = 20
+_FIRST_ITERATIONS = 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,7 +41,8 @@ class TopicCounts:
 
     def to_arrow(self) -> pa.Table:
         """The columns of ``TOPIC_COUNTS``."""
-        return pa.table({"term": pa.array(self.terms, pa.string()), "counts": to_lists(self.counts)})
+        terms = pa.array(self.terms, pa.string())
+        return pa.table({"term": terms, "counts": to_lists(self.counts)})
 
     def learn(
         self,
@@ -65,9 +67,7 @@ class TopicCounts:
 
         counts = remembered = memory * self.over(terms)
         if not self.terms:
-            n_topics = self.counts.shape[1]
-            first = TopicModel.fit_vectors(training_vectors(documents, fresh), fresh, n_topics, seed=seed)
-            counts = TopicCounts(fresh.terms, first.lda.topicsMatrix().toArray()).over(terms)
+            counts = _first_topics(documents, fresh, self.counts.shape[1], seed).over(terms)
         for _ in range(passes):
             counts = remembered + _expected_counts(vectors, _probabilities(counts))
         return TopicCounts(terms, counts)
@@ -90,6 +90,14 @@ class TopicCounts:
         return ["|".join(self.terms[at] for at in ids) for ids in heaviest]
 
 
+def _first_topics(
+    documents: DataFrame, vocabulary: Vocabulary, n_topics: int, seed: int
+) -> TopicCounts:
+    vectors = training_vectors(documents, vocabulary)
+    model = TopicModel.fit_vectors(vectors, vocabulary, n_topics, _FIRST_ITERATIONS, seed)
+    return TopicCounts(vocabulary.terms, model.lda.topicsMatrix().toArray())
+
+
 def _probabilities(counts: np.ndarray) -> np.ndarray:
     return (counts + _TERM_PRIOR) / (counts + _TERM_PRIOR).sum(axis=0)
 

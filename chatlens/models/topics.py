@@ -1,4 +1,4 @@
-"""Topic models: latent Dirichlet allocation by online variational inference (Hoffman et al., 2010)."""
+"""Latent Dirichlet allocation by online variational inference (Hoffman et al., 2010)."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from chatlens.models.linalg import gram_matrix
 from chatlens.models.vocabulary import VOCABULARY, Vocabulary
 from chatlens.operators.copies import canonical_order
 from chatlens.session import materialize
-from chatlens.sources.tables import read_table, save_table
+from chatlens.sources.tables import empty_table, read_table, save_table, small_table
 
 N_TOPICS = 2
 ITERATIONS = 100
@@ -39,8 +39,9 @@ def sampling_rate(n_documents: int, iterations: int = ITERATIONS) -> float:
 
 def training_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The count vectors of the documents, laid out so that a seed always draws the same samples."""
-    n_partitions = max(_MIN_PARTITIONS, math.ceil(sum(vocabulary.doc_freq) / _ENTRIES_PER_PARTITION))
-    return materialize(canonical_order(vocabulary.vectorize(documents.select("terms")), n_partitions))
+    n_partitions = math.ceil(sum(vocabulary.doc_freq) / _ENTRIES_PER_PARTITION)
+    vectors = vocabulary.vectorize(documents.select("terms"))
+    return materialize(canonical_order(vectors, max(n_partitions, _MIN_PARTITIONS)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +90,8 @@ class TopicModel:
             k=n_topics,
             maxIter=max_iter or iterations,
             subsamplingRate=sampling_rate(vocabulary.n_documents, iterations),
+            # MLlib's default suits thousands of iterations; with fewer it leaves topics unused.
+            learningOffset=iterations,
             seed=seed,
         )
         return cls(vocabulary, n_topics, estimator.fit(vectors))
@@ -125,7 +128,7 @@ class TopicModel:
         return ["|".join(self.vocabulary.terms[at] for at in ids) for ids in self.top_term_ids(n)]
 
     def top_terms(self, spark: SparkSession, n: int = 10) -> DataFrame:
-        """``topic``, ``rank``, ``term`` and ``weight`` of the ``n`` heaviest terms of each topic."""
+        """``rank``, ``term`` and ``weight`` of the ``n`` heaviest terms of each ``topic``."""
         ids = self.top_term_ids(n)
         topic, place = np.indices(ids.shape, dtype=np.int32)
         ranked = {
@@ -200,7 +203,7 @@ def choose_topic_count(
     report = "n_topics int, topic int, top_terms string, coherence double, chosen boolean"
     vocabulary = Vocabulary.fit(documents, vocabulary_size)
     if len(vocabulary) < 2:
-        return None, spark.createDataFrame([], report)
+        return None, empty_table(spark, report)
     vectors = training_vectors(documents, vocabulary)
 
     def fit(n_topics: int) -> TopicModel:
@@ -212,8 +215,8 @@ def choose_topic_count(
     scores = coherences(models, documents)
     best = models[int(np.argmax([score.mean() for score in scores]))]
     rows = [
-        (model.n_topics, topic, label, float(score[topic]), model is best)
+        (model.n_topics, topic, label, score[topic], model is best)
         for model, score in zip(models, scores)
         for topic, label in enumerate(model.labels())
     ]
-    return best, spark.createDataFrame(rows, report)
+    return best, small_table(spark, rows, report)

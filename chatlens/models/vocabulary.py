@@ -18,6 +18,8 @@ from chatlens.operators.terms import term_frequencies
 MAX_TERMS = 500_000
 VOCABULARY = "term_id int, term string, corpus_freq bigint, doc_freq bigint, idf double"
 
+_COUNTED = ("term", "corpus_freq", "doc_freq")
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -41,19 +43,15 @@ class Vocabulary:
         if not 0 < size <= MAX_TERMS:
             raise ValueError(f"the vocabulary size must be between 1 and {MAX_TERMS}")
         is_total = F.col("term").isNull()
-        rows = (
+        table = (
             term_frequencies(documents)
             .where(is_total | (F.col("doc_freq") >= min_doc_freq))
             .orderBy(is_total.desc(), F.desc("corpus_freq"), "term")
             .limit(size + 1)
-            .collect()
-        )
-        return cls(
-            terms=[row.term for row in rows[1:]],
-            corpus_freq=[row.corpus_freq for row in rows[1:]],
-            doc_freq=[row.doc_freq for row in rows[1:]],
-            n_documents=rows[0].doc_freq if rows else 0,
+            .toArrow()
         )
+        columns = (table[name][1:].to_pylist() for name in _COUNTED)
+        return cls(*columns, n_documents=table["doc_freq"][0].as_py() if len(table) else 0)
 
     @classmethod
     def of(cls, terms: Sequence[str]) -> Vocabulary:
@@ -63,7 +61,7 @@ class Vocabulary:
     @classmethod
     def from_arrow(cls, table: pa.Table) -> Vocabulary:
         """The inverse of :meth:`to_arrow`, for rows in the order of their ids."""
-        columns = (table[name].to_pylist() for name in ("term", "corpus_freq", "doc_freq"))
+        columns = (table[name].to_pylist() for name in _COUNTED)
         return cls(*columns, table["n_documents"][0].as_py() if len(table) else 0)
 
     def __len__(self) -> int:
@@ -99,7 +97,7 @@ class Vocabulary:
         return self._vectorizer.transform(documents).drop("terms")
 
     def sparse_counts(self, documents: DataFrame) -> DataFrame:
-        """Replace ``terms`` by the ascending term ids, ``indices``, and their counts, ``values``."""
+        """Replace ``terms`` by ``indices``, the ascending term ids, and ``values``, the counts."""
         parts = F.unwrap_udt("features")
         columns = {"indices": F.coalesce(parts["indices"], F.array()), "values": parts["values"]}
         return self.vectorize(documents).withColumns(columns).drop("features")
@@ -110,7 +108,7 @@ class Vocabulary:
         return rows.join(F.broadcast(labels), "term_id")
 
     def tfidf(self, documents: DataFrame) -> DataFrame:
-        """Replace ``terms`` by a row per known term: ``term_id``, ``term``, ``tf`` and ``tfidf``."""
+        """Replace ``terms`` by rows of ``term_id``, ``term``, ``tf`` and ``tfidf``."""
         others = [column for column in documents.columns if column != "terms"]
         entries = F.inline(F.arrays_zip("indices", "values")).alias("term_id", "tf")
         return self.label_terms(self.sparse_counts(documents).select(*others, entries)).select(

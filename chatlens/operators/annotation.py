@@ -126,7 +126,7 @@ def _entity_claims(
 
     Each token claims the tag of its own shape, and each phrase claims the tokens it covers. The
     lowest ``precedence`` should win. Only phrase lengths that occur for a first word are tried, so
-    most tokens cost one lookup. Column ``sent_once`` is kept on claims of the first token only.
+    most tokens cost one lookup. Column ``sent_once`` is kept only where the text starts.
     """
     small = fits_broadcast(gazetteer)
     entries = gazetteer.where(F.col("tag").isNotNull()).select(
@@ -138,30 +138,32 @@ def _entity_claims(
     phrases = entries.groupBy(_phrase_key(F.col("words")).alias("phrase")).agg(
         F.min("tag").alias("phrase_tag")
     )
-
-    tokens, start, length, at = F.col("tokens"), F.col("_start"), F.col("_length"), F.col("_at")
-    fits = (length > 0) & (start + length <= F.array_size(tokens))
-    candidate = F.when(fits, _phrase_key(F.slice(tokens, start + 1, length)))
-    shape_tag = T.guess_entity_tag(F.get(tokens, at - 1), F.get(tokens, at), F.get(tokens, at + 1))
-    others = [
-        F.when(at == 0, F.col(column)).alias(column) if column == sent_once else column
-        for column in units.columns
-        if column != "tokens"
-    ]
+    longest = entries.agg(F.greatest(F.max(F.array_size("words")), F.lit(1))).scalar()
+
+    tokens, start, length, step = F.col("tokens"), F.col("_start"), F.col("_length"), F.col("_step")
+    others = [column for column in units.columns if column != "tokens"]
+    starts = units.select("*", F.posexplode_outer(tokens).alias("_start", "_first")).select(
+        *(F.when(start == 0, F.col(c)).alias(c) if c == sent_once else c for c in others),
+        start,
+        "_first",
+        F.slice(tokens, start + 1, longest).alias("_ahead"),
+        T.guess_entity_tag(*(F.get(tokens, start + side) for side in (-1, 0, 1))).alias("_shape"),
+    )
+    fits = length.between(1, F.array_size("_ahead"))
+    candidate = F.when(fits, _phrase_key(F.slice("_ahead", 1, length)))
     return (
-        units.select("*", F.posexplode_outer(tokens).alias("_start", "_first"))
-        .where(start.isNotNull())
+        starts.where(start.isNotNull())
         .join(broadcast_if(small, openings), F.lower("_first") == F.col("opening"), "left")
         .withColumn("_length", F.explode(F.coalesce("lengths", F.array(F.lit(0)))))
         .join(broadcast_if(small, phrases), candidate == F.col("phrase"), "left")
         .where((length == 0) | F.col("phrase_tag").isNotNull())
-        .withColumn("_at", F.explode(F.sequence(start, start + F.greatest(length - 1, F.lit(0)))))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)))))
         .select(
             *others,
-            (at + 1).alias("token_index"),
-            F.get(tokens, at).alias("token"),
-            (start - length.cast("bigint") * F.array_size(tokens)).alias("precedence"),
-            F.coalesce("phrase_tag", shape_tag).alias("ner_tag"),
+            (start + step + 1).alias("token_index"),
+            F.get("_ahead", step).alias("token"),
+            (start - length.cast("bigint") * 2**31).alias("precedence"),
+            F.coalesce("phrase_tag", "_shape").alias("ner_tag"),
         )
     )
 

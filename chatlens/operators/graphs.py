@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -56,12 +58,11 @@ def page_rank(
         )
     )
 
-    # The state holds the expected visits when one walker starts at every node and never jumps.
-    state = degrees.drop("strength").withColumns({"visits": F.lit(1.0), "before": F.lit(0.0)})
+    # Visits are those of one walker from every node, who stops where it would have jumped.
+    start = F.when(F.col("n_links") > 0, 1 / (1 - damping)).otherwise(1.0)
+    state = degrees.drop("strength").withColumns({"visits": start, "before": start})
     change = F.abs(F.col("visits") - F.col("before"))
-    momentum = 2.0
-    for step in range(1, _MAX_STEPS + 1):
-        momentum = 1 / (1 - damping**2 * momentum / 4)
+    for step, momentum in zip(range(1, _MAX_STEPS + 1), _chebyshev_momenta(damping)):
         state = _walk(state, shares, damping, momentum, has_hubs)
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
@@ -71,14 +72,23 @@ def page_rank(
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
+def _chebyshev_momenta(damping: float) -> Iterator[float]:
+    """They soon settle. Rounding them lets the later steps share their generated code."""
+    yield 1.0
+    momentum = 2.0
+    while True:
+        momentum = 1 / (1 - damping**2 * momentum / 4)
+        yield math.ceil(momentum * 1000) / 1000
+
+
 def _walk(
     state: DataFrame, shares: DataFrame, damping: float, momentum: float, has_hubs: bool
 ) -> DataFrame:
+    keys = ["source", "shard"] if has_hubs else ["source"]
     if has_hubs:
-        sharded = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-        moves = shares.join(sharded, ["source", "shard"])
-    else:
-        moves = shares.join(state, "source")
+        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    # The state is already partitioned by node, and the shuffle of the links is reused.
+    moves = shares.join(state.hint("merge"), keys)
     is_loop = F.col("share").isNull()
     own = ["n_links", "n_shards", "visits", "before"]
     gathered = moves.groupBy("target").agg(

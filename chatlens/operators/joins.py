@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.session import materialize
+
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
-HOT_KEYS = 50_000
+HOT_KEYS = 20_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,8 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if(small: bool, table: DataFrame) -> DataFrame:
-    """Hint a broadcast where :func:`fits_broadcast` allows one; otherwise the join shuffles."""
-    return F.broadcast(table) if small else table
+    """Ready a lookup for a join: a broadcast where :func:`fits_broadcast` allows one.
+
+    A larger lookup is stored and then shuffled, so that adaptive execution can split hot keys.
+    """
+    return F.broadcast(table) if small else materialize(table)
 
 
 def join_lookup(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.arrays import positions
+from chatlens.functions.arrays import evaluated_once, positions
 from chatlens.functions.trees import path_to_root
 from chatlens.operators.entities import NAMED_TYPES, mention_spans
-from chatlens.operators.validation import well_formed
+from chatlens.operators.validation import SENTENCE_KEY, well_formed
 
 
 def dependency_edges(sentences: DataFrame) -> DataFrame:
@@ -53,13 +53,22 @@ def subject_verb_object_facts(sentences: DataFrame) -> DataFrame:
 
 
 def mention_pairs(sentences: DataFrame) -> DataFrame:
-    """Well-formed sentences, once for every two named mentions ``a`` and ``b``, the earlier first.
+    """A row for every two named mentions of a well-formed sentence: ``a``, and the later ``b``.
 
-    Both are structs of ``token`` (the last position), ``text`` and ``type``. The tree leads from
-    ``a`` through the positions in ``ascent`` to ``top``, and through ``descent`` down to ``b``.
-    The way to the root is worked out once per mention, not once per pair.
+    Both are structs of ``token`` (the last position), ``text``, ``type`` and ``preposition``.
+    The tree connects them by ``dep_path``, of ``n_edges``, whose highest token is described by
+    the struct ``top``. The way to the root is worked out once per mention, so a pair costs only
+    the length of its path, not that of its sentence.
     """
 
+    def step(at: Column) -> Column:
+        return F.struct(
+            at.alias("token"),
+            F.element_at("dep_types", at).alias("type"),
+            F.element_at("lemmas", at).alias("lemma"),
+            F.array_contains("negated", at).alias("negated"),
+        )
+
     def describe(span: Column) -> Column:
         last = span.start + span["length"] - 1
         words = F.transform(F.sequence(span.start, last), lambda at: F.element_at("tokens", at))
@@ -67,54 +76,54 @@ def mention_pairs(sentences: DataFrame) -> DataFrame:
             last.alias("token"),
             F.array_join(words, " ").alias("text"),
             span.value.alias("type"),
-            path_to_root(F.col("dep_tokens"), last).alias("to_root"),
+            _lemmas_at(_tokens_of_type("case", head=last)).alias("preposition"),
+            F.transform(path_to_root(F.col("dep_tokens"), last), step).alias("way"),
         )
 
+    def below_top(side: str, other: str) -> Column:
+        n_steps = F.array_size(F.array_except(f"{side}.way.token", f"{other}.way.token"))
+        return F.slice(f"{side}.way.type", 1, n_steps)
+
+    def spelled(types: Column, arrow: str) -> Column:
+        return F.array_join(F.array_prepend(types, ""), arrow)
+
     named = F.filter(mention_spans(F.col("ner_tags")), lambda span: span.value.isin(*NAMED_TYPES))
-    several = F.when(F.array_size("spans") > 1, F.array("spans"))
-    later = F.slice("mentions", F.col("at") + 2, F.array_size("mentions"))
+    crowded = sentences.withColumn("spans", evaluated_once(named)).where(F.array_size("spans") > 1)
+    negated = F.transform(_tokens_of_type("neg"), lambda at: F.element_at("dep_tokens", at))
+    ascent, descent = F.col("ascent"), F.col("descent")
     return (
-        well_formed(sentences.withColumn("spans", named).withColumn("spans", F.explode(several)))
-        .withColumn("mentions", F.transform("spans", describe))
+        well_formed(crowded)
+        .withColumn("negated", evaluated_once(negated))
+        .select(*SENTENCE_KEY, F.transform("spans", describe).alias("mentions"))
         .select("*", F.posexplode_outer("mentions").alias("at", "a"))
-        .withColumn("b", F.explode(later))
-        .withColumn("ascent", F.array_except("a.to_root", "b.to_root"))
-        .withColumn("descent", F.reverse(F.array_except("b.to_root", "a.to_root")))
-        .withColumn("top", F.get("a.to_root", F.array_size("ascent")))
-        .drop("spans", "mentions", "at")
+        .withColumn("b", F.explode(F.slice("mentions", F.col("at") + 2, F.array_size("mentions"))))
+        .withColumns({"ascent": below_top("a", "b"), "descent": F.reverse(below_top("b", "a"))})
+        .select(
+            *SENTENCE_KEY,
+            "a",
+            "b",
+            F.concat(spelled(ascent, "<"), spelled(descent, ">")).alias("dep_path"),
+            (F.array_size(ascent) + F.array_size(descent)).alias("n_edges"),
+            F.get("a.way", F.array_size(ascent)).alias("top"),
+        )
     )
 
 
-def dependency_path() -> Column:
-    """The path of a row of :func:`mention_pairs` as text, such as ``<nsubj>dobj``."""
-
-    def spell(way: str, arrow: str) -> Column:
-        return F.transform(way, lambda at: F.concat(F.lit(arrow), F.element_at("dep_types", at)))
-
-    return F.concat_ws("", spell("ascent", "<"), spell("descent", ">"))
-
-
 def relation_candidates(sentences: DataFrame) -> DataFrame:
     """Distinct pairs of names in one sentence, with the dependency path between them."""
     candidates = mention_pairs(sentences).select(
-        "doc_id",
-        "sentence_index",
+        *SENTENCE_KEY,
         F.col("a.token").alias("token_a"),
         F.col("b.token").alias("token_b"),
         F.col("a.text").alias("mention_a"),
         F.col("b.text").alias("mention_b"),
-        dependency_path().alias("dep_path"),
-        (F.array_size("ascent") + F.array_size("descent")).alias("n_edges"),
-        F.element_at("lemmas", F.col("top")).alias("top_lemma"),
+        "dep_path",
+        "n_edges",
+        F.col("top.lemma").alias("top_lemma"),
     )
     return candidates.distinct()
 
 
-def dependent_lemmas(head: Column, dep_type: str) -> Column:
-    """The lower-cased lemmas of a token's dependents of one type, joined by spaces."""
-    return _lemmas_at(_tokens_of_type(dep_type, head))
-
-
 def _tokens_of_type(dep_type: str, head: Column | None = None) -> Column:
     def fits(at: Column) -> Column:
         typed = F.element_at("dep_types", at) == dep_type

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions import text
-from chatlens.functions.arrays import collect_in_order
+from chatlens.functions.arrays import collect_in_order, evaluated_once, runs
 from chatlens.functions.tokens import tokens
 from chatlens.operators.annotation import tag_words
+from chatlens.operators.joins import join_by_frequency
 from chatlens.operators.stop_list import StopList
 from chatlens.session import task_count
 
@@ -51,10 +52,9 @@ def content_lemmas(
     lemmas = StopList(stop_words).blank_out(tag_words(token_rows, lexicon), "lemma")
     term = F.when(text.is_letters(F.col("lemma"), text.MIN_LEMMA_LENGTH), F.lower("lemma"))
     # The first row of a document always passes, so that a document without terms is not lost.
-    passing = F.when(F.col("term").isNotNull() | (F.coalesce("at", F.lit(0)) == 0), F.array("term"))
     return (
-        lemmas.withColumn("term", term)
-        .withColumn("term", F.explode(passing))
+        lemmas.withColumn("term", evaluated_once(term))
+        .where(F.col("term").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
         .groupBy(*others)
         .agg(collect_in_order(F.col("term"), F.col("at")).alias("terms"))
     )
@@ -82,6 +82,19 @@ def with_idf(frequencies: DataFrame) -> DataFrame:
     return frequencies.where(F.col("term").isNotNull()).withColumn("idf", idf)
 
 
+def weighted_terms(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """Replace ``terms`` by a row per distinct ``term``, with its ``tf`` and its row of ``weights``.
+
+    ``weights`` comes from :func:`with_idf` and may hold any number of terms. Both inputs should
+    be stored.
+    """
+    others = [column for column in documents.columns if column != "terms"]
+    counts = documents.select(*others, F.inline(runs(F.sort_array("terms")))).select(
+        *others, F.col("value").alias("term"), F.col("length").cast("bigint").alias("tf")
+    )
+    return join_by_frequency(counts, weights, ["term"], "doc_freq")
+
+
 def explode_labelled(rows: DataFrame, **lists: Column) -> DataFrame:
     """A row of ``label`` and ``term`` for every entry of each named list."""
     by_label = F.create_map(*(part for name in lists for part in (F.lit(name), lists[name])))

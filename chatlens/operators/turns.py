@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions import chat
-from chatlens.functions.arrays import bind, neighbours
+from chatlens.functions.arrays import bind, evaluated_once, neighbours
 
 
 def distinct_agents(transcripts: DataFrame) -> DataFrame:
@@ -39,7 +39,11 @@ def split_turns(transcripts: DataFrame, *carried: str, keep_brackets: bool = Fal
 def annotatable_turns(turns: DataFrame, *carried: str) -> DataFrame:
     """``doc_id`` and ``chat`` of the turns that have an id, some text and no banner."""
     text = F.col("chat")
-    usable = turns.where(F.col("trans_id").isNotNull() & (text != "") & ~chat.has_banner(text))
+    usable = (
+        turns.where(F.col("trans_id").isNotNull())
+        .withColumn("chat", evaluated_once(text))
+        .where((text != "") & ~chat.has_banner(text))
+    )
     doc_id = chat.turn_doc_id(F.col("trans_id"), F.col("turn_id"))
     return usable.select(doc_id.alias("doc_id"), "chat", *carried)
 

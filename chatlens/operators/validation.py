@@ -40,11 +40,12 @@ def with_verdict(sentences: DataFrame) -> DataFrame:
     has_tokens = F.col("sentence_text").isNotNull() & (F.array_size("tokens") > 0).eqNullSafe(True)
     unparsed = F.col("dep_types").isNull() & F.col("dep_tokens").isNull()
     tagged = aligned("tokens", "lemmas", "pos_tags", "ner_tags", "doc_offsets")
+    misplaced = F.array_contains(F.zip_with("tokens", "doc_offsets", _in_place), False)
     verdict = (
         F.when(~has_key(), NO_KEY)
         .when(~has_tokens, "no_tokens")
         .when(~(tagged & (unparsed | aligned("dep_types", "dep_tokens"))), "ragged")
-        .when(F.array_contains(F.zip_with("tokens", "doc_offsets", _in_place), False), "bad_offsets")
+        .when(misplaced, "bad_offsets")
         .when(unparsed, UNPARSED)
         .when(~is_tree(F.col("dep_tokens")), "bad_tree")
         .otherwise(OK)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import chat, text
-from chatlens.functions.arrays import neighbours, runs
+from chatlens.functions.arrays import neighbours
 from chatlens.functions.dates import utc_week
 from chatlens.operators import terms
-from chatlens.operators.joins import join_by_frequency, join_lookup
+from chatlens.operators.joins import join_lookup
 from chatlens.operators.ordering import top_per_group
 from chatlens.operators.stop_list import StopList
 from chatlens.session import materialize
@@ -27,10 +27,7 @@ def chat_keywords(transcripts: DataFrame, stop_words: DataFrame, n: int = 5) ->
     """The ``n`` words of each chat with the highest TF-IDF. Ids must be unique."""
     chats = materialize(chat_terms(transcripts, stop_words, "id"))
     weights = terms.with_idf(materialize(terms.term_frequencies(chats)))
-    counts = chats.select("id", F.inline(runs(F.sort_array("terms")))).select(
-        "id", F.col("value").alias("term"), F.col("length").cast("bigint").alias("tf")
-    )
-    scored = join_by_frequency(counts, weights, ["term"], "doc_freq").select(
+    scored = terms.weighted_terms(chats, weights).select(
         "id", F.col("term").alias("word"), "tf", (F.col("tf") * F.col("idf")).alias("score")
     )
     ranked = top_per_group(scored, ["id"], [F.round("score", 9).desc(), "word"], n)
@@ -144,7 +141,8 @@ def vocabulary_growth(
     Only HyperLogLog sketches are shuffled, and the running figure is the union of the weekly
     ones. At the default size they take 8 KB and have a standard error under 1%.
     """
-    uses = _word_uses(_by_week(transcripts), stop_words, _spoken_words(), "department", "week_start")
+    dated = _by_week(transcripts)
+    uses = _word_uses(dated, stop_words, _spoken_words(), "department", "week_start")
     weekly = uses.groupBy("department", "week_start").agg(
         F.count("*").alias("n_words"), F.hll_sketch_agg("word", sketch_bits).alias("sketch")
     )

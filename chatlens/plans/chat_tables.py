@@ -14,7 +14,7 @@ from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import annotatable_turns, distinct_agents, split_turns
 from chatlens.sources import folders
 from chatlens.sources.documents import read_gazetteer, read_lexicon
-from chatlens.sources.lines import store_judged
+from chatlens.sources.lines import read_lines, store_judged
 from chatlens.sources.tables import read_table, save_table
 from chatlens.sources.transcripts import judge_archives, judge_plain_files
 
@@ -55,7 +55,7 @@ class ChatTables:
 
     def load(self, input_folder: str) -> None:
         """Replace the transcripts by those in the plain and archived files of a folder."""
-        plain = judge_plain_files(self.spark, input_folder)
+        plain = judge_plain_files(read_lines(self.spark, input_folder))
         judged = plain.unionByName(judge_archives(self.spark, input_folder))
         store_judged(judged, self._path("transcripts"), self._path("quarantine"))
 
@@ -69,7 +69,7 @@ class ChatTables:
         self._derive(table)
 
     def reload(self, transcripts: DataFrame) -> None:
-        """Replace the transcripts, and rebuild agents, turns and any sentences from the new ones."""
+        """Replace the transcripts, then rebuild agents, turns and any sentences from them."""
         had_sentences = self._finished_at("sentences") is not None
         columns = schemas.column_names(schemas.TRANSCRIPTS)
         save_table(transcripts.select(*columns), self._path("transcripts"))

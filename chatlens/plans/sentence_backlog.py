@@ -11,7 +11,10 @@ from chatlens import schemas
 from chatlens.operators.annotation import annotate_sentences, sentence_totals
 from chatlens.operators.turns import annotatable_turns, split_turns
 from chatlens.operators.versions import batch_ranges
-from chatlens.sources.tables import AppendedTable
+from chatlens.sources.tables import AppendedTable, small_table
+
+_SENTENCES = f"{schemas.SENTENCES}, batch_no int"
+_LEDGER = "first_batch int, last_batch int"
 
 
 class Stage(NamedTuple):
@@ -34,8 +37,8 @@ class SentenceBacklog:
     ):
         spark = transcripts.sparkSession
         self._transcripts, self._lexicon, self._gazetteer = transcripts, lexicon, gazetteer
-        self._table = AppendedTable(spark, f"{folder}/sentences", f"{schemas.SENTENCES}, batch_no int")
-        self._ledger = AppendedTable(spark, f"{folder}/ledger", "first_batch int, last_batch int")
+        self._table = AppendedTable(spark, f"{folder}/sentences", _SENTENCES)
+        self._ledger = AppendedTable(spark, f"{folder}/ledger", _LEDGER)
 
     def run(self, n_stages: int) -> None:
         """Annotate all batches after the last finished one, in up to ``n_stages`` stages."""
@@ -58,13 +61,13 @@ class SentenceBacklog:
         in_stage = F.col("batch_no").between(stage.first_batch, stage.last_batch)
         turns = split_turns(self._transcripts.where(in_stage), "batch_no")
         selected = annotatable_turns(turns, "batch_no")
-        self._table.write(annotate_sentences(selected, self._lexicon, self._gazetteer), stage.number)
+        sentences = annotate_sentences(selected, self._lexicon, self._gazetteer)
+        self._table.write(sentences, stage.number)
 
     def record(self, stage: Stage) -> None:
         """Enter a written stage in the ledger."""
-        entry = self._transcripts.sparkSession.range(1, numPartitions=1).select(
-            F.lit(stage.first_batch).alias("first_batch"), F.lit(stage.last_batch).alias("last_batch")
-        )
+        batches = [(stage.first_batch, stage.last_batch)]
+        entry = small_table(self._ledger.spark, batches, self._ledger.schema)
         self._ledger.write(entry, stage.number)
 
     def sentences(self) -> DataFrame:

@@ -25,24 +25,28 @@ def run_topic_job(
     vocabulary_size: int = topics.VOCABULARY_SIZE,
     seed: int = topics.SEED,
     with_counts: bool = False,
+    max_iter: int | None = None,
 ) -> DataFrame:
     """Learn the topics of id-and-text files, append them as CSV, and return their top terms.
 
     ``topics/`` gets number, terms and weights of each topic, and ``documents/`` gets id and
     mixture of each document. ``with_counts`` puts the count of every vocabulary term between the
-    two, which makes that output as large as documents times vocabulary.
+    two, which makes that output as large as documents times vocabulary. ``max_iter`` stops
+    training early without changing the share of documents that each iteration sees.
     """
     if n_topics < 2 or min(iterations, vocabulary_size) < 1:
         raise ValueError("need at least two topics, one iteration and one term")
     texts = adhoc_documents(read_lines(spark, input_path), strict=True).select("id", "text")
     documents = materialize(content_words(texts, read_stop_words(spark, stop_words_path)))
-    model = TopicModel.fit(documents, n_topics, vocabulary_size, iterations, seed)
+    model = TopicModel.fit(documents, n_topics, vocabulary_size, iterations, seed, max_iter)
     if model_path:
         model.save(spark, model_path)
 
     top_terms = model.top_terms(spark)
     reports.append_csv(reports.format_topics(top_terms), f"{output_folder}/topics")
-    counts = [reports.dense_counts(F.col("features"), model.vocabulary.terms)] if with_counts else []
-    mixtures = model.mixtures(documents).select("id", *counts, reports.joined(F.col("mixture")))
-    reports.append_csv(mixtures, f"{output_folder}/documents")
+    fields = [F.col("id"), reports.joined(F.col("mixture")).alias("mixture")]
+    if with_counts:
+        counts = reports.dense_counts(F.col("features"), model.vocabulary.terms)
+        fields.insert(1, counts.alias("counts"))
+    reports.append_csv(model.mixtures(documents).select(*fields), f"{output_folder}/documents")
     return top_terms

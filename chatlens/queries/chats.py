@@ -114,5 +114,5 @@ def refresh_changed_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish transcripts, agents and turns to a database, and total the turns that it holds."""
     database = Database.from_session(spark)
-    publish_chat_tables(input_table(spark, data_dir, "transcripts"), database)
+    publish_chat_tables(inputs.chats(spark, data_dir), database)
     return published_turn_totals(spark, database)

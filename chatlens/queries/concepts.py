@@ -60,7 +60,7 @@ def concept_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_search(
     spark: SparkSession, data_dir: str, phrases: Sequence[str] = SEARCH_PHRASES
 ) -> DataFrame:
-    """Find the ten case notes closest in meaning to each phrase, whether they use its words or not."""
+    """Find the ten case notes closest in meaning to each phrase, even without its words."""
     model, notes = _note_model(spark, data_dir)
     asked = spark.createDataFrame(pa.table({"key": range(len(phrases)), "text": phrases}))
     queries = model.directions(inputs.lemmas_of(asked, data_dir, "key")).dropna()

@@ -59,7 +59,7 @@ def export_document_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(
         "line_id",
         "id",
-        (F.octet_length(features) - F.octet_length(F.replace(features, F.lit("(")))).alias("n_entries"),
+        reports.count_entries(features).alias("n_entries"),
         F.length(features).alias("n_chars"),
         reports.present_counts(features).alias("present"),
     )

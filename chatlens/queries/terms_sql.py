@@ -148,7 +148,8 @@ grown AS (
     SELECT this.week_start, this.word, this.n AS n_chats, coalesce(earlier.n, 0) AS n_before,
         (this.n + 1) / (coalesce(earlier.n, 0) + 1) AS growth
     FROM weekly this
-    LEFT JOIN weekly earlier ON earlier.word = this.word AND earlier.week_start = this.week_start - 7
+    LEFT JOIN weekly earlier
+        ON earlier.word = this.word AND earlier.week_start = this.week_start - 7
     WHERE this.n >= 5 AND this.week_start > (SELECT min(week_start) FROM chats)
 )
 SELECT week_start,

@@ -35,6 +35,6 @@ def department_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     week = utc_week(F.col("chat_date")).alias("week_start")
     transcripts, stop_words = inputs.chats(spark, data_dir), inputs.stop_words(spark, data_dir)
     chats = materialize(chat_terms(transcripts, stop_words, "department", week, party=USER))
-    model = TopicModel.fit(chats, n_topics=10)
+    model = TopicModel.fit(chats, n_topics=10, iterations=30)
     shares = topics.topic_shares(model, chats.dropna(subset=["week_start"]))
     return shares.withColumnRenamed("n_documents", "n_chats")

@@ -33,9 +33,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     name, is_archive = F.col("archive_name"), F.col("archive_name").endswith(ARCHIVE_SUFFIX)
     uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     listed = uris.select(file_name_below(spark, folder, "uri").alias("archive_name"))
-    scanned = scan.select(
-        file_name_below(spark, folder).alias("archive_name"), F.col("content").alias("archive_bytes")
-    ).where(is_archive)
+    files = scan.select(file_name_below(spark, folder), "content")
+    scanned = files.toDF("archive_name", "archive_bytes").where(is_archive)
     # The scan passes over empty files, which must be reported like any other broken archive.
     empty = listed.where(is_archive).subtract(scanned.select(name))
     archives = scanned.unionByName(empty.withColumn("archive_bytes", F.lit(b"")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chatlens import schemas
 from chatlens.functions.arrays import evaluated_once
 from chatlens.sources.lines import read_lines
-from chatlens.sources.tables import empty_table, read_table
+from chatlens.sources.tables import empty_table, read_table, small_table
 
 # What stands between question and answer when a FAQ becomes one document.
 FAQ_SEPARATOR = " >>> "
@@ -50,17 +50,19 @@ def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
     """One ``word`` per line of a file, as written; Spark's English list if there is no file."""
     if path is None:
         english = StopWordsRemover.loadDefaultStopWords("english")
-        return spark.createDataFrame([(word,) for word in english], "word string")
+        return small_table(spark, [(word,) for word in english], "word string")
     return read_lines(spark, path).select(F.col("line_text").alias("word"))
 
 
 def read_lexicon(spark: SparkSession, path: str | None) -> DataFrame:
     """A Parquet table of ``word``, ``tag`` and ``lemma``; without one, only shape rules apply."""
-    return read_table(spark, path, schemas.LEXICON) if path else empty_table(spark, schemas.LEXICON)
+    if path is None:
+        return empty_table(spark, schemas.LEXICON)
+    return read_table(spark, path, schemas.LEXICON)
 
 
 def read_gazetteer(spark: SparkSession, path: str | None) -> DataFrame:
-    """A Parquet table of ``phrase`` and ``tag``; without one, only amounts and numbers are found."""
+    """A Parquet table of ``phrase`` and ``tag``; without one, no names are found."""
     if path is None:
         return empty_table(spark, schemas.GAZETTEER)
     return read_table(spark, path, schemas.GAZETTEER)

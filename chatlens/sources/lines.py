@@ -28,12 +28,12 @@ def file_name_below(spark: SparkSession, folder: str, uri: str = "_metadata.file
     below = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folders.depth(spark, folder)}}}/(.*)"
     relative = F.nullif(F.regexp_extract(uri, below, 1), F.lit(""))
     name = F.coalesce(relative, F.substring_index(uri, "/", -1))
-    whole = F.regexp_replace(name, r"/part-[^/]*\z", "")
+    whole = F.regexp_replace(name, r"/part-[^/]*+(?<!\.tar\.gz)\z", "")
     return F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
 
 
 def as_lines(text_scan: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, ``raw_line`` and the cleaned ``line_text`` of a batch or streaming text scan."""
+    """``file_name``, ``raw_line`` and the cleaned ``line_text`` of a batch or streaming scan."""
     return text_scan.select(
         file_name_below(text_scan.sparkSession, folder).alias("file_name"),
         F.col("value").cast("binary").alias("raw_line"),
@@ -130,7 +130,7 @@ def append_tsv(rows: DataFrame, folder: str) -> None:
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read back what :func:`append_tsv` or :func:`export_table` wrote. A damaged line is an error."""
+    """Read what :func:`append_tsv` or :func:`export_table` wrote. A damaged line is an error."""
     judged = judge_lines(read_lines(spark, folder), schema)
     complaint = F.raise_error(F.concat_ws(" in ", "reason", "file_name"))
     row = F.when(F.col("reason") != BLANK, complaint).otherwise(F.col("row"))

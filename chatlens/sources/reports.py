@@ -69,6 +69,11 @@ def dense_counts(features: Column, terms: list[str]) -> Column:
     return F.array_join(F.transform(F.array_append(counts, None), stretch), "")
 
 
+def count_entries(dense: Column) -> Column:
+    """The number of entries in a text of :func:`dense_counts`."""
+    return F.octet_length(dense) - F.octet_length(F.replace(dense, F.lit("(")))
+
+
 def present_counts(dense: Column) -> Column:
     """A text of :func:`dense_counts` without the entries that are zero."""
     return joined(F.regexp_extract_all(dense, F.lit(r"\([^,]*+,[1-9][0-9]*+\.0\)"), 0))

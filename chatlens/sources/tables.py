@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chatlens import schemas
 from chatlens.operators.joins import join_lookup
 from chatlens.sources import folders
 
+_VERSION_KINDS = ("changes", "snapshot")
+
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -29,14 +35,21 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares its readers a Python worker."""
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table that grows by numbered parts. Writing a part again replaces it, so retries are safe."""
+    """A table that grows by numbered parts. A retry replaces its part instead of adding one."""
 
     spark: SparkSession
     path: str
@@ -73,8 +86,8 @@ class KeyedTable:
 
     An update writes only the changed keys, into a new folder, so its cost follows the change and
     the table stays readable if it stops midway. Readers take each key from the last version that
-    has it. After ``max_changes`` updates the next one writes a full snapshot, which keeps reads
-    cheap. Folders older than the last snapshot are no longer read and may be expired.
+    has it. After ``max_changes`` updates the next one also writes a full snapshot, which keeps
+    reads cheap. Folders before the last snapshot are no longer read and may be expired.
     """
 
     spark: SparkSession
@@ -101,11 +114,10 @@ class KeyedTable:
         if cleared is not None:
             markers = cleared.select(self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        if 0 < len(live) <= self.max_changes:
-            save_table(change, f"{self.path}/{version:012d}-changes")
-        else:
-            merged = self._merge([*(self._read_version(name) for name in live), change])
-            save_table(merged, f"{self.path}/{version:012d}-snapshot")
+        changes, snapshot = (f"{self.path}/{version:012d}-{kind}" for kind in _VERSION_KINDS)
+        stored = save_table(change, changes if live else snapshot)
+        if len(live) > self.max_changes:
+            save_table(self._merge([*map(self._read_version, live), stored]), snapshot)
 
     def _live_versions(self, before: int | None) -> list[str]:
         """The last snapshot and the changes after it."""

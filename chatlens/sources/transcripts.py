@@ -29,9 +29,9 @@ def judge_transcript_lines(lines: DataFrame) -> DataFrame:
     return judge_lines(lines, schemas.TRANSCRIPTS, {"id": parse_id})
 
 
-def judge_plain_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The judged lines of all files in a folder that are not archives."""
-    lines = read_lines(spark, folder).select("file_name", "line_text")
+def judge_plain_files(lines: DataFrame) -> DataFrame:
+    """Judge the lines of a batch or streaming scan. Archives among its files are never opened."""
+    lines = lines.select("file_name", "line_text")
     return judge_transcript_lines(lines.where(~F.col("file_name").endswith(ARCHIVE_SUFFIX)))
 
 
@@ -47,7 +47,7 @@ def load_transcripts(
     spark: SparkSession, folder: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load the plain files of a folder into a table, set bad lines aside, and return the table."""
-    return store_judged(judge_plain_files(spark, folder), table_path, quarantine_path)
+    return store_judged(judge_plain_files(read_lines(spark, folder)), table_path, quarantine_path)
 
 
 def load_transcript_archives(

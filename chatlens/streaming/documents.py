@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from chatlens.models.topic_updates import TOPIC_COUNTS, TopicCounts
 from chatlens.operators.stop_list import StopList
 from chatlens.operators.terms import content_words, term_frequencies, with_idf
 from chatlens.sources.documents import adhoc_documents
-from chatlens.sources.tables import AppendedTable, KeyedTable
+from chatlens.sources.tables import AppendedTable, KeyedTable, small_table
 from chatlens.streaming.job import StreamJob
 
 DRIFT = "update_no int, topic int, n_documents bigint, share double, drift double, top_terms string"
@@ -43,8 +41,9 @@ class TermStatistics(DocumentJob):
     output_mode = "update"
 
     def statistics(self) -> DataFrame:
-        """``corpus_freq``, ``doc_freq`` and ``idf`` of every ``term``, over all documents so far."""
-        return StopList.lower_cased(self._stop_words).drop_rows(with_idf(self._counts.read()), "term")
+        """``corpus_freq``, ``doc_freq`` and ``idf`` of every ``term`` seen so far."""
+        weighted = with_idf(self._counts.read())
+        return StopList.lower_cased(self._stop_words).drop_rows(weighted, "term")
 
     def updates(self) -> DataFrame:
         # Stop words are counted too and left out on reading, so the list can be edited later.
@@ -87,16 +86,14 @@ class TopicUpdates(DocumentJob):
             documents.unpersist()
         if not model.terms:
             return
-        report = {
-            "update_no": np.full(self.n_topics, number, np.int32),
-            "topic": np.arange(self.n_topics, dtype=np.int32),
-            "n_documents": np.full(self.n_topics, n_documents),
-            "share": model.counts.sum(axis=0) / model.counts.sum(),
-            "drift": pa.array(model.drift_from(earlier), mask=np.full(self.n_topics, not earlier.terms)),
-            "top_terms": model.labels(),
-        }
-        for table, rows in ((self.history, pa.table(report)), (self._models, model.to_arrow())):
-            table.write(self.spark.createDataFrame(rows).coalesce(1), number)
+        shares = model.counts.sum(axis=0) / model.counts.sum()
+        drifts = model.drift_from(earlier) if earlier.terms else [None] * self.n_topics
+        report = [
+            (number, topic, n_documents, *figures)
+            for topic, figures in enumerate(zip(shares, drifts, model.labels()))
+        ]
+        self.history.write(small_table(self.spark, report, DRIFT).coalesce(1), number)
+        self._models.write(self.spark.createDataFrame(model.to_arrow()).coalesce(1), number)
 
     @property
     def _models(self) -> AppendedTable:

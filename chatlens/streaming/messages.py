@@ -13,6 +13,9 @@ from chatlens.operators.turns import longest
 from chatlens.sources.tables import AppendedTable, KeyedTable
 from chatlens.streaming.job import StreamJob
 
+LEADERS = "trans_id string, n_turns bigint, last_sent timestamp"
+SCORES = "msg_id bigint, n_terms bigint, top_concept int, score double"
+
 
 class MessageJob(StreamJob):
     """A job that must see every message once, although the feed may deliver it again."""
@@ -40,7 +43,7 @@ class LongestConversations(MessageJob):
     @property
     def leaders(self) -> AppendedTable:
         """One part per publication; the latest is the current ranking."""
-        return self._appended("leaders", "trans_id string, n_turns bigint, last_sent timestamp")
+        return self._appended("leaders", LEADERS)
 
     def updates(self) -> DataFrame:
         return (
@@ -110,7 +113,7 @@ class ConceptScores(MessageJob):
     @property
     def scores(self) -> AppendedTable:
         """One row per message."""
-        return self._appended("scores", "msg_id bigint, n_terms bigint, top_concept int, score double")
+        return self._appended("scores", SCORES)
 
     def updates(self) -> DataFrame:
         return self._new_messages("chat").withColumnRenamed("chat", "text")

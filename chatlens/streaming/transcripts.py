@@ -12,7 +12,7 @@ from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import split_turns
 from chatlens.sources.lines import accepted, rejected
 from chatlens.sources.tables import AppendedTable, KeyedTable
-from chatlens.sources.transcripts import judge_transcript_lines
+from chatlens.sources.transcripts import judge_plain_files
 from chatlens.streaming.job import StreamJob
 
 ROSTER = "agent string, n_rows bigint, first_batch int, first_chat timestamp, last_chat timestamp"
@@ -20,7 +20,7 @@ HOURS = "department string, hour_start timestamp, n_chats bigint, n_turns bigint
 
 
 class TranscriptFiles(StreamJob):
-    """Loads transcript files as they land, and splits them into turns."""
+    """Loads plain transcript files as they land, and splits them into turns."""
 
     @property
     def transcripts(self) -> AppendedTable:
@@ -38,7 +38,7 @@ class TranscriptFiles(StreamJob):
         return self._appended("quarantine", schemas.QUARANTINE)
 
     def updates(self) -> DataFrame:
-        return judge_transcript_lines(self._landed_lines().drop("raw_line"))
+        return judge_plain_files(self._landed_lines())
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.write(rejected(batch), number)

@@ -111,7 +111,8 @@ RAW_LINES = [
     LINE.lower(),
     LINE + b"\t",
     LINE[1:],
-    LINE + b" a\xffb \xef\xbf\xbd \xc0\xaf \xed\xa0\x80 \xf4\x90\x80\x80 \xe2\x82\xe2\x82\xac \xf0\x9f",
+    LINE + b" a\xffb \xef\xbf\xbd \xc0\xaf \xed\xa0\x80",
+    LINE + b" \xf4\x90\x80\x80 \xe2\x82\xe2\x82\xac \xf0\x9f",
     *(f"{UUID}\t{date}\td\ta\tc".encode() for date in DATES),
 ]
 
@@ -131,7 +132,12 @@ ARCHIVES = [
 
 FIELD_LINES = ["", "a", "a\tb", "a\tb\t\t", "a\tb\tc", "a\t\tc", "\tb\tc", "a\tb\tc\td", "a\t  "]
 
-_FACT = ("Ann Lee sues Acme", "PERSON PERSON O ORGANIZATION", "compound nsubj root dobj", [2, 3, 0, 3])
+_FACT = (
+    "Ann Lee sues Acme",
+    "PERSON PERSON O ORGANIZATION",
+    "compound nsubj root dobj",
+    [2, 3, 0, 3],
+)
 _CHAIN = ["abcdef", "abcdeg", "abcdxg", "abcdxgh", "zabcdxgh", "abcde", "bacdef", "abcd🙂g"]
 SENTENCES = [
     sentence("0odd_1", *_FACT),

@@ -8,7 +8,7 @@ import tarfile
 import unicodedata
 from collections import Counter
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -37,8 +37,8 @@ def turns(chat):
         closing = re.search(r"\) *\]#", piece)
         if closing:
             party, name = piece[1 : closing.start()].split("(", 1)
-            text = piece[closing.end() :].split("[")[0]
-            found.append((party.strip(), name.lstrip(" "), text.strip(" "), len(found) + 1, len(found)))
+            text = piece[closing.end() :].split("[")[0].strip(" ")
+            found.append((party.strip(), name.lstrip(" "), text, len(found) + 1, len(found)))
     return found
 
 
@@ -67,7 +67,7 @@ def sentences(text):
 
     stops = [at for at in range(len(text) - 1) if text[at] in ".!?" and is_space(text[at + 1])]
     cuts = [0, *(stop + 1 for stop in stops if not after_title(stop)), len(text)]
-    visible = ([at for at in range(*span) if not is_space(text[at])] for span in zip(cuts, cuts[1:]))
+    visible = ([at for at in range(*span) if not is_space(text[at])] for span in pairwise(cuts))
     return [(text[places[0] : places[-1] + 1], places[0]) for places in visible if places]
 
 
@@ -133,7 +133,8 @@ class Annotator:
     def content_lemmas(self, text):
         plain = re.sub(r"<[A-Za-z/!?][^<>]*>", " ", text or "")
         lemmas = (self.lemma(token) for token, _ in tokens(plain))
-        return [x.lower() for x in lemmas if len(x) > 2 and x.isalpha() and x not in self.stop_words]
+        wordlike = (lemma for lemma in lemmas if len(lemma) > 2 and lemma.isalpha())
+        return [lemma.lower() for lemma in wordlike if lemma not in self.stop_words]
 
     def content_words(self, text):
         runs = ("".join(run) for letters, run in groupby(text.lower(), str.isalpha) if letters)
@@ -166,6 +167,12 @@ def documents(data_dir, layout):
     return found
 
 
+def note_words(data_dir):
+    """The strictly read case notes, and the content words of each."""
+    annotator, notes = Annotator(data_dir), documents(data_dir, "strict")
+    return notes, [annotator.content_words(text) for *_, text in notes]
+
+
 def unescape(field):
     controls = dict(zip("tnrbfv", "\t\n\r\b\f\v"))
     if field == "\\N":
@@ -213,7 +220,8 @@ def judged_transcripts(data_dir, archived=False):
     for name, content in table(data_dir, "transcript_archives"):
         if name not in shadowed:
             raw = archive_lines(name, content)
-            judged += [(name, "broken")] if raw is None else [(name, transcript_line(r)) for r in raw]
+            rows = ["broken"] if raw is None else map(transcript_line, raw)
+            judged += [(name, row) for row in rows]
     return judged
 
 

@@ -3,8 +3,6 @@
 from collections import Counter
 from datetime import timedelta
 
-import numpy as np
-
 from tests import brute_force
 from tests.support import grouped, table
 
@@ -13,16 +11,14 @@ def chat_table_summary(data_dir):
     annotator = brute_force.Annotator(data_dir)
     judged = brute_force.judged_transcripts(data_dir)
     judged += brute_force.judged_transcripts(data_dir, archived=True)
-    return [
-        (
-            key,
-            len(rows),
-            len({row[3] for row in rows} - {None}),
-            sum(len(brute_force.turns(row[4])) for row in rows),
-            *brute_force.sentence_totals([x for row in rows for x in annotator.annotate(key, row[4])]),
-        )
-        for key, rows in grouped(brute_force.loaded(judged), lambda row: row[0]).items()
-    ]
+    expected = []
+    for key, rows in grouped(brute_force.loaded(judged), lambda row: row[0]).items():
+        *_, agents, chats = zip(*rows)
+        n_turns = sum(len(brute_force.turns(chat)) for chat in chats)
+        sentences = [row for chat in chats for row in annotator.annotate(key, chat)]
+        totals = brute_force.sentence_totals(sentences)
+        expected.append((key, len(rows), len({*agents} - {None}), n_turns, *totals))
+    return expected
 
 
 def backlog_progress(data_dir):
@@ -40,12 +36,14 @@ def merge_outcomes(data_dir):
 
     lines = table(data_dir, "sentence_lines")
     judged = [(line, brute_force.sentence_line(line.line_text)) for line in lines]
-    stored, new = by_document(table(data_dir, "parsed_sentences")), by_document(brute_force.loaded(judged))
+    stored = by_document(table(data_dir, "parsed_sentences"))
+    new = by_document(brute_force.loaded(judged))
     outcomes = {(True, False): "kept", (False, True): "added", (True, True): "replaced"}
-    return [
-        (key, outcomes[key in stored, key in new], len(rows), sum(len(row[3] or ()) for row in rows))
-        for key, rows in (stored | new).items()
-    ]
+    expected = []
+    for key, rows in (stored | new).items():
+        n_tokens = sum(len(row[3] or ()) for row in rows)
+        expected.append((key, outcomes[key in stored, key in new], len(rows), n_tokens))
+    return expected
 
 
 def turns_of_plain_files(data_dir):
@@ -122,8 +120,7 @@ def concept_scores(data_dir):
 
 
 def term_statistics(data_dir):
-    annotator = brute_force.Annotator(data_dir)
-    words = [annotator.content_words(text) for *_, text in brute_force.documents(data_dir, "strict")]
+    _, words = brute_force.note_words(data_dir)
     uses = Counter(word for listed in words for word in listed)
     reach = Counter(word for listed in words for word in set(listed))
     weights = zip(*brute_force.vocabulary(words, None, 1))

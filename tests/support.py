@@ -38,7 +38,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
         assert same, f"got {got!r:.600}, expected {wanted!r:.600}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
@@ -77,7 +77,7 @@ def write_stop_words(data_dir, path):
 def final_plan(frame):
     """Run a query and return the physical plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 def _named_rows(arrow_table):

@@ -29,10 +29,8 @@ def test_sentence_table(spark, data_dir, settings, monkeypatch, broadcast_rows):
 
 def test_annotation_works_without_lookup_tables(spark):
     turns = spark.createDataFrame([("a_1", " Hi Sam. Pay $5 fees!", 7)], ["doc_id", "chat", "week"])
-    second = annotate_sentences(turns, read_lexicon(spark, None), read_gazetteer(spark, None)).where(
-        "sentence_index = 2"
-    )
-    assert second.first().asDict() == {
+    sentences = annotate_sentences(turns, read_lexicon(spark, None), read_gazetteer(spark, None))
+    assert sentences.where("sentence_index = 2").first().asDict() == {
         "doc_id": "a_1",
         "sentence_index": 2,
         "sentence_text": "Pay $5 fees!",
@@ -79,7 +77,8 @@ def test_stop_lists_of_any_size_act_alike(spark, max_inline):
 
 
 def test_lemma_filter_minds_case_unless_told_not_to(spark):
-    lemmas = spark.createDataFrame([(["the", "Company", "company", "go", "b2b", "fee"],)], ["lemmas"])
+    listed = ["the", "Company", "company", "go", "b2b", "fee"]
+    lemmas = spark.createDataFrame([(listed,)], ["lemmas"])
     stop_words = spark.createDataFrame([("the",), ("company",)], ["word"])
     assert terms.filter_lemmas(lemmas, stop_words).first().terms == ["company", "fee"]
     assert terms.filter_lemmas(lemmas, stop_words, case_sensitive=False).first().terms == ["fee"]

@@ -28,7 +28,8 @@ def corpus(spark, *texts):
 
 
 def keyed_vectors(spark, vectors):
-    return spark.createDataFrame(pa.table({"key": range(len(vectors)), "vector": to_lists(vectors)}))
+    columns = {"key": range(len(vectors)), "vector": to_lists(vectors)}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture(scope="module")

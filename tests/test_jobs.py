@@ -14,7 +14,7 @@ from chatlens import cli, schemas
 from chatlens.models.concepts import ConceptModel
 from chatlens.models.topics import TopicModel
 from chatlens.operators.versions import batch_ranges
-from chatlens.plans.chat_tables import ChatTables, build_chat_tables
+from chatlens.plans.chat_tables import TABLES, ChatTables, build_chat_tables
 from chatlens.plans.concept_job import run_concept_job
 from chatlens.plans.revisions import RevisedTranscripts
 from chatlens.plans.sentence_backlog import SentenceBacklog
@@ -25,6 +25,8 @@ from tests import brute_force, expectations
 from tests.awkward_rows import LINE
 from tests.support import assert_same_rows, rows_of, table, write_files, write_stop_words
 
+REPORT_ENTRY = re.compile(r"(\w+)\((.+)\)")
+
 
 def part_files(folder):
     return sorted(folder.glob("part-*"))
@@ -42,8 +44,10 @@ def delivery(spark, batch_no, **chats):
 
 def test_chat_tables_are_built_on_demand_and_resumed(spark, data_dir, tmp_path):
     write_files(table(data_dir, "transcript_lines"), tmp_path / "in")
-    folders = write_files(table(data_dir, "transcript_archives"), tmp_path / "in"), f"{tmp_path}/out"
-    out, lookups = tmp_path / "out", [f"{data_dir}/{name}.parquet" for name in ("lexicon", "gazetteer")]
+    write_files(table(data_dir, "transcript_archives"), tmp_path / "in")
+    out = tmp_path / "out"
+    folders = str(tmp_path / "in"), str(out)
+    lookups = f"{data_dir}/lexicon.parquet", f"{data_dir}/gazetteer.parquet"
 
     build_chat_tables(spark, *folders, "turns")
     assert {path.name for path in out.iterdir()} == {"quarantine", "transcripts", "turns"}
@@ -72,7 +76,7 @@ def test_a_reload_leaves_nothing_stale(spark, tmp_path):
     assert_same_rows(tables.sizes(), expected)
 
     cli.main(["build", f"{tmp_path}/in", f"{tmp_path}/out", "--table", "agents", "--reload"])
-    assert [tables.is_current(name) for name in ("agents", "turns", "sentences")] == [True, False, False]
+    assert [name for name in TABLES if tables.is_current(name)] == ["transcripts", "agents"]
 
 
 @pytest.mark.parametrize("batches", [[], [5], [2, 9], [-3, 0, 2**31 - 1], [1] * 50 + [2, 3, 4]])
@@ -83,7 +87,8 @@ def test_batch_ranges_cover_every_batch_once(spark, batches):
 
 
 def test_a_backlog_survives_a_stop_between_writing_and_recording(spark, data_dir, tmp_path):
-    tables = [input_table(spark, data_dir, name) for name in ("transcripts", "lexicon", "gazetteer")]
+    names = "transcripts", "lexicon", "gazetteer"
+    tables = [input_table(spark, data_dir, name) for name in names]
     backlog = SentenceBacklog(*tables, str(tmp_path))
     first, second, *_ = backlog.pending_stages(4)
     backlog.write(first)
@@ -114,7 +119,8 @@ def test_revisions_rewrite_only_changed_chats_and_can_be_rerun(spark, tmp_path):
     store.merge(new)
     store.merge(old)
     assert_same_rows(store.transcripts.read(), new.dropna(subset="id"))
-    assert_same_rows(store.turns.read().select("trans_id", "chat"), [("same", "a"), ("shorter", "a")])
+    turns = store.turns.read().select("trans_id", "chat")
+    assert_same_rows(turns, [("same", "a"), ("shorter", "a")])
     assert_same_rows(store.quarantine.read().select("batch_no"), [(1,), (2,)])
 
 
@@ -154,7 +160,7 @@ def test_concept_job(spark, data_dir, tmp_path, layout, lines):
     written = [
         (concept, rank, entry[1], float(entry[2]))
         for concept, line in enumerate(report.read_text("utf-8").splitlines())
-        for rank, entry in enumerate((re.fullmatch(r"(\w+)\((.+)\)", x) for x in line.split(", ")), 1)
+        for rank, entry in enumerate(map(REPORT_ENTRY.fullmatch, line.split(", ")), 1)
     ]
     assert_same_rows(written, dense.top_terms(), 1e-7)
 
@@ -176,8 +182,7 @@ def test_topic_job_explains_the_words_better_than_their_overall_shares(spark, da
     assert len(written) == 20
     assert_same_rows(top_terms, written)
 
-    annotator, notes = brute_force.Annotator(data_dir), brute_force.documents(data_dir, "strict")
-    words = [annotator.content_words(text) for *_, text in notes]
+    notes, words = brute_force.note_words(data_dir)
     terms, _ = brute_force.vocabulary(words, 1000, 1)
     matrix = brute_force.count_matrix(words, terms)
     dense = ["|".join(f"({term},{count})" for term, count in zip(terms, row)) for row in matrix]

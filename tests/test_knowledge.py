@@ -30,7 +30,8 @@ def solved_page_rank(nodes, weights):
     for (a, b), weight in weights.items():
         links[place[a], place[b]] = links[place[b], place[a]] = weight
     moves = np.where(links.any(axis=0), links, 1)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.ones(len(nodes)))
+    moves /= moves.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.ones(len(nodes)))
     return list(zip(nodes, (links > 0).sum(axis=0), scores / scores.sum()))
 
 

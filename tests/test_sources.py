@@ -25,9 +25,10 @@ def outputs(tmp_path):
 
 
 def test_clean_utf8(spark, data_dir):
-    raw = [(line.line_id, line.raw_line) for line in table(data_dir, "transcript_lines")]
-    texts = [line.decode(errors="ignore") for _, line in raw]
-    expected = [(key, text, len(line) - len(text.encode())) for (key, line), text in zip(raw, texts)]
+    expected = []
+    for line_id, _, raw in table(data_dir, "transcript_lines"):
+        text = raw.decode(errors="ignore")
+        expected.append((line_id, text, len(raw) - len(text.encode())))
     assert_same_rows(files.clean_utf8(spark, data_dir), expected)
 
 
@@ -55,7 +56,8 @@ def test_plain_files_are_loaded_or_quarantined(spark, data_dir, tmp_path):
     folder = write_files(table(data_dir, "transcript_lines"), tmp_path / "in put")
     judged = brute_force.judged_transcripts(data_dir)
 
-    assert_same_rows(load_transcripts(spark, folder, *outputs(tmp_path)), brute_force.loaded(judged))
+    stored = load_transcripts(spark, folder, *outputs(tmp_path))
+    assert_same_rows(stored, brute_force.loaded(judged))
     quarantine = spark.read.parquet(outputs(tmp_path)[1]).select("file_name", "reason")
     faults = [(name, row) for name, row in judged if isinstance(row, str) and row != "blank"]
     assert_same_rows(quarantine, faults)

@@ -22,6 +22,10 @@ def folders(tmp_path, settings):
     return str(tmp_path / "landing"), str(tmp_path / "job")
 
 
+def table_of(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
 def forget_last_commit(job):
     """Leave things as if the job had died after storing a micro-batch but before recording it."""
     commits = Path(job.folder, "progress", "commits")
@@ -40,7 +44,7 @@ def feed(job, deliveries, land):
 
 def feed_rows(job, data_dir, name, order_by=None):
     """Deliver a table in two parts: shuffled, or sorted and cut wherever its middle falls."""
-    rows = pq.read_table(f"{data_dir}/{name}.parquet")
+    rows = table_of(data_dir, name)
     rows = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
     rows = rows.sort_by(order_by) if order_by else rows
     halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
@@ -57,6 +61,7 @@ def feed_files(job, data_dir, name):
 
 def test_transcript_files(spark, data_dir, folders):
     job = TranscriptFiles(spark, *folders)
+    write_files(table(data_dir, "transcript_archives"), job.landing)
     feed_files(job, data_dir, "transcript_lines")
     judged = brute_force.judged_transcripts(data_dir)
     assert_same_rows(job.turns.read(), expectations.turns_of_plain_files(data_dir))
@@ -71,6 +76,18 @@ def test_agent_roster(spark, data_dir, folders):
     assert_same_rows(job.roster.read(), expectations.agent_roster(data_dir))
 
 
+def test_a_long_running_stream_compacts_its_table(spark, data_dir, folders):
+    job, rows = AgentRoster(spark, *folders, max_files=1), table_of(data_dir, "transcripts")
+    for number in range(11):
+        share = rows.take(list(range(number, len(rows), 11)))
+        pq.write_table(share, f"{job.landing}/{number}.parquet")
+    query = job.start("10 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert len(list(Path(job.roster.path).glob("*-snapshot"))) == 2
+    assert_same_rows(job.roster.read(), expectations.agent_roster(data_dir))
+
+
 def test_department_hours(spark, data_dir, folders):
     job = DepartmentHours(spark, *folders)
     feed_rows(job, data_dir, "transcripts", order_by="batch_no")
@@ -110,7 +127,8 @@ def test_topic_updates(spark, data_dir, folders):
     feed_files(job, data_dir, "adhoc_lines")
     updates = grouped(sorted(rows_of(job.history.read())), lambda row: row.update_no)
     first, second = updates.values()
-    assert first[0].n_documents + second[0].n_documents == len(brute_force.documents(data_dir, "strict"))
+    n_documents = len(brute_force.documents(data_dir, "strict"))
+    assert first[0].n_documents + second[0].n_documents == n_documents
     assert all(row.drift is None for row in first) and all(0 < row.drift < 1 for row in second)
     assert sum(row.share for row in second) == pytest.approx(1)
     assert [row.top_terms for row in second] == job.model().labels()

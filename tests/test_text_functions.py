@@ -24,7 +24,7 @@ batched = settings(
 
 
 def texts_of(*pieces):
-    return st.lists(st.sampled_from(pieces), max_size=16).map(type(pieces[0])().join)
+    return st.lists(st.sampled_from(pieces), max_size=16).map("".join)
 
 
 def many(values):
@@ -42,8 +42,10 @@ PROSE = texts_of(*"aZ1.,!? \n$'🙂", "Mr", "Mrs", "Dr.", ". ", NBSP, ACUTE, BOL
 @batched
 @given(many(PROSE))
 def test_tokens_and_their_offsets(spark, values):
-    found = evaluate(spark, lambda x: F.arrays_zip(tokens.tokens(x), tokens.token_offsets(x)), values)
-    assert found == [brute_force.tokens(value) for value in values]
+    def spans(value):
+        return F.arrays_zip(tokens.tokens(value), tokens.token_offsets(value))
+
+    assert evaluate(spark, spans, values) == [brute_force.tokens(value) for value in values]
 
 
 @batched
@@ -61,8 +63,11 @@ def test_turns_of_scrambled_markers(spark, chats):
     assert_same_rows(split_turns(transcripts), expected)
 
 
+EDGE_BYTES = st.sampled_from(b"a\x80\x8f\x90\xa0\xbd\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4")
+
+
 @batched
-@given(many(texts_of(*(bytes([b]) for b in b"a\x80\x8f\x90\xa0\xbd\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4"))))
+@given(many(st.lists(EDGE_BYTES, max_size=16).map(bytes)))
 def test_malformed_bytes_are_dropped(spark, values):
     assert evaluate(spark, text.clean_utf8, values) == [x.decode(errors="ignore") for x in values]
 
@@ -80,7 +85,8 @@ def test_formatting_then_loading_gives_the_rows_back(spark, rows):
 
 
 def test_a_turn_ends_at_any_bracket_unless_brackets_are_kept(spark):
-    chats = spark.createDataFrame([("a", "[User (Kim)]# see [1] now [Agent (Sam)]# ok")], ["id", "chat"])
+    chat = "[User (Kim)]# see [1] now [Agent (Sam)]# ok"
+    chats = spark.createDataFrame([("a", chat)], ["id", "chat"])
     assert [turn.chat for turn in split_turns(chats).collect()] == ["see", "ok"]
     kept = split_turns(chats, keep_brackets=True)
     assert [turn.chat for turn in kept.collect()] == ["see [1] now", "ok"]

@@ -77,8 +77,7 @@ def test_updates_keep_topics_steady_until_the_themes_change(spark):
 
 
 def test_documents_with_one_leading_topic_share_more_terms(spark, training_dir):
-    annotator, notes = brute_force.Annotator(training_dir), brute_force.documents(training_dir, "strict")
-    words = [annotator.content_words(text) for *_, text in notes]
+    notes, words = brute_force.note_words(training_dir)
     counts = brute_force.count_matrix(words, brute_force.vocabulary(words, 1000, 1)[0])
     found = sorted(rows_of(topics.lda_document_topics(spark, training_dir)))
     assert [row[:4] for row in found] == [
@@ -94,8 +93,7 @@ def test_documents_with_one_leading_topic_share_more_terms(spark, training_dir):
 
 
 def test_the_most_coherent_model_is_chosen(spark, training_dir):
-    annotator, notes = brute_force.Annotator(training_dir), brute_force.documents(training_dir, "strict")
-    present = [set(annotator.content_words(text)) for *_, text in notes]
+    present = list(map(set, brute_force.note_words(training_dir)[1]))
 
     def holding(*terms):
         return sum(words.issuperset(terms) for words in present)
