@@ -84,7 +84,8 @@ def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFram
     )
     claims = tag_words(_entity_claims(sentences, gazetteer, sent_once="sentence"), lexicon)
     gathered = claims.groupBy("row_key", "sentence_index").agg(
-        F.first("sentence", ignorenulls=True).alias("sentence"),
+        # Not first(), which would copy the sentence again for each of its tokens.
+        F.collect_list("sentence")[0].alias("sentence"),
         _winning_claims("ner_tag", "lemma", "pos_tag").alias("winners"),
     )
     annotated = gathered.select("sentence.*", "sentence_index", "winners").select(

@@ -37,15 +37,16 @@ def subject_verb_object_facts(sentences: DataFrame) -> DataFrame:
     verb = F.element_at("dep_tokens", F.col("subject"))
     return (
         well_formed(sentences.where(F.array_contains("dep_types", "dobj")).distinct())
-        .withColumn("subject", F.explode(_tokens_of_type("nsubj")))
-        .where(F.element_at("pos_tags", verb).startswith("VB"))
-        .withColumn("object", F.explode(_tokens_of_type("dobj", head=verb)))
+        .withColumn("typed", _tokens_by_type("nsubj", "dobj", "compound", "neg"))
+        .withColumn("subject", F.explode("typed.nsubj"))
+        .where(F.get("pos_tags", verb - 1).startswith("VB"))
+        .withColumn("object", F.explode(_dependents(verb, "dobj")))
         .select(
             "doc_id",
             _noun_phrase(F.col("subject")).alias("subject_phrase"),
             F.lower(F.element_at("lemmas", verb)).alias("verb"),
             _noun_phrase(F.col("object")).alias("object_phrase"),
-            (F.array_size(_tokens_of_type("neg", head=verb)) > 0).alias("negated"),
+            _is_negated(verb).alias("negated"),
         )
         .groupBy("subject_phrase", "verb", "object_phrase", "negated")
         .agg(F.count("*").alias("n_statements"), F.count_distinct("doc_id").alias("n_docs"))
@@ -66,7 +67,7 @@ def mention_pairs(sentences: DataFrame) -> DataFrame:
             at.alias("token"),
             F.element_at("dep_types", at).alias("type"),
             F.element_at("lemmas", at).alias("lemma"),
-            F.array_contains("negated", at).alias("negated"),
+            _is_negated(at).alias("negated"),
         )
 
     def describe(span: Column) -> Column:
@@ -76,7 +77,7 @@ def mention_pairs(sentences: DataFrame) -> DataFrame:
             last.alias("token"),
             F.array_join(words, " ").alias("text"),
             span.value.alias("type"),
-            _lemmas_at(_tokens_of_type("case", head=last)).alias("preposition"),
+            _lemmas_at(_dependents(last, "case")).alias("preposition"),
             F.transform(path_to_root(F.col("dep_tokens"), last), step).alias("way"),
         )
 
@@ -89,11 +90,10 @@ def mention_pairs(sentences: DataFrame) -> DataFrame:
 
     named = F.filter(mention_spans(F.col("ner_tags")), lambda span: span.value.isin(*NAMED_TYPES))
     crowded = sentences.withColumn("spans", evaluated_once(named)).where(F.array_size("spans") > 1)
-    negated = F.transform(_tokens_of_type("neg"), lambda at: F.element_at("dep_tokens", at))
     ascent, descent = F.col("ascent"), F.col("descent")
     return (
         well_formed(crowded)
-        .withColumn("negated", evaluated_once(negated))
+        .withColumn("typed", _tokens_by_type("case", "neg"))
         .select(*SENTENCE_KEY, F.transform("spans", describe).alias("mentions"))
         .select("*", F.posexplode_outer("mentions").alias("at", "a"))
         .withColumn("b", F.explode(F.slice("mentions", F.col("at") + 2, F.array_size("mentions"))))
@@ -124,16 +124,26 @@ def relation_candidates(sentences: DataFrame) -> DataFrame:
     return candidates.distinct()
 
 
-def _tokens_of_type(dep_type: str, head: Column | None = None) -> Column:
-    def fits(at: Column) -> Column:
-        typed = F.element_at("dep_types", at) == dep_type
-        return typed if head is None else typed & (F.element_at("dep_tokens", at) == head)
+def _tokens_by_type(*dep_types: str) -> Column:
+    """For column ``typed``: the positions of the tokens that have each of these relations."""
 
-    return F.filter(positions(F.col("dep_types")), fits)
+    def having(dep_type: str) -> Column:
+        places = positions(F.col("dep_types"))
+        return F.filter(places, lambda at: F.element_at("dep_types", at) == dep_type)
+
+    return evaluated_once(F.struct(*(having(dep_type).alias(dep_type) for dep_type in dep_types)))
+
+
+def _dependents(head: Column, dep_type: str) -> Column:
+    return F.filter(F.col("typed")[dep_type], lambda at: F.element_at("dep_tokens", at) == head)
+
+
+def _is_negated(token: Column) -> Column:
+    return F.array_size(_dependents(token, "neg")) > 0
 
 
 def _noun_phrase(noun: Column) -> Column:
-    return _lemmas_at(F.sort_array(F.array_append(_tokens_of_type("compound", noun), noun)))
+    return _lemmas_at(F.sort_array(F.array_append(_dependents(noun, "compound"), noun)))
 
 
 def _lemmas_at(places: Column) -> Column:

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.arrays import evaluated_once
+from chatlens.functions.arrays import bind, evaluated_once
 from chatlens.functions.trees import is_tree
 from chatlens.operators.joins import join_lookup
 
@@ -40,12 +40,11 @@ def with_verdict(sentences: DataFrame) -> DataFrame:
     has_tokens = F.col("sentence_text").isNotNull() & (F.array_size("tokens") > 0).eqNullSafe(True)
     unparsed = F.col("dep_types").isNull() & F.col("dep_tokens").isNull()
     tagged = aligned("tokens", "lemmas", "pos_tags", "ner_tags", "doc_offsets")
-    misplaced = F.array_contains(F.zip_with("tokens", "doc_offsets", _in_place), False)
     verdict = (
         F.when(~has_key(), NO_KEY)
         .when(~has_tokens, "no_tokens")
         .when(~(tagged & (unparsed | aligned("dep_types", "dep_tokens"))), "ragged")
-        .when(misplaced, "bad_offsets")
+        .when(~_tokens_in_place(), "bad_offsets")
         .when(unparsed, UNPARSED)
         .when(~is_tree(F.col("dep_tokens")), "bad_tree")
         .otherwise(OK)
@@ -75,7 +74,16 @@ def validation_report(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _in_place(token: Column, offset: Column) -> Column:
-    start = offset.cast("bigint") - F.get("doc_offsets", 0)
-    found = F.substring("sentence_text", (start + 1).cast("int"), F.length(token))
-    return F.when(start.between(0, F.length("sentence_text")), found == token).otherwise(False)
+def _tokens_in_place() -> Column:
+    """Compare in UTF-32, where finding a code point does not take a walk through the text."""
+
+    def check(text: Column) -> Column:
+        def in_place(token: Column, offset: Column) -> Column:
+            start = 4 * (offset.cast("bigint") - F.get("doc_offsets", 0))
+            found = F.substring(text, (start + 1).cast("int"), 4 * F.length(token))
+            inside = start.between(0, F.length(text))
+            return F.when(inside, found == F.encode(token, "UTF-32")).otherwise(False)
+
+        return ~F.array_contains(F.zip_with("tokens", "doc_offsets", in_place), False)
+
+    return bind(F.encode("sentence_text", "UTF-32"), check)

@@ -159,6 +159,7 @@ SENTENCES = [
     sentence("odd_13", *_FACT, dep_tokens=[-(2**31), 5, 0, None]),
     sentence("odd_14", *_FACT, dep_tokens=[-1, 2**31 - 1, 0, 3]),
     sentence("odd_15", "Solo", "PERSON", "root", [0]),
+    sentence("odd_15", "Root pays fee", "MISC O MISC", "nsubj dobj neg", [0, 1, 1]),
     sentence(
         "odd_16",
         "Ann Bob not pays tax car fee",

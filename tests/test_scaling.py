@@ -12,6 +12,7 @@ from chatlens.operators.annotation import annotate_sentences
 from chatlens.operators.copies import canonical_order, collapse_copies, restore_copies
 from chatlens.operators.ordering import number_rows, top_per_group
 from chatlens.operators.turns import annotatable_turns, split_turns
+from chatlens.operators.validation import with_verdict
 from chatlens.queries import chats, inputs
 from chatlens.sources.tables import input_table
 from tests.support import assert_same_rows, final_plan
@@ -50,6 +51,17 @@ def test_annotation_shuffles_the_corpus_once_and_stays_in_the_jvm(spark, data_di
     assert "SortMergeJoin" not in plan and "Python" not in plan
 
 
+def test_a_giant_sentence_is_annotated_and_validated_whole(spark, data_dir):
+    # Any step that is quadratic in the length of a sentence would take many minutes here.
+    n_tokens = 200_000
+    turn = spark.range(1).select(
+        F.lit("a_1").alias("doc_id"), F.repeat(F.lit("é $5 fee "), n_tokens // 4).alias("chat")
+    )
+    lookups = inputs.lexicon(spark, data_dir), inputs.gazetteer(spark, data_dir)
+    judged = with_verdict(annotate_sentences(turn, *lookups))
+    assert_same_rows(judged.select("verdict", F.array_size("ner_tags")), [("unparsed", n_tokens)])
+
+
 def test_top_rows_are_pruned_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, ["key"], ["id"], 2))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
