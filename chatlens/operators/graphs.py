@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chatlens.operators.joins import join_lookup
 from chatlens.session import materialize
 
-LINKS_PER_SHARD = 1_000_000
+LINKS_PER_SHARD = 20_000
 _STEPS_PER_CHECKPOINT = 8
 _MAX_STEPS = 1_000
 
@@ -35,43 +35,51 @@ def page_rank(
     ``edges`` lists ``source``, ``target`` and ``weight`` once per linked pair. Iteration ends when
     no score moves by more than the share ``tolerance``. A walk on an undirected graph has real
     eigenvalues, so Chebyshev acceleration applies and needs about a quarter of the plain steps
-    (Golub and Varga, 1961). The links of a hub are split into shards that different tasks follow.
+    (Golub and Varga, 1961). Links are packed into lists once, and those of a hub into several
+    shards that different tasks follow. A step shuffles only sums per node.
     """
     links = both_directions(materialize(edges.select("source", "target", "weight")))
     # A weightless loop on every node carries its own state through the grouping of each step.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     links = links.unionByName(loops, allowMissingColumns=True)
-    degrees = materialize(
-        links.groupBy("source").agg(
+    numbered = materialize(
+        links.groupBy("source")
+        .agg(
             F.count("weight").alias("n_links"),
             F.sum("weight").alias("strength"),
             F.ceil(F.count("*") / links_per_shard).alias("n_shards"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    has_hubs = not degrees.where(F.col("n_shards") > 1).isEmpty()
-    shares = materialize(
-        join_lookup(links, degrees, ["source"]).select(
-            "source",
-            "target",
-            F.pmod(F.xxhash64("target"), "n_shards").alias("shard"),
-            (F.col("weight") / F.col("strength")).alias("share"),
-        )
-    )
+    has_hubs = not numbered.where(F.col("n_shards") > 1).isEmpty()
+    moves = materialize(_move_lists(links, numbered))
 
     # Visits are those of one walker from every node, who stops where it would have jumped.
     start = F.when(F.col("n_links") > 0, 1 / (1 - damping)).otherwise(1.0)
-    state = degrees.drop("strength").withColumns({"visits": start, "before": start})
-    change = F.abs(F.col("visits") - F.col("before"))
+    state = numbered.select("id", "n_shards", start.alias("visits"), start.alias("before"))
+    unsettled = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
     for step, momentum in zip(range(1, _MAX_STEPS + 1), _chebyshev_momenta(damping)):
-        state = _walk(state, shares, damping, momentum, has_hubs)
+        state = _walk(state, moves, damping, momentum, has_hubs)
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
-            if state.where(change > tolerance * F.col("visits")).isEmpty():
+            if state.where(unsettled).isEmpty():
                 score = F.col("visits") / state.agg(F.sum("visits")).scalar()
-                return state.select(F.col("source").alias("node"), "n_links", score.alias("score"))
+                scores = numbered.join(state, "id").select("source", "n_links", score)
+                return scores.toDF("node", "n_links", "score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
+def _move_lists(links: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Per node ``id`` and ``shard``: the ``moves`` to other ids, each with its probability."""
+    target_ids = numbered.select(F.col("source").alias("target"), F.col("id").alias("to"))
+    move = F.struct("to", (F.col("weight") / F.col("strength")).alias("share"))
+    return (
+        join_lookup(join_lookup(links, numbered, ["source"]), target_ids, ["target"])
+        .groupBy("id", F.pmod(F.xxhash64("to"), "n_shards").alias("shard"))
+        .agg(F.collect_list(move).alias("moves"))
+    )
+
+
 def _chebyshev_momenta(damping: float) -> Iterator[float]:
     """They soon settle. Rounding them lets the later steps share their generated code."""
     yield 1.0
@@ -82,23 +90,24 @@ def _chebyshev_momenta(damping: float) -> Iterator[float]:
 
 
 def _walk(
-    state: DataFrame, shares: DataFrame, damping: float, momentum: float, has_hubs: bool
+    state: DataFrame, moves: DataFrame, damping: float, momentum: float, has_hubs: bool
 ) -> DataFrame:
-    keys = ["source", "shard"] if has_hubs else ["source"]
+    """One step. Without hubs the state is already partitioned as the join needs it."""
     if has_hubs:
         state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    # The state is already partitioned by node, and the shuffle of the links is reused.
-    moves = shares.join(state.hint("merge"), keys)
-    is_loop = F.col("share").isNull()
-    own = ["n_links", "n_shards", "visits", "before"]
-    gathered = moves.groupBy("target").agg(
-        F.coalesce(F.sum(F.col("share") * F.col("visits")), F.lit(0.0)).alias("arriving"),
-        *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in own),
+    own = ["n_shards", "visits", "before"]
+    gathered = (
+        moves.join(state.hint("merge"), ["id", "shard"] if has_hubs else ["id"])
+        .select(*own, F.inline_outer("moves"))
+        .groupBy("to")
+        .agg(
+            F.coalesce(F.sum(F.col("share") * F.col("visits")), F.lit(0.0)).alias("arriving"),
+            *(F.max(F.when(F.isnull("share"), F.col(column))).alias(column) for column in own),
+        )
     )
     plain_step = 1 + damping * F.col("arriving")
     return gathered.select(
-        F.col("target").alias("source"),
-        "n_links",
+        F.col("to").alias("id"),
         "n_shards",
         (F.col("before") + momentum * (plain_step - F.col("before"))).alias("visits"),
         F.col("visits").alias("before"),

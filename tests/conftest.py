@@ -21,6 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
