@@ -13,8 +13,23 @@ from chatlens.plans.concept_job import LAYOUTS, run_concept_job
 from chatlens.plans.topic_job import run_topic_job
 from chatlens.queries import annotation, chats, concepts, files, knowledge, learning, terms, topics
 from chatlens.session import build_session
+from chatlens.sources.documents import read_lexicon, read_stop_words
 from chatlens.sources.sentences import load_sentences
 from chatlens.sources.tables import save_table
+from chatlens.streaming.documents import DocumentJob, TermStatistics, TopicUpdates
+from chatlens.streaming.messages import ConceptScores, LongestConversations, MessageSessions
+from chatlens.streaming.transcripts import AgentRoster, DepartmentHours, TranscriptFiles
+
+STREAMS = {
+    "transcript-files": TranscriptFiles,
+    "agent-roster": AgentRoster,
+    "department-hours": DepartmentHours,
+    "longest-conversations": LongestConversations,
+    "message-sessions": MessageSessions,
+    "concept-scores": ConceptScores,
+    "term-statistics": TermStatistics,
+    "topic-updates": TopicUpdates,
+}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -38,6 +53,28 @@ def run_query(
         result.show(show, truncate=80)
 
 
+def run_stream(
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    folder: str,
+    interval: str | None = None,
+    stop_words_path: str | None = None,
+    lexicon_path: str | None = None,
+    model_path: str | None = None,
+) -> None:
+    """Work off the files that have landed, or keep doing so at an interval such as "1 minute"."""
+    job_type, inputs = STREAMS[name], []
+    if job_type is ConceptScores:
+        if model_path is None:
+            raise ValueError("scoring needs the path of a saved concept model")
+        word_lists = read_stop_words(spark, stop_words_path), read_lexicon(spark, lexicon_path)
+        inputs = [model_path, *word_lists]
+    elif issubclass(job_type, DocumentJob):
+        inputs = [read_stop_words(spark, stop_words_path)]
+    job_type(spark, landing, folder, *inputs).start(interval).awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or Spark's own defaults."""
     options = vars(_argument_parser().parse_args(argv))
@@ -105,6 +142,12 @@ def _argument_parser() -> argparse.ArgumentParser:
         with_counts=bool,
         max_iter=int,
     )
+    stream = command(
+        "stream", run_stream, interval=str, stop_words_path=str, lexicon_path=str, model_path=str
+    )
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("landing")
+    stream.add_argument("folder")
     query = command("query", run_query, output=str, show=int)
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")

@@ -8,10 +8,11 @@ block uses. Neither side is ever gathered: only small square matrices leave the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chatlens.models.concepts import MIN_DOC_FREQ, NEGLIGIBLE
@@ -61,31 +62,29 @@ def _singular_values(
     entries: DataFrame, n_entries: int, n_values: int, tolerance: float
 ) -> np.ndarray:
     """The largest singular values of a matrix stored as ``document``, ``term`` and ``weight``."""
-    spark = entries.sparkSession
-    n_groups = max(task_count(spark), math.ceil(n_entries / ENTRIES_PER_BLOCK))
+    n_groups = max(task_count(entries.sparkSession), math.ceil(n_entries / ENTRIES_PER_BLOCK))
     width = 2 * n_values
 
-    def group_of(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(n_groups)).cast("int")
+    def hashed(rows: DataFrame, column: str, group: str) -> GroupedData:
+        number = F.pmod(F.xxhash64(column), F.lit(n_groups)).cast("int")
+        return one_per_task(rows.withColumn(group, number), group)
 
-    def by_block(rows: DataFrame):
-        return rows.repartitionById(n_groups, "block").groupBy("block")
+    def one_per_task(rows: DataFrame, group: str) -> GroupedData:
+        return rows.repartitionById(n_groups, group).groupBy(group)
 
-    blocks = by_block(entries.withColumn("block", group_of("document")))
-    partial_sums = blocks.applyInArrow(lambda block: _start(block, width), _MESSAGES)
+    blocks = hashed(entries, "document", "block")
+    shares = blocks.applyInArrow(lambda block: _start(block, width), _MESSAGES)
     allowed = np.where(np.arange(n_values) < 10, tolerance / 10, tolerance)
     for n_passes in range(1, _MAX_PASSES + 1):
-        buckets = partial_sums.withColumn("bucket", group_of("term"))
-        buckets = buckets.repartitionById(n_groups, "bucket").groupBy("bucket")
-        messages = materialize(buckets.applyInArrow(lambda rows: _add_up(rows), _MESSAGES))
+        messages = materialize(hashed(shares, "term", "bucket").applyInArrow(_add_up, _MESSAGES))
         before, sigmas, basis = _estimate(messages, width)
         sigmas = sigmas[sigmas > NEGLIGIBLE * sigmas[0]][:n_values]
         # On a flat spectrum the error falls like 1/passes, so it is about passes x the last gain.
-        error = n_passes * (1 - before[: len(sigmas)] / sigmas)
+        error = n_passes * np.abs(1 - before[: len(sigmas)] / sigmas)
         if n_passes > 1 and (error <= allowed[: len(sigmas)]).all():
             return sigmas
-        term_vectors = by_block(messages.where(F.col("block").isNotNull()))
-        partial_sums = blocks.cogroup(term_vectors).applyInArrow(_stepper(basis), _MESSAGES)
+        term_vectors = one_per_task(messages.where(F.col("block").isNotNull()), "block")
+        shares = blocks.cogroup(term_vectors).applyInArrow(_stepper(basis), _MESSAGES)
     raise RuntimeError(f"the singular values did not settle in {_MAX_PASSES} passes")
 
 
@@ -100,7 +99,7 @@ def _start(block: pa.Table, width: int) -> pa.Table:
     return _multiply(block, uniform * block["heft"].to_numpy()[first, None], np.eye(width))
 
 
-def _stepper(basis: np.ndarray):
+def _stepper(basis: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def step(block: pa.Table, term_vectors: pa.Table) -> pa.Table:
         return _multiply(block, _unpack(term_vectors.sort_by("term")), basis)
 
@@ -145,18 +144,21 @@ def _estimate(messages: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _whiten(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values of the vectors behind a Gram matrix, and the map that orthonormalises."""
+    """The singular values of the vectors behind a Gram matrix, and the map that orthonormalises.
+
+    A direction too faint to be measured beside the strongest is stretched only part of the way.
+    It is not dropped, so it can come back in the next pass.
+    """
     squares, axes = np.linalg.eigh(gram)
     values = np.sqrt(squares[::-1].clip(min=0))
-    scales = np.divide(1, values, np.zeros_like(values), where=values > NEGLIGIBLE / 4 * values[0])
-    return values, axes[:, ::-1] * scales
+    return values, axes[:, ::-1] / values.clip(min=NEGLIGIBLE / 2 * values[0])
 
 
 def _dense_ids(keys: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys.to_numpy(), return_inverse=True)
 
 
-def _pack(blocks, terms, vectors: np.ndarray) -> pa.Table:
+def _pack(blocks: Sequence, terms: Sequence, vectors: np.ndarray) -> pa.Table:
     row_type = pa.binary(vectors.shape[1] * vectors.itemsize)
     numbers = pa.Array.from_buffers(row_type, len(vectors), [None, pa.py_buffer(vectors.ravel())])
     return pa.table({"block": blocks, "term": terms, "numbers": numbers.cast(pa.binary())})

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions import tokens as T
+from chatlens.functions import tokens as rules
 from chatlens.functions.arrays import bind
 from chatlens.operators.copies import collapse_copies, restore_copies
 from chatlens.operators.joins import broadcast_if, fits_broadcast
@@ -20,16 +20,17 @@ from chatlens.operators.joins import broadcast_if, fits_broadcast
 def tokenize(texts: DataFrame, text: str) -> DataFrame:
     """Replace column ``text`` by a row per token: ``token_index``, ``token``, ``char_offset``."""
     spans = F.arrays_zip(
-        T.tokens(F.col(text)).alias("token"), T.token_offsets(F.col(text)).alias("char_offset")
+        rules.tokens(F.col(text)).alias("token"),
+        rules.token_offsets(F.col(text)).alias("char_offset"),
     )
     return _explode_spans(texts, text, spans, "token_index")
 
 
 def split_sentences(
-    texts: DataFrame, text: str, abbreviations: Sequence[str] = T.ABBREVIATIONS
+    texts: DataFrame, text: str, abbreviations: Sequence[str] = rules.ABBREVIATIONS
 ) -> DataFrame:
     """Replace column ``text`` by rows of ``sentence_index``, ``sentence_text``, ``char_offset``."""
-    spans = T.sentence_spans(F.col(text), abbreviations)
+    spans = rules.sentence_spans(F.col(text), abbreviations)
     return _explode_spans(texts, text, spans, "sentence_index")
 
 
@@ -47,8 +48,8 @@ def tag_words(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     looked_up = tokens.join(lexicon_entries(lexicon), F.lower(token) == F.col("known_word"), "left")
     return looked_up.select(
         *tokens.columns,
-        F.coalesce("known_tag", T.guess_word_class(token)).alias("pos_tag"),
-        F.coalesce("known_lemma", T.guess_lemma(token)).alias("lemma"),
+        F.coalesce("known_tag", rules.guess_word_class(token)).alias("pos_tag"),
+        F.coalesce("known_lemma", rules.guess_lemma(token)).alias("lemma"),
     )
 
 
@@ -59,9 +60,10 @@ def tag_entities(texts: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame
     earliest.
     """
     keys = [column for column in texts.columns if column != text]
-    claims = _entity_claims(texts.select(*keys, T.tokens(F.col(text)).alias("tokens")), gazetteer)
+    tokenized = texts.select(*keys, rules.tokens(F.col(text)).alias("tokens"))
     return (
-        claims.groupBy(*keys)
+        _entity_claims(tokenized, gazetteer)
+        .groupBy(*keys)
         .agg(_winning_claims("ner_tag", "token").alias("winners"))
         .select(*keys, F.inline("winners"))
         .select(*keys, "token_index", "token", "ner_tag")
@@ -79,7 +81,7 @@ def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFram
     sentence = F.struct("doc_id", "sentence_text", "char_offset", "tokens", "copies", *carried)
     sentences = (
         split_sentences(collapse_copies(turns), "chat")
-        .withColumn("tokens", T.tokens(F.col("sentence_text")))
+        .withColumn("tokens", rules.tokens(F.col("sentence_text")))
         .select("row_key", "sentence_index", "tokens", sentence.alias("sentence"))
     )
     claims = tag_words(_entity_claims(sentences, gazetteer, sent_once="sentence"), lexicon)
@@ -96,7 +98,7 @@ def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFram
         F.col("winners.lemma").alias("lemmas"),
         F.col("winners.pos_tag").alias("pos_tags"),
         F.col("winners.ner_tag").alias("ner_tags"),
-        T.token_offsets(F.col("sentence_text"), F.col("char_offset")).alias("doc_offsets"),
+        rules.token_offsets(F.col("sentence_text"), F.col("char_offset")).alias("doc_offsets"),
         F.lit(None).cast("array<string>").alias("dep_types"),
         F.lit(None).cast("array<int>").alias("dep_tokens"),
         *carried,
@@ -129,34 +131,24 @@ def _entity_claims(
     lowest ``precedence`` should win. Only phrase lengths that occur for a first word are tried, so
     most tokens cost one lookup. Column ``sent_once`` is kept only where the text starts.
     """
-    small = fits_broadcast(gazetteer)
-    entries = gazetteer.where(F.col("tag").isNotNull()).select(
-        T.tokens(F.col("phrase")).alias("words"), "tag"
-    )
-    openings = entries.groupBy(F.lower(F.get("words", 0)).alias("opening")).agg(
-        F.array_append(F.collect_set(F.array_size("words")), 0).alias("lengths")
-    )
-    phrases = entries.groupBy(_phrase_key(F.col("words")).alias("phrase")).agg(
-        F.min("tag").alias("phrase_tag")
-    )
-    longest = entries.agg(F.greatest(F.max(F.array_size("words")), F.lit(1))).scalar()
-
+    openings, phrases, longest = _phrase_index(gazetteer)
     tokens, start, length, step = F.col("tokens"), F.col("_start"), F.col("_length"), F.col("_step")
     others = [column for column in units.columns if column != "tokens"]
+    previous, following = F.get(tokens, start - 1), F.get(tokens, start + 1)
     starts = units.select("*", F.posexplode_outer(tokens).alias("_start", "_first")).select(
         *(F.when(start == 0, F.col(c)).alias(c) if c == sent_once else c for c in others),
         start,
         "_first",
         F.slice(tokens, start + 1, longest).alias("_ahead"),
-        T.guess_entity_tag(*(F.get(tokens, start + side) for side in (-1, 0, 1))).alias("_shape"),
+        rules.guess_entity_tag(previous, F.col("_first"), following).alias("_shape"),
     )
     fits = length.between(1, F.array_size("_ahead"))
     candidate = F.when(fits, _phrase_key(F.slice("_ahead", 1, length)))
     return (
         starts.where(start.isNotNull())
-        .join(broadcast_if(small, openings), F.lower("_first") == F.col("opening"), "left")
+        .join(openings, F.lower("_first") == F.col("opening"), "left")
         .withColumn("_length", F.explode(F.coalesce("lengths", F.array(F.lit(0)))))
-        .join(broadcast_if(small, phrases), candidate == F.col("phrase"), "left")
+        .join(phrases, candidate == F.col("phrase"), "left")
         .where((length == 0) | F.col("phrase_tag").isNotNull())
         .withColumn("_step", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)))))
         .select(
@@ -169,6 +161,25 @@ def _entity_claims(
     )
 
 
+def _phrase_index(gazetteer: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """The phrase ``lengths`` per ``opening`` word, the tag per ``phrase``, and the longest length.
+
+    Length 0 is always among the lengths. It stands for the token's own claim.
+    """
+    small = fits_broadcast(gazetteer)
+    entries = gazetteer.where(F.col("tag").isNotNull()).select(
+        rules.tokens(F.col("phrase")).alias("words"), "tag"
+    )
+    openings = entries.groupBy(F.lower(F.get("words", 0)).alias("opening")).agg(
+        F.array_append(F.collect_set(F.array_size("words")), 0).alias("lengths")
+    )
+    phrases = entries.groupBy(_phrase_key(F.col("words")).alias("phrase")).agg(
+        F.min("tag").alias("phrase_tag")
+    )
+    longest = entries.agg(F.greatest(F.max(F.array_size("words")), F.lit(1))).scalar()
+    return broadcast_if(small, openings), broadcast_if(small, phrases), longest
+
+
 def _phrase_key(words: Column) -> Column:
     return F.lower(F.array_join(words, " "))
 

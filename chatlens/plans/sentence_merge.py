@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.operators.validation import NO_KEY, has_key
-from chatlens.session import materialize
-from chatlens.sources.lines import accepted, format_lines, rejected
+from chatlens.sources.lines import accepted, format_lines, keep_judged, rejected
 from chatlens.sources.sentences import judge_sentence_files
 from chatlens.sources.tables import AppendedTable, KeyedTable
 
@@ -35,12 +34,9 @@ class SentenceStore:
     def merge_files(self, folder: str) -> DataFrame:
         """Like :meth:`merge`, for a delivery of plain or compressed ten-column files."""
         keyless = F.col("row.doc_id").isNull() | F.col("row.sentence_index").isNull()
-        judged = materialize(
-            judge_sentence_files(self._spark, folder)
-            .withColumn("reason", F.coalesce("reason", F.when(keyless, NO_KEY)))
-            .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-            .select("file_name", "line_text", "reason", "row")
-        )
+        reason = F.coalesce("reason", F.when(keyless, NO_KEY))
+        judged = judge_sentence_files(self._spark, folder).withColumn("reason", reason)
+        judged = keep_judged(judged)
         return self._apply(accepted(judged), rejected(judged))
 
     def _apply(self, delivered: DataFrame, set_aside: DataFrame) -> DataFrame:

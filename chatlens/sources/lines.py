@@ -12,6 +12,7 @@ from chatlens import schemas
 from chatlens.functions.arrays import evaluated_once
 from chatlens.functions.fields import encode_field, parse_value, unescape_field
 from chatlens.functions.text import clean_utf8, is_blank
+from chatlens.session import materialize
 from chatlens.sources import folders
 from chatlens.sources.tables import save_table
 
@@ -98,12 +99,18 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason") != BLANK).select(*schemas.column_names(schemas.QUARANTINE))
 
 
+def keep_judged(judged: DataFrame) -> DataFrame:
+    """Compute judged lines once, keeping the text of only those that were not accepted."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return materialize(judged.select("file_name", text, "row", "reason"))
+
+
 def store_judged(
     judged: DataFrame, table_path: str, quarantine_path: str, *leading: str | Column
 ) -> DataFrame:
     """Write rejected lines and accepted rows to their tables, and return the stored rows.
 
-    The table comes last, so once it is finished its quarantine is too. Scanning the files twice
+    The table comes last, so once it is finished its quarantine is too. Scanning plain files twice
     moves less data than keeping a copy of them between the two writes.
     """
     save_table(rejected(judged), quarantine_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schemas
-from chatlens.sources.lines import judge_lines, read_lines, store_judged
+from chatlens.sources.lines import judge_lines, keep_judged, read_lines, store_judged
 
 
 def judge_sentence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,4 +17,5 @@ def load_sentences(
     spark: SparkSession, folder: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load a delivery into a table, set bad lines aside, and return the table."""
-    return store_judged(judge_sentence_files(spark, folder), table_path, quarantine_path)
+    judged = keep_judged(judge_sentence_files(spark, folder))
+    return store_judged(judged, table_path, quarantine_path)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.sources.archives import ARCHIVE_SUFFIX, read_archives, unpack_archives
-from chatlens.sources.lines import BAD_FIELDS, BLANK, judge_lines, read_lines, store_judged
+from chatlens.sources.lines import (
+    BAD_FIELDS,
+    BLANK,
+    judge_lines,
+    keep_judged,
+    read_lines,
+    store_judged,
+)
 
 UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
@@ -36,11 +43,12 @@ def judge_plain_files(lines: DataFrame) -> DataFrame:
 
 
 def judge_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The judged lines of the archives without a plain file, and one reject per broken archive."""
+    """The judged lines of the archives without a plain file, and one reject per broken archive.
+
+    Unpacking is the costly part, so the outcome is stored for the two writes that follow.
+    """
     judged = judge_transcript_lines(unpack_archives(read_archives(spark, folder)))
-    return judged.select(
-        "file_name", "line_text", "row", F.coalesce("fault", "reason").alias("reason")
-    )
+    return keep_judged(judged.withColumn("reason", F.coalesce("fault", "reason")))
 
 
 def load_transcripts(

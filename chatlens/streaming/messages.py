@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +28,11 @@ class MessageJob(StreamJob):
         """The first delivery of each message.
 
         A repeat may come at any later time, so no watermark can expire the state, which holds
-        one id per message. Keep it in RocksDB on a large feed.
+        one id per message. Spark does not combine rows before this kind of state, so each task
+        first thins out its own; a flood of one message then never reaches a single task.
         """
         messages = self._landed_rows(schemas.MESSAGES).select("msg_id", *columns)
-        return messages.dropDuplicates(["msg_id"])
+        return messages.mapInArrow(_without_repeats, messages.schema).dropDuplicates(["msg_id"])
 
 
 class LongestConversations(MessageJob):
@@ -121,3 +126,9 @@ class ConceptScores(MessageJob):
     def store(self, batch: DataFrame, number: int) -> None:
         lemmas = content_lemmas(batch, self._stop_words, self._lexicon, key="msg_id")
         self.scores.write(self._model.score(lemmas), number)
+
+
+def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["msg_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)

@@ -242,6 +242,16 @@ def test_spectrum_without_a_vocabulary_limit(spark, training_dir):
     assert shares == pytest.approx(np.cumsum(sigmas**2) / (matrix**2).sum())
 
 
+def test_one_giant_document_does_not_hide_the_rest_of_the_spectrum(spark):
+    draws = np.random.default_rng(5).integers(150, size=(200, 8))
+    texts = [" ".join(f"w{word}" for word in words) for words in draws] + ["big", "big " * 300_000]
+    words = [text.split() for text in texts]
+    terms, idf = brute_force.vocabulary(words, None, 2)
+    exact = np.linalg.svd(brute_force.count_matrix(words, terms) * idf, compute_uv=False)
+    found = spectrum(corpus(spark, *texts), n_values=30).collect()
+    assert [row.sigma for row in found] == pytest.approx(exact[:30], rel=0.04)
+
+
 def test_spectrum_of_a_low_rank_matrix_is_exact(spark, small_corpus):
     assert [row.sigma for row in spectrum(small_corpus).collect()] == pytest.approx(SIGMAS)
     assert spectrum(corpus(spark, "always", "always")).isEmpty()
