@@ -38,7 +38,7 @@ class Tokenizer:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    cache_entries: int = 250_000
+    cache_entries: int = 340_000
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -102,29 +102,39 @@ class Tokenizer:
 
 
 class _Encoder:
-    """One task's transducer, behind a bounded memory of the matches that it has encoded."""
+    """One task's transducer, behind a bounded memory of the stretches that it has encoded."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._ranks = tokenizer.ranks
+        self._ranks, self._cuts_at_spaces = tokenizer.ranks, tokenizer.pattern == SPLIT_PATTERN
         self._split = regex.compile(tokenizer.pattern).findall
         self._transducer = MergeTransducer(tokenizer.ranks, tokenizer.cache_entries)
-        self._encoded, self._n_bytes = Memo(self._encode_match, tokenizer.cache_entries), 0
+        self._encoded, self._n_bytes = Memo(self._encode_stretch, tokenizer.cache_entries), 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self._encoded.__getitem__
-        packed = [b"".join(map(ids_of, self._split(text))) for text in texts.to_pylist()]
-        data, bounds = batches.bytes_of(pa.array(packed, pa.large_binary()))
-        return batches.to_list_column(data.view(np.int32), bounds // 4)
-
-    def _encode_match(self, match: str) -> bytes:
-        piece = match.encode()
-        self._n_bytes += len(piece)
+        data, bounds = batches.bytes_of(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._cuts_at_spaces:
+            # With the usual pattern a match begins at every space next to a visible character.
+            visible = (data > ord(" ")) & (data <= ord("~"))
+            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = batches.to_texts(data, cuts).dictionary_encode()
+        distinct = [self._encoded[stretch] for stretch in stretches.dictionary.to_numpy(False)]
+        packed, edges = batches.bytes_of(pa.array(distinct, pa.binary()).take(stretches.indices))
+        return batches.to_list_column(packed.view(np.int32), edges[cuts.searchsorted(bounds)] // 4)
+
+    def _encode_stretch(self, stretch: str) -> bytes:
+        self._n_bytes += len(stretch)
         if self._n_bytes > _REMEMBERED_BYTES:
             self._encoded.clear()
             self._n_bytes = 0
-        if piece in self._ranks:
-            return array("i", [self._ranks[piece]]).tobytes()
-        return self._transducer.encode(piece)
+        return b"".join([self._encode_match(match.encode()) for match in self._split(stretch)])
+
+    def _encode_match(self, match: bytes) -> bytes:
+        if match in self._ranks:
+            return array("i", [self._ranks[match]]).tobytes()
+        return self._transducer.encode(match)
 
 
 def _column_function(function, result_type: str):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Mapping
-from os.path import commonprefix
 
 import numpy as np
 
@@ -40,6 +39,7 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int):
         self._ranks = ranks
+        self._alone = {token: (token,) for token in ranks}
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
         self._arcs = Memo(self._build_arc, max_arcs)
         self._paths = Memo(self._build_path, max_arcs)
@@ -57,16 +57,22 @@ class MergeTransducer:
 
     def _build_arc(self, pending: bytes) -> tuple[bytes, ...]:
         """What a state and one more byte emit; the bytes that remain are the next state."""
-        starts = [at for at in range(len(pending) + 1) if pending[at:] in self._unfinished]
-        return commonprefix([self._paths[pending[:at]] for at in starts])
+        paths, unfinished = self._paths, self._unfinished
+        if pending in unfinished:
+            return ()
+        first = paths[pending][0]
+        for at in range(1, len(pending)):
+            if pending[at:] in unfinished and paths[pending[:at]][0] != first:
+                return ()
+        return (first, *self._arcs[pending[len(first) :]])
 
     def _build_path(self, data: bytes) -> tuple[bytes, ...]:
         """The one accepted row of tokens that spells ``data``."""
         for at in range(len(data)):
-            if (last := data[at:]) in self._ranks:
-                earlier = self._paths[data[:at]]
-                if self._may_follow[(*earlier[-1:], last)]:
-                    return (*earlier, last)
+            if last := self._alone.get(data[at:]):
+                path = self._paths[data[:at]] + last
+                if self._may_follow[path[-2:]]:
+                    return path
         return ()
 
     def _stay_apart(self, tokens: tuple[bytes, ...]) -> bool:
