@@ -6,18 +6,20 @@ Moulines, 2009): the expected term counts of the new documents are added to the
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chatlens.models.linalg import SparseRows, sum_over_tasks, to_lists, to_matrix
 from chatlens.models.topics import TopicModel, training_vectors
-from chatlens.models.vocabulary import Vocabulary
+from chatlens.models.vocabulary import MAX_TERMS, Vocabulary
+from chatlens.session import materialize
 
 TOPIC_COUNTS = "term string, counts array<double>"
+USAGE = "term string, usage double"
 
 _TERM_PRIOR = 0.05
 _TOPIC_PRIOR = 0.1
@@ -27,17 +29,21 @@ _FIRST_ITERATIONS = 20
 
 @dataclass(frozen=True, eq=False)
 class TopicCounts:
-    """How often each term is expected to have been used for each topic, one term per row."""
+    """How often each term is expected to have been used for each topic, one term per row.
+
+    ``usage`` is a stored table with the faded count of every word so far, in the model or not.
+    """
 
     terms: list[str]
     counts: np.ndarray
+    usage: DataFrame | None = None
 
     @classmethod
-    def from_arrow(cls, table: pa.Table, n_topics: int) -> TopicCounts:
+    def from_arrow(cls, table: pa.Table, n_topics: int, usage: DataFrame) -> TopicCounts:
         """The inverse of :meth:`to_arrow`. An empty table is a model that has learned nothing."""
         table = table.sort_by("term")
         counts = to_matrix(table["counts"]) if len(table) else np.zeros((0, n_topics))
-        return cls(table["term"].to_pylist(), counts)
+        return cls(table["term"].to_pylist(), counts, usage)
 
     def to_arrow(self) -> pa.Table:
         """The columns of ``TOPIC_COUNTS``."""
@@ -55,22 +61,28 @@ class TopicCounts:
         """The topics after one more batch of stored ``documents``.
 
         Earlier counts keep the share ``memory`` of their weight. The vocabulary follows the faded
-        counts, so a word that becomes common displaces one that has fallen out of use.
+        counts of all words, so one that becomes common, however slowly, displaces one that has
+        fallen out of use.
         """
-        fresh = Vocabulary.fit(documents, vocabulary_size)
-        if not fresh:
+        if not 0 < vocabulary_size <= MAX_TERMS:
+            raise ValueError(f"the vocabulary size must be between 1 and {MAX_TERMS}")
+        uses = documents.select(F.explode("terms").alias("term"), F.lit(1.0).alias("usage"))
+        if uses.isEmpty():
             return self
-        usage = Counter(dict(zip(self.terms, memory * self.counts.sum(axis=1))))
-        usage.update(dict(zip(fresh.terms, fresh.corpus_freq)))
-        terms = sorted(usage, key=lambda term: (-usage[term], term))[:vocabulary_size]
+        uses = uses.groupBy("term").agg(F.sum("usage").alias("usage"))
+        if self.usage is not None:
+            uses = uses.unionByName(self.usage.withColumn("usage", memory * F.col("usage")))
+        usage = materialize(uses.groupBy("term").agg(F.sum("usage").alias("usage")))
+        terms = [row.term for row in usage.orderBy(F.desc("usage"), "term").take(vocabulary_size)]
         vectors = Vocabulary.of(terms).sparse_counts(documents.select("terms"))
 
         counts = remembered = memory * self.over(terms)
         if not self.terms:
+            fresh = Vocabulary.fit(documents, vocabulary_size)
             counts = _first_topics(documents, fresh, self.counts.shape[1], seed).over(terms)
         for _ in range(passes):
             counts = remembered + _expected_counts(vectors, _probabilities(counts))
-        return TopicCounts(terms, counts)
+        return TopicCounts(terms, counts, usage)
 
     def over(self, terms: list[str]) -> np.ndarray:
         """The counts of the given terms, in that order; zero for those that the model lacks."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import words
 from chatlens.models import topics
-from chatlens.models.topic_updates import TOPIC_COUNTS, TopicCounts
+from chatlens.models.topic_updates import TOPIC_COUNTS, USAGE, TopicCounts
 from chatlens.operators.stop_list import StopList
 from chatlens.operators.terms import content_words, term_frequencies, with_idf
 from chatlens.sources.documents import adhoc_documents
@@ -71,7 +71,9 @@ class TopicUpdates(DocumentJob):
 
     def model(self, before: int | None = None) -> TopicCounts:
         """The current topics, or those before a given update."""
-        return TopicCounts.from_arrow(self._models.read_latest(before).toArrow(), self.n_topics)
+        last = self._models.parts(before)[-1:]
+        counts = self._models.read(last).toArrow()
+        return TopicCounts.from_arrow(counts, self.n_topics, self._usage.read(last))
 
     def updates(self) -> DataFrame:
         return self._landed_texts()
@@ -93,8 +95,13 @@ class TopicUpdates(DocumentJob):
             for topic, figures in enumerate(zip(shares, drifts, model.labels()))
         ]
         self.history.write(small_table(self.spark, report, DRIFT).coalesce(1), number)
+        self._usage.write(model.usage, number)
         self._models.write(self.spark.createDataFrame(model.to_arrow()).coalesce(1), number)
 
     @property
     def _models(self) -> AppendedTable:
         return self._appended("models", TOPIC_COUNTS)
+
+    @property
+    def _usage(self) -> AppendedTable:
+        return self._appended("usage", USAGE)

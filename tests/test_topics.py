@@ -76,6 +76,14 @@ def test_updates_keep_topics_steady_until_the_themes_change(spark):
     assert steady < 0.2 and moved > 0.8
 
 
+def test_a_word_just_below_the_limit_of_every_batch_enters_the_vocabulary(spark):
+    model = TopicCounts(["old"], np.ones((1, 2)))
+    for batch in range(2):
+        terms = [f"a{batch}"] * 4 + [f"b{batch}"] * 4 + ["steady"] * 3
+        model = model.learn(spark.createDataFrame(pa.table({"terms": [terms]})), 2)
+    assert model.terms == ["steady", "a1"]
+
+
 def test_documents_with_one_leading_topic_share_more_terms(spark, training_dir):
     notes, words = brute_force.note_words(training_dir)
     counts = brute_force.count_matrix(words, brute_force.vocabulary(words, 1000, 1)[0])
