@@ -25,6 +25,7 @@ from chatlens.sources.tables import read_table, save_table
 VOCABULARY_SIZE = 2000
 MIN_DOC_FREQ = 2
 RANK = 100
+SOLVERS = ("gram", "iterative")
 
 MAX_WEIGHTS = 25_000_000
 MAX_GRAM_TERMS = 5_000
@@ -52,21 +53,25 @@ class ConceptModel:
         vocabulary_size: int = VOCABULARY_SIZE,
         rank: int = RANK,
         min_doc_freq: int = MIN_DOC_FREQ,
-        max_gram_terms: int = MAX_GRAM_TERMS,
+        solver: str = "gram",
     ) -> ConceptModel:
         """Factorise the uncentred matrix of stored ``documents``, whose ``terms`` are read twice.
 
-        One pass finds the vocabulary and a second sums the terms-by-terms Gram matrix, whose
-        eigenvectors are the concepts. Beyond ``max_gram_terms`` that matrix is too large for a
-        task, and MLlib's iterative solver takes over. Concepts with a negligible singular value
-        are left out, and each is signed so that its heaviest weight is positive.
+        One pass finds the vocabulary. The ``gram`` solver then sums the terms-by-terms matrix,
+        whose eigenvectors are the concepts; it must fit a task, which limits the vocabulary. The
+        ``iterative`` solver is MLlib's, and takes many passes. Concepts with a negligible singular
+        value are left out, and each is signed so that its heaviest weight is positive.
         """
         if rank < 1 or vocabulary_size * rank > MAX_WEIGHTS:
             raise ValueError(f"rank must be positive, and rank x vocabulary at most {MAX_WEIGHTS}")
+        if solver not in SOLVERS:
+            raise ValueError(f"unknown solver {solver!r}; choose one of {', '.join(SOLVERS)}")
+        if solver == "gram" and vocabulary_size > MAX_GRAM_TERMS:
+            raise ValueError(f"more than {MAX_GRAM_TERMS} terms need the iterative solver")
         vocabulary = Vocabulary.fit(documents, vocabulary_size, min_doc_freq)
         if not vocabulary.idf.any():
             return cls(vocabulary, np.zeros(0), np.zeros((len(vocabulary), 0)))
-        solve = _solve_by_gram if len(vocabulary) <= max_gram_terms else _solve_iteratively
+        solve = _solve_by_gram if solver == "gram" else _solve_iteratively
         sigmas, weights = solve(documents, vocabulary, min(rank, len(vocabulary)))
         significant = sigmas > NEGLIGIBLE * sigmas[0]
         sigmas, weights = sigmas[significant], weights[:, significant]

@@ -18,6 +18,7 @@ from chatlens.models.linalg import to_lists, to_matrix
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.ordering import top_per_group
 from chatlens.session import materialize, task_count
+from chatlens.sources.tables import empty_table
 
 MAX_EXACT_QUERIES = 1_000
 COSINE_DECIMALS = 6
@@ -75,18 +76,15 @@ class CellSearch:
         return _best(found, n)
 
     def _search(self, queries: DataFrame, items: DataFrame, n: int, level: int) -> DataFrame:
-        probes = max(self.probes, n)
         lottery = F.when(F.col("rank") == 1, F.xxhash64(F.lit(level), "key"))
-        n_directions, lowest = items.agg(F.count(lottery), F.min(lottery)).first()
-        if n_directions <= probes * self.cell_size:
-            everything = F.array(F.lit(0))
-            askers, members = (side.withColumn("cells", everything) for side in (queries, items))
-        else:
-            leads = lottery <= max(lowest, -(2**63) + 2**64 // self.cell_size)
-            locate = self._locator(items.where(leads), level)
-            own_cell = F.when(leads, F.array("key")).otherwise(F.col("cells"))
-            askers = locate(queries, probes)
-            members = locate(items, 1).withColumn("cells", own_cell)
+        (lowest,) = items.agg(F.min(lottery)).first()
+        if lowest is None:
+            return _best(empty_table(items.sparkSession, _MATCHES), n)
+        leads = lottery <= max(lowest, -(2**63) + (2**64 - 1) // self.cell_size)
+        locate = self._locator(items.where(leads), level)
+        own_cell = F.when(leads, F.array("key")).otherwise(F.col("cells"))
+        askers = locate(queries, max(self.probes, n))
+        members = locate(items, 1).withColumn("cells", own_cell)
         return _best(self._compare_in_cells(askers, members, n), n)
 
     def _locator(self, leaders: DataFrame, level: int) -> Callable[[DataFrame, int], DataFrame]:

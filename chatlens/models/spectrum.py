@@ -12,15 +12,16 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.models.concepts import MIN_DOC_FREQ, NEGLIGIBLE
 from chatlens.models.linalg import SparseRows, sum_over_tasks
 from chatlens.operators.terms import term_frequencies, weighted_terms, with_idf
-from chatlens.session import materialize, task_count
+from chatlens.session import materialize, task_count, using_settings
 
 ENTRIES_PER_BLOCK = 500_000
+FAN_IN = 1_024
 _MAX_PASSES = 30
 
 # A row is either a vector for one term of one block, or a square matrix under a null block.
@@ -28,7 +29,13 @@ _MESSAGES = "block int, term bigint, numbers binary"
 _DOCUMENT_SIDE, _TERM_SIDE = 0, 1
 
 
-def spectrum(documents: DataFrame, n_values: int = 100, tolerance: float = 0.04) -> DataFrame:
+def spectrum(
+    documents: DataFrame,
+    n_values: int = 100,
+    tolerance: float = 0.04,
+    entries_per_block: int = ENTRIES_PER_BLOCK,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
     """``concept``, ``n_terms``, ``sigma`` and the cumulative ``energy_share`` of stored documents.
 
     Passes continue until the estimated relative error is below ``tolerance``, and below a tenth
@@ -48,7 +55,10 @@ def spectrum(documents: DataFrame, n_values: int = 100, tolerance: float = 0.04)
     n_entries, energy, n_terms = entries.agg(
         F.count("*"), F.sum(F.col("weight") ** 2), weights.agg(F.count("*")).scalar()
     ).first()
-    sigmas = _singular_values(entries, n_entries, n_values, tolerance) if energy else np.zeros(0)
+    n_blocks = max(task_count(entries.sparkSession), math.ceil(n_entries / entries_per_block))
+    sigmas = np.zeros(0)
+    if energy:
+        sigmas = _singular_values(entries, n_blocks, n_values, tolerance, fan_in)
     report = {
         "concept": np.arange(len(sigmas), dtype=np.int32),
         "n_terms": np.full(len(sigmas), n_terms),
@@ -59,35 +69,55 @@ def spectrum(documents: DataFrame, n_values: int = 100, tolerance: float = 0.04)
 
 
 def _singular_values(
-    entries: DataFrame, n_entries: int, n_values: int, tolerance: float
+    entries: DataFrame, n_blocks: int, n_values: int, tolerance: float, fan_in: int
 ) -> np.ndarray:
     """The largest singular values of a matrix stored as ``document``, ``term`` and ``weight``."""
-    n_groups = max(task_count(entries.sparkSession), math.ceil(n_entries / ENTRIES_PER_BLOCK))
     width = 2 * n_values
-
-    def hashed(rows: DataFrame, column: str, group: str) -> GroupedData:
-        number = F.pmod(F.xxhash64(column), F.lit(n_groups)).cast("int")
-        return one_per_task(rows.withColumn(group, number), group)
-
-    def one_per_task(rows: DataFrame, group: str) -> GroupedData:
-        return rows.repartitionById(n_groups, group).groupBy(group)
-
-    blocks = hashed(entries, "document", "block")
+    laid_out = _dealt(entries, "block", n_blocks, "document").sortWithinPartitions("block")
+    # Spark remembers the layout of a stored result only if its plan was fixed beforehand.
+    with using_settings(entries.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        blocks = materialize(laid_out).groupBy("block")
     shares = blocks.applyInArrow(lambda block: _start(block, width), _MESSAGES)
     allowed = np.where(np.arange(n_values) < 10, tolerance / 10, tolerance)
+    is_gram = F.col("block").isNull()
     for n_passes in range(1, _MAX_PASSES + 1):
-        messages = materialize(hashed(shares, "term", "bucket").applyInArrow(_add_up, _MESSAGES))
-        before, sigmas, basis = _estimate(messages, width)
+        shares = materialize(shares)
+        answers = materialize(_answers(shares.where(~is_gram), n_blocks, n_blocks, fan_in))
+        before, sigmas, basis = _estimate(shares.union(answers).where(is_gram), width)
         sigmas = sigmas[sigmas > NEGLIGIBLE * sigmas[0]][:n_values]
         # On a flat spectrum the error falls like 1/passes, so it is about passes x the last gain.
         error = n_passes * np.abs(1 - before[: len(sigmas)] / sigmas)
         if n_passes > 1 and (error <= allowed[: len(sigmas)]).all():
             return sigmas
-        term_vectors = one_per_task(messages.where(F.col("block").isNotNull()), "block")
+        term_vectors = answers.where(~is_gram).repartitionById(n_blocks, "block").groupBy("block")
         shares = blocks.cogroup(term_vectors).applyInArrow(_stepper(basis), _MESSAGES)
     raise RuntimeError(f"the singular values did not settle in {_MAX_PASSES} passes")
 
 
+def _dealt(rows: DataFrame, group: str, n_groups: int, *keys: str) -> DataFrame:
+    """Add column ``group``, a hash of the keys, and give every group a task."""
+    number = F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int")
+    return rows.withColumn(group, number).repartitionById(n_groups, group)
+
+
+def _answers(shares: DataFrame, n_blocks: int, n_buckets: int, fan_in: int) -> DataFrame:
+    """Every share of a term's vector, replaced by the sum of all; and the Gram matrix of the sums.
+
+    No more than ``fan_in`` shares of a term ever meet. More blocks than that form teams, whose
+    subtotals are answered in the same way, one level up.
+    """
+    if n_blocks <= fan_in:
+        buckets = _dealt(shares, "bucket", n_buckets, "term").groupBy("bucket")
+        return buckets.applyInArrow(_add_up, _MESSAGES)
+    team = (F.col("block") / fan_in).cast("int")
+    teams = _dealt(shares.withColumn("block", team), "bucket", n_buckets, "block", "term")
+    subtotals = materialize(teams.groupBy("bucket").applyInArrow(_subtotals, _MESSAGES))
+    totals = materialize(_answers(subtotals, math.ceil(n_blocks / fan_in), n_buckets, fan_in))
+    asking = shares.select("block", "term", team.alias("team"))
+    answered = asking.join(totals.withColumnRenamed("block", "team"), ["team", "term"])
+    return answered.select(totals.columns).union(totals.where(F.col("block").isNull()))
+
+
 def _start(block: pa.Table, width: int) -> pa.Table:
     """Begin with pseudo-random term vectors, which every block derives alike from the term's hash.
 
@@ -118,26 +148,32 @@ def _multiply(block: pa.Table, term_vectors: np.ndarray, basis: np.ndarray) -> p
 
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Answer each block's share of a term's vector with the sum over all blocks."""
-    bucket = bucket.drop_columns("bucket")
-    grams = bucket.filter(bucket["block"].is_null())
-    shares = bucket.drop_null().sort_by("block")
-    if not len(shares):
-        return grams
+    shares = bucket.sort_by("block")
     _, term = _dense_ids(shares["term"])
-    belonging = SparseRows.from_entries(term, np.arange(len(term)), np.ones(len(term)))
-    sums = belonging.dot(_unpack(shares))
+    sums = _sum_by(term, shares)
     answers = _pack(shares["block"], shares["term"], sums[term])
-    return pa.concat_tables([answers, grams, _pack_gram(_TERM_SIDE, sums)])
+    return pa.concat_tables([answers, _pack_gram(_TERM_SIDE, sums)])
+
+
+def _subtotals(bucket: pa.Table) -> pa.Table:
+    """One sum for each pair of a team, in column ``block``, and a term."""
+    keys = np.stack([bucket["block"].to_numpy(), bucket["term"].to_numpy()])
+    (teams, terms), group = np.unique(keys, axis=1, return_inverse=True)
+    return _pack(teams.astype(np.int32), terms, _sum_by(group.ravel(), bucket))
+
+
+def _sum_by(groups: np.ndarray, shares: pa.Table) -> np.ndarray:
+    belonging = SparseRows.from_entries(groups, np.arange(len(groups)), np.ones(len(groups)))
+    return belonging.dot(_unpack(shares))
 
 
-def _estimate(messages: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _estimate(grams: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Singular values as the documents and as the terms see them, and the next change of basis."""
 
     def add_batch(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         np.add.at(sums, batch["term"].to_numpy(), _unpack(pa.table(batch)))
 
-    grams = sum_over_tasks(messages.where(F.col("block").isNull()), add_batch, (2, width**2))
-    document_gram, term_gram = grams.reshape(2, width, width)
+    document_gram, term_gram = sum_over_tasks(grams, add_batch, (2, width**2)).reshape(2, width, -1)
     before, whitening = _whiten(document_gram)
     after, rotation = _whiten(whitening.T @ term_gram @ whitening)
     return before, after, whitening @ rotation

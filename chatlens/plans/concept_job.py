@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.models import concepts
 from chatlens.models.concepts import ConceptModel
 from chatlens.operators.terms import content_lemmas
-from chatlens.session import materialize
+from chatlens.session import materialize, spread
 from chatlens.sources import documents
 from chatlens.sources.lines import read_lines
 from chatlens.sources.reports import write_concept_report
@@ -32,23 +32,25 @@ def run_concept_job(
     n_concepts: int = 10,
     n_terms: int = 10,
     chunked: bool = False,
+    solver: str = "gram",
 ) -> DataFrame:
     """Report the leading terms of the leading concepts in a corpus, and return them as rows.
 
     ``layout`` names the kind of file: ``adhoc`` (id and text), ``transcripts`` or ``faqs``. The
     model is saved if ``model_path`` is given. ``chunked`` asks for the legacy form of the report.
+    A vocabulary of more than 5,000 terms needs the ``iterative`` solver.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose one of {', '.join(LAYOUTS)}")
     if min(vocabulary_size, rank, n_concepts, n_terms) < 1:
         raise ValueError("vocabulary size, rank and report size must be positive")
-    texts = LAYOUTS[layout](read_lines(spark, input_path)).select("line_id", "text")
+    texts = LAYOUTS[layout](spread(read_lines(spark, input_path))).select("line_id", "text")
     lemmas = content_lemmas(
         texts,
         documents.read_stop_words(spark, stop_words_path),
         documents.read_lexicon(spark, lexicon_path),
     )
-    model = ConceptModel.fit(materialize(lemmas), vocabulary_size, rank)
+    model = ConceptModel.fit(materialize(lemmas), vocabulary_size, rank, solver=solver)
     if model_path:
         model.save(spark, model_path)
     report = model.top_terms_chunked if chunked else model.top_terms

@@ -1,14 +1,15 @@
 """Concept analysis, against a closed form and against a dense SVD."""
 
 import math
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from chatlens.models import spectrum as spectra
 from chatlens.models.clusters import cluster_vectors
-from chatlens.models.concepts import ConceptModel
+from chatlens.models.concepts import SOLVERS, ConceptModel
 from chatlens.models.linalg import to_lists
 from chatlens.models.neighbours import CellSearch
 from chatlens.models.spectrum import spectrum
@@ -49,9 +50,24 @@ def notes(data_dir):
     return dense_model(data_dir, "adhoc")
 
 
-@pytest.mark.parametrize("max_gram_terms", [100, 0], ids=["gram", "iterative"])
-def test_both_solvers_find_the_closed_form(spark, small_corpus, max_gram_terms):
-    model = ConceptModel.fit(small_corpus, max_gram_terms=max_gram_terms)
+def random_texts(n_texts, n_words, length):
+    draws = np.random.default_rng(5).zipf(1.2, size=(n_texts, length)) % n_words
+    return [" ".join(f"w{word}" for word in words) for words in draws]
+
+
+def test_the_distributed_solver_agrees_with_the_gram_matrix(spark):
+    documents = corpus(spark, *random_texts(300, 300, 30)).coalesce(1)
+    by_gram, iterated = (ConceptModel.fit(documents, rank=3, solver=name) for name in SOLVERS)
+    assert len(iterated.vocabulary) > 250
+    assert iterated.sigmas == pytest.approx(by_gram.sigmas)
+    assert iterated.weights == pytest.approx(by_gram.weights, abs=1e-6)
+    with pytest.raises(ValueError, match="iterative"):
+        ConceptModel.fit(documents, vocabulary_size=5_001)
+
+
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_both_solvers_find_the_closed_form(spark, small_corpus, solver):
+    model = ConceptModel.fit(small_corpus, solver=solver)
     assert model.vocabulary.terms == ["claim", "login", "password", "policy"]
     assert model.sigmas == pytest.approx(SIGMAS)
     expected = [
@@ -164,7 +180,13 @@ def assert_close_neighbours(found, keys, units, n):
     assert sum(near) >= 0.9 * len(near)
 
 
-def test_related_documents(spark, data_dir, notes):
+@pytest.fixture(params=[{}, {"cell_size": 2}, {"cell_size": 2, "max_leaders": 12}], ids=str)
+def cells(request, monkeypatch):
+    """The usual cells, and ones so small that the samples are pruned on one level or on several."""
+    monkeypatch.setattr(concepts, "CellSearch", partial(CellSearch, **request.param))
+
+
+def test_related_documents(spark, data_dir, notes, cells):
     usable, units = brute_force.directions(notes.vectors)
     found = rows_of(concepts.related_documents(spark, data_dir))
     assert_close_neighbours(found, [notes.documents[at][0] for at in usable], units, 5)
@@ -181,7 +203,7 @@ def test_cell_search_with_crowded_cells_and_many_copies(spark, max_leaders):
     assert_close_neighbours(found, range(len(units)), units, 3)
 
 
-def test_faq_suggestions(spark, data_dir):
+def test_faq_suggestions(spark, data_dir, cells):
     faqs = dense_model(data_dir, "faqs")
     usable, units = brute_force.directions(faqs.vectors)
     line_ids = [faqs.documents[at][0] for at in usable]
@@ -252,6 +274,24 @@ def test_one_giant_document_does_not_hide_the_rest_of_the_spectrum(spark):
     assert [row.sigma for row in found] == pytest.approx(exact[:30], rel=0.04)
 
 
+def test_many_blocks_never_bring_more_than_a_few_shares_of_a_term_together(spark, monkeypatch):
+    def checked(sum_by):
+        def within_bounds(groups, shares):
+            if np.bincount(groups).max() > 3 or shares["block"].null_count:
+                raise AssertionError("a group grows with the number of blocks")
+            return sum_by(groups, shares)
+
+        return within_bounds
+
+    monkeypatch.setattr(spectra, "_sum_by", checked(spectra._sum_by))
+    texts = random_texts(100, 12, 6)
+    words = [text.split() for text in texts]
+    terms, idf = brute_force.vocabulary(words, None, 2)
+    exact = np.linalg.svd(brute_force.count_matrix(words, terms) * idf, compute_uv=False)
+    found = spectrum(corpus(spark, *texts), n_values=6, entries_per_block=40, fan_in=3)
+    assert [row.sigma for row in found.collect()] == pytest.approx(exact[:6])
+
+
 def test_spectrum_of_a_low_rank_matrix_is_exact(spark, small_corpus):
     assert [row.sigma for row in spectrum(small_corpus).collect()] == pytest.approx(SIGMAS)
     assert spectrum(corpus(spark, "always", "always")).isEmpty()
