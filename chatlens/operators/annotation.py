@@ -1,12 +1,12 @@
 """Tokens, sentences, word classes, lemmas and entity tags, driven by lookup tables.
 
-The lexicon and the gazetteer are ordinary tables that are joined to tokens. They are broadcast
-when a size check allows it, and shuffled otherwise.
+The lexicon and the gazetteer are ordinary tables. They travel to the tasks when a size check allows
+it, and are joined by shuffle otherwise, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from chatlens.functions import tokens as rules
 from chatlens.functions.arrays import bind
 from chatlens.operators.copies import collapse_copies, restore_copies
 from chatlens.operators.joins import broadcast_if, fits_broadcast
+from chatlens.operators.lookups import entries_of, phrase_tags
 
 
 def tokenize(texts: DataFrame, text: str) -> DataFrame:
@@ -35,17 +36,17 @@ def split_sentences(
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
-    """One row per ``known_word``, ready to join. Among rival tags or lemmas the smallest wins."""
-    entries = lexicon.groupBy(F.col("word").alias("known_word")).agg(
+    """One row per ``known_word``. Among rival tags or lemmas the smallest wins."""
+    return lexicon.groupBy(F.col("word").alias("known_word")).agg(
         F.min("tag").alias("known_tag"), F.min("lemma").alias("known_lemma")
     )
-    return broadcast_if(fits_broadcast(lexicon), entries)
 
 
 def tag_words(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``pos_tag`` and ``lemma`` for column ``token``: from the lexicon, or else by shape."""
     token = F.col("token")
-    looked_up = tokens.join(lexicon_entries(lexicon), F.lower(token) == F.col("known_word"), "left")
+    entries = broadcast_if(fits_broadcast(lexicon), lexicon_entries(lexicon))
+    looked_up = tokens.join(entries, F.lower(token) == F.col("known_word"), "left")
     return looked_up.select(
         *tokens.columns,
         F.coalesce("known_tag", rules.guess_word_class(token)).alias("pos_tag"),
@@ -73,38 +74,24 @@ def tag_entities(texts: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame
 def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The sentences table for ``doc_id`` and ``chat``, followed by any further columns.
 
-    The only shuffle moves the raw turns, the smallest form of the data. Tokens are made, looked
-    up and gathered again inside the tasks that receive them. The two dependency columns are null;
+    With lookups of ordinary size nothing is shuffled. The two dependency columns are null;
     :mod:`chatlens.models.dependencies` or an outside annotator fills them.
     """
     carried = [column for column in turns.columns if column not in ("doc_id", "chat")]
-    sentence = F.struct("doc_id", "sentence_text", "char_offset", "tokens", "copies", *carried)
-    sentences = (
-        split_sentences(collapse_copies(turns), "chat")
-        .withColumn("tokens", rules.tokens(F.col("sentence_text")))
-        .select("row_key", "sentence_index", "tokens", sentence.alias("sentence"))
-    )
-    claims = tag_words(_entity_claims(sentences, gazetteer, sent_once="sentence"), lexicon)
-    gathered = claims.groupBy("row_key", "sentence_index").agg(
-        # Not first(), which would copy the sentence again for each of its tokens.
-        F.collect_list("sentence")[0].alias("sentence"),
-        _winning_claims("ner_tag", "lemma", "pos_tag").alias("winners"),
-    )
-    annotated = gathered.select("sentence.*", "sentence_index", "winners").select(
+    travels = fits_broadcast(lexicon) and fits_broadcast(gazetteer)
+    return (_tag_in_place if travels else _tag_by_joins)(turns, lexicon, gazetteer).select(
         "doc_id",
         "sentence_index",
         "sentence_text",
         "tokens",
-        F.col("winners.lemma").alias("lemmas"),
-        F.col("winners.pos_tag").alias("pos_tags"),
-        F.col("winners.ner_tag").alias("ner_tags"),
+        "lemmas",
+        "pos_tags",
+        "ner_tags",
         rules.token_offsets(F.col("sentence_text"), F.col("char_offset")).alias("doc_offsets"),
         F.lit(None).cast("array<string>").alias("dep_types"),
         F.lit(None).cast("array<int>").alias("dep_tokens"),
         *carried,
-        "copies",
     )
-    return restore_copies(annotated)
 
 
 def sentence_totals() -> list[Column]:
@@ -116,6 +103,53 @@ def sentence_totals() -> list[Column]:
     ]
 
 
+def _tokenized_sentences(turns: DataFrame) -> DataFrame:
+    return split_sentences(turns, "chat").withColumn("tokens", rules.tokens(F.col("sentence_text")))
+
+
+def _tag_in_place(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Look up whole lists of tokens, and apply the rules where the lookups know nothing."""
+    tokens, lowered = F.col("tokens"), F.transform("tokens", F.lower)
+    phrases = (
+        gazetteer.groupBy(F.transform(rules.tokens(F.col("phrase")), F.lower).alias("words"))
+        .agg(F.min("tag").alias("tag"))
+        .where(F.col("tag").isNotNull() & (F.array_size("words") > 0))
+    )
+
+    def completed(known: str, guess: Callable[[Column], Column]) -> Column:
+        return F.zip_with(known, tokens, lambda value, token: F.coalesce(value, guess(token)))
+
+    def entity_tag(tag: Column, at: Column) -> Column:
+        return F.coalesce(tag, rules.guess_entity_tag(*(F.get(tokens, at + n) for n in (-1, 0, 1))))
+
+    looked_up = _tokenized_sentences(turns).select(
+        "*",
+        entries_of(lowered, lexicon_entries(lexicon)).alias("_entries"),
+        phrase_tags(lowered, phrases).alias("_phrases"),
+    )
+    return looked_up.select(
+        "*",
+        completed("_entries.known_lemma", rules.guess_lemma).alias("lemmas"),
+        completed("_entries.known_tag", rules.guess_word_class).alias("pos_tags"),
+        F.transform("_phrases", entity_tag).alias("ner_tags"),
+    )
+
+
+def _tag_by_joins(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Join a row per token to lookups of any size, and gather the sentences again."""
+    sentences = _tokenized_sentences(collapse_copies(turns))
+    whole = F.struct(*sentences.columns).alias("sentence")
+    packed = sentences.select("row_key", "sentence_index", "tokens", whole)
+    claims = tag_words(_entity_claims(packed, gazetteer, sent_once="sentence"), lexicon)
+    gathered = claims.groupBy("row_key", "sentence_index").agg(
+        # Not first(), which would copy the sentence again for each of its tokens.
+        F.collect_list("sentence")[0].alias("sentence"),
+        _winning_claims("ner_tag", "lemma", "pos_tag").alias("winners"),
+    )
+    lists = [F.col("winners")[name].alias(f"{name}s") for name in ("lemma", "pos_tag", "ner_tag")]
+    return restore_copies(gathered.select("sentence.*", *lists))
+
+
 def _explode_spans(texts: DataFrame, text: str, spans: Column, index: str) -> DataFrame:
     others = [column for column in texts.columns if column != text]
     exploded = texts.select(*others, F.posexplode(spans).alias("_at", "_span"))

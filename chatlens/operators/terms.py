@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import text
 from chatlens.functions.arrays import collect_in_order, evaluated_once, runs
-from chatlens.functions.tokens import tokens
-from chatlens.operators.annotation import tag_words
-from chatlens.operators.joins import join_by_frequency
+from chatlens.functions.tokens import guess_lemma, tokens
+from chatlens.operators.annotation import lexicon_entries, tag_words
+from chatlens.operators.joins import fits_broadcast, join_by_frequency
+from chatlens.operators.lookups import entries_of
 from chatlens.operators.stop_list import StopList
 from chatlens.session import task_count
 
@@ -42,12 +43,19 @@ def content_lemmas(
 ) -> DataFrame:
     """Replace column ``text`` by ``terms``: its content lemmas, in order. ``key`` must be unique.
 
-    Documents are partitioned by ``key`` while they are still text, so gathering their lemmas
-    after the lexicon join moves no data.
+    With a lexicon of ordinary size every document stays in its row, and nothing is shuffled. A
+    larger one is joined to the tokens, which are then gathered by ``key``.
     """
     others = [column for column in documents.columns if column != "text"]
+    tokenized = tokens(text.strip_markup(F.col("text")))
+    if fits_broadcast(lexicon):
+        entries = lexicon_entries(lexicon).drop("known_tag")
+        known = entries_of(F.transform("_tokens", F.lower), entries)["known_lemma"]
+        lemmas = F.zip_with("_known", "_tokens", lambda one, own: F.coalesce(one, guess_lemma(own)))
+        looked_up = documents.withColumn("_tokens", tokenized).select("*", known.alias("_known"))
+        return filter_lemmas(looked_up.select(*others, lemmas.alias("lemmas")), stop_words)
     token_rows = documents.repartition(task_count(documents.sparkSession), key).select(
-        *others, F.posexplode_outer(tokens(text.strip_markup(F.col("text")))).alias("at", "token")
+        *others, F.posexplode_outer(tokenized).alias("at", "token")
     )
     lemmas = StopList(stop_words).blank_out(tag_words(token_rows, lexicon), "lemma")
     term = F.when(text.is_letters(F.col("lemma"), text.MIN_LEMMA_LENGTH), F.lower("lemma"))

@@ -55,12 +55,12 @@ def lemmas_of(documents: DataFrame, data_dir: str, key: str = "line_id") -> Data
 
 def note_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case notes as concept analysis sees them."""
-    return lemmas_of(adhoc_documents(input_table(spark, data_dir, "adhoc_lines")), data_dir)
+    return lemmas_of(adhoc_documents(spread(input_table(spark, data_dir, "adhoc_lines"))), data_dir)
 
 
 def faq_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FAQs as concept analysis sees them."""
-    faqs = faq_documents(input_table(spark, data_dir, "faq_lines"))
+    faqs = faq_documents(spread(input_table(spark, data_dir, "faq_lines")))
     return lemmas_of(faqs.select("line_id", "text"), data_dir)
 
 

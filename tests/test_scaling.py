@@ -11,6 +11,7 @@ from chatlens.operators import joins
 from chatlens.operators.annotation import annotate_sentences
 from chatlens.operators.copies import canonical_order, collapse_copies, restore_copies
 from chatlens.operators.ordering import number_rows, top_per_group
+from chatlens.operators.terms import content_lemmas
 from chatlens.operators.turns import annotatable_turns, split_turns
 from chatlens.operators.validation import with_verdict
 from chatlens.queries import chats, inputs
@@ -43,12 +44,19 @@ def test_counting_agents_never_reads_the_chats(spark, data_dir):
     assert "ReadSchema: struct<agent:string>" in final_plan(chats.count_agents(spark, data_dir))
 
 
-def test_annotation_shuffles_the_corpus_once_and_stays_in_the_jvm(spark, data_dir):
+def test_annotation_and_lemmatising_never_shuffle_and_send_python_whole_batches(spark, data_dir):
     turns = annotatable_turns(split_turns(input_table(spark, data_dir, "transcripts")))
     lookups = inputs.lexicon(spark, data_dir), inputs.gazetteer(spark, data_dir)
-    plan = final_plan(annotate_sentences(turns, *lookups))
-    assert sum("row_key" in line for line in shuffles(plan)) == 1
-    assert "SortMergeJoin" not in plan and "Python" not in plan
+    texts, stop_words = turns.toDF("line_id", "text"), inputs.stop_words(spark, data_dir)
+    for rows in annotate_sentences(turns, *lookups), content_lemmas(texts, stop_words, lookups[0]):
+        plan = final_plan(rows)
+        assert not shuffles(plan) and "Join" not in plan and "BatchEvalPython" not in plan
+
+
+def test_a_lexicon_too_large_to_travel_gives_the_same_lemmas(spark, data_dir, monkeypatch):
+    travelled = inputs.note_lemmas(spark, data_dir)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(inputs.note_lemmas(spark, data_dir), travelled)
 
 
 def test_a_giant_sentence_is_annotated_and_validated_whole(spark, data_dir):
