@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlens.models.dependencies import train_parser
 from chatlens.plans.chat_tables import TABLES, build_chat_tables
 from chatlens.plans.concept_job import LAYOUTS, run_concept_job
 from chatlens.plans.topic_job import run_topic_job
@@ -111,8 +112,10 @@ def _argument_parser() -> argparse.ArgumentParser:
         "output_folder",
         lexicon_path=str,
         gazetteer_path=str,
+        parser_path=str,
         reload=bool,
     ).add_argument("--table", choices=TABLES)
+    command("train-parser", train_parser, "sentences_path", "parser_path")
     command("load-sentences", load_sentences, "folder", "table_path", "quarantine_path")
     command(
         "concepts",
@@ -127,6 +130,7 @@ def _argument_parser() -> argparse.ArgumentParser:
         n_concepts=int,
         n_terms=int,
         chunked=bool,
+        solver=str,
     ).add_argument("--layout", choices=LAYOUTS)
     command(
         "topics",
@@ -141,6 +145,7 @@ def _argument_parser() -> argparse.ArgumentParser:
         seed=int,
         with_counts=bool,
         max_iter=int,
+        n_partitions=int,
     )
     stream = command(
         "stream", run_stream, interval=str, stop_words_path=str, lexicon_path=str, model_path=str

@@ -37,11 +37,17 @@ def sampling_rate(n_documents: int, iterations: int = ITERATIONS) -> float:
     return min(1.0, 2 / iterations + 1 / max(n_documents, 1))
 
 
-def training_vectors(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The count vectors of the documents, laid out so that a seed always draws the same samples."""
-    n_partitions = math.ceil(sum(vocabulary.doc_freq) / _ENTRIES_PER_PARTITION)
+def training_vectors(
+    documents: DataFrame, vocabulary: Vocabulary, n_partitions: int | None = None
+) -> DataFrame:
+    """The count vectors of the documents, laid out so that a seed always draws the same samples.
+
+    Training runs ``n_partitions`` tasks, and its samples depend on that number. The default follows
+    from the size of the corpus alone, so that every cluster learns the same topics.
+    """
+    by_size = max(math.ceil(sum(vocabulary.doc_freq) / _ENTRIES_PER_PARTITION), _MIN_PARTITIONS)
     vectors = vocabulary.vectorize(documents.select("terms"))
-    return materialize(canonical_order(vectors, max(n_partitions, _MIN_PARTITIONS)))
+    return materialize(canonical_order(vectors, n_partitions or by_size))
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,13 +67,14 @@ class TopicModel:
         iterations: int = ITERATIONS,
         seed: int = SEED,
         max_iter: int | None = None,
+        n_partitions: int | None = None,
     ) -> TopicModel:
         """Learn topics from stored ``documents``, whose ``terms`` are read twice.
 
         ``iterations`` also sets the :func:`sampling_rate`; ``max_iter`` stops earlier at that rate.
         """
         vocabulary = Vocabulary.fit(documents, vocabulary_size)
-        vectors = training_vectors(documents, vocabulary)
+        vectors = training_vectors(documents, vocabulary, n_partitions)
         return cls.fit_vectors(vectors, vocabulary, n_topics, iterations, seed, max_iter)
 
     @classmethod

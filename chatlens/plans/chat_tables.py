@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.functions.chat import transcript_id
+from chatlens.models.dependencies import DependencyModel
 from chatlens.operators.annotation import annotate_sentences, sentence_totals
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import annotatable_turns, distinct_agents, split_turns
+from chatlens.session import spread
 from chatlens.sources import folders
 from chatlens.sources.documents import read_gazetteer, read_lexicon
 from chatlens.sources.lines import read_lines, store_judged
@@ -33,31 +35,39 @@ TABLES = ("transcripts", *DERIVED_FROM)
 class ChatTables:
     """The tables of one corpus, each in a sub-folder of ``folder``.
 
-    A table is current if it is finished and no older than the table it derives from. That is all
-    the state there is, so any step may stop at any point and simply be run again.
+    A table is current if it is finished, no older than the table it derives from, and made from
+    the files that are given now. That is all the state there is, so any step may stop at any point
+    and simply be run again. With a saved parser, the sentences get their dependency columns.
     """
 
     spark: SparkSession
     folder: str
     lexicon_path: str | None = None
     gazetteer_path: str | None = None
+    parser_path: str | None = None
 
     def read(self, table: str) -> DataFrame:
         """A stored table, or the ``quarantine`` of the last load."""
         return read_table(self.spark, self._path(table), SCHEMAS[table])
 
     def is_current(self, table: str) -> bool:
-        """Whether a table is finished and reflects the stored transcripts."""
+        """Whether a table is finished and reflects the stored transcripts and the lookups."""
         finished, source = self._finished_at(table), DERIVED_FROM.get(table)
         if finished is None or source is None:
             return finished is not None
+        if table == "sentences" and not self._is_made_from(table, self._lookups()):
+            return False
         return self.is_current(source) and finished >= self._finished_at(source)
 
-    def load(self, input_folder: str) -> None:
+    def load(self, input_folder: str, only_if_changed: bool = False) -> None:
         """Replace the transcripts by those in the plain and archived files of a folder."""
+        files = folders.fingerprint(self.spark, input_folder)
+        if only_if_changed and self._is_made_from("transcripts", files):
+            return
         plain = judge_plain_files(read_lines(self.spark, input_folder))
         judged = plain.unionByName(judge_archives(self.spark, input_folder))
-        store_judged(judged, self._path("transcripts"), self._path("quarantine"))
+        store_judged(judged, input_folder, self._path("transcripts"), self._path("quarantine"))
+        folders.record_inputs(self.spark, self._path("transcripts"), files)
 
     def build(self, table: str) -> None:
         """Make a derived table current, and before it the one that it needs."""
@@ -106,14 +116,28 @@ class ChatTables:
 
     def _derive(self, table: str) -> None:
         derive = {"agents": distinct_agents, "turns": split_turns, "sentences": self._annotate}
+        lookups = self._lookups() if table == "sentences" else None
         save_table(derive[table](self.read(DERIVED_FROM[table])), self._path(table))
+        if lookups:
+            folders.record_inputs(self.spark, self._path(table), lookups)
 
     def _annotate(self, turns: DataFrame) -> DataFrame:
-        return annotate_sentences(
-            annotatable_turns(turns),
+        sentences = annotate_sentences(
+            annotatable_turns(spread(turns)),
             read_lexicon(self.spark, self.lexicon_path),
             read_gazetteer(self.spark, self.gazetteer_path),
         )
+        if self.parser_path:
+            return DependencyModel.load(self.spark, self.parser_path).parse(sentences)
+        return sentences
+
+    def _lookups(self) -> str:
+        paths = self.lexicon_path, self.gazetteer_path, self.parser_path
+        return folders.fingerprint(self.spark, *paths)
+
+    def _is_made_from(self, table: str, files: str) -> bool:
+        finished = self._finished_at(table) is not None
+        return finished and folders.is_made_from(self.spark, self._path(table), files)
 
     def _finished_at(self, table: str) -> int | None:
         return folders.finished_at(self.spark, self._path(table))
@@ -130,17 +154,18 @@ def build_chat_tables(
     lexicon_path: str | None = None,
     gazetteer_path: str | None = None,
     reload: bool = False,
+    parser_path: str | None = None,
 ) -> ChatTables:
     """Build one table, or all four, from a folder of plain and archived transcript files.
 
-    Tables that are current are kept, and missing inputs are built first. ``reload`` reads the
-    files again, which makes every derived table out of date.
+    Tables that are current are kept, and missing inputs are built first. The files are read again
+    if any was added, changed or removed, or on ``reload``; that makes every derived table out of
+    date. Another lexicon, gazetteer or parser makes the sentences out of date.
     """
     if table is not None and table not in TABLES:
         raise ValueError(f"unknown table {table!r}; choose one of {', '.join(TABLES)}")
-    tables = ChatTables(spark, output_folder, lexicon_path, gazetteer_path)
-    if reload or not tables.is_current("transcripts"):
-        tables.load(input_folder)
+    tables = ChatTables(spark, output_folder, lexicon_path, gazetteer_path, parser_path)
+    tables.load(input_folder, only_if_changed=not reload)
     for name in [table] if table else TABLES:
         tables.build(name)
     return tables

@@ -11,14 +11,14 @@ from chatlens import schemas
 from chatlens.operators.annotation import annotate_sentences, sentence_totals
 from chatlens.operators.turns import annotatable_turns, split_turns
 from chatlens.operators.versions import batch_ranges
-from chatlens.sources.tables import AppendedTable, small_table
+from chatlens.sources.tables import AppendedTable
 
 _SENTENCES = f"{schemas.SENTENCES}, batch_no int"
-_LEDGER = "first_batch int, last_batch int"
+_LEDGER = "batch_no int"
 
 
 class Stage(NamedTuple):
-    """The batches from ``first_batch`` to ``last_batch``, stored as part ``number``."""
+    """The unfinished batches from ``first_batch`` to ``last_batch``, stored as part ``number``."""
 
     number: int
     first_batch: int
@@ -29,7 +29,8 @@ class SentenceBacklog:
     """The sentences of delivered transcripts, and a ledger of the stages that are finished.
 
     A stage counts only once the ledger has it. Output without an entry is invisible to readers,
-    and the next run writes over it, even if that run cuts its stages differently.
+    and the next run writes over it, even if that run cuts its stages differently. The ledger lists
+    every finished batch, so one that is delivered late is annotated whatever its number.
     """
 
     def __init__(
@@ -41,34 +42,27 @@ class SentenceBacklog:
         self._ledger = AppendedTable(spark, f"{folder}/ledger", _LEDGER)
 
     def run(self, n_stages: int) -> None:
-        """Annotate all batches after the last finished one, in up to ``n_stages`` stages."""
+        """Annotate all unfinished batches, in up to ``n_stages`` stages."""
         for stage in self.pending_stages(n_stages):
             self.write(stage)
             self.record(stage)
 
     def pending_stages(self, n_stages: int) -> list[Stage]:
-        """Cut the batches that come after the last finished one into stages."""
+        """Cut the unfinished batches into stages."""
         finished = self._ledger.parts()
-        pending = self._transcripts
-        if finished:
-            done_until = self._ledger.read(finished[-1:]).select("last_batch").scalar()
-            pending = pending.where(F.col("batch_no") > done_until)
-        ranges = batch_ranges(pending, n_stages)
+        ranges = batch_ranges(self._unfinished(len(finished)), n_stages)
         return [Stage(number, *batches) for number, batches in enumerate(ranges, len(finished))]
 
     def write(self, stage: Stage) -> None:
         """Store the sentences of a stage in place of any earlier attempt."""
-        in_stage = F.col("batch_no").between(stage.first_batch, stage.last_batch)
-        turns = split_turns(self._transcripts.where(in_stage), "batch_no")
+        turns = split_turns(self._rows_of(stage), "batch_no")
         selected = annotatable_turns(turns, "batch_no")
         sentences = annotate_sentences(selected, self._lexicon, self._gazetteer)
         self._table.write(sentences, stage.number)
 
     def record(self, stage: Stage) -> None:
         """Enter a written stage in the ledger."""
-        batches = [(stage.first_batch, stage.last_batch)]
-        entry = small_table(self._ledger.spark, batches, self._ledger.schema)
-        self._ledger.write(entry, stage.number)
+        self._ledger.write(self._rows_of(stage).select("batch_no").distinct(), stage.number)
 
     def sentences(self) -> DataFrame:
         """The sentences of all finished stages, each with its ``batch_no``."""
@@ -80,3 +74,11 @@ class SentenceBacklog:
         stored = self.sentences().groupBy("batch_no").agg(n_docs, *sentence_totals())
         batches = self._transcripts.select("batch_no").distinct()
         return batches.join(stored, "batch_no", "left").fillna(0)
+
+    def _unfinished(self, before: int) -> DataFrame:
+        finished = self._ledger.read(self._ledger.parts(before))
+        return self._transcripts.join(finished, "batch_no", "left_anti")
+
+    def _rows_of(self, stage: Stage) -> DataFrame:
+        in_stage = F.col("batch_no").between(stage.first_batch, stage.last_batch)
+        return self._unfinished(stage.number).where(in_stage)

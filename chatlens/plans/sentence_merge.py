@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.operators.validation import NO_KEY, has_key
-from chatlens.sources.lines import accepted, format_lines, keep_judged, rejected
+from chatlens.sources.lines import accepted, format_lines, hidden_files, keep_judged, rejected
 from chatlens.sources.sentences import judge_sentence_files
 from chatlens.sources.tables import AppendedTable, KeyedTable
 
@@ -37,7 +37,8 @@ class SentenceStore:
         reason = F.coalesce("reason", F.when(keyless, NO_KEY))
         judged = judge_sentence_files(self._spark, folder).withColumn("reason", reason)
         judged = keep_judged(judged)
-        return self._apply(accepted(judged), rejected(judged))
+        set_aside = rejected(judged).union(hidden_files(self._spark, folder))
+        return self._apply(accepted(judged), set_aside)
 
     def _apply(self, delivered: DataFrame, set_aside: DataFrame) -> DataFrame:
         before = self.sentences.read()

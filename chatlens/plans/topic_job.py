@@ -9,7 +9,7 @@ from chatlens.models import topics
 from chatlens.models.topics import TopicModel
 from chatlens.operators.terms import content_words
 from chatlens.session import materialize
-from chatlens.sources import reports
+from chatlens.sources import folders, reports
 from chatlens.sources.documents import adhoc_documents, read_stop_words
 from chatlens.sources.lines import read_lines
 
@@ -26,6 +26,7 @@ def run_topic_job(
     seed: int = topics.SEED,
     with_counts: bool = False,
     max_iter: int | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Learn the topics of id-and-text files, append them as CSV, and return their top terms.
 
@@ -33,12 +34,17 @@ def run_topic_job(
     mixture of each document. ``with_counts`` puts the count of every vocabulary term between the
     two, which makes that output as large as documents times vocabulary. ``max_iter`` stops
     training early without changing the share of documents that each iteration sees.
+    ``n_partitions`` sets the number of training tasks. ``model_path`` must not hold a model yet.
     """
     if n_topics < 2 or min(iterations, vocabulary_size) < 1:
         raise ValueError("need at least two topics, one iteration and one term")
+    if model_path and folders.exists(spark, f"{model_path}/lda"):
+        raise FileExistsError(f"{model_path} already holds a topic model")
     texts = adhoc_documents(read_lines(spark, input_path), strict=True).select("id", "text")
     documents = materialize(content_words(texts, read_stop_words(spark, stop_words_path)))
-    model = TopicModel.fit(documents, n_topics, vocabulary_size, iterations, seed, max_iter)
+    model = TopicModel.fit(
+        documents, n_topics, vocabulary_size, iterations, seed, max_iter, n_partitions
+    )
     if model_path:
         model.save(spark, model_path)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import activity, messages, turns
-from chatlens.plans.publishing import publish_chat_tables, published_turn_totals
+from chatlens.operators.annotation import annotate_sentences
+from chatlens.plans import publishing
 from chatlens.plans.revisions import RevisedTranscripts
 from chatlens.queries import inputs
 from chatlens.session import materialize, scratch_folder
@@ -114,5 +115,16 @@ def refresh_changed_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish transcripts, agents and turns to a database, and total the turns that it holds."""
     database = Database.from_session(spark)
-    publish_chat_tables(inputs.chats(spark, data_dir), database)
-    return published_turn_totals(spark, database)
+    publishing.publish_chat_tables(inputs.chats(spark, data_dir), database)
+    return publishing.published_turn_totals(spark, database)
+
+
+def publish_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish own and imported sentences to a database, and read them back from it."""
+    own = annotate_sentences(
+        turns.annotatable_turns(turns.split_turns(inputs.chats(spark, data_dir))),
+        inputs.lexicon(spark, data_dir),
+        inputs.gazetteer(spark, data_dir),
+    )
+    sentences = own.unionByName(inputs.parsed_sentences(spark, data_dir))
+    return publishing.publish_sentences(sentences, Database.from_session(spark))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.sources.folders import listing
 from chatlens.sources.lines import decode_lines, file_name_below
 
 ARCHIVE_SUFFIX = ".tar.gz"
@@ -31,8 +32,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     name, is_archive = F.col("archive_name"), F.col("archive_name").endswith(ARCHIVE_SUFFIX)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = uris.select(file_name_below(spark, folder, "uri").alias("archive_name"))
+    listed = listing(scan).select(file_name_below(spark, folder, "uri").alias("archive_name"))
     files = scan.select(file_name_below(spark, folder), "content")
     scanned = files.toDF("archive_name", "archive_bytes").where(is_archive)
     # The scan passes over empty files, which must be reported like any other broken archive.

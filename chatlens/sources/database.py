@@ -3,67 +3,105 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from chatlens.session import scratch_folder
 
 URL_SETTING = "spark.chatlens.database.url"
-SHARD_COLUMN = "shard"
-N_SHARDS = 1024
+CONNECTIONS_SETTING = "spark.chatlens.database.connections"
+TYPE_SETTING = "spark.chatlens.database.type.{}"
+MAX_CONNECTIONS = 8
+
+# The SQL standard's column types, and those of databases that name them otherwise.
+_STANDARD_TYPES = {"string": "CLOB", "int": "INTEGER", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
+_OWN_TYPES = {
+    "mariadb": {"string": "LONGTEXT", "timestamp": "DATETIME(6)"},
+    "mysql": {"string": "LONGTEXT", "timestamp": "DATETIME(6)"},
+    "oracle": {"bigint": "NUMBER(19)"},
+    "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"},
+}
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url``, the ``options`` to connect with, and how many connections may be open."""
+    """A JDBC ``url``, the ``options`` to connect with, and how many connections may be open.
+
+    ``column_types`` overrides the database's type for any of Spark's ``string``, ``int``,
+    ``bigint`` and ``timestamp``. By default a string gets the type for text of any length.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_connections: int = MAX_CONNECTIONS
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database that ``spark.chatlens.database.url`` names.
+        """The database in ``spark.chatlens.database.url``, ``.connections`` and ``.type.<name>``.
 
-        A session that runs in a single process may leave the setting out, and gets a new embedded
+        A session that runs in a single process may leave the address out, and gets a new embedded
         Derby database. No server is started, so separate executors could not reach that one.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(url)
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        folder = urlparse(scratch_folder(spark, "database")).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(f"jdbc:derby:{folder};create=true")
-
-    def replace(self, table: str, rows: DataFrame, sharded: bool = False) -> None:
-        """Create or replace a table. Texts get the database's type for text of any length.
-
-        A ``sharded`` table has one more column, an even hash of each row, by which
-        :meth:`read` splits it among connections.
+        if not url:
+            if spark.sparkContext.master.split("[")[0] != "local":
+                raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
+            folder = urlparse(scratch_folder(spark, "database")).path
+            spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+            url = f"jdbc:derby:{folder};create=true"
+        types = {kind: spark.conf.get(TYPE_SETTING.format(kind), None) for kind in _STANDARD_TYPES}
+        return cls(
+            url,
+            max_connections=int(spark.conf.get(CONNECTIONS_SETTING, str(MAX_CONNECTIONS))),
+            column_types={kind: declared for kind, declared in types.items() if declared},
+        )
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create or replace a table with declared column types. Lists are stored as JSON text.
+
+        The rows are computed with the whole cluster, and only then dealt to the connections.
         """
-        if sharded:
-            rows = rows.withColumn(SHARD_COLUMN, F.pmod(F.hash(*rows.columns), F.lit(N_SHARDS)))
-        rows.write.format("jdbc").options(**self._options(table)).mode("overwrite").save()
-
-    def read(self, spark: SparkSession, table: str, sharded: bool = False) -> DataFrame:
-        """Read a table back, over several connections if it was written ``sharded``."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        if not sharded:
-            return reader.load()
-        bounds = {"partitionColumn": SHARD_COLUMN, "lowerBound": 0, "upperBound": N_SHARDS}
-        return reader.load(**bounds).drop(SHARD_COLUMN)
-
-    def _options(self, table: str) -> dict[str, str]:
-        return {
-            "url": self.url,
-            "dbtable": table,
-            "numPartitions": str(self.max_connections),
-            "batchsize": "5000",
-            "fetchsize": "5000",
-            **self.options,
-        }
+        rows = rows.withColumns({one.name: F.to_json(one.name) for one in _lists(rows.schema)})
+        types = {**_STANDARD_TYPES, **_OWN_TYPES.get(self.url.split(":")[1], {})}
+        types.update(self.column_types)
+        # After this the table exists in any case, as not every database can drop one "if exists".
+        rows.limit(0).write.jdbc(self.url, table, "overwrite", self._properties())
+        with self._connect(rows.sparkSession) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(f"{quote}{name}{quote} {types[kind]}" for name, kind in rows.dtypes)
+            with closing(connection.createStatement()) as statement:
+                statement.executeUpdate(f"DROP TABLE {table}")
+                statement.executeUpdate(f"CREATE TABLE {table} ({columns})")
+        dealt = rows.repartition(self.max_connections)
+        dealt.write.jdbc(self.url, table, "append", self._properties())
+
+    def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
+        """Read a table back. Connections share it by the length of text column ``split_by``."""
+        with self._connect(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        share = f"MOD(COALESCE(LENGTH({quote}{split_by}{quote}), 0), {self.max_connections})"
+        shares = [f"{share} = {number}" for number in range(self.max_connections)]
+        rows = spark.read.jdbc(self.url, table, predicates=shares, properties=self._properties())
+        declared = StructType.fromDDL(schema)
+        lists = {one.name: F.from_json(one.name, one.dataType) for one in _lists(declared)}
+        columns = [F.col(one.name).cast(one.dataType) for one in declared]
+        return rows.withColumns(lists).select(columns)
+
+    def _properties(self) -> dict[str, str]:
+        return {"batchsize": "5000", "fetchsize": "5000", **self.options}
+
+    def _connect(self, spark: SparkSession) -> closing:
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+
+def _lists(schema: StructType) -> list:
+    return [one for one in schema if isinstance(one.dataType, ArrayType)]

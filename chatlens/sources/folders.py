@@ -6,10 +6,30 @@ output is finished. Nothing else is needed to resume a job.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
-_SPARK_OUTPUT = "{part-*,_*,.*.crc}"
+_INPUTS_MARKER = "_INPUTS-"
+# What Spark and this library put beside the data in an output folder.
+_MARKERS = (
+    SUCCESS_MARKER,
+    f"{_INPUTS_MARKER}*",
+    "_temporary",
+    "_metadata",
+    "_common_metadata",
+    "_spark_metadata",
+    ".spark-staging-*",
+    ".*.crc",
+)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -26,11 +46,69 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders that hold finished output."""
-    markers = _glob(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [path.split("/")[0] for path in matching(spark, folder, f"*/{SUCCESS_MARKER}")]
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths within ``folder`` that match a glob pattern."""
+    statuses = _glob(spark, f"{folder}/{pattern}")
+    if not len(statuses):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # One call into the JVM fetches all names, where a call for each would take far longer.
+    joined = _as_sequence(spark, paths).mkString("\0")
+    n_parts = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-n_parts:]) for path in joined.split("\0"))
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, without fetching it to Python."""
+    spark = scan.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    uris = spark._jsparkSession.createDataset(_as_sequence(spark, scan._jdf.inputFiles()), as_text)
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Files and folders below ``folder`` that Spark skips, as they start with ``_`` or ``.``.
+
+    The markers of an output folder are not among them.
+    """
+    found, above = [], ""
+    while len(_glob(spark, f"{folder}/{above}*")):
+        found += matching(spark, folder, f"{above}[_.]*")
+        above += "[^_.]*/"
 
+    def is_lost(name: str) -> bool:
+        # Spark does read names like those of partition folders.
+        return not any(fnmatchcase(name, pattern) for pattern in (*_MARKERS, "_*=*"))
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    return [path for path in found if is_lost(path.split("/")[-1])]
+
+
+def fingerprint(spark: SparkSession, *paths: str | None) -> str:
+    """A digest of the names, sizes and times of the files at some paths, none of which it opens."""
+    given = [path for path in paths if path]
+    if not given:
+        return "none"
+    files = spark.read.format("binaryFile").load(given, recursiveFileLookup=True)
+    hidden = [name for path in given for name in hidden_entries(spark, path)]
+    visible = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.xxhash64(visible, F.lit("/".join(hidden))))).first()[0]
+
+
+def record_inputs(spark: SparkSession, folder: str, digest: str) -> None:
+    """Note beside a finished output the :func:`fingerprint` of the files that it was made from."""
+    file_system, location = _locate(spark, f"{folder}/{_INPUTS_MARKER}{digest}")
+    file_system.create(location).close()
+
+
+def is_made_from(spark: SparkSession, folder: str, digest: str) -> bool:
+    """Whether :func:`record_inputs` has noted this digest for the output in a folder."""
+    return exists(spark, f"{folder}/{_INPUTS_MARKER}{digest}")
+
+
+def replacing(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces the earlier output in ``folder``.
 
     It refuses a path that holds anything but Spark output, so a mistyped one destroys nothing.
@@ -39,9 +117,15 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
         n_entries = len(file_system.listStatus(location))
-        if n_entries > len(_glob(spark, f"{folder}/{_SPARK_OUTPUT}")):
+        output = ",".join([f"{partition_by}=*" if partition_by else "part-*", *_MARKERS])
+        if n_entries > len(_glob(spark, f"{folder}/{{{output}}}")):
             raise FileExistsError(f"{folder} holds files that are not the output of an earlier run")
-    return rows.write.mode("overwrite").option("path", folder)
+    writer = rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")
+    return writer.partitionBy(partition_by) if partition_by else writer
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from chatlens.functions.fields import encode_field, parse_value, unescape_field
 from chatlens.functions.text import clean_utf8, is_blank
 from chatlens.session import materialize
 from chatlens.sources import folders
-from chatlens.sources.tables import save_table
+from chatlens.sources.tables import save_table, small_table
 
 BLANK = "blank"
 BAD_FIELDS = "bad_fields"
+HIDDEN_NAME = "hidden_name"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -46,8 +48,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or of all files below a folder, plain or compressed.
 
     ``line_id`` is unique but not consecutive. It is assigned by the scan, so a task that runs
-    again assigns the same ids.
+    again assigns the same ids. Names that start with ``_`` or ``.`` draw a warning, because Spark
+    cannot read such files.
     """
+    if hidden := folders.hidden_entries(spark, path):
+        warnings.warn(f"{path} has {len(hidden)} unread entries, such as {hidden[0]}", stacklevel=2)
     lines = as_lines(spark.read.text(path, recursiveFileLookup=True), path)
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
@@ -99,6 +104,12 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason") != BLANK).select(*schemas.column_names(schemas.QUARANTINE))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarantine row for every file or folder that Spark cannot read because of its name."""
+    rows = [(name, HIDDEN_NAME, None) for name in folders.hidden_entries(spark, folder)]
+    return small_table(spark, rows, schemas.QUARANTINE)
+
+
 def keep_judged(judged: DataFrame) -> DataFrame:
     """Compute judged lines once, keeping the text of only those that were not accepted."""
     text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
@@ -106,14 +117,14 @@ def keep_judged(judged: DataFrame) -> DataFrame:
 
 
 def store_judged(
-    judged: DataFrame, table_path: str, quarantine_path: str, *leading: str | Column
+    judged: DataFrame, folder: str, table_path: str, quarantine_path: str, *leading: str | Column
 ) -> DataFrame:
-    """Write rejected lines and accepted rows to their tables, and return the stored rows.
+    """Write what ``folder`` gave to a table and its quarantine, and return the stored rows.
 
     The table comes last, so once it is finished its quarantine is too. Scanning plain files twice
     moves less data than keeping a copy of them between the two writes.
     """
-    save_table(rejected(judged), quarantine_path)
+    save_table(rejected(judged).union(hidden_files(judged.sparkSession, folder)), quarantine_path)
     return save_table(accepted(judged, *leading), table_path)
 
 

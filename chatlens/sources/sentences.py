@@ -18,4 +18,4 @@ def load_sentences(
 ) -> DataFrame:
     """Load a delivery into a table, set bad lines aside, and return the table."""
     judged = keep_judged(judge_sentence_files(spark, folder))
-    return store_judged(judged, table_path, quarantine_path)
+    return store_judged(judged, folder, table_path, quarantine_path)

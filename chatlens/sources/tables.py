@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatlens import schemas
-from chatlens.operators.joins import join_lookup
+from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
 from chatlens.sources import folders
 
-_VERSION_KINDS = ("changes", "snapshot")
+BUCKETS_SETTING = "spark.chatlens.keyed.buckets"
+N_BUCKETS = 16
+
+_BUCKET, _CHANGES, _SNAPSHOT = "bucket_of_", "changes", "snapshot"
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,10 +86,12 @@ class AppendedTable:
 class KeyedTable:
     """A table in which all rows of a key are replaced together.
 
-    An update writes only the changed keys, into a new folder, so its cost follows the change and
-    the table stays readable if it stops midway. Readers take each key from the last version that
-    has it. After ``max_changes`` updates the next one also writes a full snapshot, which keeps
-    reads cheap. Folders before the last snapshot are no longer read and may be expired.
+    Keys are hashed into buckets. An update writes only the changed keys, into a new folder, so the
+    table stays readable if it stops midway. Readers take each key from the last version that has
+    it, and open only the buckets of the keys they ask for. A bucket that has had ``max_changes``
+    updates gets a snapshot with its next one; its earlier folders are then no longer read.
+
+    ``n_buckets``, or else ``spark.chatlens.keyed.buckets``, applies when the table is created.
     """
 
     spark: SparkSession
@@ -95,10 +99,17 @@ class KeyedTable:
     schema: str
     key: str
     max_changes: int = 8
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before``."""
-        return self._merge([self._read_version(name) for name in self._live_versions(before)])
+    n_buckets: int | None = None
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before version ``before``: all, or of the stored ``keys``."""
+        n_buckets, live = self._live_versions(before)
+        if keys is not None and live:
+            keys = keys.select(self.key).distinct()
+            touched = {row[0] for row in keys.select(self._bucket(n_buckets)).distinct().collect()}
+            live = {bucket: live[bucket] for bucket in touched & live.keys()}
+            keys = broadcast_if(fits_broadcast(keys), keys)
+        return self._merge(n_buckets, live, keys)
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -107,43 +118,60 @@ class KeyedTable:
 
         A stream passes its batch number as ``version``, so that a replay rewrites that version.
         """
-        live = self._live_versions(version)
         if version is None:
-            version = _version_number(live[-1]) + 1 if live else 0
+            finished = folders.finished_children(self.spark, self.path)
+            version = _version_number(finished[-1]) + 1 if finished else 0
+        n_buckets, earlier = self._live_versions(version)
+
+        def write(rows: DataFrame, kind: str) -> None:
+            column, folder = f"{_BUCKET}{n_buckets}", f"{self.path}/_version={version:012d}-{kind}"
+            dealt = rows.withColumn(column, self._bucket(n_buckets)).hint("rebalance", column)
+            folders.replacing(dealt, folder, column).format("parquet").save()
+
         change = rows.select(*self._columns(), F.lit(False).alias("_cleared"))
         if cleared is not None:
             markers = cleared.select(self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
-        changes, snapshot = (f"{self.path}/{version:012d}-{kind}" for kind in _VERSION_KINDS)
-        stored = save_table(change, changes if live else snapshot)
-        if len(live) > self.max_changes:
-            save_table(self._merge([*map(self._read_version, live), stored]), snapshot)
-
-    def _live_versions(self, before: int | None) -> list[str]:
-        """The last snapshot and the changes after it."""
-        names = folders.finished_children(self.spark, self.path)
-        names = [name for name in names if before is None or _version_number(name) < before]
-        snapshots = [at for at, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
-
-    def _read_version(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.path}/{name}", f"{self.schema}, _cleared boolean")
-
-    def _merge(self, versions: list[DataFrame]) -> DataFrame:
-        if not versions:
+        write(change, _CHANGES if earlier else _SNAPSHOT)
+        _, live = self._live_versions(version + 1)
+        due = {bucket: names for bucket, names in live.items() if len(names) > self.max_changes + 1}
+        if due:
+            write(self._merge(n_buckets, due), _SNAPSHOT)
+
+    def _live_versions(self, before: int | None) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets, and per bucket its last snapshot and the changes after it."""
+        n_buckets = self.n_buckets or self.spark.conf.get(BUCKETS_SETTING, str(N_BUCKETS))
+        finished, live = set(folders.finished_children(self.spark, self.path)), {}
+        for path in folders.matching(self.spark, self.path, f"*/{_BUCKET}*"):
+            name, part = path.split("/")
+            if name in finished and (before is None or _version_number(name) < before):
+                n_buckets, bucket = map(int, part.removeprefix(_BUCKET).split("="))
+                live[bucket] = [name] if name.endswith(_SNAPSHOT) else [*live.get(bucket, []), name]
+        return int(n_buckets), live
+
+    def _merge(
+        self, n_buckets: int, live: dict[int, list[str]], keys: DataFrame | None = None
+    ) -> DataFrame:
+        parts = [f"{name}/{_BUCKET}{n_buckets}={at}" for at in live for name in live[at]]
+        if not parts:
             return empty_table(self.spark, self.schema)
-        numbered = [rows.withColumn("_version", F.lit(at)) for at, rows in enumerate(versions)]
-        rows = reduce(DataFrame.unionByName, numbered)
-        if len(numbered) > 1:
-            changes = reduce(DataFrame.unionByName, numbered[1:])
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version string")
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{p}" for p in parts))
+        if keys is not None:
+            rows = join_lookup(rows, keys, [self.key], "left_semi")
+        if len(parts) > len(live):
+            changes = rows.where(F.col("_version").endswith(_CHANGES))
             latest = changes.groupBy(self.key).agg(F.max("_version").alias("_latest"))
             rows = join_lookup(rows, latest, [self.key], "left")
-            rows = rows.where(F.col("_version") == F.coalesce("_latest", F.lit(0)))
+            rows = rows.where(F.col("_version") == F.coalesce("_latest", "_version"))
         return rows.where(~F.col("_cleared").eqNullSafe(True)).select(*self._columns())
 
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets))
+
     def _columns(self) -> list[str]:
         return schemas.column_names(self.schema)
 
 
 def _version_number(name: str) -> int:
-    return int(name.split("-")[0])
+    return int(name.removeprefix("_version=").split("-")[0])

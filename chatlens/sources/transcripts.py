@@ -55,7 +55,8 @@ def load_transcripts(
     spark: SparkSession, folder: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load the plain files of a folder into a table, set bad lines aside, and return the table."""
-    return store_judged(judge_plain_files(read_lines(spark, folder)), table_path, quarantine_path)
+    judged = judge_plain_files(read_lines(spark, folder))
+    return store_judged(judged, folder, table_path, quarantine_path)
 
 
 def load_transcript_archives(
@@ -63,7 +64,7 @@ def load_transcript_archives(
 ) -> DataFrame:
     """Like :func:`load_transcripts` for archives. Every row starts with its ``archive_name``."""
     origin = F.col("file_name").alias("archive_name")
-    return store_judged(judge_archives(spark, folder), table_path, quarantine_path, origin)
+    return store_judged(judge_archives(spark, folder), folder, table_path, quarantine_path, origin)
 
 
 def audit_transcript_lines(lines: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class MessageSessions(MessageJob):
     """Groups messages into bursts that end after ``gap_minutes`` of silence.
 
     A message counts however late it is, and may join two stored sessions into one. Only the
-    conversations that received a message are rewritten.
+    conversations that received a message are rewritten, and only their buckets are read.
     """
 
     gap_minutes = 30
@@ -89,8 +89,7 @@ class MessageSessions(MessageJob):
         try:
             # Filling the cache first makes the state advance once, not once for each use below.
             batch.count()
-            touched = batch.select("trans_id").distinct()
-            stored = self.sessions.read(before=number).join(touched, "trans_id", "left_semi")
+            stored = self.sessions.read(before=number, keys=batch)
             merged = merge_sessions(batch.unionByName(stored), self.gap_minutes)
             self.sessions.replace(merged, version=number)
         finally:

@@ -10,14 +10,18 @@ from chatlens.functions.chat import count_turns
 from chatlens.functions.dates import MICROS_PER_HOUR, slot_start
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import split_turns
-from chatlens.sources.lines import accepted, rejected
+from chatlens.sources.archives import ARCHIVE_SUFFIX
+from chatlens.sources.lines import accepted, file_name_below, rejected
 from chatlens.sources.tables import AppendedTable, KeyedTable
 from chatlens.sources.transcripts import judge_plain_files
 from chatlens.streaming.job import StreamJob
 
+ARCHIVE_IN_STREAM = "archive_in_stream"
 ROSTER = "agent string, n_rows bigint, first_batch int, first_chat timestamp, last_chat timestamp"
 HOURS = "department string, hour_start timestamp, n_chats bigint, n_turns bigint, n_late bigint"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class TranscriptFiles(StreamJob):
     """Loads plain transcript files as they land, and splits them into turns."""
@@ -34,11 +38,18 @@ class TranscriptFiles(StreamJob):
 
     @property
     def quarantine(self) -> AppendedTable:
-        """The rejected lines, with file name and reason."""
+        """The rejected lines with file name and reason, and the name of every archive."""
         return self._appended("quarantine", schemas.QUARANTINE)
 
     def updates(self) -> DataFrame:
-        return judge_plain_files(self._landed_lines())
+        # Archives are only listed. Opening a damaged one would stop the stream.
+        listed = self._reader().format("binaryFile").schema(_BINARY_FILES)
+        archives = listed.load(self.landing, pathGlobFilter=f"*{ARCHIVE_SUFFIX}").select(
+            file_name_below(self.spark, self.landing).alias("file_name"),
+            F.lit(ARCHIVE_IN_STREAM).alias("reason"),
+        )
+        judged = judge_plain_files(self._landed_lines())
+        return judged.unionByName(archives, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.quarantine.write(rejected(batch), number)

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from chatlens import cli, schemas
 from chatlens.models.concepts import ConceptModel
 from chatlens.models.topics import TopicModel
+from chatlens.operators.validation import with_verdict
 from chatlens.operators.versions import batch_ranges
 from chatlens.plans.chat_tables import TABLES, ChatTables, build_chat_tables
 from chatlens.plans.concept_job import run_concept_job
@@ -20,7 +21,8 @@ from chatlens.plans.revisions import RevisedTranscripts
 from chatlens.plans.sentence_backlog import SentenceBacklog
 from chatlens.plans.sentence_merge import SentenceStore
 from chatlens.plans.topic_job import run_topic_job
-from chatlens.sources.tables import input_table
+from chatlens.sources.documents import read_gazetteer, read_lexicon
+from chatlens.sources.tables import input_table, small_table
 from tests import brute_force, expectations
 from tests.awkward_rows import LINE
 from tests.support import assert_same_rows, rows_of, table, write_files, write_stop_words
@@ -79,6 +81,56 @@ def test_a_reload_leaves_nothing_stale(spark, tmp_path):
     assert [name for name in TABLES if tables.is_current(name)] == ["transcripts", "agents"]
 
 
+def test_new_files_and_new_lookups_rebuild_what_they_affect(spark, data_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.tsv").write_bytes(LINE)
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    build_chat_tables(spark, *folders)
+    (tmp_path / "in" / "two.tsv").write_bytes(LINE)
+    assert build_chat_tables(spark, *folders).read("sentences").count() == 4
+
+    turns = part_files(tmp_path / "out" / "turns")
+    cli.main(["train-parser", f"{data_dir}/parsed_sentences.parquet", f"{tmp_path}/parser"])
+    cli.main(["build", *folders, "--parser-path", f"{tmp_path}/parser"])
+    assert part_files(tmp_path / "out" / "turns") == turns
+    judged = with_verdict(ChatTables(spark, folders[1]).read("sentences"))
+    assert_same_rows(judged.select("verdict"), [("ok",)] * 4)
+
+
+def test_a_late_batch_is_annotated_once(spark, tmp_path):
+    lookups = read_lexicon(spark, None), read_gazetteer(spark, None)
+    for batches in ([1, 3], [0, 1, 2, 3, 4]):
+        rows = [(f"c{batch}", None, None, None, "[User (Kim)]# Hi.", batch) for batch in batches]
+        transcripts = small_table(spark, rows, schemas.DELIVERED_TRANSCRIPTS)
+        backlog = SentenceBacklog(transcripts, *lookups, str(tmp_path))
+        backlog.run(1)
+    assert_same_rows(backlog.sentences().select("batch_no"), zip(range(5)))
+
+
+def test_a_small_delivery_shuffles_no_other_stored_chat(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    store = RevisedTranscripts(spark, str(tmp_path))
+    store.merge(delivery(spark, 1, **{f"c{at}": "old" for at in range(500)}))
+    store.merge(delivery(spark, 2, **{f"c{at}": "newer" for at in range(250)}))
+    changes = store._changes(delivery(spark, 3, c7="newest"))
+    assert [row.chat for row in changes.collect()] == ["newest"]
+    assert max(shuffled_rows(changes._jdf.queryExecution().executedPlan())) <= 2
+
+
+def shuffled_rows(node):
+    """The number of rows that each shuffle of an executed plan has written."""
+    if node.nodeName() == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for at in range(node.children().size()):
+        yield from shuffled_rows(node.children().apply(at))
+
+
+def test_a_taken_model_path_fails_before_any_work(spark, tmp_path):
+    (tmp_path / "lda").mkdir()
+    with pytest.raises(FileExistsError):
+        run_topic_job(spark, f"{tmp_path}/missing", f"{tmp_path}/out", model_path=str(tmp_path))
+
+
 @pytest.mark.parametrize("batches", [[], [5], [2, 9], [-3, 0, 2**31 - 1], [1] * 50 + [2, 3, 4]])
 def test_batch_ranges_cover_every_batch_once(spark, batches):
     ranges = batch_ranges(spark.createDataFrame([(b,) for b in batches], "batch_no int"), 3)

@@ -1,20 +1,22 @@
 """Files in and out. All chats and damaged files here are made up for the tests."""
 
 from collections import Counter
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from chatlens.queries import files
+from chatlens.queries import chats, files
 from chatlens.sources import lines
-from chatlens.sources.database import URL_SETTING, Database
+from chatlens.sources.database import CONNECTIONS_SETTING, TYPE_SETTING, URL_SETTING, Database
 from chatlens.sources.documents import read_stop_words
 from chatlens.sources.sentences import load_sentences
-from chatlens.sources.tables import AppendedTable, KeyedTable, input_table, save_table
+from chatlens.sources.tables import AppendedTable, KeyedTable, input_table, save_table, small_table
 from chatlens.sources.transcripts import load_transcript_archives, load_transcripts
 from tests import brute_force
+from tests.awkward_rows import LINE
 from tests.support import assert_same_rows, grouped, rows_of, table, write_files
 
 PAIRS = "name string, amount int"
@@ -146,7 +148,7 @@ def test_appended_table_hides_unfinished_parts_and_absorbs_replays(spark, tmp_pa
 
 
 def test_keyed_table_replaces_whole_keys_across_snapshots(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), PAIRS, "name", max_changes=2)
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, "name", max_changes=2, n_buckets=1)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), (None, 1)], []),
         ([("a", 3), ("c", 1)], ["b"]),
@@ -164,6 +166,37 @@ def test_keyed_table_replaces_whole_keys_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_keyed_table_reads_and_compacts_only_the_touched_buckets(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, "name", max_changes=1, n_buckets=4)
+    keyed.replace(spark.range(100).selectExpr("string(id) AS name", "0 AS amount"))
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, "name", max_changes=1)
+    for amount in (1, 2, 3):
+        reopened.replace(small_table(spark, [("7", amount)], PAIRS))
+    snapshots = sorted(tmp_path.glob("*-snapshot"))
+    assert [len(list(folder.glob("bucket_*"))) for folder in snapshots] == [4, 1]
+    assert_same_rows(keyed.read(), [(str(at), 3 * (at == 7)) for at in range(100)])
+    one = keyed.read(keys=small_table(spark, [("7",)], "name string"))
+    assert_same_rows(one, [("7", 3)])
+    assert len({Path(file).parent.name for file in one.inputFiles()}) == 1
+
+
+def test_files_that_spark_cannot_see_are_quarantined(spark, tmp_path):
+    for name in ("a.tsv", "_b.tsv", "deep/.c.tsv", "_drafts/d.tsv", "_SUCCESS"):
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(LINE)
+    with pytest.warns(UserWarning, match="3 unread"):
+        assert load_transcripts(spark, f"{tmp_path}/in", *outputs(tmp_path)).count() == 1
+    expected = [(name, "hidden_name", None) for name in ("_b.tsv", "deep/.c.tsv", "_drafts")]
+    assert_same_rows(spark.read.parquet(outputs(tmp_path)[1]), expected)
+
+
+def test_a_folder_of_other_underscored_entries_is_not_replaced(spark, tmp_path):
+    (tmp_path / "_drafts").mkdir()
+    with pytest.raises(FileExistsError):
+        save_table(spark.range(1), str(tmp_path))
+
+
 def test_keyed_table_stays_readable_when_an_update_fails(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), PAIRS, "name")
     keyed.replace(spark.sql("SELECT 'a' AS name, 1 AS amount"))
@@ -175,11 +208,34 @@ def test_keyed_table_stays_readable_when_an_update_fails(spark, tmp_path):
 
 
 def test_database_round_trip_replaces_and_keeps_every_value(spark, settings):
-    settings({URL_SETTING: Database.from_session(spark).url})
+    settings({URL_SETTING: Database.from_session(spark).url, CONNECTIONS_SETTING: "3"})
     database = Database.from_session(spark)
     rows = [(None, 1), ("", 2), (" 🙂\0 " * 30_000, None), ("twice", 3), ("twice", 3)]
     for _ in range(2):
-        database.replace("pairs", spark.createDataFrame(rows, PAIRS), sharded=True)
-    stored = database.read(spark, "pairs", sharded=True)
-    assert stored.rdd.getNumPartitions() == database.max_connections
+        database.replace("pairs", spark.createDataFrame(rows, PAIRS))
+    stored = database.read(spark, "pairs", PAIRS, split_by="name")
+    assert stored.rdd.getNumPartitions() == database.max_connections == 3
     assert_same_rows(stored, rows)
+
+
+def declared_columns(spark, url, name):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        found = connection.createStatement().executeQuery(f"SELECT * FROM {name}").getMetaData()
+        places = range(1, found.getColumnCount() + 1)
+        return [f"{found.getColumnName(at)} {found.getColumnTypeName(at)}" for at in places]
+
+
+def test_publishing_twice_leaves_declared_columns_and_whole_values(spark, data_dir, settings):
+    url = Database.from_session(spark).url
+    settings({URL_SETTING: url, TYPE_SETTING.format("int"): "BIGINT"})
+    annotator, transcripts = brute_force.Annotator(data_dir), table(data_dir, "transcripts")
+    own = [row for chat in transcripts for row in annotator.annotate(chat.id, chat.chat)]
+    totals = rows_of(chats.publish_to_database(spark, data_dir))
+    chats.publish_sentences(spark, data_dir)
+    again = chats.publish_to_database(spark, data_dir)
+    sentences = chats.publish_sentences(spark, data_dir)
+    assert_same_rows(again, totals)
+    assert_same_rows(sentences, [*own, *table(data_dir, "parsed_sentences")])
+    texts = [f"{name} CLOB" for name in ("trans_id", "agent_or_user", "name", "chat")]
+    assert declared_columns(spark, url, "turns") == [*texts, "turn_id BIGINT", "reply_to BIGINT"]
+    assert len(declared_columns(spark, url, "sentences")) == 10

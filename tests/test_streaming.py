@@ -8,6 +8,7 @@ import pytest
 
 from chatlens.models.concepts import ConceptModel
 from chatlens.queries import inputs
+from chatlens.sources.tables import BUCKETS_SETTING
 from chatlens.streaming.documents import TermStatistics, TopicUpdates
 from chatlens.streaming.messages import ConceptScores, LongestConversations, MessageSessions
 from chatlens.streaming.transcripts import AgentRoster, DepartmentHours, TranscriptFiles
@@ -67,6 +68,8 @@ def test_transcript_files(spark, data_dir, folders):
     assert_same_rows(job.turns.read(), expectations.turns_of_plain_files(data_dir))
     assert_same_rows(job.transcripts.read(), brute_force.loaded(judged))
     faults = [(row,) for _, row in judged if isinstance(row, str) and row != "blank"]
+    archives = [row for row in table(data_dir, "transcript_archives") if row.archive_bytes]
+    faults += [("archive_in_stream",)] * len(archives)
     assert_same_rows(job.quarantine.read().select("reason"), faults)
 
 
@@ -76,7 +79,8 @@ def test_agent_roster(spark, data_dir, folders):
     assert_same_rows(job.roster.read(), expectations.agent_roster(data_dir))
 
 
-def test_a_long_running_stream_compacts_its_table(spark, data_dir, folders):
+def test_a_long_running_stream_compacts_its_table(spark, data_dir, folders, settings):
+    settings({BUCKETS_SETTING: "1"})
     job, rows = AgentRoster(spark, *folders, max_files=1), table_of(data_dir, "transcripts")
     for number in range(11):
         share = rows.take(list(range(number, len(rows), 11)))
@@ -132,3 +136,11 @@ def test_topic_updates(spark, data_dir, folders):
     assert all(row.drift is None for row in first) and all(0 < row.drift < 1 for row in second)
     assert sum(row.share for row in second) == pytest.approx(1)
     assert [row.top_terms for row in second] == job.model().labels()
+
+
+def test_an_archive_that_lands_in_a_stream_is_quarantined(spark, data_dir, folders):
+    archive = max(table(data_dir, "transcript_archives"), key=lambda row: len(row.archive_bytes))
+    write_files([archive], folders[0])
+    job = TranscriptFiles(spark, *folders)
+    job.catch_up()
+    assert_same_rows(job.quarantine.read(), [(archive.archive_name, "archive_in_stream", None)])
