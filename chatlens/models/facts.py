@@ -7,6 +7,7 @@ which it was stated (after Agichtein and Gravano, 2000). No labelled relations a
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +18,12 @@ from chatlens.functions.chat import transcript_id
 from chatlens.functions.text import squeeze_white_space
 from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
 from chatlens.operators.relations import mention_pairs
+from chatlens.operators.validation import SENTENCE_KEY
 from chatlens.session import materialize
 
+FACT = ["relation", "subject", "object"]
+
+# How far a pattern with and without a cue is trusted until it has been checked.
 CUE_CONFIDENCE = 0.9
 UNRATED_CONFIDENCE = 0.1
 _PRIOR_STRENGTH = 2
@@ -49,48 +54,69 @@ RELATIONS = (
 def infer_facts(
     sentences: DataFrame, gazetteer: DataFrame, relations: Sequence[Relation] = RELATIONS
 ) -> DataFrame:
+    """The facts that parsed sentences state, as in :func:`weigh_statements`."""
+    return weigh_statements(statements(sentences, gazetteer, relations))
+
+
+def weigh_statements(stated: DataFrame, known_facts: DataFrame | None = None) -> DataFrame:
     """``relation``, ``subject``, ``object``, ``probability``, ``n_sentences`` and ``seeded``.
 
     Different patterns count as independent evidence. Further chats with the same pattern count
-    logarithmically, because a pattern that misleads once tends to do so again.
+    logarithmically, because a pattern that misleads once tends to do so again. A denial divides the
+    odds of a fact by as much as the same statement would have raised them. A subject's objects then
+    compete with each other and with none of them being right, so their probabilities add up to one
+    at most. ``known_facts``, with names in lower case, only help to rate the patterns.
     """
-    fact = ["relation", "subject", "object"]
     evidence = materialize(
-        _statements(sentences, gazetteer, relations)
-        .groupBy(*fact, "pattern", "cued")
-        .agg(F.count("*").alias("n_sentences"), F.count_distinct("trans_id").alias("n_chats"))
+        stated.groupBy(*FACT, "pattern", "cued", "denied").agg(
+            F.count("*").alias("n_sentences"),
+            F.count_distinct(transcript_id(F.col("doc_id"))).alias("n_chats"),
+        )
     )
-    rated = join_lookup(evidence, _pattern_confidence(evidence), ["relation", "pattern"], "left")
-    confidence = F.when(F.col("cued"), CUE_CONFIDENCE).otherwise(
-        F.coalesce("confidence", F.lit(UNRATED_CONFIDENCE))
+    affirms, kind = ~F.col("denied"), ["relation", "pattern", "cued"]
+    ratings = _pattern_ratings(evidence.where(affirms), known_facts)
+    rated = join_lookup(evidence, ratings, kind, "left").fillna(0, ["n_checked", "n_agreeing"])
+    prior = F.when(F.col("cued"), CUE_CONFIDENCE).otherwise(UNRATED_CONFIDENCE)
+    agreeing = F.col("n_agreeing") + _PRIOR_STRENGTH * prior
+    weight = -(1 + F.log("n_chats")) * F.log1p(-agreeing / (F.col("n_checked") + _PRIOR_STRENGTH))
+    support, denial = (F.sum(F.when(side, weight).otherwise(0.0)) for side in (affirms, ~affirms))
+    facts = materialize(
+        rated.groupBy(*FACT)
+        .agg(
+            (support + F.log(-F.expm1(-support)) - denial).alias("log_odds"),
+            F.sum(F.when(affirms, F.col("n_sentences"))).alias("n_sentences"),
+            F.bool_or(affirms & F.col("cued")).alias("seeded"),
+        )
+        .where(F.col("n_sentences") > 0)
     )
-    log_doubt = F.sum((1 + F.log("n_chats")) * F.log1p(-confidence))
-    return rated.groupBy(*fact).agg(
-        (-F.expm1(log_doubt)).alias("probability"),
-        F.sum("n_sentences").alias("n_sentences"),
-        F.bool_or("cued").alias("seeded"),
+    # Odds are taken relative to the best of a subject, as they can be too large to represent.
+    subject, odds = FACT[:2], F.exp(F.col("log_odds") - F.col("best"))
+    best = facts.groupBy(subject).agg(F.greatest(F.max("log_odds"), F.lit(0.0)).alias("best"))
+    facts = join_lookup(facts, best, subject)
+    totals = facts.groupBy(subject).agg((F.sum(odds) + F.exp(-F.max("best"))).alias("total"))
+    probability = F.greatest(odds / F.col("total"), F.lit(sys.float_info.min))
+    return join_lookup(facts, totals, subject).select(
+        *FACT, probability.alias("probability"), "n_sentences", "seeded"
     )
 
 
-def _statements(
-    sentences: DataFrame, gazetteer: DataFrame, relations: Sequence[Relation]
+def statements(
+    sentences: DataFrame, gazetteer: DataFrame, relations: Sequence[Relation] = RELATIONS
 ) -> DataFrame:
     """A row for every pair of names whose types fit a relation, with the pattern that joins them.
 
-    Where the gazetteer is unanimous about a name, its type overrules the annotator's.
+    It says whether the sentence is ``cued`` and whether it is ``denied``. Where the gazetteer is
+    unanimous about a name, its type overrules the annotator's.
     """
     top, before_a, before_b = F.col("top.token"), F.col("a.preposition"), F.col("b.preposition")
     link = F.when(top == F.col("a.token"), before_b).when(top == F.col("b.token"), before_a)
-    pairs = (
-        mention_pairs(sentences.distinct())
-        .where(~F.col("top.negated"))
-        .select(
-            transcript_id(F.col("doc_id")).alias("trans_id"),
-            *(F.lower(f"{side}.text").alias(f"name_{side}") for side in "ab"),
-            *(F.col(f"{side}.type").alias(f"type_{side}") for side in "ab"),
-            F.concat_ws("/", before_a, "dep_path", before_b).alias("pattern"),
-            link.otherwise(F.lower("top.lemma")).alias("link"),
-        )
+    pairs = mention_pairs(sentences.distinct()).select(
+        *SENTENCE_KEY,
+        F.col("top.negated").alias("denied"),
+        *(F.lower(f"{side}.text").alias(f"name_{side}") for side in "ab"),
+        *(F.col(f"{side}.type").alias(f"type_{side}") for side in "ab"),
+        F.concat_ws("/", before_a, "dep_path", before_b).alias("pattern"),
+        link.otherwise(F.lower("top.lemma")).alias("link"),
     )
     unanimous = F.when(F.min("tag") == F.max("tag"), F.min("tag"))
     listed = gazetteer.groupBy(squeeze_white_space(F.lower("phrase"))).agg(unanimous)
@@ -115,19 +141,26 @@ def _statements(
         return F.when(fits, statement)
 
     readings = [reading(relation, *sides) for relation in relations for sides in ("ab", "ba")]
-    return pairs.select("trans_id", F.inline(F.array_compact(F.array(*readings))))
+    return pairs.select(*SENTENCE_KEY, "denied", F.inline(F.array_compact(F.array(*readings))))
 
 
-def _pattern_confidence(evidence: DataFrame) -> DataFrame:
-    """How often a pattern, used without a cue, names a seeded subject's seeded object."""
-    seeds = evidence.where("cued").select("relation", "subject", "object").distinct()
-    checked = join_lookup(
-        evidence.where(~F.col("cued")).join(seeds, ["relation", "subject"], "left_semi"),
-        seeds.withColumn("agrees", F.lit(True)),
-        seeds.columns,
-        "left",
-    )
-    agreeing = F.count("agrees") + _PRIOR_STRENGTH * UNRATED_CONFIDENCE
-    return checked.groupBy("relation", "pattern").agg(
-        (agreeing / (F.count("*") + _PRIOR_STRENGTH)).alias("confidence")
+def _pattern_ratings(evidence: DataFrame, known_facts: DataFrame | None) -> DataFrame:
+    """How often a pattern speaks of a seeded or known subject, and how often it has the object too.
+
+    Seeds come from the cued patterns, so those are held against the known facts only.
+    """
+
+    def against(claims: DataFrame, truths: DataFrame) -> DataFrame:
+        truths = truths.select(FACT).dropna().distinct()
+        checkable = claims.join(truths, FACT[:2], "left_semi")
+        return join_lookup(checkable, truths.withColumn("agrees", F.lit(True)), FACT, "left")
+
+    cued, uncued = evidence.where("cued"), evidence.where(~F.col("cued"))
+    known = cued.limit(0) if known_facts is None else known_facts
+    seeds = cued.select(FACT).union(known.select(FACT))
+    return (
+        against(uncued, seeds)
+        .unionByName(against(cued, known))
+        .groupBy("relation", "pattern", "cued")
+        .agg(F.count("*").alias("n_checked"), F.count("agrees").alias("n_agreeing"))
     )

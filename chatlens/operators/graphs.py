@@ -6,14 +6,14 @@ import math
 from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.joins import join_lookup
 from chatlens.session import materialize
 
 LINKS_PER_SHARD = 20_000
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 4
 _MAX_STEPS = 1_000
 
 
@@ -24,59 +24,72 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
+    members: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-8,
     links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
-    """``n_links`` and weighted PageRank ``score`` of every ``node``.
+    """The PageRank ``score`` of every ``node``, where a link weighs as many groups as it has.
 
-    ``edges`` lists ``source``, ``target`` and ``weight`` once per linked pair. Iteration ends when
-    no score moves by more than the share ``tolerance``. A walk on an undirected graph has real
-    eigenvalues, so Chebyshev acceleration applies and needs about a quarter of the plain steps
-    (Golub and Varga, 1961). Links are packed into lists once, and those of a hub into several
-    shards that different tasks follow. A step shuffles only sums per node.
+    ``members`` is stored and lists each ``node`` of each ``group`` once. The links, which are
+    quadratic in the size of a group, are never formed: visits go from nodes to their groups and
+    back, and a node gives up what returns of its own. So a step is linear in the memberships.
+    These are packed into lists once, and those of a hub into shards that different tasks follow.
+
+    Iteration ends when no score moves by more than the share ``tolerance``. A walk on an undirected
+    graph has real eigenvalues, so Chebyshev acceleration applies and needs about a quarter of the
+    plain steps (Golub and Varga, 1961).
     """
-    links = both_directions(materialize(edges.select("source", "target", "weight")))
-    # A weightless loop on every node carries its own state through the grouping of each step.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = links.unionByName(loops, allowMissingColumns=True)
-    numbered = materialize(
-        links.groupBy("source")
-        .agg(
-            F.count("weight").alias("n_links"),
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / links_per_shard).alias("n_shards"),
+
+    def numbered(rows: DataFrame, kind: str, parity: int, *totals: Column) -> DataFrame:
+        n_shards = F.ceil(F.col(f"{kind}_size") / links_per_shard)
+        vertex = F.struct(
+            (2 * F.monotonically_increasing_id() + parity).alias("id"), n_shards.alias("n_shards")
         )
-        .withColumn("id", F.monotonically_increasing_id())
+        counted = rows.groupBy(kind).agg(F.count("*").alias(f"{kind}_size"), *totals)
+        return materialize(counted.withColumn(f"{kind}_vertex", vertex))
+
+    members = join_lookup(members, numbered(members, "group", 1), ["group"])
+    others = F.col("group_size") - 1
+    totals = F.sum(others).alias("strength"), F.count_if(others > 0).alias("n_shared")
+    nodes = numbered(members, "node", 0, *totals)
+    members = materialize(join_lookup(members.where(others > 0), nodes, ["node"]))
+    has_hubs = not members.where(F.greatest("node_size", "group_size") > links_per_shard).isEmpty()
+    per_link = F.coalesce(F.try_divide(F.lit(1), "strength"), F.lit(0.0))
+    outwards = _move_lists(
+        members.select("node_vertex", "group_vertex", per_link),
+        nodes.select("node_vertex", "node_vertex", -per_link * F.col("n_shared")),
+    )
+    back = _move_lists(
+        members.select("group_vertex", "node_vertex", F.lit(1.0)),
+        nodes.select("node_vertex", "node_vertex", F.lit(1.0)),
     )
-    has_hubs = not numbered.where(F.col("n_shards") > 1).isEmpty()
-    moves = materialize(_move_lists(links, numbered))
 
     # Visits are those of one walker from every node, who stops where it would have jumped.
-    start = F.when(F.col("n_links") > 0, 1 / (1 - damping)).otherwise(1.0)
-    state = numbered.select("id", "n_shards", start.alias("visits"), start.alias("before"))
-    unsettled = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
+    start = F.when(F.col("strength") > 0, 1 / (1 - damping)).otherwise(1.0)
+    state = nodes.select("node_vertex.*", start.alias("visits"), start.alias("before"))
+    visits, before = F.col("visits"), F.col("before")
     for step, momentum in zip(range(1, _MAX_STEPS + 1), _chebyshev_momenta(damping)):
-        state = _walk(state, moves, damping, momentum, has_hubs)
+        arrived = _hop(_hop(state.withColumn("amount", visits), outwards, has_hubs), back, has_hubs)
+        moved = before + momentum * (1 + damping * F.col("amount") - before)
+        state = arrived.select("id", "n_shards", moved.alias("visits"), visits.alias("before"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
-            if state.where(unsettled).isEmpty():
-                score = F.col("visits") / state.agg(F.sum("visits")).scalar()
-                scores = numbered.join(state, "id").select("source", "n_links", score)
-                return scores.toDF("node", "n_links", "score")
+            if state.where(F.abs(visits - before) > tolerance * visits).isEmpty():
+                score = visits / state.agg(F.sum("visits")).scalar()
+                named = nodes.select("node", "node_vertex.id").join(state, "id")
+                return named.select("node", score.alias("score"))
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
-def _move_lists(links: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Per node ``id`` and ``shard``: the ``moves`` to other ids, each with its probability."""
-    target_ids = numbered.select(F.col("source").alias("target"), F.col("id").alias("to"))
-    move = F.struct("to", (F.col("weight") / F.col("strength")).alias("share"))
-    return (
-        join_lookup(join_lookup(links, numbered, ["source"]), target_ids, ["target"])
-        .groupBy("id", F.pmod(F.xxhash64("to"), "n_shards").alias("shard"))
-        .agg(F.collect_list(move).alias("moves"))
+def _move_lists(moves: DataFrame, loops: DataFrame) -> DataFrame:
+    """Per vertex ``id`` and ``shard``: its ``moves``, each a ``target`` and a ``share``."""
+    shard = F.pmod(F.xxhash64("target.id"), "source.n_shards")
+    return materialize(
+        moves.union(loops)
+        .toDF("source", "target", "share")
+        .groupBy(F.col("source.id").alias("id"), shard.alias("shard"))
+        .agg(F.collect_list(F.struct("target", "share")).alias("moves"))
     )
 
 
@@ -89,29 +102,22 @@ def _chebyshev_momenta(damping: float) -> Iterator[float]:
         yield math.ceil(momentum * 1000) / 1000
 
 
-def _walk(
-    state: DataFrame, moves: DataFrame, damping: float, momentum: float, has_hubs: bool
-) -> DataFrame:
-    """One step. Without hubs the state is already partitioned as the join needs it."""
+def _hop(state: DataFrame, moves: DataFrame, has_hubs: bool) -> DataFrame:
+    """Pass each ``amount`` along the moves. A node's loop also carries its visits through."""
     if has_hubs:
         state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    own = ["n_shards", "visits", "before"]
-    gathered = (
+    own, is_loop = ["visits", "before"], F.col("source") == F.col("id")
+    return (
         moves.join(state.hint("merge"), ["id", "shard"] if has_hubs else ["id"])
-        .select(*own, F.inline_outer("moves"))
-        .groupBy("to")
+        .select(F.col("id").alias("source"), "amount", *own, F.inline_outer("moves"))
+        .select("*", "target.*")
+        .groupBy("id")
         .agg(
-            F.coalesce(F.sum(F.col("share") * F.col("visits")), F.lit(0.0)).alias("arriving"),
-            *(F.max(F.when(F.isnull("share"), F.col(column))).alias(column) for column in own),
+            F.max("n_shards").alias("n_shards"),
+            F.sum(F.col("share") * F.col("amount")).alias("amount"),
+            *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in own),
         )
     )
-    plain_step = 1 + damping * F.col("arriving")
-    return gathered.select(
-        F.col("to").alias("id"),
-        "n_shards",
-        (F.col("before") + momentum * (plain_step - F.col("before"))).alias("visits"),
-        F.col("visits").alias("before"),
-    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.models.facts import infer_facts
 from chatlens.operators import entities, relations
+from chatlens.plans import knowledge_base
 from chatlens.queries import inputs
-from chatlens.session import spread
+from chatlens.session import scratch_folder, spread
+from chatlens.sources.tables import input_table
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,15 @@ def relation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_relation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer who works for whom, who is where and who offers what, each with a probability."""
     return infer_facts(inputs.parsed_sentences(spark, data_dir), inputs.gazetteer(spark, data_dir))
+
+
+def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the entities and facts of all chats, and list each entity with its likeliest fact."""
+    return knowledge_base.build_knowledge_base(
+        input_table(spark, data_dir, "transcripts"),
+        spread(inputs.parsed_sentences(spark, data_dir)),
+        inputs.lexicon(spark, data_dir),
+        inputs.gazetteer(spark, data_dir),
+        input_table(spark, data_dir, "known_facts"),
+        scratch_folder(spark, "knowledge"),
+    )

@@ -30,6 +30,7 @@ INPUT_TABLES = {
     "stopwords": "word string",
     "lexicon": LEXICON,
     "gazetteer": GAZETTEER,
+    "known_facts": "relation string, subject string, object string",
     "pages": "page_id bigint, url string, html string",
 }
 

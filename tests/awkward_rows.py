@@ -246,6 +246,7 @@ ROWS = {
     ),
     "parsed_sentences": SENTENCES,
     "sentence_lines": _lines("odd.tsv.bz2", SENTENCE_LINES),
+    "known_facts": [("works_for", None, "Acme"), (None, "", ""), ("located_in", "ACME", None)],
     "stopwords": [("Glass",), ("storm ",)],
     "lexicon": [("&", "CC", "also"), ("glass", None, "Glasses"), ("bus", "NNX", None)],
     "gazetteer": [

@@ -1,6 +1,7 @@
 """Entities, their graph, and facts. All sentences and names here are made up for the tests."""
 
 from collections import Counter
+from datetime import datetime, timezone
 from itertools import combinations
 
 import numpy as np
@@ -11,10 +12,12 @@ from chatlens import schemas
 from chatlens.models.facts import CUE_CONFIDENCE, infer_facts
 from chatlens.operators.entities import shared_chats
 from chatlens.operators.graphs import connected_components, page_rank
+from chatlens.plans.knowledge_base import build_knowledge_base
 from chatlens.queries import knowledge
+from chatlens.sources.tables import input_table, small_table
 from tests import brute_force
 from tests.awkward_rows import sentence
-from tests.support import assert_same_rows, grouped, table
+from tests.support import assert_same_rows, grouped, rows_of, table
 
 
 def named_mentions(data_dir):
@@ -43,11 +46,20 @@ def test_centrality_solves_the_walk(spark, data_dir):
     assert_same_rows(knowledge.entity_centrality(spark, data_dir), expected)
 
 
-def test_page_rank_splits_a_hub_over_shards(spark):
-    weights = {(0, leaf): leaf for leaf in range(1, 30)}
-    edges = spark.range(1, 30).selectExpr("0L AS source", "id AS target", "id AS weight")
-    scores = page_rank(spark.range(32).toDF("node"), edges, tolerance=1e-3, links_per_shard=8)
-    assert_same_rows(scores, solved_page_rank(range(32), weights), tolerance=1e-4)
+def test_page_rank_splits_hubs_and_large_groups_over_shards(spark):
+    groups = [(0, leaf) for leaf in range(1, 30) for _ in range(leaf)]
+    groups += [range(5, 25), (30,), (31,), (3,)]
+    members = [(number, node) for number, group in enumerate(groups) for node in group]
+    weights = Counter(pair for group in groups for pair in combinations(group, 2))
+    members = small_table(spark, members, "group int, node int")
+    scores = page_rank(members, tolerance=1e-3, links_per_shard=8)
+    assert_same_rows(scores, [row[::2] for row in solved_page_rank(range(32), weights)], 1e-4)
+
+
+def test_page_rank_never_forms_the_pairs_of_a_group(spark):
+    # They would be twenty billion.
+    scores = page_rank(spark.range(200_000).selectExpr("0 AS group", "id AS node"))
+    assert_same_rows(scores.agg(F.min("score"), F.max("score")), [(5e-6, 5e-6)], 1e-12)
 
 
 def test_spelling_groups(spark, data_dir):
@@ -117,8 +129,61 @@ def test_patterns_earn_trust_by_agreeing_with_seed_facts(spark):
     assert ("works_for", "cy", "acme") not in chance
 
 
-def test_inferred_facts_are_distinct_and_about_mentioned_names(spark, data_dir):
-    facts = knowledge.infer_relation_facts(spark, data_dir).collect()
-    entities = {entity for _, entity in named_mentions(data_dir)}
-    assert len({fact[:3] for fact in facts}) == len(facts)
+def test_rivals_and_denials_lower_a_fact(spark):
+    works = "PERSON O O ORGANIZATION", "nsubj root case nmod", [2, 0, 4, 2]
+    denied = "PERSON O O O ORGANIZATION", "nsubj neg root case nmod", [3, 3, 0, 5, 3]
+    said = [("Ann works for Acme", works)] * 4 + [("Ann works for Zeta", works)]
+    said += [("Bob works for Acme", works), ("Bob never works for Acme", denied)]
+    said += [("Cy works for Acme", works), ("Cy works for Zeta", works)]
+    said += [("Cy never works for Acme", denied)]
+    rows = [sentence(f"chat{n}_1", text, *parse) for n, (text, parse) in enumerate(said)]
+    sentences = small_table(spark, rows, schemas.SENTENCES)
+    facts = infer_facts(sentences, small_table(spark, [], schemas.GAZETTEER))
+    chance = {tuple(fact[1:3]): fact.probability for fact in facts.collect()}
+    assert chance["ann", "acme"] > 0.95 and chance["ann", "zeta"] < 0.05
+    assert chance["bob", "acme"] == pytest.approx(0.9 / 1.9)
+    assert [chance["cy", "acme"], chance["cy", "zeta"]] == pytest.approx([0.9 / 10.9, 9 / 10.9])
+
+
+def test_inferred_facts_are_distinct_and_about_mentioned_names(spark, training_dir):
+    facts = knowledge.infer_relation_facts(spark, training_dir).collect()
+    entities = {entity for _, entity in named_mentions(training_dir)}
+    assert len({fact[:3] for fact in facts}) == len(facts) > 20
     assert all(0 < fact.probability <= 1 and {*fact[1:3]} <= entities for fact in facts)
+    rivals = grouped(facts, lambda fact: fact[:2]).values()
+    assert all(sum(fact.probability for fact in group) < 1 + 1e-9 for group in rivals)
+
+
+def test_knowledge_base_merges_spellings_and_leaves_nothing_stale(spark, data_dir, tmp_path):
+    names = "transcripts", "parsed_sentences", "lexicon", "gazetteer", "known_facts"
+    earlier = build_knowledge_base(*(input_table(spark, data_dir, n) for n in names), str(tmp_path))
+    assert len({row.entity for row in rows_of(earlier)}) == earlier.count() > 20
+
+    works = "PERSON O O ORGANIZATION", "nsubj root case nmod", [2, 0, 4, 2]
+    said = {"x_1": "Miriam works for Zenith", "y_1": "Miryam works for Zenith"}
+    day = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    chats = [
+        ("a", None, None, None, "[User (Kim)]# Miriam works for Oldco", 1),
+        ("a", day, None, None, "[User (Kim)]# Miriam works for Zenith", 2),
+    ]
+    tables = [
+        chats * 2,
+        [sentence(key, text, *works) for key, text in said.items()] * 2,
+        [("works", "VBZ", "work")],
+        [("Miriam", "PERSON"), ("Zenith", "ORGANIZATION"), ("Oldco", "ORGANIZATION")],
+        [("works_for", "Nobody", "Zenith"), ("works_for", "MIRYAM", "Zenith")],
+    ]
+    inputs = (small_table(spark, rows, schemas.INPUT_TABLES[n]) for n, rows in zip(names, tables))
+    # The known fact agrees with the one pattern, and three chats use it.
+    chance = 1 - (1 - (1 + 2 * CUE_CONFIDENCE) / 3) ** (1 + np.log(3))
+    assert_same_rows(
+        build_knowledge_base(*inputs, str(tmp_path)),
+        [
+            ("miriam", "PERSON", 2, 3, 3, day, day, "zenith", chance),
+            ("zenith", "ORGANIZATION", 1, 3, 3, day, day, None, None),
+        ],
+    )
+    evidence = [("works_for", "miriam", "zenith", key, 1) for key in ("a_1", *said)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/evidence"), evidence)
+    sizes = {"spellings": 3, "mentions": 6, "facts": 1}
+    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
