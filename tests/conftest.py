@@ -33,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
