@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm.vectors import is_finite, padded_matrix
 from chatlens.operators.ordering import top_per_group
 from chatlens.session import task_count
 
-_MAX_NORM = 2.0**31
+_MAX_COMPONENT, _MAX_SCORE = 2.0**60, 2**63 - 1
 
 
 def top_inner_products(
@@ -33,7 +33,7 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_rows: int = 16_384,
-    group_queries: int = 256,
+    group_queries: int = 1_024,
 ) -> DataFrame:
     """Per query its ``k`` best other rows: ``query_id``, ``rank`` from 1, the row's id, ``score``.
 
@@ -41,9 +41,9 @@ def top_inner_products(
     Ties go to the smaller id. A query never finds its own id, and gets fewer than ``k`` rows only
     if there are no more. Shorter vectors, and empty ones, are filled up with zeros.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if
-    the quantised vector is so long (2**31) that a score might not fit 64 bits. Rows with the same
-    id and quantised vector count once; other rows that share an id stay separate.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Rows
+    with the same id and quantised vector count once; other rows that share an id stay separate.
+    Quantised components saturate at 2**60, and scores at the ends of the 64-bit range.
     """
     queries, rows = (_quantised(side, scale, id_column, vector_column) for side in (queries, rows))
     n_groups = max(math.ceil(queries.count() / group_queries), 1)
@@ -72,10 +72,12 @@ def top_inner_products(
 
 
 def _quantised(rows: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
-    scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    usable = F.isnotnull(id_column) & is_finite(F.col(vector_column)) & (squares < _MAX_NORM**2)
-    vector = F.transform(scaled, lambda x: F.floor(x)).cast("array<int>")
+    def quantise(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.floor(F.greatest(F.lit(-_MAX_COMPONENT), F.least(scaled, F.lit(_MAX_COMPONENT))))
+
+    usable = F.isnotnull(id_column) & is_finite(F.col(vector_column))
+    vector = F.transform(vector_column, quantise)
     quantised = rows.where(usable).select(F.col(id_column).alias("id"), vector.alias("vector"))
     return quantised.withColumn("version", F.xxhash64("vector"))
 
@@ -90,7 +92,7 @@ class BitSlicedIndex:
     def __init__(self, matrix: np.ndarray):
         self.n_rows, self.width = matrix.shape
         self._least = matrix.min(axis=0).astype(np.int64)
-        raised = (matrix - self._least).T.astype(np.uint32, order="C")
+        raised = (matrix - self._least).T.astype(np.uint64, order="C")
         self._depth = max(int(raised.max(initial=0)).bit_length(), 1)
         slices = np.stack([to_bitmap(raised & (1 << bit) > 0) for bit in range(self._depth)], 1)
         self._slices = np.stack([slices, ~slices])
@@ -114,7 +116,7 @@ class BitSlicedIndex:
 
     def _weighted_sum(self, query: np.ndarray) -> np.ndarray:
         """The slices of the shifted scores, least significant first."""
-        dimensions, shifts = np.nonzero(np.abs(query)[:, None] >> np.arange(32) & 1)
+        dimensions, shifts = np.nonzero(np.abs(query)[:, None] >> np.arange(63) & 1)
         negated = (query[dimensions] < 0).astype(int)
         sums, carries = [], np.zeros((1, self._slices.shape[-1]), np.uint64)
         while len(carries) or len(sums) < shifts.max(initial=0) + self._depth:
@@ -161,7 +163,7 @@ def _search_block(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
             best, their_scores = index.top(query, k, to_bitmap(ids != own_id))
             askers += [number] * len(best)
             winners += best.tolist()
-            scores += their_scores
+            scores += [max(-_MAX_SCORE, min(score, _MAX_SCORE)) for score in their_scores]
     asked = queries.take(np.array(askers, np.int64))
     return pa.table(
         {

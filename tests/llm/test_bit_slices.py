@@ -33,7 +33,8 @@ def test_matches_brute_force(spark, k, block_rows):
         *([[0.0] * 6, [], [0.5], [1.0] * 9, [-1e6, 1e6], [1e6, -1e6], [0.25] * 6] * 10),
     ]
     usable = [*enumerate(vectors), (0, vectors[0]), (3, vectors[3]), (10, vectors[11])]
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e30]]
+    usable.append((999, [0.0, 0.0, 1e9]))
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0]]
     rows = [*usable, (None, [9.0] * 6), *zip(range(1_000, 1_050, 10), unusable)]
     clashing = {name: F.lit("mine") for name in ("id", "vector", "block", "score", "rank")}
     frame = small_table(spark, rows, VECTORS).withColumns(clashing)
@@ -42,6 +43,12 @@ def test_matches_brute_force(spark, k, block_rows):
     assert_same_rows(found, expected_rows(usable, k))
 
 
+def test_scores_beyond_64_bits_saturate(spark):
+    rows = small_table(spark, [(0, [1e300]), (1, [1e30]), (2, [-1e30]), (3, [0.001])], VECTORS)
+    expected = [(0, 1, 1, 2**63 - 1), (0, 2, 3, 2**60), (0, 3, 2, 1 - 2**63)]
+    assert_same_rows(top_inner_products(rows.where("vec_id = 0"), rows), expected)
+
+
 def test_empty_tables_and_a_lone_row(spark):
     empty, lone = small_table(spark, [], VECTORS), small_table(spark, [(0, [1.0])], VECTORS)
     for asked, rows in ((empty, empty), (empty, lone), (lone, empty), (lone, lone)):
