@@ -35,6 +35,7 @@ def pair_conversations(
     Turns are ordered by number, with null last, and those of one number by role and text. Rows
     that are equal in all of these count once, and are merged before a conversation is gathered.
     Rows with a null id belong to no pair. A conversation that one table lacks has an empty list.
+    A conversation is one training example and so one row; nothing larger is ever gathered.
     """
     sides = [
         turns.select(F.col(id_column).alias("id"), F.lit(name).alias("side"), *_TURN_COLUMNS)

@@ -38,8 +38,8 @@ _CANDIDATES = "|".join(
     [
         r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
         r"(?:(?:[^-]|-[^-])*-----END [A-Z ]{11,37}-----|(?:\s+[A-Za-z0-9+/=]{20,})*))",
-        r"(?i:password|passwd|pwd|secret|token|key)[\"']?[ \t]{0,8}[:=][ \t]{0,8}[\"']?"
-        r"(?P<assigned>[!#-&(-+\--:<-~]{6,})",
+        r"(?:\b[\w-]{1,64})?(?i:password|passwd|pwd|secret|token|key)"
+        r"[\"']?[ \t]{0,8}[:=][ \t]{0,8}[\"']?(?P<assigned>[!#-&(-+\--:<-~]{6,})",
         r"://[^/\s:@]{1,64}:(?P<url_password>[^/\s@]{4,128})@",
         r"(?P<long_token>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
     ]
