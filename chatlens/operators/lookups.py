@@ -6,14 +6,13 @@ in its row. Callers check the size of a table with :func:`fits_broadcast` first.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from chatlens.functions.arrow import batch_function, list_bounds, shaped_like
 
 
 def entries_of(words: Column, entries: DataFrame) -> Column:
@@ -24,12 +23,12 @@ def entries_of(words: Column, entries: DataFrame) -> Column:
     table = entries.toArrow()
     key, *names = table.column_names
 
-    def look_up(lists: pa.ListArray) -> pa.Array:
+    def look_up(lists: pa.Array) -> pa.Array:
         found = table.select(names).take(pc.index_in(lists.flatten(), table[key].combine_chunks()))
-        fields = [_shaped_like(lists, column.combine_chunks()) for column in found.columns]
+        fields = [shaped_like(lists, column.combine_chunks()) for column in found.columns]
         return pa.StructArray.from_arrays(fields, names)
 
-    return _per_batch(look_up, ", ".join(f"{name} array<string>" for name in names))(words)
+    return batch_function(look_up, ", ".join(f"{name} array<string>" for name in names))(words)
 
 
 def phrase_tags(words: Column, phrases: DataFrame) -> Column:
@@ -41,7 +40,7 @@ def phrase_tags(words: Column, phrases: DataFrame) -> Column:
     table = phrases.toArrow()
     spelled, tags = table["words"].combine_chunks(), table["tag"].combine_chunks()
     encoded = spelled.flatten().dictionary_encode()
-    vocabulary, bounds = encoded.dictionary, _bounds(spelled)
+    vocabulary, bounds = encoded.dictionary, list_bounds(spelled)
     levels, going, nodes = [], np.arange(len(spelled)), np.zeros(len(spelled), np.int64)
     while len(going):
         at = bounds[going] + len(levels)
@@ -52,9 +51,9 @@ def phrase_tags(words: Column, phrases: DataFrame) -> Column:
         levels.append((pd.Index(edges), ending))
         going, nodes = going[~is_last], nodes[~is_last]
 
-    def look_up(lists: pa.ListArray) -> pa.Array:
+    def look_up(lists: pa.Array) -> pa.Array:
         ids = pc.index_in(lists.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
-        stops = np.repeat(_bounds(lists)[1:], np.diff(_bounds(lists)))
+        stops = np.repeat(list_bounds(lists)[1:], np.diff(list_bounds(lists)))
         winners = np.full(len(ids), -1)
         starts, nodes = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for depth, (edges, ending) in enumerate(levels):
@@ -65,19 +64,6 @@ def phrase_tags(words: Column, phrases: DataFrame) -> Column:
             # Later writes win: longer phrases, and among those the ones that began earlier.
             for step in range(depth + 1 if len(matched) else 0):
                 winners[starts[matched] + step] = ending[nodes[matched]]
-        return _shaped_like(lists, tags.take(pa.array(winners, mask=winners < 0)))
-
-    return _per_batch(look_up, "array<string>")(words)
-
-
-def _per_batch(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """Spark would evaluate a deterministic function anew for each use of its result."""
-    return F.arrow_udf(lambda lists: function(lists), result_type).asNondeterministic()
-
-
-def _bounds(lists: pa.ListArray) -> np.ndarray:
-    return np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-
+        return shaped_like(lists, tags.take(pa.array(winners, mask=winners < 0)))
 
-def _shaped_like(lists: pa.ListArray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(_bounds(lists), values)
+    return batch_function(look_up, "array<string>")(words)
