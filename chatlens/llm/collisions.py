@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
 from chatlens.llm.frames import text_key, with_lookup
 from chatlens.llm.vectors import is_finite, padded_matrix
@@ -127,7 +128,7 @@ class CollisionDedup:
         cuts = nodes.groupBy("group").agg(
             n_planes.alias("n_planes"), n_cuts.otherwise(1).alias("n_cuts")
         )
-        cells_of = F.arrow_udf(self._cells, "array<long>").asNondeterministic()
+        cells_of = batch_function(self._cells, "array<long>")
         cells = cells_of("vector", "n_planes", "n_cuts").alias("cells")
         placed = materialize(
             join_lookup(nodes, cuts, ["group"]).select("node", "copies", "group", "vector", cells)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.arrow import batch_function
 from chatlens.llm.batches import text_pieces
 
 _DRAWS = 2**52
@@ -71,8 +72,7 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
             [function(*(column[rows] for column in columns)) for rows in text_pieces(columns[0])]
         )
 
-    # Spark would evaluate a deterministic function anew for every filter on its result.
-    return F.arrow_udf(in_pieces, result_type).asNondeterministic()
+    return batch_function(in_pieces, result_type)
 
 
 def hash_sample(rows: DataFrame, n_rows: int, max_share: float = 1.0) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
 from chatlens.llm.context_mixing import ContextMixer, Sequences
 from chatlens.llm.frames import hash_sample, text_function, with_fields
@@ -141,7 +142,7 @@ class LanguageModel:
                 for rows in batches.text_pieces(texts):
                     yield _score_frequent(symbols, index, *entries, texts[rows])
 
-        scorer = F.arrow_udf(score_texts, _PARTIAL_SCORE).asNondeterministic()
+        scorer = batch_function(score_texts, _PARTIAL_SCORE)
         partial_scores = materialize(
             docs.select(F.struct(*keep).alias("kept"), scorer(text_column).alias("sums"))
             .select("kept", "sums.*")

@@ -14,8 +14,9 @@ from chatlens.llm.batches import bounds_of, bytes_of, expand, to_texts
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_ROUND, _SECOND_ROUND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The increment, and the shifts and multipliers, of the SplitMix64 generator.
+_GOLDEN = 0x9E3779B97F4A7C15
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -27,7 +28,7 @@ def word_count(text: Column) -> Column:
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers that spreads every bit over all the others."""
     values = values.astype(np.uint64) + np.uint64(_GOLDEN)
-    for shift, factor in ((30, _FIRST_ROUND), (27, _SECOND_ROUND)):
+    for shift, factor in _MIXING_STEPS:
         values ^= values >> shift
         values *= np.uint64(factor)
     return values ^ (values >> 31)
