@@ -25,9 +25,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatlens.llm import batches
 from chatlens.llm.frames import keyed_texts, named, text_key, unused_name, with_lookup
+from chatlens.llm.set_relations import derive_links, difference, probe_lists, shared_lists, suffices
 from chatlens.llm.words import PhraseHashes, Words
 from chatlens.models.linalg import sum_over_tasks
 from chatlens.operators.graphs import connected_components
@@ -35,19 +37,39 @@ from chatlens.operators.joins import join_lookup
 from chatlens.session import materialize, task_count
 
 _FAMILY_RADIUS = 0.5
+# The share of hashes before the horizon, in units of what the smaller set of a pair may miss.
+_HORIZON = 2.25
 _SIZE_PER_SPARE = 32
-_PROBE_ROWS = 2**17
-_PAIRS_AT_ONCE = 2**19
-_COLUMNS_AT_ONCE = 4_096
 _MEMBER_LOAD = 200
 _ROUNDING = 1e-9
 
-_PROFILES = "text_key binary, size int, n_rare int, kin long"
-_SETS = (
-    "node long, family long, size int, delta array<long>, distance double, tight boolean, "
-    "prefix array<long>, n_rare int, spare int"
+_SHINGLES = pa.list_(pa.int64())
+_PROFILES = pa.schema(
+    {"text_key": pa.binary(), "size": pa.int32(), "n_rare": pa.int32(), "kin": pa.int64()}
+)
+_SETS = pa.schema(
+    {
+        "node": pa.int64(),
+        "family": pa.int64(),
+        "size": pa.int32(),
+        "delta": _SHINGLES,
+        "distance": pa.float64(),
+        "tight": pa.bool_(),
+        "prefix": _SHINGLES,
+        "n_rare": pa.int32(),
+        "n_early": pa.int32(),
+        "spare": pa.int32(),
+    }
+)
+_GAPS = pa.schema(
+    {
+        "a": pa.int64(),
+        "b": pa.int64(),
+        "gap": _SHINGLES,
+        "distance": pa.float64(),
+        "linked": pa.bool_(),
+    }
 )
-_GAPS = "a long, b long, gap array<long>, distance double, linked boolean"
 
 
 @dataclass(frozen=True)
@@ -125,7 +147,7 @@ class JaccardJoin:
         texts = keyed_texts(docs, self.text_column)
         levels = self._frequency_levels(texts)
         nodes = materialize(
-            texts.mapInArrow(partial(self._profiles, levels), _PROFILES)
+            texts.mapInArrow(partial(self._profiles, levels), from_arrow_schema(_PROFILES))
             .distinct()
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -181,7 +203,7 @@ class JaccardJoin:
         return (
             texts.join(join_lookup(relatives, needed, ["pivot_key"]), "text_key", "left")
             .select("node", "text", "pivot", "pivot_text")
-            .mapInArrow(partial(self._relate, levels), _SETS)
+            .mapInArrow(partial(self._relate, levels), from_arrow_schema(_SETS))
         )
 
     def _candidates(self, sets: DataFrame) -> DataFrame:
@@ -190,20 +212,34 @@ class JaccardJoin:
         ``reach`` is the largest overlap that a set can attain from a position on. A prefix is
         ``spare`` shingles longer than one match would need, so a true pair has that many further
         matches, which a pair that shares a stray phrase has not.
+
+        Every set also lists all of its rare shingles up to a common horizon. One of those that no
+        other family lists is in no other family, and lowers the reach of the whole set. So sets
+        that merely share a passage never pair up, however many they are.
         """
-        reach = F.col("size") - F.col("position") + F.col("spare")
-        postings = sets.select(
-            "family", "size", "spare", "n_rare", F.posexplode("prefix").alias("position", "list")
-        ).withColumn("reach", reach)
-        is_rare = F.col("position") < F.col("n_rare")
+        n_tasks, position = task_count(sets.sparkSession), F.col("position")
+        postings = sets.select("*", F.posexplode("prefix").alias("position", "list"))
+        is_rare = position < F.col("n_rare")
+        shared = materialize(
+            postings.where(is_rare)
+            .select("list", "family", "node", "position")
+            .repartition(n_tasks, "list")
+            .sortWithinPartitions("list")
+            .mapInArrow(shared_lists, "list long, family long, node long, position int")
+        ).join(sets.select("node", "size", "spare", "n_early"), "node")
+        n_unique = F.max("n_early") - F.count_if(position < F.col("n_early"))
+        unique = shared.groupBy("node").agg(n_unique.cast("int").alias("n_unique"))
+        reach = F.col("size") - position + F.col("spare")
+        frequent = self._tile_lists(postings.where(~is_rare).withColumn("reach", reach))
         columns = ["list", "family", "size", "reach", "spare"]
         return (
-            postings.where(is_rare)
+            shared.join(unique, "node")
+            .withColumn("reach", F.least(reach, F.col("size") - F.col("n_unique")))
             .select(columns)
-            .union(self._tile_lists(postings.where(~is_rare)).select(columns))
-            .repartition(task_count(sets.sparkSession), "list")
+            .union(frequent.select(columns))
+            .repartition(n_tasks, "list")
             .sortWithinPartitions("list")
-            .mapInArrow(self._probe, "a long, b long, spare int")
+            .mapInArrow(partial(probe_lists, self.percent), "a long, b long, spare int")
             .groupBy("a", "b")
             .agg((F.count("*") > F.min("spare")).alias("enough"))
             .where("enough")
@@ -215,7 +251,8 @@ class JaccardJoin:
         entries = materialize(
             postings.groupBy("list", "family", "size", "spare").agg(F.max("reach").alias("reach"))
         )
-        indexed = self._suffices(F.col("reach").cast("long"), F.col("size").cast("long") * 2)
+        reach, size = (F.col(name).cast("long") for name in ("reach", "size"))
+        indexed = suffices(self.percent, reach, 2 * size)
         grids = entries.groupBy("list").agg(
             F.ceil(F.count_if(indexed) / self.list_entries).alias("height"),
             F.ceil(F.count("*") / self.list_entries).alias("width"),
@@ -238,7 +275,7 @@ class JaccardJoin:
         pivots = materialize(texts.join(wanted, "text_key").select("node", "text"))
         pairs = join_lookup(pairs, pivots.toDF("a", "text"), ["a"])
         pairs = join_lookup(pairs, pivots.toDF("b", "other_text"), ["b"])
-        return pairs.mapInArrow(self._gaps, _GAPS)
+        return pairs.mapInArrow(self._gaps, from_arrow_schema(_GAPS))
 
     def _links(self, gaps: DataFrame, members: DataFrame) -> DataFrame:
         """Enough links between units to connect all that any link connects.
@@ -274,13 +311,12 @@ class JaccardJoin:
         for side in "ab":
             named = chunks.toDF(side, *(f"{name}_{side}" for name in chunks.columns[1:]))
             work = work.join(named, [side, f"tight_{side}"])
-        derived = work.where(in_reach).select("gap", "members_a", "members_b")
-        derived = derived.mapInArrow(self._derive_links, "source long, target long")
-        return derived.union(gaps.where("linked").select("a", "b"))
-
-    def _suffices(self, overlap, sizes):
-        """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap``."""
-        return overlap * (100 + self.percent) >= sizes * self.percent
+        return (
+            work.where(in_reach)
+            .select("gap", "members_a", "members_b")
+            .mapInArrow(partial(derive_links, self.percent), "source long, target long")
+            .union(gaps.where("linked").select("a", "b"))
+        )
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(texts, lower=True)
@@ -290,12 +326,6 @@ class JaccardJoin:
         lists = np.split(PhraseHashes(words)(starts, widths[owners]), np.cumsum(counts)[:-1])
         return [ordered[batches.run_starts(ordered)] for ordered in map(np.sort, lists)]
 
-    def _difference(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, float, bool]:
-        """The symmetric difference of two sets, their Jaccard distance, and whether they link."""
-        delta, sizes = np.setxor1d(one, other, assume_unique=True), len(one) + len(other)
-        overlap = (sizes - len(delta)) // 2
-        return delta, len(delta) / (sizes - overlap), self._suffices(overlap, sizes)
-
     def _profiles(
         self, levels: np.ndarray, rows: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -313,6 +343,8 @@ class JaccardJoin:
     def _relate(
         self, levels: np.ndarray, rows: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        may_miss = (100 - self.percent) / (100 + self.percent)
+        horizon = int(2**64 * (_HORIZON * may_miss - 0.5))
         for batch in batches.text_batches(rows):
             related = []
             own_sets, pivot_sets = map(self._shingle_sets, (batch["text"], batch["pivot_text"]))
@@ -320,116 +352,25 @@ class JaccardJoin:
             for (node, pivot), shingles, of_pivot in zip(nodes, own_sets, pivot_sets):
                 family, relation = node, (shingles[:0], 0.0, True)
                 if pivot is not None:
-                    to_pivot = self._difference(shingles, of_pivot)
+                    to_pivot = difference(self.percent, shingles, of_pivot)
                     if to_pivot[1] <= _FAMILY_RADIUS:
                         family, relation = pivot, to_pivot
                 size, level = len(shingles), levels[shingles % len(levels)]
                 n_rare = size - np.count_nonzero(level)
                 needed = size * (100 - self.percent) // 100 + 1
                 spare = max(0, min(n_rare - needed, size // _SIZE_PER_SPARE + 1))
-                prefix = shingles[np.argsort(level, kind="stable")[: needed + spare]]
-                related.append((node, family, size, *relation, prefix, n_rare, spare))
+                n_early = np.count_nonzero((level == 0) & (shingles < horizon))
+                prefix = shingles[np.argsort(level, kind="stable")[: max(needed + spare, n_early)]]
+                related.append((node, family, size, *relation, prefix, n_rare, n_early, spare))
             yield _to_batch(related, _SETS)
 
-    def _probe(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Let every posting probe the blocks of its list that hold sets no larger than its own."""
-        for batch in batches.whole_groups(rows, "list", _PROBE_ROWS):
-            columns = np.stack([column.to_numpy() for column in batch.columns])
-            starts = batches.run_starts(columns[0])
-            least, most = (end.reduceat(columns[1], starts) for end in (np.minimum, np.maximum))
-            mixed = least != most
-            lists, kept = batches.expand(starts[mixed], np.diff(starts, append=len(batch))[mixed])
-            kept = kept[np.lexsort((-columns[3, kept], columns[2, kept], lists))]
-            _, family, size, reach, spare = columns[:, kept]
-            for probe, entry in self._unskipped(lists, size, reach):
-                once = (size[probe] > size[entry]) | (family[probe] > family[entry])
-                pair = np.stack([probe, entry])[:, once & (family[probe] != family[entry])]
-                a, b = np.sort(family[pair], axis=0)
-                yield pa.record_batch({"a": a, "b": b, "spare": np.int32(spare[pair].min(axis=0))})
-
-    def _unskipped(
-        self, lists: np.ndarray, size: np.ndarray, reach: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of postings; these are sorted by list, then size, then falling reach."""
-        entries = np.flatnonzero(self._suffices(reach, 2 * size))
-        block_keys, block_starts, block_of = np.unique(
-            (lists[entries] << 32) + size[entries], return_index=True, return_inverse=True
-        )
-        entry_keys = (block_of << 32) - reach[entries]
-        smallest = -(-size * self.percent // 100)
-        largest = np.minimum(size, reach * (100 + self.percent) // self.percent - size)
-        first = np.searchsorted(block_keys, (lists << 32) + smallest)
-        n_blocks = (np.searchsorted(block_keys, (lists << 32) + largest, "right") - first).clip(0)
-        for some in batches.pieces(n_blocks, _PAIRS_AT_ONCE):
-            probe, block = batches.expand(first[some], n_blocks[some])
-            probe, start = probe + some.start, block_starts[block]
-            needed = -(-(size[probe] + size[entries[start]]) * self.percent // (100 + self.percent))
-            n_entries = np.searchsorted(entry_keys, (block << 32) - needed, "right") - start
-            for part in batches.pieces(n_entries, _PAIRS_AT_ONCE):
-                visit, entry = batches.expand(start[part], n_entries[part])
-                yield probe[part][visit], entries[entry]
-
     def _gaps(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_batches(rows):
             pairs = zip(batch["a"].to_pylist(), batch["b"].to_pylist())
             sets = map(self._shingle_sets, (batch["text"], batch["other_text"]))
-            gaps = map(self._difference, *sets)
+            gaps = map(partial(difference, self.percent), *sets)
             yield _to_batch([(*pair, *gap) for pair, gap in zip(pairs, gaps)], _GAPS)
 
-    def _derive_links(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A member's difference widens its pivot's gap by one per shingle, or narrows it.
 
-        A shingle in the differences of both members has no effect, so it is taken out again.
-        """
-        for batch in rows:
-            for gap, *sides in zip(*batch.columns):
-                gap = gap.values.to_numpy()
-                one, other = (_Chunk(side.values, gap) for side in sides)
-                differing = len(gap) + one.widening[:, None] + other.widening
-                common = np.intersect1d(one.shingles, other.shingles)
-                for start in range(0, len(common), _COLUMNS_AT_ONCE):
-                    shingles = common[start : start + _COLUMNS_AT_ONCE]
-                    signed = one.incidence(shingles) * _effect(shingles, gap)
-                    differing -= 2 * (signed @ other.incidence(shingles).T)
-                sizes = one.sizes[:, None] + other.sizes
-                left, right = np.nonzero(self._suffices((sizes - differing) // 2, sizes))
-                if len(left):
-                    links = batches.spanning_links(one.units[left], other.units[right])
-                    yield pa.record_batch(list(links), ["source", "target"])
-
-
-class _Chunk:
-    """Some members of a family, and how much each widens the gap to another family's pivot."""
-
-    def __init__(self, members: pa.StructArray, gap: np.ndarray):
-        units, sizes, deltas = members.flatten()
-        self.units, self.sizes = units.to_numpy(), sizes.to_numpy().astype(np.int64)
-        self.shingles = deltas.flatten().to_numpy()
-        self.owners = np.repeat(np.arange(len(members)), deltas.value_lengths())
-        self.widening = np.bincount(self.owners, _effect(self.shingles, gap), len(members)) + 0.0
-
-    def incidence(self, shingles: np.ndarray) -> np.ndarray:
-        """Which member's difference holds which of some sorted shingles."""
-        present = np.isin(self.shingles, shingles)
-        matrix = np.zeros((len(self.units), len(shingles)), np.float32)
-        matrix[self.owners[present], np.searchsorted(shingles, self.shingles[present])] = 1
-        return matrix
-
-
-def _effect(shingles: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    return np.where(np.isin(shingles, gap), np.float32(-1), np.float32(1))
-
-
-def _to_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {
-        "binary": pa.binary(),
-        "boolean": pa.bool_(),
-        "int": pa.int32(),
-        "long": pa.int64(),
-        "double": pa.float64(),
-        "array<long>": pa.list_(pa.int64()),
-    }
-    fields = enumerate(field.split() for field in schema.split(", "))
-    return pa.record_batch(
-        {name: pa.array([row[at] for row in rows], types[kind]) for at, (name, kind) in fields}
-    )
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
