@@ -4,26 +4,26 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
-from chatlens.llm.transducer import Memo, MergeTransducer, Utf8Streams
+from chatlens.llm.transducer import MergeTransducer, Utf8Streams
 
 # Contractions; then letters, digits or other characters after an optional space; then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _TOKENS_AT_ONCE = 2**20
-_REMEMBERED_BYTES = 2**24
 
 
 @dataclass(frozen=True)
@@ -32,13 +32,13 @@ class Tokenizer:
 
     Every match of ``pattern`` is encoded on its own; what counts as a letter follows the Unicode
     version of the ``regex`` package. There are no special tokens, so their spelling in a text is
-    ordinary text. A task keeps up to ``cache_entries`` arcs and encoded matches. Rows are handled
+    ordinary text. A worker keeps about ``max_arcs`` arcs of the transducer. Rows are handled
     one by one, so repeated rows, ids and other columns play no part.
     """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    cache_entries: int = 340_000
+    max_arcs: int = 600_000
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -56,15 +56,20 @@ class Tokenizer:
 
     def encode(self, docs: DataFrame, text_column: str = "text", into: str = "ids") -> DataFrame:
         """Add the token ids of every whole text, without a shuffle. Null and empty have none."""
+        settings = dict(self.ranks), self.pattern, self.max_arcs
+        shared = docs.sparkSession.sparkContext.broadcast({"settings": settings})
 
         def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self)
+            # A worker keeps a broadcast between tasks, and with it the arcs that it has built.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(*shared.value["settings"])
+            encoder = shared.value["encoder"]
             for texts in columns:
                 for rows in batches.text_pieces(texts):
                     yield encoder.encode(texts[rows])
 
         text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
-        return docs.withColumn(into, _column_function(encode_texts, "array<int>")(text))
+        return docs.withColumn(into, batch_function(encode_texts, "array<int>")(text))
 
     def decode(self, rows: DataFrame, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
         """Add the text that every list of ids spells; a null or empty list spells the empty one.
@@ -80,7 +85,7 @@ class Tokenizer:
                     streams = Utf8Streams(len(lengths[some]))
                     yield batches.to_texts(*streams.feed(*_spell(lists[some], tokens), final=True))
 
-        return rows.withColumn(into, _column_function(decode_lists, "string")(ids_column))
+        return rows.withColumn(into, batch_function(decode_lists, "string")(ids_column))
 
     def decode_stream(self, portions: Iterable[Iterable[int]]) -> Iterator[str]:
         """The characters that each portion of ids finishes, and at the end what is left over."""
@@ -102,13 +107,13 @@ class Tokenizer:
 
 
 class _Encoder:
-    """One task's transducer, behind a bounded memory of the stretches that it has encoded."""
+    """Splits texts into matches, and sends each distinct match through the transducer."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._ranks, self._cuts_at_spaces = tokenizer.ranks, tokenizer.pattern == SPLIT_PATTERN
-        self._split = regex.compile(tokenizer.pattern).findall
-        self._transducer = MergeTransducer(tokenizer.ranks, tokenizer.cache_entries)
-        self._encoded, self._n_bytes = Memo(self._encode_stretch, tokenizer.cache_entries), 0
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str, max_arcs: int):
+        self._split, self._cuts_at_spaces = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
+        self._transducer = MergeTransducer(ranks, max_arcs)
+        self._tokens = pa.array(list(ranks), pa.binary())
+        self._own_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = batches.bytes_of(texts)
@@ -119,27 +124,26 @@ class _Encoder:
             is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = batches.to_texts(data, cuts).dictionary_encode()
-        distinct = [self._encoded[stretch] for stretch in stretches.dictionary.to_numpy(False)]
-        packed, edges = batches.bytes_of(pa.array(distinct, pa.binary()).take(stretches.indices))
-        return batches.to_list_column(packed.view(np.int32), edges[cuts.searchsorted(bounds)] // 4)
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        self._n_bytes += len(stretch)
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self._encoded.clear()
-            self._n_bytes = 0
-        return b"".join([self._encode_match(match.encode()) for match in self._split(stretch)])
-
-    def _encode_match(self, match: bytes) -> bytes:
-        if match in self._ranks:
-            return array("i", [self._ranks[match]]).tobytes()
-        return self._transducer.encode(match)
-
-
-def _column_function(function, result_type: str):
-    """Spark would evaluate a deterministic function anew for each use of its result."""
-    return F.arrow_udf(function, result_type).asNondeterministic()
+        stretches = batches.to_list_column(batches.to_texts(data, cuts), cuts.searchsorted(bounds))
+        return _encode_parts(stretches, self._encode_stretches)
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        matches = list(map(self._split, stretches.to_numpy(zero_copy_only=False)))
+        return _encode_parts(pa.array(matches, pa.list_(pa.binary())), self._encode_matches)
+
+    def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
+        """A match that is a token stays whole, whether or not merging would arrive at it."""
+        found = pc.index_in(matches, self._tokens).fill_null(-1).to_numpy()
+        merged = self._transducer.encode(matches.filter(found < 0))
+        places = np.where(found < 0, np.cumsum(found < 0) - 1, len(merged) + found)
+        return pa.concat_arrays([merged, self._own_ids]).take(places)
+
+
+def _encode_parts(wholes: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Encode each distinct part once, and join the ids of the parts of every whole."""
+    parts = wholes.flatten().dictionary_encode()
+    ids = encode(parts.dictionary).take(parts.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(wholes.offsets), ids.values)
 
 
 def _spell(lists: pa.ListArray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

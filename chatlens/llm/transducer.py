@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections.abc import Callable, Mapping
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from chatlens.llm.batches import bounds_of
+from chatlens.llm.batches import bounds_of, bytes_of, expand, to_list_column
 
 _NO_MERGE = 2**62
+_END = 256
+_FEW_PIECES, _SINGLE_STEPS = 64, 1_024
+
+# The places that were read, the arc taken at each, and which of them is the last of each piece.
+_Steps = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Memo(dict):
     """A table that computes what it lacks, and starts afresh when it has ``limit`` entries."""
 
-    def __init__(self, compute: Callable, limit: int):
+    def __init__(self, compute: Callable, limit: float = math.inf):
         super().__init__()
         self._compute, self._limit = compute, limit
 
@@ -33,38 +41,94 @@ class MergeTransducer:
     der Merwe, 2023). The merges thus define a non-deterministic transducer, which guesses where
     the current token began. It is determinised lazily: a state is the bytes read but not yet
     emitted, and an arc is built when first needed. An arc emits the tokens on which all open
-    guesses agree, so the lookahead is bounded by the vocabulary and not by the text. At most
-    ``max_arcs`` arcs are kept.
+    guesses agree, so the lookahead is bounded by the vocabulary and not by the text. The machine
+    starts afresh when it has more than ``max_arcs`` arcs.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int):
-        self._ranks = ranks
+        self._ranks, self._max_arcs = ranks, max_arcs
         self._alone = {token: (token,) for token in ranks}
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
-        self._arcs = Memo(self._build_arc, max_arcs)
-        self._paths = Memo(self._build_path, max_arcs)
-        self._may_follow = Memo(self._stay_apart, max_arcs)
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of the tokens of ``piece``, as packed 32-bit integers."""
-        arcs, tokens, start = self._arcs, [], 0
-        for stop in range(1, len(piece) + 1):
-            for token in arcs[piece[start:stop]]:
-                tokens.append(token)
-                start += len(token)
-        tokens += self._paths[piece[start:]]
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _build_arc(self, pending: bytes) -> tuple[bytes, ...]:
-        """What a state and one more byte emit; the bytes that remain are the next state."""
-        paths, unfinished = self._paths, self._unfinished
-        if pending in unfinished:
-            return ()
-        first = paths[pending][0]
-        for at in range(1, len(pending)):
-            if pending[at:] in unfinished and paths[pending[:at]][0] != first:
-                return ()
-        return (first, *self._arcs[pending[len(first) :]])
+        self._paths = Memo(self._build_path, max_arcs // 2)
+        self._may_follow = Memo(self._stay_apart, max_arcs // 2)
+        self._start_afresh()
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The token ids of every piece. All pieces go through the machine side by side."""
+        data, bounds = bytes_of(pieces)
+        inputs = np.insert(data.astype(np.int16), bounds[1:], _END)
+        bounds = bounds + np.arange(len(bounds))
+        places, arcs, emitted = [], [], []
+        at, states = bounds[:-1], np.zeros(len(pieces), np.int64)
+        while len(at):
+            if len(self._arcs) > self._max_arcs:
+                emitted.append(self._output(places, arcs))
+                pending = [self._pending[state] for state in states]
+                self._start_afresh()
+                places, arcs, states = [], [], np.array([self._states[one] for one in pending])
+            step = self._step_together if len(at) > _FEW_PIECES else self._step_singly
+            read, taken, lasts = step(inputs, at, states)
+            places.append(read)
+            arcs.append(taken)
+            lasts = lasts[inputs[read[lasts]] != _END]
+            at, states = read[lasts] + 1, np.frombuffer(self._targets, np.int64)[taken[lasts]]
+        places, ids = map(np.concatenate, zip(*emitted, self._output(places, arcs)))
+        order = np.argsort(places, kind="stable")
+        return to_list_column(ids[order], np.searchsorted(places[order], bounds))
+
+    def _step_together(self, inputs: np.ndarray, at: np.ndarray, states: np.ndarray) -> _Steps:
+        """One byte of every piece. Each distinct arc is looked up once."""
+        which, keys = pd.factorize(states * (_END + 1) + inputs[at])
+        taken = np.fromiter(map(self._arcs.__getitem__, keys.tolist()), np.int64, len(keys))
+        return at, taken[which], np.arange(len(at))
+
+    def _step_singly(self, inputs: np.ndarray, at: np.ndarray, states: np.ndarray) -> _Steps:
+        """Many bytes of each of the last few pieces, for which array operations would not pay."""
+        taken, ends = [], []
+        for start, state in zip(at.tolist(), states.tolist()):
+            for symbol in inputs[start : start + _SINGLE_STEPS].tolist():
+                taken.append(self._arcs[state * (_END + 1) + symbol])
+                state = self._targets[taken[-1]]
+                if symbol == _END:
+                    break
+            ends.append(len(taken))
+        return expand(at, np.diff(ends, prepend=0))[1], np.array(taken), np.array(ends) - 1
+
+    def _output(self, places: list, arcs: list) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that some arcs emit, each after the place at which its arc was taken."""
+        places, arcs = (np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (places, arcs))
+        bounds = np.frombuffer(self._id_bounds, np.int64)
+        which, at = expand(bounds[arcs], bounds[arcs + 1] - bounds[arcs])
+        return places[which], np.frombuffer(self._ids, np.int32)[at]
+
+    def _start_afresh(self) -> None:
+        """States and arcs are numbered as they are built. State 0 has nothing pending."""
+        self._states, self._arcs = Memo(self._build_state), Memo(self._build_arc)
+        self._pending, self._states[b""] = [b""], 0
+        self._targets, self._ids, self._id_bounds = array("q"), array("i"), array("q", [0])
+
+    def _build_state(self, pending: bytes) -> int:
+        self._pending.append(pending)
+        return len(self._pending) - 1
+
+    def _build_arc(self, key: int) -> int:
+        state, symbol = divmod(key, _END + 1)
+        pending = self._pending[state] + (b"" if symbol == _END else bytes([symbol]))
+        for token in self._paths[pending]:
+            if symbol != _END and not self._is_settled(token, pending):
+                break
+            self._ids.append(self._ranks[token])
+            pending = pending[len(token) :]
+        self._id_bounds.append(len(self._ids))
+        self._targets.append(self._states[pending])
+        return len(self._targets) - 1
+
+    def _is_settled(self, first: bytes, pending: bytes) -> bool:
+        """Whether the first token stays, wherever a token begins that later bytes may finish."""
+        for at in range(len(pending)):
+            if pending[at:] in self._unfinished and self._paths[pending[:at]][:1] != (first,):
+                return False
+        return True
 
     def _build_path(self, data: bytes) -> tuple[bytes, ...]:
         """The one accepted row of tokens that spells ``data``."""

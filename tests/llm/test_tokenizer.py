@@ -3,10 +3,11 @@
 import codecs
 import hashlib
 import random
-from array import array
+from itertools import product
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -38,8 +39,9 @@ def tokenizer():
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", min_size=5))
 def test_transducer_merges_by_any_ranks_and_with_little_memory(merged, text):
     ranks = {token: rank for rank, token in enumerate(BYTES + [one.encode() for one in merged])}
-    ids = array("i", MergeTransducer(ranks, max_arcs=40).encode(text.encode()))
-    assert ids.tolist() == library_encoding(ranks).encode_ordinary(text)
+    texts = [text * 40, *("".join(opening) + text for opening in product("abc", repeat=4))]
+    ids = MergeTransducer(ranks, max_arcs=80).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(library_encoding(ranks).encode_ordinary, texts))
 
 
 @settings(max_examples=300, deadline=None)
