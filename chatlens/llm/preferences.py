@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.frames import unused_name, with_fields
 
-_TURN_COLUMNS = ("turn", "role", "text")
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -27,33 +25,25 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def pair_conversations(
-    chosen: DataFrame, rejected: DataFrame, id_column: str = "conv_id"
-) -> DataFrame:
-    """Gather two tables of ``turn``, ``role`` and ``text`` into ``chosen`` and ``rejected`` lists.
+def gather_turns(turns: DataFrame, name: str, id_column: str = "conv_id") -> DataFrame:
+    """One row per conversation, with its rows of ``turn``, ``role`` and ``text`` as list ``name``.
 
     Turns are ordered by number, with null last, and those of one number by role and text. Rows
-    that are equal in all of these count once, and are merged before a conversation is gathered.
-    Rows with a null id belong to no pair. A conversation that one table lacks has an empty list.
-    A conversation is one training example and so one row; nothing larger is ever gathered.
+    that are equal in all of these count once, and each task merges its own before the one shuffle.
+    Rows with a null id belong to no conversation. A conversation is one training example and so
+    one row; nothing larger is ever gathered.
     """
-    sides = [
-        turns.select(F.col(id_column).alias("id"), F.lit(name).alias("side"), *_TURN_COLUMNS)
-        for name, turns in (("chosen", chosen), ("rejected", rejected))
-    ]
-
-    def gathered(side: str) -> Column:
-        numbered = F.struct(F.isnull("turn"), "turn", F.struct("role", "text").alias("said"))
-        return F.sort_array(F.collect_list(F.when(F.col("side") == side, numbered)))["said"]
-
-    return (
-        sides[0]
-        .union(sides[1])
-        .where(F.isnotnull("id"))
-        .distinct()
-        .groupBy("id")
-        .agg(gathered("chosen"), gathered("rejected"))
-        .toDF(id_column, "chosen", "rejected")
+    numbered = F.struct(F.isnull("turn"), "turn", F.struct("role", "text").alias("said"))
+    in_order = F.sort_array(F.collect_set(numbered))["said"]
+    return turns.where(F.isnotnull(id_column)).groupBy(id_column).agg(in_order.alias(name))
+
+
+def pair_conversations(
+    chosen: DataFrame, rejected: DataFrame, id_column: str = "conv_id"
+) -> DataFrame:
+    """The ``chosen`` and ``rejected`` lists of two tables of turns; null where one lacks an id."""
+    return gather_turns(chosen, "chosen", id_column).join(
+        gather_turns(rejected, "rejected", id_column), id_column, "full"
     )
 
 

@@ -69,7 +69,7 @@ def test_turns_are_gathered_in_order(spark):
     chosen = [(1, 1, *YES), (1, None, *NO), (1, 0, *ASK), (1, 0, *ASK), (1, 1, *NO)]
     rejected = [(1, 0, *ASK), (2, 0, None, None), (None, 0, *ASK)]
     pairs = pair_conversations(*(small_table(spark, side, TURNS) for side in (chosen, rejected)))
-    assert_same_rows(pairs.collect(), [(1, [ASK, NO, YES, NO], [ASK]), (2, [], [(None, None)])])
+    assert_same_rows(pairs.collect(), [(1, [ASK, NO, YES, NO], [ASK]), (2, None, [(None, None)])])
 
 
 def test_empty_table(spark):
