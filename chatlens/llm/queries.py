@@ -61,8 +61,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of their ids and of the decoded text."""
-    tokenizer = Tokenizer.load()
-    return tokenizer.decode(tokenizer.encode(corpus_table(spark, data_dir))).select(
+    encoded = Tokenizer.load().round_trip(corpus_table(spark, data_dir))
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -12,18 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
+from chatlens.llm.frames import with_fields
 from chatlens.llm.transducer import MergeTransducer, Utf8Streams
 
 # Contractions; then letters, digits or other characters after an optional space; then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_TOKENS_AT_ONCE = 2**20
+_BYTES_AT_ONCE = _TOKENS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Tokenizer:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    max_arcs: int = 600_000
+    max_arcs: int = 500_000
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -56,20 +57,12 @@ class Tokenizer:
 
     def encode(self, docs: DataFrame, text_column: str = "text", into: str = "ids") -> DataFrame:
         """Add the token ids of every whole text, without a shuffle. Null and empty have none."""
-        settings = dict(self.ranks), self.pattern, self.max_arcs
-        shared = docs.sparkSession.sparkContext.broadcast({"settings": settings})
+        return docs.withColumn(into, self._encoded(text_column, _Encoder.encode, "array<int>"))
 
-        def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # A worker keeps a broadcast between tasks, and with it the arcs that it has built.
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = _Encoder(*shared.value["settings"])
-            encoder = shared.value["encoder"]
-            for texts in columns:
-                for rows in batches.text_pieces(texts):
-                    yield encoder.encode(texts[rows])
-
-        text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
-        return docs.withColumn(into, batch_function(encode_texts, "array<int>")(text))
+    def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add ``ids`` and the text ``decoded`` from them, with one worker per task, not two."""
+        result_type = "ids array<int>, decoded string"
+        return with_fields(docs, self._encoded(text_column, _Encoder.round_trip, result_type))
 
     def decode(self, rows: DataFrame, ids_column: str = "ids", into: str = "decoded") -> DataFrame:
         """Add the text that every list of ids spells; a null or empty list spells the empty one.
@@ -78,18 +71,17 @@ class Tokenizer:
         """
 
         def decode_lists(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = self._tokens_by_id()
+            tokens = _tokens_by_id(self.ranks)
             for lists in columns:
                 lengths = lists.value_lengths().fill_null(0).to_numpy()
                 for some in batches.pieces(lengths, _TOKENS_AT_ONCE):
-                    streams = Utf8Streams(len(lengths[some]))
-                    yield batches.to_texts(*streams.feed(*_spell(lists[some], tokens), final=True))
+                    yield _decode(lists[some], tokens)
 
         return rows.withColumn(into, batch_function(decode_lists, "string")(ids_column))
 
     def decode_stream(self, portions: Iterable[Iterable[int]]) -> Iterator[str]:
         """The characters that each portion of ids finishes, and at the end what is left over."""
-        tokens, stream = self._tokens_by_id(), Utf8Streams(1)
+        tokens, stream = _tokens_by_id(self.ranks), Utf8Streams(1)
 
         def feed(ids: list[int], final: bool) -> str:
             spelled = _spell(pa.array([ids], pa.list_(pa.int64())), tokens)
@@ -98,12 +90,21 @@ class Tokenizer:
         yield from (feed(list(ids), final=False) for ids in portions)
         yield feed([], final=True)
 
-    def _tokens_by_id(self) -> pa.Array:
-        """The bytes of every id, followed by one entry for all ids out of range."""
-        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(self.ranks.values()) + 2)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        return pa.array(tokens, pa.large_binary())
+    def _encoded(self, text_column: str, method: Callable, result_type: str) -> Column:
+        settings = dict(self.ranks), self.pattern, self.max_arcs
+        shared = SparkSession.active().sparkContext.broadcast({"settings": settings})
+
+        def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            # A worker keeps a broadcast between tasks, and with it the arcs that it has built.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(*shared.value["settings"])
+            for texts in columns:
+                pa.default_memory_pool().release_unused()
+                for rows in batches.text_pieces(texts, _BYTES_AT_ONCE):
+                    yield method(shared.value["encoder"], texts[rows])
+
+        text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
+        return batch_function(encode_texts, result_type)(text)
 
 
 class _Encoder:
@@ -112,7 +113,7 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str, max_arcs: int):
         self._split, self._cuts_at_spaces = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
         self._transducer = MergeTransducer(ranks, max_arcs)
-        self._tokens = pa.array(list(ranks), pa.binary())
+        self._tokens, self._by_id = pa.array(list(ranks), pa.binary()), _tokens_by_id(ranks)
         self._own_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -127,6 +128,10 @@ class _Encoder:
         stretches = batches.to_list_column(batches.to_texts(data, cuts), cuts.searchsorted(bounds))
         return _encode_parts(stretches, self._encode_stretches)
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return batches.to_structs(ids=ids, decoded=_decode(ids, self._by_id))
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         matches = list(map(self._split, stretches.to_numpy(zero_copy_only=False)))
         return _encode_parts(pa.array(matches, pa.list_(pa.binary())), self._encode_matches)
@@ -146,6 +151,18 @@ def _encode_parts(wholes: pa.ListArray, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(wholes.offsets), ids.values)
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of every id, followed by one entry for all ids out of range."""
+    tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    return batches.to_texts(*Utf8Streams(len(lists)).feed(*_spell(lists, tokens), final=True))
+
+
 def _spell(lists: pa.ListArray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all lists of ids, and the bounds of each."""
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1

@@ -49,7 +49,7 @@ class MergeTransducer:
         self._ranks, self._max_arcs = ranks, max_arcs
         self._alone = {token: (token,) for token in ranks}
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
-        self._paths = Memo(self._build_path, max_arcs // 2)
+        self._paths = Memo(self._build_path, max_arcs // 3)
         self._may_follow = Memo(self._stay_apart, max_arcs // 2)
         self._start_afresh()
 
