@@ -61,15 +61,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and whether they decode to it again.
 
-    Every row gives one row. A null or empty text has no ids.
+    Every row gives one row. A null or empty text has no ids. A column ``decoded`` is not kept.
     """
-    tokenizer, decoded = Tokenizer.load(), unused_name(docs, "decoded")
     checks = {
         "n_tokens": F.size("ids").cast("long"),
-        "round_trips": F.col(decoded) == F.coalesce("text", F.lit("")),
+        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
     }
-    both_ways = tokenizer.decode(tokenizer.encode(docs), into=decoded)
-    return both_ways.withColumns(checks).drop("text", decoded)
+    return Tokenizer.load().round_trip(docs).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
