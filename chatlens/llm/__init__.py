@@ -6,7 +6,7 @@ The operators share these conventions:
 - A null text counts as an empty one, and a table without rows gives a result without rows.
 - An operator that adds columns keeps every other column of its input, whatever it is called. An
   input column with the name of an added one is replaced.
-- Results do not depend on how the input is partitioned or ordered.
+- Apart from rounding, results do not depend on how the input is partitioned or ordered.
 
 Nothing else in chatlens depends on this package.
 """
