@@ -43,6 +43,7 @@ _SIZE_PER_SPARE = 32
 _MEMBER_LOAD = 200
 _ROUNDING = 1e-9
 
+_MATCHES = "a long, b long, n_matches long, spare long"
 _SHINGLES = pa.list_(pa.int64())
 _PROFILES = pa.schema(
     {"text_key": pa.binary(), "size": pa.int32(), "n_rare": pa.int32(), "kin": pa.int64()}
@@ -239,9 +240,9 @@ class JaccardJoin:
             .union(frequent.select(columns))
             .repartition(n_tasks, "list")
             .sortWithinPartitions("list")
-            .mapInArrow(partial(probe_lists, self.percent), "a long, b long, spare int")
+            .mapInArrow(partial(probe_lists, self.percent), _MATCHES)
             .groupBy("a", "b")
-            .agg((F.count("*") > F.min("spare")).alias("enough"))
+            .agg((F.sum("n_matches") > F.min("spare")).alias("enough"))
             .where("enough")
             .select("a", "b")
         )

@@ -38,7 +38,8 @@ def probe_lists(percent: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     """Let every posting probe the blocks of its list that hold sets no larger than its own.
 
     Postings are ``list``, by which they are sorted, ``family``, ``size``, ``reach`` and ``spare``.
-    Each match gives the two families, ``a`` and ``b``, and the smaller ``spare``.
+    Similar sets match in hundreds of lists, so matches are counted here: each pair of families,
+    ``a`` and ``b``, comes with its ``n_matches`` and the smallest ``spare`` among them.
     """
     for batch in batches.whole_groups(rows, "list", _POSTINGS_AT_ONCE):
         columns = np.stack([column.to_numpy() for column in batch.columns])
@@ -49,7 +50,9 @@ def probe_lists(percent: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             once = (size[probe] > size[entry]) | (family[probe] > family[entry])
             pair = np.stack([probe, entry])[:, once & (family[probe] != family[entry])]
             a, b = np.sort(family[pair], axis=0)
-            yield pa.record_batch({"a": a, "b": b, "spare": np.int32(spare[pair].min(axis=0))})
+            matches = pa.table({"a": a, "b": b, "spare": spare[pair].min(axis=0)})
+            counted = matches.group_by(["a", "b"]).aggregate([([], "count_all"), ("spare", "min")])
+            yield from counted.rename_columns(["a", "b", "n_matches", "spare"]).to_batches()
 
 
 def _unskipped(
