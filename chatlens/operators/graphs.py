@@ -123,18 +123,19 @@ def _hop(state: DataFrame, moves: DataFrame, has_hubs: bool) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` at the ``source`` or ``target`` of an edge.
 
-    Each pass renames every node to the first of its neighbourhood in a fresh pseudo-random order
-    and drops the edges that become loops. The graph shrinks by a constant share per pass, so long
-    chains cost no more than a logarithmic number of them (Bögeholz, Brand and Todor, 2020).
+    Each pass renames every node to the first of its neighbourhood in a pseudo-random order and
+    drops the edges that become loops. A fresh order shrinks the graph by a constant share, so long
+    chains cost no more than a logarithmic number of passes (Bögeholz, Brand and Todor, 2020). Each
+    order serves twice, because its second pass finishes any star, however large.
     """
     is_link = F.col("source") != F.col("target")
     edges = materialize(edges.select("source", "target").where(is_link).distinct())
     labels = None
-    for attempt in count():
+    for order in (number // 2 for number in count()):
         if labels is not None and edges.isEmpty():
             return labels
         source, target = (
-            F.struct(F.xxhash64(F.lit(attempt), end).alias("order"), F.col(end).alias("name"))
+            F.struct(F.xxhash64(F.lit(order), end).alias("order"), F.col(end).alias("name"))
             for end in ("source", "target")
         )
         renamed = materialize(
