@@ -122,7 +122,9 @@ class _Encoder:
         if self._cuts_at_spaces:
             # With the usual pattern a match begins at every space next to a visible character.
             visible = (data > ord(" ")) & (data <= ord("~"))
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+            is_cut[bounds] = True
+            next_visible = visible[2:] & ~is_cut[2:-1]
+            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | next_visible)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = batches.to_list_column(batches.to_texts(data, cuts), cuts.searchsorted(bounds))

@@ -26,8 +26,8 @@ BYTES = [bytes([byte]) for byte in range(256)]
 TELLING_BYTES = [0x41, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBF, 0xC0, 0xC2, 0xE0, 0xE1, 0xED, 0xF0, 0xF4]
 
 
-def library_encoding(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library_encoding(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,18 @@ def test_odd_texts_encode_like_the_library_and_come_back(spark, tokenizer):
     )
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"(?s).{1,2}"])
+def test_every_short_text_is_split_by_the_pattern(spark, pattern):
+    alphabet = "sZ' \n1[é"
+    # Every two characters merge, so a cut in the wrong place changes the ids.
+    merged = ["é", *map("".join, product(alphabet, repeat=2))]
+    ranks = {token: rank for rank, token in enumerate(BYTES + [one.encode() for one in merged])}
+    texts = list(map("".join, product(alphabet, repeat=4)))
+    encoded = Tokenizer(ranks, pattern).encode(documents(spark, texts)).select("text", "ids")
+    encode = library_encoding(ranks, pattern).encode_ordinary
+    assert_same_rows(encoded, [(text, encode(text)) for text in texts])
+
+
 def test_unknown_ids_and_cut_characters_are_marked(spark, tokenizer):
     a, lead = tokenizer.ranks[b"a"], tokenizer.ranks[b"\xc3"]
     cases = [(None, ""), ([], ""), ([a, None, -1, 10**6, a], "a���a"), ([a, lead], "a�")]
