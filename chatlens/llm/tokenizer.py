@@ -24,6 +24,7 @@ from chatlens.llm.transducer import MergeTransducer, Utf8Streams
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+_PLAIN_WORD = r"\A ?[A-Za-z]+\z"
 _BYTES_AT_ONCE = _TOKENS_AT_ONCE = 2**20
 
 
@@ -111,22 +112,14 @@ class _Encoder:
     """Splits texts into matches, and sends each distinct match through the transducer."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str, max_arcs: int):
-        self._split, self._cuts_at_spaces = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
+        self._split, self._is_usual = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
         self._transducer = MergeTransducer(ranks, max_arcs)
         self._tokens, self._by_id = pa.array(list(ranks), pa.binary()), _tokens_by_id(ranks)
         self._own_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = batches.bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            # With the usual pattern a match begins at every space next to a visible character.
-            visible = (data > ord(" ")) & (data <= ord("~"))
-            is_cut[bounds] = True
-            next_visible = visible[2:] & ~is_cut[2:-1]
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | next_visible)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _sure_cuts(data, bounds) if self._is_usual else np.unique(bounds)
         stretches = batches.to_list_column(batches.to_texts(data, cuts), cuts.searchsorted(bounds))
         return _encode_parts(stretches, self._encode_stretches)
 
@@ -135,8 +128,13 @@ class _Encoder:
         return batches.to_structs(ids=ids, decoded=_decode(ids, self._by_id))
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
-        matches = list(map(self._split, stretches.to_numpy(zero_copy_only=False)))
-        return _encode_parts(pa.array(matches, pa.list_(pa.binary())), self._encode_matches)
+        """Most stretches are plain words, which the usual pattern is known to leave whole."""
+        whole = np.asarray(pc.match_substring_regex(stretches, _PLAIN_WORD)) & self._is_usual
+        words = stretches.filter(whole).cast(pa.binary())
+        words = batches.to_list_column(words, np.arange(len(words) + 1))
+        others = pa.array(map(self._split, np.asarray(stretches.filter(~whole))), words.type)
+        places = np.where(whole, np.cumsum(whole), len(words) + np.cumsum(~whole)) - 1
+        return _encode_parts(pa.concat_arrays([words, others]), self._encode_matches).take(places)
 
     def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
         """A match that is a token stays whole, whether or not merging would arrive at it."""
@@ -146,6 +144,21 @@ class _Encoder:
         return pa.concat_arrays([merged, self._own_ids]).take(places)
 
 
+def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of texts, and places in them where the usual pattern always begins a match.
+
+    These are a space next to a visible character, and any other ASCII character after a letter.
+    """
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    letter = (data - ord("a") < 26) | (data - ord("A") < 26)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    next_visible = visible[2:] & ~is_cut[2:-1]
+    is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | next_visible)
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return np.flatnonzero(is_cut)
+
+
 def _encode_parts(wholes: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Encode each distinct part once, and join the ids of the parts of every whole."""
     parts = wholes.flatten().dictionary_encode()
