@@ -2,202 +2,328 @@
 
 Each hashed context predicts the next bit from its counts, and one more predictor counts the bits of
 the sequence being coded. Their logits are added with weights that are gated by how much evidence
-the contexts have, and an adaptive map refines the sum. Weights, map and local counts learn online:
-a stretch of symbols is first coded and then learned from.
+the contexts have and how deep the bit lies, and an adaptive map refines the sum. Weights and map
+learn online: a stretch of symbols is first coded and then learned from.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from chatlens.llm import batches
+from chatlens.llm.words import scramble
 
-_LOGIT_STEP = np.float32(1 / 2_048)
 _EVIDENCE_LEVELS = [1, 8, 64]
-_N_GATES = 16
+_BITS_PER_DEPTH = 4
+_N_GATES = 64
 _N_MAP_CELLS = 24
-_SMOOTHING, _LOCAL_SMOOTHING = 3.0, np.float32(8)
+_SMOOTHING, _LOCAL_SMOOTHING_BY_DEPTH = 3.0, np.float32([8, 8, 2, 0.5])
+_LOCAL_WEIGHT = 0.5
 _WEIGHT_DAMPING, _MAP_DAMPING = 150.0, 300.0
 _FIRST_STRETCHES, _STRETCH = [4, 8, 16, 32], 64
 _SYMBOLS_AT_ONCE = 4_096
-_FITTING_STEPS = 200
 _MAX_LOGIT = 30
 
 
 class Sequences(NamedTuple):
-    """Symbols laid end to end, one row of ``contexts`` (hashes) per predictor, and the bounds."""
+    """Symbols laid end to end, one row of ``contexts`` (hashes) per predictor, and the bounds.
+
+    Where several symbols spell one thing, ``stems`` has a hash of its part before each symbol, and
+    ``stem_bits`` about how many bits that part took.
+    """
 
     symbols: np.ndarray
     contexts: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray | None = None
+    stem_bits: np.ndarray | None = None
 
-    def rows(self, n_buckets: int) -> np.ndarray:
-        """Per predictor and symbol: the row that its context has in a table of all predictors."""
-        buckets = ((self.contexts >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-        return buckets + n_buckets * np.arange(len(buckets))[:, None]
+    def pieces(self) -> Iterator[Sequences]:
+        """Whole sequences, a few thousand symbols at a time."""
+        for some in batches.pieces(np.diff(self.bounds), _SYMBOLS_AT_ONCE):
+            bounds = self.bounds[some.start : some.stop + 1]
+            at = slice(bounds[0], bounds[-1])
+            stems = () if self.stems is None else (self.stems[at], self.stem_bits[at])
+            if at.stop > at.start:
+                yield Sequences(self.symbols[at], self.contexts[:, at], bounds - at.start, *stems)
 
-    def count_into(self, counts: np.ndarray, amount: float = 1.0) -> None:
-        """Add every symbol to ``counts[predictor, bucket, symbol]``."""
-        cells = self.rows(counts.shape[1]) * counts.shape[2] + self.symbols
-        np.add.at(counts.reshape(-1), cells.ravel(), amount)
+
+class Code(NamedTuple):
+    """A Huffman code for any number of symbols, whose size depends on their distinct frequencies.
+
+    Equally frequent symbols form groups, each a power of two in size, that begin at the symbols
+    ``firsts``. A symbol's code, after a leading one, is its group's ``prefixes`` entry plus its
+    place in the group. ``bounds`` delimits a group's steps. Of each step, ``shifts`` has the number
+    of bits that follow it, ``depths`` of those before, and ``shares`` the probability of its bit.
+    """
+
+    firsts: np.ndarray
+    prefixes: np.ndarray
+    bounds: np.ndarray
+    shifts: np.ndarray
+    depths: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, frequencies: np.ndarray, n_symbols: np.ndarray | int = 1) -> Code:
+        """The code for runs of ``n_symbols`` consecutive symbols with the given frequency each."""
+        masses, widths = [], []
+        for frequency, n in np.broadcast(frequencies, n_symbols):
+            parts = [width for width in range(int(n).bit_length()) if n >> width & 1]
+            widths += parts
+            masses += [float(frequency) * 2**width for width in parts]
+        paths = [path + [(0, 0.5)] * width for path, width in zip(_huffman_paths(masses), widths)]
+        lengths = np.array([len(path) for path in paths])
+        groups, depths = batches.expand(0, lengths)
+        return cls(
+            batches.bounds_of(1 << np.array(widths))[:-1],
+            np.int64([int("1" + "".join(str(bit) for bit, _ in path), 2) for path in paths]),
+            batches.bounds_of(lengths),
+            np.uint8(lengths[groups] - 1 - depths),
+            np.uint8(depths),
+            np.float32([share for path in paths for _, share in path]).clip(1e-6, 1 - 1e-6),
+        )
+
+    def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length of each symbol's code; and per bit its step and the code as far as it."""
+        groups = np.searchsorted(self.firsts, symbols, "right") - 1
+        lengths = self.bounds[groups + 1] - self.bounds[groups]
+        steps = batches.expand(self.bounds[groups], lengths)[1]
+        codes = self.prefixes[groups] + symbols - self.firsts[groups]
+        return lengths, steps, codes.repeat(lengths) >> self.shifts.take(steps)
+
+    def count_into(self, counts: np.ndarray, sequences: Sequences, predictor: int) -> None:
+        """Add every bit to a predictor's hashed table, in which zeros and ones alternate."""
+        for piece in sequences.pieces():
+            lengths, _, paths = self.walk(piece.symbols)
+            np.add.at(counts, _cells(piece.contexts[predictor], lengths, paths, len(counts)), 1.0)
 
 
 class _Bits(NamedTuple):
-    """Binary decisions: whose they are, their values, and what was predicted for them."""
+    """Binary decisions: their values as -1 or 1, and what was predicted for them."""
 
-    owners: np.ndarray
-    values: np.ndarray
+    signs: np.ndarray
     priors: np.ndarray
     gates: np.ndarray
     inputs: np.ndarray
 
 
+@dataclass(frozen=True)
+class Predictors:
+    """The ``counts`` of every predictor, and its ``noise``: what a cell holds of other contexts."""
+
+    code: Code
+    counts: np.ndarray
+    noise: list[float]
+
+    @classmethod
+    def of(cls, code: Code, counts: np.ndarray) -> Predictors:
+        """Build on one table of :meth:`Code.count_into` per predictor."""
+        counts = np.asarray(counts, np.float32)
+        return cls(code, counts, [float(np.median(row[::2] + row[1::2])) for row in counts])
+
+    def __reduce__(self):
+        """Pickle the tables compressed, since a broadcast is stored on every machine's disk."""
+        tables = list(map(compress, self.counts))
+        return _unpickle_predictors, (self.code, tables, self.counts.shape, self.noise)
+
+    def predict(self, sequences: Sequences, counted: bool = False) -> _Bits:
+        """Predictions for all bits, as logits less the prior's.
+
+        A bit that was ``counted`` is predicted without its own count, since a context would
+        otherwise seem to predict what it has merely seen.
+        """
+        lengths, steps, paths = self.code.walk(sequences.symbols)
+        signs, shares = np.float32(2 * (paths & 1) - 1), self.code.shares.take(steps)
+        depths = self.code.depths.take(steps)
+        places = scramble(batches.expand(0, np.diff(sequences.bounds))[0])
+        if sequences.stems is not None:
+            depths, places = depths + sequences.stem_bits.repeat(lengths), places + sequences.stems
+        depths = np.uint8(np.minimum(depths // _BITS_PER_DEPTH, 3))
+
+        def shift(same: np.ndarray, other: np.ndarray, smoothing) -> np.ndarray:
+            return signs * _logit(same / shares + smoothing, other / (1 - shares) + smoothing)
+
+        inputs, levels = np.empty((len(self.counts) + 1, len(paths)), np.float32), []
+        for into, table, noise, hashes in zip(inputs, self.counts, self.noise, sequences.contexts):
+            cells = _cells(hashes, lengths, paths, len(table))
+            same, other = table.take(cells) - np.float32(counted), table.take(cells ^ 1)
+            into[:] = shift(same, other, _SMOOTHING)
+            evidence = (same + other - noise) / (1 + noise / 8)
+            levels.append(sum((evidence >= level).view(np.uint8) for level in _EVIDENCE_LEVELS))
+        earlier = _earlier_bits(scramble(places.repeat(lengths) + np.uint64(paths >> 1)), signs > 0)
+        inputs[-1] = shift(*earlier, _LOCAL_SMOOTHING_BY_DEPTH.take(depths))
+        gates = depths * 16 + levels[0] * 4 + levels[-1]
+        return _Bits(signs, signs * _logit(shares, 1 - shares), gates, inputs)
+
+
 @dataclass(frozen=True)
 class ContextMixer:
-    """A fitted model. The code of symbol ``s`` is ``steps[code_bounds[s]:code_bounds[s + 1]]``.
+    """The ``weights`` and the map's ``corrections`` from which every sequence starts.
 
-    A step is twice a node of the Huffman tree plus the bit taken there. ``priors`` has each node's
-    probability of a one. ``table[predictor, bucket, node]`` has a context's logit less the prior's,
-    with its level of evidence in the two low bits. Every sequence starts from ``weights`` and
-    ``corrections``; an ``adaptive`` one goes on to learn its own, so none affects another.
+    Under an ``adaptive`` mixer each sequence goes on to learn its own, so none affects another.
     """
 
-    steps: np.ndarray
-    code_bounds: np.ndarray
-    priors: np.ndarray
-    table: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
     adaptive: bool
 
     @classmethod
-    def fit(cls, counts: np.ndarray, sample: Sequences, adaptive: bool) -> ContextMixer:
-        """Build on ``counts`` of all training symbols, which it alters; ``sample`` is among them.
+    def untrained(cls, n_predictors: int, adaptive: bool = True) -> ContextMixer:
+        """A mixer that trusts all contexts alike."""
+        weights = np.full((n_predictors + 1, _N_GATES), 1 / (n_predictors + 1), np.float32)
+        weights[-1] = _LOCAL_WEIGHT
+        return cls(weights, np.zeros(_N_MAP_CELLS, np.float32), adaptive)
 
-        The starting weights are learned online from the sample while its own counts are set aside,
-        since a context would otherwise seem to predict what it has merely seen.
-        """
-        codes = _huffman_codes(counts[0].sum(axis=0) + 0.5)
-        priors, table = _bit_predictions(counts, codes)
-        sample.count_into(counts, -1.0)
-        n_inputs = len(counts) + adaptive
-        model = cls(
-            np.concatenate(codes),
-            batches.bounds_of([len(code) for code in codes]),
-            *_bit_predictions(counts, codes),
-            weights=np.full((n_inputs, _N_GATES), 1 / n_inputs, np.float32),
-            corrections=np.zeros(_N_MAP_CELLS, np.float32),
-            adaptive=adaptive,
-        )
-        if len(sample.symbols):
-            parts = zip(*model._predict(sample, np.arange(len(sample.bounds) - 1)))
-            bits = _Bits(*(np.concatenate(part, axis=-1) for part in parts))
-            bits.owners[:] = 0
-            order = np.random.default_rng(0).permutation(len(bits.values))
-            for some in np.array_split(order, min(len(order), _FITTING_STEPS)):
-                _mix(_Bits(*(field[..., some] for field in bits)), model.weights, model.corrections)
-        return replace(model, priors=priors, table=table)
-
-    def bits(self, sequences: Sequences) -> np.ndarray:
-        """The length of every sequence's code, which is minus the binary log of its probability."""
-        longest_first = np.argsort(-np.diff(sequences.bounds), kind="stable")
-        totals = np.zeros(len(longest_first))
-        n_states = len(totals) if self.adaptive else 1
-        state = np.tile(self.weights, n_states), np.tile(self.corrections, n_states)
-        for bits in self._predict(sequences, longest_first):
-            if self.adaptive:
-                costs = _mix(bits, *state)
-            else:
-                costs = _mix(bits._replace(owners=0), *state, learn=False)
-            starts = batches.run_starts(bits.owners)
-            totals[longest_first[bits.owners[starts]]] += np.add.reduceat(np.double(costs), starts)
-        return totals
+    @property
+    def sums_shape(self) -> tuple[int, ...]:
+        """Per input and for the map: a row of curvatures and a gradient, by gate and map cell."""
+        return len(self.weights) + 1, len(self.weights) + 2, _N_GATES * _N_MAP_CELLS
+
+    def add_sums(self, sums: np.ndarray, predictors: Predictors, sequences: Sequences) -> None:
+        """Add the gradient and curvature of the code length of training sequences to ``sums``."""
+        for piece in sequences.pieces():
+            bits = predictors.predict(piece, counted=True)
+            gates, cells, likelihoods = _mix(bits, 0, self.weights, self.corrections)
+            errors, variances = bits.signs * (1 - likelihoods), likelihoods * (1 - likelihoods)
+            keys, inputs = gates * _N_MAP_CELLS + cells, [*bits.inputs, 1]
+            for i, values in enumerate(inputs):
+                sums[i, -1] += np.bincount(keys, errors * values, sums.shape[-1])
+            for i, j in combinations_with_replacement(range(len(inputs)), 2):
+                sums[i, j] += np.bincount(keys, variances * inputs[i] * inputs[j], sums.shape[-1])
 
-    def _predict(self, sequences: Sequences, order: np.ndarray):
-        """The bits of the next stretch of all sequences at once, which ``order`` numbers."""
-        n_predictors, n_buckets, n_nodes = self.table.shape
-        rows, cells = sequences.rows(n_buckets) * n_nodes, self.table.reshape(-1)
+    def improved(self, sums: np.ndarray) -> ContextMixer:
+        """The mixer after one damped Newton step on the sums of :meth:`add_sums`."""
+        n_inputs, n_weights = len(self.weights), self.weights.size
+        gates, cells = np.divmod(np.arange(sums.shape[-1]), _N_MAP_CELLS)
+        at = np.vstack([gates + _N_GATES * np.arange(n_inputs)[:, None], n_weights + cells])
+        upper = np.diag(np.repeat([_WEIGHT_DAMPING, _MAP_DAMPING], [n_weights, _N_MAP_CELLS]))
+        np.add.at(upper, (at[:, None], at[None]), sums[:, :-1])
+        gradient = np.bincount(at.ravel(), sums[:, -1].ravel())
+        step = np.float32(np.linalg.solve(upper + np.triu(upper, 1).T, gradient))
+        change = step[:n_weights].reshape(self.weights.shape)
+        # Far from the optimum the curvature is small, and a full step would overshoot.
+        weights = self.weights + change / np.abs(change).max(axis=0).clip(1)
+        corrections = self.corrections + step[n_weights:].clip(-1, 1)
+        return replace(self, weights=weights, corrections=corrections)
+
+    def bits(self, predictors: Predictors, sequences: Sequences) -> np.ndarray:
+        """The length of every sequence's code, which is minus the binary log of its probability."""
+        order = np.argsort(-np.diff(sequences.bounds), kind="stable")
         starts, lengths = sequences.bounds[order], np.diff(sequences.bounds)[order]
-        code_lengths, logits = np.diff(self.code_bounds), _logit(self.priors, 1 - self.priors)
-        smoothing = _LOCAL_SMOOTHING * np.stack([1 - self.priors, self.priors], axis=1)
-        local = np.tile(smoothing, (len(order) * self.adaptive, 1))
-        longest = lengths.max(initial=0)
-        edges = [0, *_FIRST_STRETCHES, *range(_STRETCH, longest + _STRETCH, _STRETCH)]
+        totals = np.zeros(len(order))
+        if not len(sequences.symbols):
+            return totals
+        parts = zip(*map(predictors.predict, sequences.pieces()))
+        fields = [np.concatenate(part, axis=-1) for part in parts]
+        bit_bounds = batches.bounds_of(predictors.code.walk(sequences.symbols)[0])
+        state = np.tile(self.weights, len(order)), np.tile(self.corrections, len(order))
+        edges = [0, *_FIRST_STRETCHES, *range(_STRETCH, lengths[0] + _STRETCH, _STRETCH)]
         for begin, end in zip(edges, edges[1:]):
             going = np.flatnonzero(lengths > begin)
-            taken = np.minimum(lengths[going], end) - begin
-            for some in batches.pieces(taken, _SYMBOLS_AT_ONCE):
-                owners, at = batches.expand(starts[going[some]] + begin, taken[some])
-                symbols = sequences.symbols[at]
-                coded, steps = batches.expand(self.code_bounds[symbols], code_lengths[symbols])
-                owners, steps = going[some][owners][coded], self.steps[steps]
-                nodes, values = steps >> 1, steps & 1
-                seen = [cells.take(row[at][coded] + nodes) for row in rows]
-                inputs = np.empty((n_predictors + self.adaptive, len(nodes)), np.float32)
-                for into, cell in zip(inputs, seen):
-                    np.multiply(cell, _LOGIT_STEP, out=into)
-                priors = logits[nodes]
-                if self.adaptive:
-                    own = owners * n_nodes + nodes
-                    zeros, ones = local.take(own, axis=0).T
-                    inputs[-1] = _logit(ones, zeros) - priors
-                    np.add.at(local.reshape(-1), 2 * own + values, np.float32(1))
-                gates = (seen[0] & 3) * 4 + (seen[-1] & 3)
-                yield _Bits(owners, values.astype(np.float32), priors, gates, inputs)
+            first = bit_bounds[starts[going] + begin]
+            last = bit_bounds[starts[going] + np.minimum(lengths[going], end)]
+            owners, at = batches.expand(first, last - first)
+            bits = _Bits(*(field.take(at, axis=-1) for field in fields))
+            gates, cells, likelihoods = _mix(bits, owners, *state)
+            totals[order[going]] -= np.bincount(owners, np.log2(likelihoods))
+            if self.adaptive:
+                _learn(bits, gates, cells, likelihoods, *state)
+        return totals
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Numbers with their like bytes side by side, so that small ones take little room."""
+    return pa.compress(values[:, None].view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(data: bytes, kind: type, n_values: int) -> np.ndarray:
+    """The inverse of :func:`compress`."""
+    by_byte = pa.decompress(data, n_values * np.dtype(kind).itemsize, "zstd")
+    return np.frombuffer(by_byte, np.uint8).reshape(-1, n_values).T.ravel().view(kind)
+
+
+def _unpickle_predictors(
+    code: Code, tables: list[bytes], shape: tuple[int, int], noise: list[float]
+) -> Predictors:
+    counts = np.empty(shape, np.float32)
+    for row, table in zip(counts, tables):
+        row[:] = decompress(table, np.float32, len(row))
+    return Predictors(code, counts, noise)
+
+
+def _cells(contexts: np.ndarray, lengths: np.ndarray, paths: np.ndarray, size: int) -> np.ndarray:
+    """Where a table counts each bit. The first bits after one context lie close together."""
+    cells = (2 * (contexts % np.uint64(size // 2)).view(np.int64)).repeat(lengths) + paths
+    return cells - cells // size * size
+
+
+def _earlier_bits(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit, how many before it have its hash and the same value, and the other value."""
+    width, numbers = len(hashes).bit_length(), np.arange(len(hashes))
+    keys = np.sort(hashes.view(np.int64) >> width << width | numbers)
+    order, starts = keys & (2**width - 1), batches.run_starts(keys >> width)
+    firsts = np.zeros_like(numbers)
+    firsts[starts] = starts
+    firsts, values = np.maximum.accumulate(firsts), values.take(order)
+    ones = np.cumsum(values) - values
+    seen, ones = numbers - firsts, ones - ones.take(firsts)
+    unlike = ones + values * (seen - 2 * ones)
+    same, other = np.empty((2, len(order)), np.float32)
+    same[order], other[order] = np.float32(seen - unlike), np.float32(unlike)
+    return same, other
 
 
 def _mix(
-    bits: _Bits, weights: np.ndarray, corrections: np.ndarray, learn: bool = True
-) -> np.ndarray:
-    """The cost of each bit; then a damped Newton step on the weights and the map, in place."""
-    gates = bits.owners * _N_GATES + bits.gates.astype(np.int64)
+    bits: _Bits, owners: np.ndarray | int, weights: np.ndarray, corrections: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gate and the map cell that each bit has in its owner's state, and its probability."""
+    gates = owners * _N_GATES + bits.gates.astype(np.int64)
     mixed = bits.priors + (weights.take(gates, axis=1) * bits.inputs).sum(axis=0)
     cells = (2 * mixed + _N_MAP_CELLS // 2).clip(0, _N_MAP_CELLS - 1).astype(np.int64)
-    cells += bits.owners * _N_MAP_CELLS
+    cells += owners * _N_MAP_CELLS
     refined = (mixed + corrections[cells]).clip(-_MAX_LOGIT, _MAX_LOGIT)
-    signs = 2 * bits.values - 1
-    likelihoods = 1 / (1 + np.exp(-signs * refined))
-    if learn:
-        errors, variances = signs * (1 - likelihoods), likelihoods * (1 - likelihoods)
-        energy = np.bincount(gates, variances * np.square(bits.inputs).sum(axis=0))
-        for row, values in zip(weights, bits.inputs):
-            row[: len(energy)] += np.bincount(gates, errors * values) / (_WEIGHT_DAMPING + energy)
-        change = np.bincount(cells, errors) / (_MAP_DAMPING + np.bincount(cells, variances))
-        corrections[: len(change)] += change
-    return -np.log2(likelihoods)
-
-
-def _huffman_codes(frequencies: np.ndarray) -> list[list[int]]:
-    heap = [(frequency, [symbol]) for symbol, frequency in enumerate(frequencies.tolist())]
+    return gates, cells, 1 / (1 + np.exp(-bits.signs * refined))
+
+
+def _learn(
+    bits: _Bits,
+    gates: np.ndarray,
+    cells: np.ndarray,
+    likelihoods: np.ndarray,
+    weights: np.ndarray,
+    corrections: np.ndarray,
+) -> None:
+    """A damped Newton step on the weights and the map, in place."""
+    errors, variances = bits.signs * (1 - likelihoods), likelihoods * (1 - likelihoods)
+    energy = np.bincount(gates, variances * np.square(bits.inputs).sum(axis=0))
+    for row, values in zip(weights, bits.inputs):
+        row[: len(energy)] += np.bincount(gates, errors * values) / (_WEIGHT_DAMPING + energy)
+    change = np.bincount(cells, errors) / (_MAP_DAMPING + np.bincount(cells, variances))
+    corrections[: len(change)] += change
+
+
+def _huffman_paths(masses: list[float]) -> list[list[tuple[int, float]]]:
+    """For each leaf, the bits that lead to it from the root, each with its probability."""
+    heap = [(mass, [leaf]) for leaf, mass in enumerate(masses)]
     heapq.heapify(heap)
-    codes = [[] for _ in heap]
-    for node in range(len(codes) - 1):
+    paths = [[] for _ in heap]
+    while len(heap) > 1:
         sides = heapq.heappop(heap), heapq.heappop(heap)
-        for bit, (_, symbols) in enumerate(sides):
-            for symbol in symbols:
-                codes[symbol].insert(0, 2 * node + bit)
-        heapq.heappush(heap, (sides[0][0] + sides[1][0], sides[0][1] + sides[1][1]))
-    return codes
-
-
-def _bit_predictions(counts: np.ndarray, codes: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``priors`` and the ``table`` of a model, from counts of whole symbols."""
-    takes = np.zeros((len(codes), 2 * len(codes) - 2))
-    for symbol, code in enumerate(codes):
-        takes[symbol, code] = 1
-    zeros, ones = ((counts[0].sum(axis=0) + 0.5) @ takes).reshape(-1, 2).T
-    priors = (ones / (zeros + ones)).clip(1e-6, 1 - 1e-6)
-    table = np.empty((*counts.shape[:2], len(priors)), np.int16)
-    for cells, of_context in zip(table, counts):
-        zeros, ones = of_context @ takes[:, ::2], of_context @ takes[:, 1::2]
-        shift = _logit(ones / priors + _SMOOTHING, zeros / (1 - priors) + _SMOOTHING)
-        rounded = np.rint(shift / (4 * _LOGIT_STEP)).clip(-8_000, 8_000)
-        cells[:] = 4 * rounded + np.digitize(zeros + ones, _EVIDENCE_LEVELS)
-    return priors.astype(np.float32), table
+        total = sides[0][0] + sides[1][0]
+        for bit, (mass, leaves) in enumerate(sides):
+            step = bit, mass / total
+            for leaf in leaves:
+                paths[leaf].insert(0, step)
+        heapq.heappush(heap, (total, sides[0][1] + sides[1][1]))
+    return paths
 
 
 def _logit(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:

@@ -1,16 +1,13 @@
 """Scoring texts by how well a context-mixing model of a corpus compresses them.
 
-A text is its words, with A to Z in lower case, and then an end token. Each token is coded in up to
-two parts, both by :class:`ContextMixer`:
-
-1. Its *symbol*, from the tokens before it and from the text so far. The end and the most common
-   words have a symbol of their own; any other word is represented by its first byte.
-2. The rest of such a word. Its probability blends the word's discounted count with that of spelling
-   it byte by byte, so that unseen words get their true share.
-
-The mixers' tables are hashed to a fixed size. The word counts are exact and grow with the corpus,
-so they stay a table on the cluster: the most frequent entries travel with the tasks, and all other
-words are looked up by a join, with the same result.
+A text is its words, with A to Z in lower case, and then an end token. Every training word has a
+Huffman code of its own, all bits of which a :class:`ContextMixer` predicts from the two whole words
+before it and from the text so far. An unseen word is an escape, predicted in the same way, and its
+bytes, which a second mixer predicts from the bytes before and from the text's other unseen words.
+
+The context counts are hashed into tables that grow with the square root of the corpus. The word
+counts are exact, so they stay a table on the cluster: the most frequent entries travel with the
+tasks, and all other words are looked up by a join, with the same result.
 """
 
 from __future__ import annotations
@@ -23,47 +20,59 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
-from chatlens.llm.context_mixing import ContextMixer, Sequences
+from chatlens.llm.context_mixing import (
+    Code,
+    ContextMixer,
+    Predictors,
+    Sequences,
+    compress,
+    decompress,
+)
 from chatlens.llm.frames import hash_sample, text_function, with_fields
 from chatlens.llm.words import Words, scramble
 from chatlens.models.linalg import sum_over_tasks
 from chatlens.operators.joins import join_lookup
+from chatlens.operators.ordering import number_rows
 from chatlens.session import materialize
 
-_END = 256
-_N_COMMON_WORDS = 127
+_END, _UNSEEN, _FIRST_WORD = range(3)
+_END_OF_WORD = 256
 _DISCOUNT = 0.75
-_COUNTING_BYTES = 6 * 2**20
-_LEVELS_PER_DOUBLING = 16
+_COUNTING_BYTES, _CODING_BYTES = 6 * 2**20, 2**19
+_CELLS_PER_BUCKET = 512
+_STRIPE, _STRIPES = 2**16, "first long, counts binary"
+_BITS_PER_LETTER = 4
+_FITTING_PASSES = 2
 _SAMPLED_SHARE = 1 / 8
 _SAMPLED_TEXT_BYTES, _SAMPLED_WORD_BYTES = 2**14, 2**6
 _WORDS_PER_SAMPLED_TEXT = 50
-_PARTIAL_SCORE = (
-    "n_tokens long, n_bytes long, n_known long, log_counts double, bits double, rare array<binary>"
-)
+_TRAVELLING_WORDS = 1_000_000
+_ENTRIES = "array<struct<hash: long, symbol: long>>"
+_SUMS = "n_tokens long, n_bytes long, n_known long, log_counts double, bits double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A model of ``n_tokens`` training tokens, ``n_texts`` of them ends, ``n_distinct`` different.
 
-    ``vocabulary`` has the ``count`` of every ``word``. A null, empty or wordless text is just its
-    end token. Texts of any length count whole, and so does every repeat of a row. A model without
-    training texts knows no token, and still gives every text a probability.
+    ``vocabulary`` has the ``count``, ``hash`` and ``symbol`` of every ``word``. A null, empty or
+    wordless text is just its end token. Texts of any length count whole, and so does every repeat
+    of a row. A model without training texts knows no token, and still gives every text a
+    probability.
     """
 
     vocabulary: DataFrame
     n_texts: int
     n_tokens: int
     n_distinct: int
-    common_words: np.ndarray
-    symbols: ContextMixer
-    rests: _Rests
+    runs: _Runs
+    words: _Coder
+    spelling: _Coder
 
     @classmethod
     def fit(
@@ -72,56 +81,56 @@ class LanguageModel:
         text_column: str = "text",
         n_buckets: int = 2_048,
         sampled_texts: int = 500,
+        travelling_words: int = _TRAVELLING_WORDS,
     ) -> LanguageModel:
-        """Count all words and contexts; each kind of context is hashed into ``n_buckets``.
+        """Count all words and contexts, and learn the mixers' starting weights from a sample.
 
-        Only the mixers' starting weights come from a sample: up to ``sampled_texts`` texts of at
-        most 16 kB, and fifty times as many words of at most 64 bytes.
+        Each kind of context is hashed into ``n_buckets`` buckets of 512 cells, and as many more as
+        the square root of the number of symbols counted.
         """
         texts = docs.select(F.col(text_column).alias("text"))
-        vocabulary = materialize(
+        vocabulary = _numbered(
             texts.mapInArrow(_count_words, "word binary, count long")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
         )
-        common = _most_common(vocabulary).toArrow()["word"]
-        common_words = Words.of(common.combine_chunks()).hashes()
-        others = vocabulary.where(~F.col("word").isin(common.to_pylist()))
-        tokens, types = np.zeros((2, 256), np.int64)
-        classes = others.groupBy(F.substring("word", 1, 1)).agg(F.sum("count"), F.count("*"))
-        for (first_byte,), *sizes in classes.collect():
-            tokens[first_byte], types[first_byte] = sizes
-
-        def symbols_of(some: pa.Array) -> Sequences:
-            words = Words.of(some, lower=True)
-            return _symbol_sequences(words, pd.Index(common_words).get_indexer(words.hashes()))
-
-        symbols, totals = _fit_mixer(
-            texts,
-            symbols_of,
-            shape=(3, n_buckets, _END + 1 + _N_COMMON_WORDS),
-            sample=_sample(texts, sampled_texts, _SAMPLED_TEXT_BYTES),
-            adaptive=True,
+        n_texts = texts.count()
+        of_words = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+        runs = _Runs(*np.int64([(n_texts, 1), (0, 1), *of_words]).T)
+        n_words, n_tokens = sum(n for _, n in of_words), int(runs.counts @ runs.n_symbols)
+        rows, frequent = _with_rare_entries(texts, vocabulary, travelling_words)
+        if n_words > travelling_words:
+            rows = materialize(rows)
+
+        def tokens_of(batch: pa.RecordBatch) -> Sequences:
+            words = Words.of(batch["text"], lower=True)
+            hashes = words.hashes()
+            symbols = _look_up(hashes, frequent.value, batch["rare"])
+            # Words that occur once show where unseen words are to be expected.
+            symbols[runs.count_of(symbols) == 1] = _UNSEEN
+            return _word_sequences(symbols, hashes, words.bounds)
+
+        sample, code = _sample(rows, sampled_texts, _SAMPLED_TEXT_BYTES), runs.code()
+        words = _Coder.fit(rows, sample, tokens_of, code, 3, n_buckets + math.isqrt(n_tokens))
+        frequent.destroy()
+        spelled = vocabulary.select(F.col("word").alias("text"))
+        letters = sum_over_tasks(spelled, _count_letters, (_END_OF_WORD + 1,))
+        spelling = _Coder.fit(
+            spelled,
+            _sample(spelled, _WORDS_PER_SAMPLED_TEXT * sampled_texts, _SAMPLED_WORD_BYTES),
+            lambda batch: _spelling_sequences(batch["text"], np.arange(len(batch) + 1)),
+            Code.of(letters + 0.5),
+            4,
+            n_buckets + math.isqrt(int(letters.sum())),
         )
-        others = others.select(F.col("word").alias("text"))
-        spelling, _ = _fit_mixer(
-            others,
-            _spelling_sequences,
-            shape=(4, 2 * n_buckets, _END + 1),
-            sample=_sample(others, _WORDS_PER_SAMPLED_TEXT * sampled_texts, _SAMPLED_WORD_BYTES),
-            adaptive=False,
-        )
-        n_texts = int(totals[_END])
-        n_distinct = int(types.sum()) + len(common) + (n_texts > 0)
-        rests = _Rests(spelling, tokens, types)
-        return cls(vocabulary, n_texts, int(totals.sum()), n_distinct, common_words, symbols, rests)
+        return cls(vocabulary, n_texts, n_tokens, n_words + (n_texts > 0), runs, words, spelling)
 
     def score(
         self,
         docs: DataFrame,
         keep: Sequence[str] = ("doc_id",),
         text_column: str = "text",
-        travelling_words: int = 1_000_000,
+        travelling_words: int = _TRAVELLING_WORDS,
     ) -> DataFrame:
         """One row per row of ``docs``, with its columns ``keep``, which need not identify it, and:
 
@@ -130,97 +139,115 @@ class LanguageModel:
         - ``bits_per_byte``: its code length over the bytes of its words plus one per token;
         - ``base_score``: as ``score``, for word counts alone with one added to each.
 
-        Texts are not shuffled. At most ``travelling_words`` entries are sent to the tasks.
+        At most ``travelling_words`` entries are sent to the tasks. Only if the vocabulary has more
+        are texts joined with the entries of their other words.
         """
-        frequent = docs.sparkSession.sparkContext.broadcast(self._frequent_words(travelling_words))
-        symbols = self.symbols
-
-        def score_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            hashes, *entries = frequent.value
-            index = pd.Index(hashes)
-            for texts in columns:
-                for rows in batches.text_pieces(texts):
-                    yield _score_frequent(symbols, index, *entries, texts[rows])
-
-        scorer = batch_function(score_texts, _PARTIAL_SCORE)
-        partial_scores = materialize(
-            docs.select(F.struct(*keep).alias("kept"), scorer(text_column).alias("sums"))
-            .select("kept", "sums.*")
-            .withColumn("row", F.monotonically_increasing_id())
-        )
-        rare = partial_scores.select("row", F.explode("rare").alias("word"))
-        rest_bits = text_function(self.rests.bits, "double")("word", "count")
-        additions = materialize(
-            join_lookup(rare, self.vocabulary, ["word"], "left")
-            .fillna(0, ["count"])
-            .withColumn("bits", rest_bits)
-            .groupBy("row")
-            .agg(
-                F.count_if(F.col("count") > 0).alias("rare_n_known"),
-                F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-                F.sum("bits").alias("rare_bits"),
-            )
-        )
-        n_known, log_counts, bits = (
-            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
-            for name in ("n_known", "log_counts", "bits")
-        )
-        log_ends = math.log10(self.n_texts + 1)
+        texts = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"))
+        rows, frequent = _with_rare_entries(texts, self.vocabulary, travelling_words)
+        scorer = partial(_score_texts, self.runs, self.words, self.spelling, frequent)
+        sums = rows.select("kept", text_function(scorer, _SUMS)("text", "rare").alias("sums"))
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         scores = F.struct(
-            "n_tokens",
-            (n_known + int(self.n_texts > 0)).alias("n_known"),
-            (log_counts + log_ends - F.col("n_tokens") * log_total).alias("base_score"),
-            (-math.log10(2) * bits).alias("score"),
-            (bits / F.col("n_bytes")).alias("bits_per_byte"),
+            "sums.n_tokens",
+            "sums.n_known",
+            (F.col("sums.log_counts") - F.col("sums.n_tokens") * log_total).alias("base_score"),
+            (-math.log10(2) * F.col("sums.bits")).alias("score"),
+            (F.col("sums.bits") / F.col("sums.n_bytes")).alias("bits_per_byte"),
         )
-        joined = partial_scores.drop("rare").join(additions, "row", "left")
         name = "_".join(["scores", *keep])
-        return with_fields(joined.select("kept.*", scores.alias(name)), F.col(name)).drop(name)
+        scored = materialize(sums).select("kept.*", scores.alias(name))
+        return with_fields(scored, F.col(name)).drop(name)
 
-    def _frequent_words(self, limit: int) -> tuple[np.ndarray, ...]:
-        """Hashes, common-word numbers, log counts and bits of the rest, for the top of the table.
 
-        The common words are always among them. One more entry stands for all words that are not.
-        """
-        level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
-        lowest, n_words = math.inf, 0
-        for at, n_more in sorted(self.vocabulary.groupBy(level).count().collect(), reverse=True):
-            n_words += n_more
-            lowest = at if n_words <= limit else lowest
-        common = _most_common(self.vocabulary)
-        chosen = self.vocabulary.where(level >= lowest).union(common.where(level < lowest))
-        hashed = text_function(_word_hashes, "long")("word")
-        rest_bits = text_function(self.rests.bits, "double")("word", "count")
-        table = chosen.select(hashed.alias("hash"), "count", rest_bits.alias("bits")).toArrow()
-        hashes, first = np.unique(table["hash"].to_numpy().view(np.uint64), return_index=True)
-        counts, bits = (table[name].to_numpy()[first] for name in ("count", "bits"))
-        numbers = pd.Index(self.common_words).get_indexer(hashes).astype(np.int16)
-        return (
-            hashes,
-            np.append(numbers, np.int16(-1)),
-            np.append(np.log10(counts + 1), 0),
-            np.append(np.where(numbers < 0, bits, 0), 0),
-        )
+@dataclass(frozen=True)
+class _Runs:
+    """Runs of ``n_symbols`` consecutive symbols that have the same one of ``counts``."""
+
+    counts: np.ndarray
+    n_symbols: np.ndarray
+
+    def count_of(self, symbols: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(np.cumsum(self.n_symbols), symbols, "right")]
+
+    def code(self) -> Code:
+        """Unseen words get what is discounted from all others."""
+        unseen = _DISCOUNT * self.n_symbols[_FIRST_WORD:].sum() + 1
+        discounted = self.counts[_FIRST_WORD:] - _DISCOUNT
+        return Code.of(np.append([self.counts[_END] + 0.5, unseen], discounted), self.n_symbols)
 
 
 @dataclass(frozen=True)
-class _Rests:
-    """Codes a word after its first byte, with which ``tokens`` words of ``types`` kinds began."""
+class _Coder:
+    """A mixer with its broadcast predictors."""
 
-    spelling: ContextMixer
-    tokens: np.ndarray
-    types: np.ndarray
+    predictors: Broadcast
+    mixer: ContextMixer
 
-    def bits(self, words: pa.Array, counts: pa.Array) -> pa.Array:
-        distinct = words.dictionary_encode()
-        spelled = self.spelling.bits(_spelling_sequences(distinct.dictionary))
-        data, bounds = batches.bytes_of(words)
-        first = data[bounds[:-1]]
-        by_spelling = np.log2(_DISCOUNT * self.types[first] + 1) - spelled[distinct.indices]
-        with np.errstate(divide="ignore"):
-            by_count = np.log2((counts.to_numpy() - _DISCOUNT).clip(0))
-        return pa.array(np.log2(self.tokens[first] + 1) - np.logaddexp2(by_count, by_spelling))
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        sample: DataFrame,
+        sequences_of: Callable[[pa.RecordBatch], Sequences],
+        code: Code,
+        n_predictors: int,
+        n_buckets: int,
+    ) -> _Coder:
+        def sequences(batch: pa.RecordBatch) -> Iterator[Sequences]:
+            return map(sequences_of, batches.text_batches([batch]))
+
+        def add_counts(predictor: int, batch: pa.RecordBatch, table: np.ndarray) -> None:
+            for some in sequences(batch):
+                code.count_into(table, some, predictor)
+
+        def add_sums(mixer: ContextMixer, batch: pa.RecordBatch, sums: np.ndarray) -> None:
+            for some in sequences(batch):
+                mixer.add_sums(sums, predictors.value, some)
+
+        # Every task holds a whole table, so the tables are counted one by one.
+        counts = np.empty((n_predictors, 2 * _CELLS_PER_BUCKET * n_buckets), np.float32)
+        for predictor, table in enumerate(counts):
+            table[:] = _count_over_tasks(rows, partial(add_counts, predictor), len(table))
+        predictors = rows.sparkSession.sparkContext.broadcast(Predictors.of(code, counts))
+        mixer = ContextMixer.untrained(n_predictors)
+        for _ in range(_FITTING_PASSES):
+            sums = sum_over_tasks(sample, partial(add_sums, mixer), mixer.sums_shape)
+            mixer = mixer.improved(sums)
+        return cls(predictors, mixer)
+
+    def bits(self, sequences: Sequences) -> np.ndarray:
+        return self.mixer.bits(self.predictors.value, sequences)
+
+
+def _count_over_tasks(
+    rows: DataFrame, add_batch: Callable[[pa.RecordBatch, np.ndarray], None], size: int
+) -> np.ndarray:
+    """As :func:`sum_over_tasks`, for a table full of small counts, which travel compressed."""
+
+    def pack(first: int, counts: np.ndarray) -> dict[str, list]:
+        return {"first": [first], "counts": [compress(counts.astype(np.int64))]}
+
+    def unpack(first: int, counts: bytes) -> np.ndarray:
+        return decompress(counts, np.int64, min(_STRIPE, size - first))
+
+    def add_rows(some: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size)
+        for batch in some:
+            add_batch(batch, table)
+        for first in range(0, size, _STRIPE):
+            yield pa.record_batch(pack(first, table[first : first + _STRIPE]))
+
+    def add_stripes(stripes: pa.Table) -> pa.Table:
+        total = sum(unpack(**stripe) for stripe in stripes.to_pylist())
+        return pa.table(pack(stripes["first"][0].as_py(), total))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stripes = rows.coalesce(cores).mapInArrow(add_rows, _STRIPES)
+    totals = materialize(stripes.groupBy("first").applyInArrow(add_stripes, _STRIPES)).collect()
+    table = np.zeros(size, np.int64)
+    for first, counts in totals:
+        table[first : first + _STRIPE] = unpack(first, counts)
+    return table
 
 
 def _count_words(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,82 +256,112 @@ def _count_words(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
-def _most_common(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.orderBy(F.desc("count"), "word").limit(_N_COMMON_WORDS)
+def _count_letters(words: pa.RecordBatch, counts: np.ndarray) -> None:
+    counts += np.bincount(batches.bytes_of(words["text"])[0], minlength=len(counts))
+    counts[_END_OF_WORD] += len(words)
 
 
 def _word_hashes(words: pa.Array) -> pa.Array:
     return pa.array(Words.of(words).hashes().view(np.int64))
 
 
-def _sample(texts: DataFrame, n_rows: int, max_bytes: int) -> pa.Array:
+def _sample(texts: DataFrame, n_rows: int, max_bytes: int) -> DataFrame:
     sample = hash_sample(texts, n_rows, _SAMPLED_SHARE).where(F.octet_length("text") <= max_bytes)
-    return sample.toArrow()["text"].combine_chunks()
-
-
-def _fit_mixer(
-    texts: DataFrame,
-    sequences_of: Callable[[pa.Array], Sequences],
-    shape: tuple[int, int, int],
-    sample: pa.Array,
-    adaptive: bool,
-) -> tuple[ContextMixer, np.ndarray]:
-    """A mixer for the sequences of all texts, and how often each symbol occurs in them."""
-    counts = sum_over_tasks(texts, partial(_count_contexts, sequences_of), shape)
-    totals = counts[0].sum(axis=0)
-    return ContextMixer.fit(counts, sequences_of(sample), adaptive), totals
-
-
-def _count_contexts(
-    sequences_of: Callable[[pa.Array], Sequences], batch: pa.RecordBatch, counts: np.ndarray
-) -> None:
-    for piece in batches.text_batches([batch], batches.PIECE_BYTES // 4):
-        sequences_of(piece["text"]).count_into(counts)
-
-
-def _symbol_sequences(words: Words, common_numbers: np.ndarray) -> Sequences:
-    """Contexts: the previous token, the one before that, and the symbols of both together."""
-    symbols = np.where(common_numbers < 0, words.data[words.starts], _END + 1 + common_numbers)
-    symbols = np.insert(symbols, words.bounds[1:], _END).astype(np.int64)
-    outlines = symbols << 8 | np.insert(words.data[words.ends - 1], words.bounds[1:], 0)
-    one_back = np.roll(outlines, 1)
-    two_back = np.where(one_back >> 8 == _END, 0, np.roll(outlines, 2))
-    contexts = scramble(np.stack([one_back, two_back, (one_back >> 8) << 16 | two_back >> 8]))
-    return Sequences(symbols, contexts, words.bounds + np.arange(len(words.bounds)))
-
-
-def _spelling_sequences(words: pa.Array) -> Sequences:
-    """The bytes after the first and an end mark. Contexts: up to one, two, three and four bytes."""
+    return materialize(sample)
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Add each word's ``hash``, and consecutive numbers by falling count as ``symbol``."""
+    ranked = number_rows(materialize(counts), "rank", [(-F.col("count")).alias("falling"), "word"])
+    hashed, symbol = text_function(_word_hashes, "long")("word"), F.col("rank") + _FIRST_WORD
+    return materialize(ranked.select("word", "count", hashed.alias("hash"), symbol.alias("symbol")))
+
+
+def _with_rare_entries(
+    texts: DataFrame, vocabulary: DataFrame, limit: int
+) -> tuple[DataFrame, Broadcast]:
+    """Broadcast the ``limit`` most frequent entries, and add the others of a text as ``rare``."""
+    travels = F.col("symbol") < _FIRST_WORD + limit
+    top = vocabulary.where(travels).select("hash", "symbol").toArrow()
+    frequent = texts.sparkSession.sparkContext.broadcast(_by_hash(*top.columns))
+    if vocabulary.where(~travels).isEmpty():
+        return texts.withColumn("rare", F.array().cast(_ENTRIES)), frequent
+
+    def missing_hashes(some: pa.Array) -> pa.Array:
+        words = Words.of(some, lower=True)
+        hashes = words.hashes().view(np.int64)
+        missing = np.flatnonzero(frequent.value.index.get_indexer(hashes) < 0)
+        return batches.to_list_column(hashes[missing], np.searchsorted(missing, words.bounds))
+
+    # Texts that share a key get each other's entries too, which does no harm.
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    missing = keyed.withColumn("hashes", text_function(missing_hashes, "array<long>")("text"))
+    asked = missing.select("key", F.explode(F.array_distinct("hashes")).alias("hash"))
+    found = (
+        join_lookup(asked, vocabulary.where(~travels).select("hash", "symbol"), ["hash"])
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("hash", "symbol")).alias("rare"))
+    )
+    return join_lookup(keyed, materialize(found), ["key"], "left").drop("key"), frequent
+
+
+def _by_hash(hashes: pa.Array, symbols: pa.Array) -> pd.Series:
+    distinct, first = np.unique(hashes.to_numpy(), return_index=True)
+    return pd.Series(symbols.to_numpy()[first], distinct)
+
+
+def _look_up(hashes: np.ndarray, frequent: pd.Series, rare: pa.ListArray) -> np.ndarray:
+    symbols = np.full(len(hashes), _UNSEEN)
+    for entries in (frequent, _by_hash(*rare.flatten().flatten())):
+        asked = np.flatnonzero(symbols == _UNSEEN)
+        at = entries.index.get_indexer(hashes[asked].view(np.int64))
+        symbols[asked[at >= 0]] = entries.to_numpy()[at[at >= 0]]
+    return symbols
+
+
+def _word_sequences(symbols: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> Sequences:
+    """Contexts: the whole previous word, the one before that, and both together."""
+    symbols, hashes = np.insert(symbols, bounds[1:], _END), np.insert(hashes, bounds[1:], 0)
+    one_back = scramble(np.roll(hashes, 1))
+    two_back = np.where(np.roll(symbols, 1) == _END, 0, np.roll(hashes, 2))
+    contexts = np.stack([one_back, scramble(two_back + 1), scramble(one_back + two_back)])
+    return Sequences(symbols, contexts, bounds + np.arange(len(bounds)))
+
+
+def _spelling_sequences(words: pa.Array, word_bounds: np.ndarray) -> Sequences:
+    """The bytes and an end mark of every word. Contexts: up to one, two, three and four bytes."""
     data, bounds = batches.bytes_of(words)
-    symbols = np.roll(data, -1).astype(np.int16)
-    symbols[bounds[1:] - 1] = _END
-    offsets = batches.expand(0, np.diff(bounds))[1]
-    contexts, history = np.empty((4, len(data)), np.uint64), np.zeros(len(data), np.int64)
+    symbols = np.insert(data.astype(np.int64), bounds[1:], _END_OF_WORD)
+    bounds = bounds + np.arange(len(bounds))
+    owners, offsets = batches.expand(0, np.diff(bounds))
+    contexts, history = np.empty((4, len(symbols)), np.uint64), np.zeros_like(symbols)
     for back, context in enumerate(contexts):
-        history = history << 8 | np.where(offsets >= back, np.roll(data, back), ord(" "))
+        history = history << 8 | np.where(offsets > back, np.roll(symbols, back + 1), ord(" "))
         context[:] = scramble(history if back else history << 8 | offsets.clip(0, 20))
-    return Sequences(symbols, contexts, bounds)
+    placed = scramble(offsets << 9 | symbols)
+    before = np.cumsum(placed) - placed
+    stems = before - before[bounds[owners]]
+    return Sequences(symbols, contexts, bounds[word_bounds], stems, _BITS_PER_LETTER * offsets)
 
 
-def _score_frequent(
-    symbols: ContextMixer,
-    index: pd.Index,
-    common_numbers: np.ndarray,
-    log_counts: np.ndarray,
-    rest_bits: np.ndarray,
-    texts: pa.Array,
+def _score_texts(
+    runs: _Runs, by_word: _Coder, by_letter: _Coder, frequent: Broadcast, *columns: pa.Array
 ) -> pa.StructArray:
-    """All that is known of texts without the vocabulary table, and the words that need it."""
-    words = Words.of(texts, lower=True)
-    entries, owners = index.get_indexer(words.hashes()), words.owners()
-    rare = np.flatnonzero(entries < 0)
-    rare_bounds = np.searchsorted(rare, words.bounds)
-    symbol_bits = symbols.bits(_symbol_sequences(words, common_numbers[entries]))
-    return batches.to_structs(
-        n_tokens=words.counts() + 1,
-        n_bytes=np.diff(batches.bounds_of(words.ends - words.starts + 1)[words.bounds]) + 1,
-        n_known=words.counts() - np.diff(rare_bounds),
-        log_counts=np.bincount(owners, log_counts[entries], len(texts)).astype(float),
-        bits=symbol_bits + np.bincount(owners, rest_bits[entries], len(texts)),
-        rare=batches.to_list_column(words.take(rare), rare_bounds),
-    )
+    def score(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
+        words = Words.of(texts, lower=True)
+        hashes = words.hashes()
+        symbols = _look_up(hashes, frequent.value, rare)
+        tokens = _word_sequences(symbols, hashes, words.bounds)
+        unseen = np.flatnonzero(symbols == _UNSEEN)
+        letters = _spelling_sequences(words.take(unseen), np.searchsorted(unseen, words.bounds))
+        counts = runs.count_of(tokens.symbols)
+        return batches.to_structs(
+            n_tokens=words.counts() + 1,
+            n_bytes=np.diff(batches.bounds_of(words.ends - words.starts + 1)[words.bounds]) + 1,
+            n_known=np.diff(batches.bounds_of(counts > 0)[tokens.bounds]),
+            log_counts=np.add.reduceat(np.log10(counts + 1), tokens.bounds[:-1]),
+            bits=by_word.bits(tokens) + by_letter.bits(letters),
+        )
+
+    pieces = batches.text_pieces(columns[0], _CODING_BYTES)
+    return pa.concat_arrays([score(*(column[rows] for column in columns)) for rows in pieces])

@@ -4,13 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatlens.llm import queries
-from chatlens.llm.context_mixing import ContextMixer, Sequences
+from chatlens.llm.context_mixing import Code, ContextMixer, Predictors, Sequences
 from chatlens.llm.language_model import LanguageModel
 from chatlens.llm.words import scramble
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, words_of
@@ -38,14 +39,17 @@ def sequences(rows):
 @pytest.mark.parametrize("adaptive", [False, True])
 def test_probabilities_of_all_continuations_add_up(adaptive):
     rows = np.cumsum(np.random.default_rng(0).integers(0, 2, (50, 80)), axis=1) % 5
-    counts = np.zeros((1, 64, 5))
-    sequences(rows).count_into(counts)
-    mixer = ContextMixer.fit(counts, sequences(rows[:10]), adaptive)
+    code, counts = Code.of(np.bincount(rows.ravel())), np.zeros((1, 64 * 5))
+    code.count_into(counts[0], sequences(rows), 0)
+    predictors, mixer = Predictors.of(code, counts), ContextMixer.untrained(1, adaptive)
+    sums = np.zeros(mixer.sums_shape)
+    mixer.add_sums(sums, predictors, sequences(rows[:10]))
+    bits = partial(mixer.improved(sums).bits, predictors)
     for length in (3, 4, 70):
         start = rows[-1, :length].tolist()
-        alone, *continued = mixer.bits(sequences([start, *([*start, last] for last in range(5))]))
+        alone, *continued = bits(sequences([start, *([*start, last] for last in range(5))]))
         assert np.exp2(alone - np.array(continued)).sum() == pytest.approx(1, abs=1e-4)
-    assert mixer.bits(sequences(rows[-1:]))[0] < 1.2 * 80
+    assert bits(sequences(rows[-1:]))[0] < 1.2 * 80
 
 
 def test_query_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, corpus_dir):
@@ -86,6 +90,34 @@ def test_word_order_and_repetition_are_learned(spark):
     assert long.bits_per_byte < 0.2 * short.bits_per_byte
 
 
+def lookalikes(n):
+    """Made-up words that all have the same length, first letter and last letter."""
+    return [f"a{number:05}z" for number in range(n)]
+
+
+def test_word_order_is_learned_among_thousands_of_words(spark):
+    rng = random.Random(0)
+    chain = rng.sample(lookalikes(3_000), 3_000)
+    training = [" ".join((chain * 2)[at : at + 100]) for at in range(0, 3_000, 10)]
+    model = LanguageModel.fit(documents(spark, training))
+    words = [word for word in chain[500:700] if word > "a00200z"]
+    texts = [" ".join(words), " ".join(rng.sample(words, len(words)))]
+    ordered, shuffled = sorted(rows_of(model.score(documents(spark, texts))))
+    assert ordered.base_score == pytest.approx(shuffled.base_score)
+    assert ordered.score > 0.5 * ordered.base_score > shuffled.score
+
+
+def test_repetition_is_learned_among_thousands_of_words(spark):
+    rng, words = random.Random(0), lookalikes(6_000)
+    known, unseen = words[::2], words[1::2]
+    training = [" ".join(rng.choices(rng.sample(known, 60), k=100)) for _ in range(300)]
+    model = LanguageModel.fit(documents(spark, training), travelling_words=1_000)
+    for some in (rng.sample(known, 200), rng.sample(unseen, 200)):
+        texts = [" ".join(some), " ".join(rng.choices(some[:10], k=200))]
+        varied, repeated = sorted(rows_of(model.score(documents(spark, texts))))
+        assert repeated.bits_per_byte < 0.6 * varied.bits_per_byte
+
+
 def test_odd_rows_score_alike_by_join_and_by_broadcast(spark):
     training = [*ODD_TEXTS, *(prose(i, 60) for i in range(40)), prose(0, 60)]
     texts = [*training, prose("long", 30_000), "UNSEEN Ünseen " + "y" * 50_000]
