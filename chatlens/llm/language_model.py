@@ -33,7 +33,7 @@ from chatlens.llm.context_mixing import (
     compress,
     decompress,
 )
-from chatlens.llm.frames import hash_sample, text_function, with_fields
+from chatlens.llm.frames import text_function, with_fields
 from chatlens.llm.words import Words, scramble
 from chatlens.models.linalg import sum_over_tasks
 from chatlens.operators.joins import join_lookup
@@ -48,9 +48,6 @@ _CELLS_PER_BUCKET = 512
 _STRIPE, _STRIPES = 2**16, "first long, counts binary"
 _BITS_PER_LETTER = 4
 _FITTING_PASSES = 2
-_SAMPLED_SHARE = 1 / 8
-_SAMPLED_TEXT_BYTES, _SAMPLED_WORD_BYTES = 2**14, 2**6
-_WORDS_PER_SAMPLED_TEXT = 50
 _TRAVELLING_WORDS = 1_000_000
 _ENTRIES = "array<struct<hash: long, symbol: long>>"
 _SUMS = "n_tokens long, n_bytes long, n_known long, log_counts double, bits double"
@@ -80,10 +77,9 @@ class LanguageModel:
         docs: DataFrame,
         text_column: str = "text",
         n_buckets: int = 2_048,
-        sampled_texts: int = 500,
         travelling_words: int = _TRAVELLING_WORDS,
     ) -> LanguageModel:
-        """Count all words and contexts, and learn the mixers' starting weights from a sample.
+        """Count all words and contexts, and learn the mixers' starting weights from all of them.
 
         Each kind of context is hashed into ``n_buckets`` buckets of 512 cells, and as many more as
         the square root of the number of symbols counted.
@@ -110,14 +106,12 @@ class LanguageModel:
             symbols[runs.count_of(symbols) == 1] = _UNSEEN
             return _word_sequences(symbols, hashes, words.bounds)
 
-        sample, code = _sample(rows, sampled_texts, _SAMPLED_TEXT_BYTES), runs.code()
-        words = _Coder.fit(rows, sample, tokens_of, code, 3, n_buckets + math.isqrt(n_tokens))
+        words = _Coder.fit(rows, tokens_of, runs.code(), 3, n_buckets + math.isqrt(n_tokens))
         frequent.destroy()
         spelled = vocabulary.select(F.col("word").alias("text"))
         letters = sum_over_tasks(spelled, _count_letters, (_END_OF_WORD + 1,))
         spelling = _Coder.fit(
             spelled,
-            _sample(spelled, _WORDS_PER_SAMPLED_TEXT * sampled_texts, _SAMPLED_WORD_BYTES),
             lambda batch: _spelling_sequences(batch["text"], np.arange(len(batch) + 1)),
             Code.of(letters + 0.5),
             4,
@@ -187,7 +181,6 @@ class _Coder:
     def fit(
         cls,
         rows: DataFrame,
-        sample: DataFrame,
         sequences_of: Callable[[pa.RecordBatch], Sequences],
         code: Code,
         n_predictors: int,
@@ -211,8 +204,7 @@ class _Coder:
         predictors = rows.sparkSession.sparkContext.broadcast(Predictors.of(code, counts))
         mixer = ContextMixer.untrained(n_predictors)
         for _ in range(_FITTING_PASSES):
-            sums = sum_over_tasks(sample, partial(add_sums, mixer), mixer.sums_shape)
-            mixer = mixer.improved(sums)
+            mixer = mixer.improved(sum_over_tasks(rows, partial(add_sums, mixer), mixer.sums_shape))
         return cls(predictors, mixer)
 
     def bits(self, sequences: Sequences) -> np.ndarray:
@@ -265,11 +257,6 @@ def _word_hashes(words: pa.Array) -> pa.Array:
     return pa.array(Words.of(words).hashes().view(np.int64))
 
 
-def _sample(texts: DataFrame, n_rows: int, max_bytes: int) -> DataFrame:
-    sample = hash_sample(texts, n_rows, _SAMPLED_SHARE).where(F.octet_length("text") <= max_bytes)
-    return materialize(sample)
-
-
 def _numbered(counts: DataFrame) -> DataFrame:
     """Add each word's ``hash``, and consecutive numbers by falling count as ``symbol``."""
     ranked = number_rows(materialize(counts), "rank", [(-F.col("count")).alias("falling"), "word"])

@@ -118,6 +118,18 @@ def test_repetition_is_learned_among_thousands_of_words(spark):
         assert repeated.bits_per_byte < 0.6 * varied.bits_per_byte
 
 
+def test_starting_weights_are_learned_from_all_texts_however_long(spark):
+    texts = [prose(seed, 4_000) for seed in range(4)]
+    assert min(map(len, texts)) > 2**14
+    docs = documents(spark, texts)
+    model, regrouped = (LanguageModel.fit(d, n_buckets=256) for d in (docs, docs.coalesce(1)))
+    for coder, other in ((model.words, regrouped.words), (model.spelling, regrouped.spelling)):
+        untrained = ContextMixer.untrained(len(coder.mixer.weights) - 1)
+        assert coder.mixer.adaptive and coder.mixer.corrections.any()
+        assert np.abs(coder.mixer.weights - untrained.weights).max() > 0.1
+        assert coder.mixer.weights == pytest.approx(other.mixer.weights, abs=1e-4)
+
+
 def test_odd_rows_score_alike_by_join_and_by_broadcast(spark):
     training = [*ODD_TEXTS, *(prose(i, 60) for i in range(40)), prose(0, 60)]
     texts = [*training, prose("long", 30_000), "UNSEEN Ünseen " + "y" * 50_000]
