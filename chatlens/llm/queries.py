@@ -12,6 +12,9 @@ from chatlens.llm.collisions import CollisionDedup
 from chatlens.llm.curriculum import Curriculum, Schedules
 from chatlens.llm.jaccard import JaccardJoin
 from chatlens.llm.language_model import LanguageModel
+from chatlens.llm.lines import LineDedup
+from chatlens.llm.manifest import MerkleManifest, proof_text
+from chatlens.llm.prefix_trie import PrefixTrie
 from chatlens.llm.quality import QualityClassifier
 from chatlens.llm.repeats import remove_repeated_passages
 from chatlens.llm.secrets import SecretScanner
@@ -122,3 +125,43 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     groups = JaccardJoin().groups(corpus_table(spark, data_dir))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of those it keeps."""
+    deduplicated = LineDedup().deduplicate(corpus_table(spark, data_dir))
+    return deduplicated.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct opening of some conversations, and the byte tokens that sharing it saves."""
+    return (
+        PrefixTrie.build(turns, conversations)
+        .with_end_digests()
+        .select(
+            "conv_id",
+            "depth",
+            "parent_conv_id",
+            "n_convs",
+            "n_children",
+            "n_leaves",
+            F.col("saved_bytes").alias("saved_tokens"),
+            "ends_sha256",
+        )
+    )
+
+
+def manifest_audit(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Make the manifest of some documents, and check every row of a received copy against it."""
+    manifest = MerkleManifest()
+    return manifest.verify(received, manifest.write(published)).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(proof_text(F.col("siblings")), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )

@@ -73,3 +73,19 @@ reached(doc_id, other) AS (
 SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+REPEATED_LINES = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (SELECT doc_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS place FROM split),
+keyed AS (
+    SELECT *, regexp_replace({_LOWER_TEXT}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM placed
+),
+judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS gone FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (gone) AS n_dropped,
+    sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
