@@ -33,13 +33,16 @@ LABELLED_FINDINGS = "value string, before string, after string, path string, is_
 CONTEXT_CHARS = 60
 REDACTION = "[SECRET]"
 
-# One group per kind of candidate. The patterns mean the same to Python and to Arrow.
+# A group is named after its kind of candidate. The patterns mean the same to Python and to Arrow.
 _CANDIDATES = "|".join(
     [
         r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
         r"(?:(?:[^-]|-[^-])*-----END [A-Z ]{11,37}-----|(?:\s+[A-Za-z0-9+/=]{20,})*))",
         r"(?:\b[\w-]{1,64})?(?i:password|passwd|pwd|secret|token|key)"
-        r"[\"']?[ \t]{0,8}[:=][ \t]{0,8}[\"']?(?P<assigned>[!#-&(-+\--:<-~]{6,})",
+        r"[\"']?[ \t]{0,8}[:=][ \t]{0,8}"
+        r'(?:"(?P<assigned_in_quotes>(?:[^"\\\n]|\\.){6,})"'
+        r"|'(?P<assigned_in_apostrophes>(?:[^'\\\n]|\\.){6,})'"
+        r"|[\"']?(?P<assigned>[!#-&(-+\--:<-~]{6,}))",
         r"://[^/\s:@]{1,64}:(?P<url_password>[^/\s@]{4,128})@",
         r"(?P<long_token>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{10,})*={0,2})",
     ]
@@ -47,6 +50,8 @@ _CANDIDATES = "|".join(
 # Openings that issuers give their credentials, and words that stand in for a credential.
 _ISSUER_PREFIXES = ("-----BEGIN", "AIza", "AKIA", "eyJ", "ghp_", "glpat-", "sk-", "sk_live_", "xox")
 _STAND_INS = "api change dummy example here insert key password placeholder secret test token your"
+# Openings of subresource integrity values.
+_DIGEST_PREFIXES = ("sha1-", "sha256-", "sha384-", "sha512-")
 
 _NEIGHBOURS_BEFORE, _NEIGHBOURS_AFTER = 3, 2
 _MIN_CUE_FINDINGS = 10
@@ -115,6 +120,7 @@ class Features:
         shares = [n / length for n in Counter(value).values()]
         beside = [self.neighbour_cues.get(word, 0.0) for word in candidate.neighbours()]
         in_path = [self.path_cues.get(word, 0.0) for word in _letter_runs(candidate.path)] or [0.0]
+        attached = re.split(r"[\s\"']", candidate.before)[-1]
         return [
             length,
             *(kinds.count(kind) / length for kind in range(4)),
@@ -123,6 +129,9 @@ class Features:
             sum(self.transitions.get(pair, 0.0) for pair in pairwise(value.lower())) / length,
             -sum(share * math.log2(share) for share in shares),
             value.startswith(_ISSUER_PREFIXES),
+            value.startswith(_DIGEST_PREFIXES) or attached.endswith(";base64,"),
+            bool(re.search(r"(://|www\.)[^:?@]*\Z", attached)),
+            value.count(" ") / length,
             sum(map(self._covered, _letter_runs(value))) / length,
             min(in_path),
             max(in_path),
@@ -187,6 +196,7 @@ class SecretScanner:
 
     Texts of any length are scanned whole, row by row and without a shuffle, so repeated rows get
     equal results. Null and empty texts hold no secret and stay as they are. A null path is empty.
+    A quoted value is judged and redacted whole, up to its closing quote.
     """
 
     features: Features
@@ -282,7 +292,7 @@ class SecretScanner:
 
     def _judge(self, text: str, path: str) -> Iterator[tuple[int, int, str, float]]:
         matches = re.finditer(_CANDIDATES, text, re.ASCII)
-        spans = [(*match.span(match.lastgroup), match.lastgroup) for match in matches]
+        spans = [(*one.span(one.lastgroup), one.lastgroup.split("_in_")[0]) for one in matches]
         rows = []
         for start, stop, _ in spans:
             before = text[max(start - CONTEXT_CHARS, 0) : start]

@@ -44,8 +44,13 @@ _AS_CREDENTIAL = (
     "export SECRET_KEY={}",
     "client_secret = '{}'",
     "Authorization: Bearer {}",
+    "https://api.example.com/items?token={}",
 )
-_AS_PASSWORD = ('password = "{}"', "passwd: {}", "pwd={};", "db://admin:{}@host")
+_AS_QUOTED_PASSWORD = ('password = "{}"', "DB_PASSWORD='{}'", '"password": "{}",')
+_AS_PASSWORD = (*_AS_QUOTED_PASSWORD, "passwd: {}", "pwd={};", "db://admin:{}@host")
+_AS_INLINE_DATA = ('<img src="data:image/png;base64,{}">', "url(data:font/woff;base64,{})")
+_AS_INTEGRITY = ('integrity="{}"', '"integrity": "{}",')
+_AS_LINK = ("https://example.{}", '<a href="https://docs.example.{}">', "www.example.{}")
 _AS_DIGEST = ("commit {}", "sha256:{}", 'checksum = "{}"', "md5 {}", "etag: {}", "id={}", "hash {}")
 _BARE = ("{}",)
 _PLACEHOLDERS = ("YOUR_API_KEY_HERE", "<insert-token>", "${SECRET_KEY}", "changeme", "my-password")
@@ -108,6 +113,16 @@ def _finding(rng: random.Random, words: list[str], path: str) -> tuple[str, str,
             return drawn(_ALPHANUMERIC + "!#$%&*", rng.randint(10, 24))
         return rng.choice(plain).title() + drawn(string.digits, 3) + drawn("!#$%&*", 1)
 
+    def punctuated() -> str:
+        return drawn(_ALPHANUMERIC + "!#$%&*()[]<>:.?,,;; ", rng.randint(10, 24))
+
+    def phrase() -> str:
+        return " ".join(rng.choices(plain, k=rng.randint(2, 7))).capitalize()
+
+    def link() -> str:
+        identifier = drawn(rng.choice([_URL_SAFE, _HEX, string.digits]), rng.randint(11, 44))
+        return "/".join([rng.choice(["com", "org", "net"]), *rng.choices(plain, k=2), identifier])
+
     def compound() -> str:
         joint, parts, length = rng.choice(["", "", "_", "-", "/"]), [], rng.randint(20, 40)
         while len(joint.join(parts)) < length:
@@ -121,6 +136,11 @@ def _finding(rng: random.Random, words: list[str], path: str) -> tuple[str, str,
         (issued, _AS_CREDENTIAL, True),
         (issued, _BARE, True),
         (password, _AS_PASSWORD, True),
+        (punctuated, _AS_QUOTED_PASSWORD, True),
+        (phrase, (*_AS_QUOTED_PASSWORD, 'key = "{}"'), False),
+        (lambda: drawn(_BASE64, rng.randint(24, 400)), _AS_INLINE_DATA, False),
+        (lambda: f"sha{rng.choice([256, 384, 512])}-{drawn(_BASE64, 64)}", _AS_INTEGRITY, False),
+        (link, _AS_LINK, False),
         (digest, _AS_DIGEST, False),
         (digest, _BARE, False),
         (lambda: str(uuid.UUID(int=rng.getrandbits(128))), _AS_DIGEST + _BARE * 4, False),
