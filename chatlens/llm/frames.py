@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.arrow import batch_function
 from chatlens.llm.batches import text_pieces
+from chatlens.session import scratch_folder, using_settings
+from chatlens.sources.tables import save_table
 
-_DRAWS = 2**52
+_WHILE_COPYING = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def text_key(text: Column) -> Column:
@@ -41,6 +47,20 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def in_written_order(rows: DataFrame, name: str) -> DataFrame:
+    """Range-sort a table that was read from Spark's part files into the order that it was written in.
+
+    A scan deals out files by size, which loses that order. Column ``name`` makes it explicit: it
+    ascends, with gaps. Rows that do not come straight from Parquet keep the order that they have.
+    """
+    try:
+        place = [rows.metadataColumn("_metadata")[part] for part in ("file_path", "row_index")]
+        ordered = rows.orderBy(*place)
+    except AnalysisException:
+        ordered = rows
+    return ordered.withColumn(name, F.monotonically_increasing_id())
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any columns of the same names."""
     name = unused_name(rows, "fields")
@@ -75,8 +95,18 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
     return batch_function(in_pieces, result_type)
 
 
-def hash_sample(rows: DataFrame, n_rows: int, max_share: float = 1.0) -> DataFrame:
-    """Distinct rows, picked by content: at most ``n_rows``, and about ``max_share`` at most."""
-    share = min(max_share, n_rows / max(rows.count(), 1))
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
-    return rows.where(draw < int(share * _DRAWS)).distinct().orderBy(draw).limit(n_rows)
+def compressed_copy(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, in far less room than a checkpoint takes."""
+    with using_settings(rows.sparkSession, _WHILE_COPYING):
+        return save_table(rows, scratch_folder(rows.sparkSession, "copy"))
+
+
+def hash_sample(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The ``n_rows`` distinct rows with the smallest hashes, however often any of them repeats.
+
+    The last hash is found first, so that only the sample itself is shuffled whole.
+    """
+    draw = F.xxhash64(*rows.columns)
+    smallest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(n_rows)
+    last = smallest.agg(F.max("draw")).first()[0]
+    return rows.where(draw <= F.lit(last)).distinct().orderBy(draw).limit(n_rows)

@@ -3,7 +3,8 @@
 Overlapping heuristics vote on every document, or abstain. From the way they agree over the whole
 corpus, expectation-maximisation estimates how accurate each is (Dawid and Skene, 1979). The
 posterior labels then train a hashed linear scorer, which sees word shapes and words instead of
-the heuristics' thresholds and so also judges the documents that lie between them.
+the heuristics' thresholds and so also judges the documents that lie between them. Both know which
+letters follow each other in the corpus, which tells words from a mashed keyboard.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from chatlens.llm import batches
 from chatlens.llm.frames import hash_sample, text_function, with_fields
 from chatlens.llm.words import Words, scramble
-from chatlens.models.linalg import to_lists, to_matrix
+from chatlens.models.linalg import sum_over_tasks, to_lists, to_matrix
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 MAX_LABELLERS = 12
@@ -45,12 +46,23 @@ _NEWTON_STEPS = 12
 _RIDGE = 0.05
 _WORD_FEATURE_SCALE = 0.25
 
+_N_LETTERS = 26
+# Bits per letter pair. Guessing blindly takes 4.7; one language costs another's model about 5.
+_FOREIGN_BITS, _MASHED_BITS = 5.5, 6.5
+_MIN_LETTER_PAIRS = 40
+# The scorer's first features are a constant and the oddness, whose weight starts out negative.
+_CONSTANT, _ODDNESS, _PRIOR_ODDNESS_WEIGHT = 0, 1, -30.0
+
 
 class Profile:
-    """What labellers and features know about the words of a batch of texts."""
+    """What labellers and features know about the words of a batch of texts.
+
+    ``letter_bits`` is the corpus's surprise at each letter from a to z after each other.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, letter_bits: np.ndarray):
         self.words = words = Words.of(texts)
+        self._letter_bits = letter_bits
         self.n_words, self.owners = words.counts(), words.owners()
         self.hashes, self.lengths = words.hashes(), words.ends - words.starts
         kind_of = np.zeros(256, np.uint8)
@@ -80,6 +92,16 @@ class Profile:
         keys = np.sort(self.owners << 40 | (self.hashes >> 24).view(np.int64))
         return np.diff(np.searchsorted(batches.run_starts(keys), self.words.bounds))
 
+    @cached_property
+    def oddness(self) -> np.ndarray:
+        """Per text: 0 if its letters follow each other as in some language, up to 1 if at random."""
+        worded, oddness = self.n_words > 0, np.zeros(len(self.n_words))
+        starts = self.words.starts[self.words.bounds[:-1][worded]]
+        bits = np.pad(np.float32(self._letter_bits), (0, 1)).take(_letter_pairs(self.words.data))
+        n_pairs = np.maximum(np.add.reduceat(np.sign(bits), starts), _MIN_LETTER_PAIRS)
+        oddness[worded] = np.add.reduceat(bits, starts) / n_pairs
+        return np.interp(oddness, [_FOREIGN_BITS, _MASHED_BITS], [0, 1])
+
 
 def vote(bad: np.ndarray | bool = False, good: np.ndarray | bool = False) -> np.ndarray:
     """A labeller's vote on every text."""
@@ -88,7 +110,8 @@ def vote(bad: np.ndarray | bool = False, good: np.ndarray | bool = False) -> np.
 
 def _plain_words(texts: Profile) -> np.ndarray:
     plain = texts.has(_LOWER | _NON_ASCII) & ~texts.has(_SYMBOL | _EXCLAMATION) & ~texts.echoes
-    return vote(texts.share(plain) < 0.6, texts.share(plain) > 0.9)
+    share = texts.share(plain) * (1 - texts.oddness)
+    return vote(share < 0.6, share > 0.9)
 
 
 def _sentences(texts: Profile) -> np.ndarray:
@@ -111,6 +134,7 @@ LABELLERS: Labellers = {
     "letterless": lambda texts: vote(texts.share(~texts.has(_LETTER)) > 0.3),
     "capitals": lambda texts: vote(texts.share(texts.has(_UPPER) & ~texts.has(_LOWER)) > 0.5),
     "exclamations": lambda texts: vote(texts.share(texts.has(_EXCLAMATION)) > 0.3),
+    "letter_sequences": lambda texts: vote(texts.oddness > 0.5),
 }
 
 
@@ -156,11 +180,13 @@ class QualityClassifier:
 
     Texts of any length are judged whole. Null, empty and wordless texts take no part in fitting,
     score 0 and are rejected. A score that ties with the threshold passes. Repeated rows get equal
-    scores and all count in the votes. With nothing to learn from, every worded text scores 0.5.
+    scores and all count in the votes and in ``letter_bits``, while the scorer trains on distinct
+    texts. With nothing to learn from, every worded text scores 0.5.
     """
 
     weights: np.ndarray
     accuracies: Mapping[str, float]
+    letter_bits: np.ndarray
 
     @classmethod
     def fit(
@@ -174,10 +200,12 @@ class QualityClassifier:
         """Count the votes on all documents; train the scorer on up to ``max_training_rows``."""
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"use from 1 to {MAX_LABELLERS} labellers")
-        grid = (3,) * len(labellers)
+        grid, texts = (3,) * len(labellers), docs.select(F.col(text_column).alias("text"))
+        pairs = 1 + sum_over_tasks(texts, _count_letter_pairs, (_N_LETTERS + 1,) * 2)[:-1, :-1]
+        letter_bits = np.log2(pairs.sum(axis=1, keepdims=True) / pairs)
 
         def ballots(texts: pa.Array) -> pa.Array:
-            profile = Profile(texts)
+            profile = Profile(texts, letter_bits)
             codes = np.ravel_multi_index([label(profile) for label in labellers.values()], grid)
             return pa.array(codes, mask=profile.n_words == 0)
 
@@ -185,9 +213,8 @@ class QualityClassifier:
             return np.stack(np.unravel_index(codes.to_numpy(), grid), axis=1)
 
         def features(texts: pa.Array) -> pa.Array:
-            return to_lists(_features(Profile(texts), n_features))
+            return to_lists(_features(Profile(texts, letter_bits), n_features))
 
-        texts = docs.select(F.col(text_column).alias("text"))
         ballot = text_function(ballots, "long")("text").alias("ballot")
         tally = texts.select(ballot).groupBy("ballot").count().toArrow().drop_null()
         label_model = LabelModel.fit(votes_of(tally["ballot"]), tally["count"].to_numpy())
@@ -197,7 +224,7 @@ class QualityClassifier:
         if len(sample):
             labels = label_model.posterior(votes_of(sample["ballot"]))
             weights = _logistic_regression(to_matrix(sample["features"]), labels)
-        return cls(weights, dict(zip(labellers, label_model.accuracies().tolist())))
+        return cls(weights, dict(zip(labellers, label_model.accuracies().tolist())), letter_bits)
 
     def score(
         self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5
@@ -216,15 +243,28 @@ class QualityClassifier:
         return docs.where(keeps(text_column))
 
     def _judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
-        profile = Profile(texts)
+        profile = Profile(texts, self.letter_bits)
         margins = (_features(profile, len(self.weights)) * self.weights).sum(axis=1)
         worded = profile.n_words > 0
         scores = _sigmoid(margins) * worded
         return batches.to_structs(quality_score=scores, keep=worded & (scores >= threshold))
 
 
+def _letter_pairs(data: np.ndarray) -> np.ndarray:
+    """A cell for every two neighbouring bytes, in a square whose last row and column are no letter."""
+    letters = np.minimum((data | 0x20) - np.uint8(ord("a")), _N_LETTERS)
+    return letters[:-1] * np.uint16(_N_LETTERS + 1) + letters[1:]
+
+
+def _count_letter_pairs(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+    for piece in batches.text_batches([batch]):
+        data, bounds = batches.bytes_of(piece["text"])
+        cells = _letter_pairs(np.insert(data, bounds, ord(" ")))
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
+
+
 def _features(texts: Profile, width: int) -> np.ndarray:
-    """Root frequencies of hashed word shapes and pairs of them, then of words; first a constant."""
+    """Root frequencies of hashed word shapes and pairs of them, then of words."""
     half = width // 2
 
     def roots(cells: np.ndarray) -> np.ndarray:
@@ -239,18 +279,20 @@ def _features(texts: Profile, width: int) -> np.ndarray:
     features = np.zeros((len(texts.n_words), width), np.float32)
     features[:, :half] = roots(cell_of[shapes]) + roots(cell_of[pairs])
     features[:, -half:] = _WORD_FEATURE_SCALE * roots(word_cells)
-    features[:, 0] = 1
+    features[:, _CONSTANT], features[:, _ODDNESS] = 1, texts.oddness
     return features
 
 
 def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Newton's method for labels that are probabilities."""
-    weights = np.zeros(features.shape[1], np.float32)
+    prior = np.zeros(features.shape[1], np.float32)
+    prior[_ODDNESS] = _PRIOR_ODDNESS_WEIGHT
+    weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(features @ weights)
         scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
         curvature = scaled.T @ scaled + _RIDGE * np.eye(len(weights))
-        slope = np.float32(predicted - labels) @ features + _RIDGE * weights
+        slope = np.float32(predicted - labels) @ features + _RIDGE * (weights - prior)
         weights -= np.linalg.solve(curvature, slope)
     return weights.astype(float)
 

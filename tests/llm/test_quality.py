@@ -1,10 +1,16 @@
 """The weak-label quality classifier, against planted accuracies and labels that it never saw."""
 
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.llm import quality as internals
 from chatlens.llm import queries
+from chatlens.llm.frames import hash_sample
 from chatlens.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, QualityClassifier
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of, table
@@ -64,3 +70,55 @@ def test_clean_and_empty_corpora_lose_nothing(spark):
     untaught = QualityClassifier.fit(documents(spark, []))
     assert untaught.score(documents(spark, [])).collect() == []
     assert_same_rows(untaught.score(docs).select("quality_score", "keep").distinct(), [(0.5, True)])
+
+
+def test_thousands_of_copies_change_neither_the_sample_nor_the_verdicts(spark):
+    docs = documents(spark, [*(prose(i, 30) for i in range(80)), *map(junk, range(20))])
+    copies = docs.select("text", F.explode(F.sequence(F.lit(1), F.lit(5_000)))).select("text")
+    for n_rows in (30, 8_000):
+        assert_same_rows(hash_sample(copies, n_rows), hash_sample(docs.select("text"), n_rows))
+    assert_same_rows(QualityClassifier.fit(copies).filter(docs).select("doc_id"), zip(range(80)))
+
+
+def test_random_letters_are_rejected_and_another_language_is_not(spark, corpus_dir):
+    def mashed(seed):
+        rng = random.Random(seed)
+        letters = (rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9)) for _ in range(200))
+        return " ".join(map("".join, letters))
+
+    english = "We walked through the quiet town. Nobody was awake yet, and the air was cold. " * 3
+    model = QualityClassifier.fit(queries.corpus_table(spark, corpus_dir))
+    kept = model.filter(documents(spark, [english, *map(mashed, range(20))]))
+    assert_same_rows(kept.select("text"), [(english,)])
+
+
+def plain_posteriors(ballots):
+    """Expectation-maximisation, one document and one labeller at a time."""
+    good = [0.1 if BAD in votes else 1.0 for votes in ballots]
+    for _ in range(100):
+        sizes, seen = [1.0, 1.0], [[list(row) for _ in ballots[0]] for row in internals._PRIOR_VOTES]
+        for votes, chance in zip(ballots, good):
+            for kind, share in enumerate((1 - chance, chance)):
+                sizes[kind] += share
+                for counts, vote in zip(seen[kind], votes):
+                    counts[vote] += share
+        for at, votes in enumerate(ballots):
+            rates = ([counts[v] / sum(counts) for counts, v in zip(kind, votes)] for kind in seen)
+            joint = [size * math.prod(own) for size, own in zip(sizes, rates)]
+            good[at] = joint[1] / sum(joint) if BAD in votes else 1.0
+    return good
+
+
+def test_scores_solve_the_regression_on_the_labels_of_a_plain_label_model(spark):
+    mixed = [f"{prose(i, 20 * i)} {junk(i)}" for i in range(1, 13)]
+    texts = sorted({*(prose(i, 40) for i in range(40)), *map(junk, range(12)), *mixed})
+    docs = documents(spark, texts)
+    model = QualityClassifier.fit(docs, n_features=128)
+    profile = internals.Profile(pa.array(texts), model.letter_bits)
+    labels = plain_posteriors(list(zip(*(vote(profile) for vote in internals.LABELLERS.values()))))
+    rows = internals._features(profile, 128).tolist()
+    scores = [1 / (1 + math.exp(-sum(x * w for x, w in zip(row, model.weights)))) for row in rows]
+    assert_same_rows(model.score(docs).select("doc_id", "quality_score"), enumerate(scores), 1e-6)
+    for at, weight in enumerate(model.weights):
+        slope = sum(row[at] * (score - label) for row, score, label in zip(rows, scores, labels))
+        assert at == internals._ODDNESS or abs(slope + internals._RIDGE * weight) < 1e-3
