@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.curriculum import Curriculum
-from chatlens.llm.frames import unused_name
+from chatlens.llm.frames import in_written_order, unused_name
 from chatlens.llm.jaccard import JaccardJoin
 from chatlens.llm.quality import QualityClassifier
 from chatlens.llm.queries import corpus_table, rotating_schedules, starter_scanner
@@ -61,13 +61,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, their number, and whether they decode to it again.
 
-    Every row gives one row. A null or empty text has no ids. A column ``decoded`` is not kept.
+    Every row gives one row, and they are range-sorted by ``training_order``, which ascends as the
+    files of the mix do. A null or empty text has no ids. Columns with the names of the added ones
+    are replaced, and one named ``decoded`` is not kept.
     """
     checks = {
         "n_tokens": F.size("ids").cast("long"),
         "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
     }
-    return Tokenizer.load().round_trip(docs).withColumns(checks).drop("text", "decoded")
+    encoded = Tokenizer.load().round_trip(in_written_order(docs, "training_order"))
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [

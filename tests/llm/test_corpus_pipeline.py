@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +37,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    clashing = {name: F.lit("mine") for name in ("ids", "n_tokens", "decoded", "_metadata")}
+    docs = documents(spark, [prose(i, 5 + i % 40) for i in range(300)]).withColumns(clashing)
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    planned, reread = [row.doc_id for row in mix.collect()], save_table(mix, f"{tmp_path}/mix")
+    assert [row.doc_id for row in reread.collect()] != planned
+
+    tokens = save_table(corpus_pipeline.encode_documents(spark, reread, ""), f"{tmp_path}/tokens")
+    files = [pq.read_table(path) for path in sorted(tmp_path.glob("tokens/part-*"))]
+    assert len(files) > 3
+    assert [doc_id for file in files for doc_id in file["doc_id"].to_pylist()] == planned
+    rows = tokens.orderBy("training_order").collect()
+    assert [row.doc_id for row in rows] == planned and "decoded" not in tokens.columns
+    assert all(row.n_tokens == len(row.ids) and row["_metadata"] == "mine" for row in rows)
+
+
 def test_later_stages_take_what_earlier_ones_would_have_removed(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS * 2, [None] * 2 * len(ODD_TEXTS))
     docs = docs.withColumns({name: F.nullif(name, name) for name in ("source", "n_chars")})

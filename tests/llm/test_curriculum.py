@@ -85,3 +85,32 @@ def test_query_comes_near_every_target(spark, corpus_dir):
     for (_, target), rows in sources.items():
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
         assert all(row.taken <= 3 * row.size for row in rows)
+
+
+def test_mix_equals_a_plain_simulation_and_breaks_ties_by_id(spark):
+    schedules, moments = {"a": [3, 0, 1], "b": [1], "c": [1]}, np.linspace(0, 1, 200_001)
+    sizes = {"a": [1 + i % 7 for i in range(42)], "b": [4] * 20, "c": [4] * 20}
+    texts = [("word " * size, source) for source in sizes for size in sizes[source]]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    shuffled = docs.orderBy(F.pmod(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(2**62))).collect()
+
+    middles, demand = (moments[1:] + moments[:-1]) / 2, {}
+    for source, weights in schedules.items():
+        rates = np.interp(middles, np.linspace(0, 1, len(weights)), weights)
+        demand[source] = np.append(0, np.cumsum(rates))
+    total = sum(demand.values())
+    scale, turns = 2 * sum(map(sum, sizes.values())) / total[-1], []
+    for source, own in grouped(shuffled, lambda row: row.source).items():
+        supplied = 0
+        for row in own * 3:
+            size = len(words_of(row.text))
+            if supplied + size / 2 < scale * demand[source][-1]:
+                position = np.interp(supplied + size / 2, scale * demand[source], scale * total)
+                turns.append((position, row.doc_id))
+            supplied += size
+    positions, ids = zip(*sorted(turns))
+    mixed = rows_of(Curriculum(schedules, budget=2).arrange(docs))
+    assert len(set(positions)) < len(positions)
+    assert [row.doc_id for row in mixed] == list(ids)
+    assert [row.position for row in mixed] == pytest.approx(positions, abs=1e-3)
