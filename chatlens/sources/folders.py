@@ -49,6 +49,13 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [path.split("/")[0] for path in matching(spark, folder, f"*/{SUCCESS_MARKER}")]
 
 
+def bytes_per_child(spark: SparkSession, folder: str) -> float:
+    """The bytes of all files below a folder, divided by its number of sub-folders."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getDirectoryCount() - 1, 1)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths within ``folder`` that match a glob pattern."""
     statuses = _glob(spark, f"{folder}/{pattern}")
@@ -92,7 +99,11 @@ def fingerprint(spark: SparkSession, *paths: str | None) -> str:
     if not given:
         return "none"
     files = spark.read.format("binaryFile").load(given, recursiveFileLookup=True)
-    hidden = [name for path in given for name in hidden_entries(spark, path)]
+    return scan_fingerprint(files, [name for path in given for name in hidden_entries(spark, path)])
+
+
+def scan_fingerprint(files: DataFrame, hidden: list[str]) -> str:
+    """The :func:`fingerprint` of files that have been listed already."""
     visible = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(F.xxhash64(visible, F.lit("/".join(hidden))))).first()[0]
 

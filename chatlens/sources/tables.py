@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,21 @@ from chatlens.sources import folders
 BUCKETS_SETTING = "spark.chatlens.keyed.buckets"
 N_BUCKETS = 16
 
-_BUCKET, _CHANGES, _SNAPSHOT = "bucket_of_", "changes", "snapshot"
+_BUCKET, _HASHED = "bucket_of_", "hashed"
+_CHANGES, _SINCE, _SNAPSHOT = "changes", "since", "snapshot"
+_HIDDEN_COLUMNS = "_cleared boolean, _hash bigint, _version string"
+
+# Few keys are found by the statistics of small pages, more by the Bloom filters of row groups.
+_ROW_GROUP_BYTES = 32 * 2**20
+_MAX_PAGE_KEYS, _MAX_ROW_GROUP_KEYS = 500, 100_000
+_SKIPPABLE_FILES = {
+    "parquet.block.size": _ROW_GROUP_BYTES,
+    "parquet.page.row.count.limit": 128,
+    "parquet.bloom.filter.enabled#_hash": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#_hash": 10,
+    "parquet.enable.dictionary#_hash": False,
+}
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,6 +89,11 @@ class AppendedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_numbered(self, parts: list[int], name: str) -> DataFrame:
+        """The rows of one or more parts, with the number of each in column ``name``."""
+        reader = self.spark.read.schema(f"{self.schema}, batch int").option("basePath", self.path)
+        return reader.parquet(*map(self._folder, parts)).withColumnRenamed("batch", name)
+
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The last finished part, for a table in which each part supersedes the one before."""
         return self.read(self.parts(before)[-1:])
@@ -86,10 +106,14 @@ class AppendedTable:
 class KeyedTable:
     """A table in which all rows of a key are replaced together.
 
-    Keys are hashed into buckets. An update writes only the changed keys, into a new folder, so the
-    table stays readable if it stops midway. Readers take each key from the last version that has
-    it, and open only the buckets of the keys they ask for. A bucket that has had ``max_changes``
-    updates gets a snapshot with its next one; its earlier folders are then no longer read.
+    An update writes only the changed keys, into a new folder, so the table stays readable if it
+    stops midway. Readers take each key from the last version that has it.
+
+    Keys are hashed into buckets, and each file is sorted by that hash. A reader of some keys opens
+    only their buckets and pushes their hashes down to Parquet, which skips the other pages.
+
+    After ``max_changes`` updates the newest folders of a bucket are merged, as far back as their
+    bytes justify. So a large table is rewritten only once about half as much has changed.
 
     ``n_buckets``, or else ``spark.chatlens.keyed.buckets``, applies when the table is created.
     """
@@ -104,12 +128,17 @@ class KeyedTable:
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before version ``before``: all, or of the stored ``keys``."""
         n_buckets, live = self._live_versions(before)
-        if keys is not None and live:
-            keys = keys.select(self.key).distinct()
+        if keys is None or not live:
+            return self._visible(self._merge(n_buckets, live))
+        keys = keys.select(self.key).distinct()
+        hashes = keys.select(F.xxhash64(self.key)).limit(_MAX_ROW_GROUP_KEYS + 1)
+        hashes = hashes.toArrow()[0].to_pylist()
+        touched = {one % n_buckets for one in hashes}
+        if len(hashes) > _MAX_ROW_GROUP_KEYS:
             touched = {row[0] for row in keys.select(self._bucket(n_buckets)).distinct().collect()}
-            live = {bucket: live[bucket] for bucket in touched & live.keys()}
-            keys = broadcast_if(fits_broadcast(keys), keys)
-        return self._merge(n_buckets, live, keys)
+        live = {bucket: live[bucket] for bucket in touched & live.keys()}
+        keys = broadcast_if(fits_broadcast(keys), keys)
+        return self._visible(self._merge(n_buckets, live, keys, self._skipping(hashes, live)))
 
     def replace(
         self, rows: DataFrame, cleared: DataFrame | None = None, version: int | None = None
@@ -124,9 +153,12 @@ class KeyedTable:
         n_buckets, earlier = self._live_versions(version)
 
         def write(rows: DataFrame, kind: str) -> None:
-            column, folder = f"{_BUCKET}{n_buckets}", f"{self.path}/_version={version:012d}-{kind}"
+            column = f"{_BUCKET}{n_buckets}"
+            folder = f"{self.path}/_version={version:012d}-{_HASHED}-{kind}"
             dealt = rows.withColumn(column, self._bucket(n_buckets)).hint("rebalance", column)
-            folders.replacing(dealt, folder, column).format("parquet").save()
+            hashed = dealt.withColumn("_hash", F.xxhash64(self.key))
+            writer = folders.replacing(hashed.sortWithinPartitions(column, "_hash"), folder, column)
+            writer.format("parquet").options(**_SKIPPABLE_FILES).save()
 
         change = rows.select(*self._columns(), F.lit(False).alias("_cleared"))
         if cleared is not None:
@@ -135,35 +167,85 @@ class KeyedTable:
         write(change, _CHANGES if earlier else _SNAPSHOT)
         _, live = self._live_versions(version + 1)
         due = {bucket: names for bucket, names in live.items() if len(names) > self.max_changes + 1}
-        if due:
-            write(self._merge(n_buckets, due), _SNAPSHOT)
+        if not due:
+            return
+        since = self._worth_merging(due)
+        newest = {at: [name for name in due[at] if _version_number(name) >= since] for at in due}
+        merged = self._merge(n_buckets, {at: names for at, names in newest.items() if names})
+        if newest == due:
+            write(merged.where(~F.col("_cleared").eqNullSafe(True)), _SNAPSHOT)
+        else:
+            write(merged, f"{_SINCE}-{since}")
 
     def _live_versions(self, before: int | None) -> tuple[int, dict[int, list[str]]]:
-        """The number of buckets, and per bucket its last snapshot and the changes after it."""
+        """The number of buckets, and per bucket the folders that no later one has absorbed."""
         n_buckets = self.n_buckets or self.spark.conf.get(BUCKETS_SETTING, str(N_BUCKETS))
         finished, live = set(folders.finished_children(self.spark, self.path)), {}
         for path in folders.matching(self.spark, self.path, f"*/{_BUCKET}*"):
             name, part = path.split("/")
             if name in finished and (before is None or _version_number(name) < before):
                 n_buckets, bucket = map(int, part.removeprefix(_BUCKET).split("="))
-                live[bucket] = [name] if name.endswith(_SNAPSHOT) else [*live.get(bucket, []), name]
+                first = _first_version(name)
+                kept = (other for other in live.get(bucket, []) if _version_number(other) < first)
+                live[bucket] = [*kept, name]
         return int(n_buckets), live
 
+    def _stored_bytes(self, live: dict[int, list[str]]) -> dict[int, float]:
+        """About how much each version holds of these buckets."""
+        sizes = Counter()
+        for name, n_used in Counter(name for names in live.values() for name in names).items():
+            mean = folders.bytes_per_child(self.spark, f"{self.path}/{name}")
+            sizes[_version_number(name)] += n_used * mean
+        return sizes
+
+    def _worth_merging(self, due: dict[int, list[str]]) -> int:
+        """Go back two versions, and on while one is at most twice as large as all later ones."""
+        sizes = self._stored_bytes(due)
+        newest, since, *older = sorted(sizes, reverse=True)
+        later = sizes[newest] + sizes[since]
+        for version in older:
+            if sizes[version] > 2 * later:
+                break
+            since, later = version, later + sizes[version]
+        return since
+
+    def _skipping(self, hashes: list[int], live: dict[int, list[str]]) -> Column | None:
+        """A filter that every row of the given hashes passes, unless it could skip nothing."""
+        # Folders of earlier releases have no hashes.
+        if not all(_HASHED in name for names in live.values() for name in names):
+            return None
+        if len(hashes) <= _MAX_PAGE_KEYS:
+            return F.expr(_any_of(hashes))
+        n_row_groups = sum(self._stored_bytes(live).values()) / _ROW_GROUP_BYTES
+        if len(hashes) <= min(_MAX_ROW_GROUP_KEYS, n_row_groups):
+            return F.expr(f"_hash IN ({', '.join(map(str, hashes))})")
+        return None
+
     def _merge(
-        self, n_buckets: int, live: dict[int, list[str]], keys: DataFrame | None = None
+        self,
+        n_buckets: int,
+        live: dict[int, list[str]],
+        keys: DataFrame | None = None,
+        skipping: Column | None = None,
     ) -> DataFrame:
+        """The last version of every key, which may be a row that marks it as ``_cleared``."""
         parts = [f"{name}/{_BUCKET}{n_buckets}={at}" for at in live for name in live[at]]
         if not parts:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, _version string")
+            return empty_table(self.spark, f"{self.schema}, _cleared boolean")
+        reader = self.spark.read.schema(f"{self.schema}, {_HIDDEN_COLUMNS}")
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{p}" for p in parts))
+        if skipping is not None:
+            rows = rows.where(skipping)
         if keys is not None:
             rows = join_lookup(rows, keys, [self.key], "left_semi")
         if len(parts) > len(live):
-            changes = rows.where(F.col("_version").endswith(_CHANGES))
+            changes = rows.where(~F.col("_version").endswith(_SNAPSHOT))
             latest = changes.groupBy(self.key).agg(F.max("_version").alias("_latest"))
             rows = join_lookup(rows, latest, [self.key], "left")
             rows = rows.where(F.col("_version") == F.coalesce("_latest", "_version"))
+        return rows.select(*self._columns(), "_cleared")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_cleared").eqNullSafe(True)).select(*self._columns())
 
     def _bucket(self, n_buckets: int) -> Column:
@@ -175,3 +257,18 @@ class KeyedTable:
 
 def _version_number(name: str) -> int:
     return int(name.removeprefix("_version=").split("-")[0])
+
+
+def _first_version(name: str) -> int:
+    """The earliest version whose rows a folder has absorbed."""
+    if name.endswith(_CHANGES):
+        return _version_number(name)
+    return 0 if name.endswith(_SNAPSHOT) else int(name.split("-")[-1])
+
+
+def _any_of(hashes: list[int]) -> str:
+    """Parquet skips pages for equalities, not for a list. A balanced tree of them is shallow."""
+    if len(hashes) < 2:
+        return f"_hash = {hashes[0]}" if hashes else "false"
+    half = len(hashes) // 2
+    return f"({_any_of(hashes[:half])} OR {_any_of(hashes[half:])})"
