@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from chatlens.session import scratch_folder
+from chatlens.session import materialize, scratch_folder
 
 URL_SETTING = "spark.chatlens.database.url"
 CONNECTIONS_SETTING = "spark.chatlens.database.connections"
@@ -26,6 +28,12 @@ _OWN_TYPES = {
     "oracle": {"bigint": "NUMBER(19)"},
     "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"},
 }
+# Databases that rename by a statement of its own, and those that can do so atomically only in one.
+_RENAME_TABLE = ("db2", "derby")
+_RENAME_TABLES = ("mariadb", "mysql")
+
+_PART = "chatlens_part"
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,29 +71,33 @@ class Database:
         )
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create or replace a table with declared column types. Lists are stored as JSON text.
+        """Create or replace one table, as :meth:`publish` does."""
+        self.publish({table: rows})
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace tables with declared column types. Lists are stored as JSON text.
 
-        The rows are computed with the whole cluster, and only then dealt to the connections.
+        The rows are computed with the whole cluster and loaded into staging tables. Only when all
+        are complete do they take the place of the live tables, in one transaction where the
+        database allows that. Until then, and after any failure, readers see the earlier content.
         """
-        rows = rows.withColumns({one.name: F.to_json(one.name) for one in _lists(rows.schema)})
-        types = {**_STANDARD_TYPES, **_OWN_TYPES.get(self.url.split(":")[1], {})}
-        types.update(self.column_types)
-        # After this the table exists in any case, as not every database can drop one "if exists".
-        rows.limit(0).write.jdbc(self.url, table, "overwrite", self._properties())
-        with self._connect(rows.sparkSession) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(f"{quote}{name}{quote} {types[kind]}" for name, kind in rows.dtypes)
-            with closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"DROP TABLE {table}")
-                statement.executeUpdate(f"CREATE TABLE {table} ({columns})")
-        dealt = rows.repartition(self.max_connections)
-        dealt.write.jdbc(self.url, table, "append", self._properties())
+        spark, run = next(iter(tables.values())).sparkSession, uuid.uuid4().hex[:8]
+        staging = {table: f"{table}_new_{run}" for table in tables}
+        try:
+            for table, rows in tables.items():
+                self._load(staging[table], rows)
+            retired = {name: f"{name}_old_{run}" for name in tables if self._exists(spark, name)}
+            self._rename(spark, [*retired.items(), *zip(staging.values(), staging)])
+        except BaseException:
+            for name in staging.values():
+                with suppress(Py4JJavaError):
+                    self._execute(spark, f"DROP TABLE {name}")
+            raise
+        self._execute(spark, *(f"DROP TABLE {name}" for name in retired.values()))
 
     def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
         """Read a table back. Connections share it by the length of text column ``split_by``."""
-        with self._connect(spark) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        share = f"MOD(COALESCE(LENGTH({quote}{split_by}{quote}), 0), {self.max_connections})"
+        share = f"MOD(COALESCE(LENGTH({self._quoted(spark, split_by)}), 0), {self.max_connections})"
         shares = [f"{share} = {number}" for number in range(self.max_connections)]
         rows = spark.read.jdbc(self.url, table, predicates=shares, properties=self._properties())
         declared = StructType.fromDDL(schema)
@@ -93,6 +105,80 @@ class Database:
         columns = [F.col(one.name).cast(one.dataType) for one in declared]
         return rows.withColumns(lists).select(columns)
 
+    def _load(self, staging: str, rows: DataFrame) -> None:
+        """Fill a new table with exactly ``rows``, whichever tasks run twice or not to their end.
+
+        Every row carries the number of its part while it loads. A part whose count in the database
+        is off is deleted and written again.
+        """
+        spark, part = rows.sparkSession, self._quoted(rows.sparkSession, _PART)
+        as_text = {one.name: F.to_json(one.name) for one in _lists(rows.schema)}
+        rows = materialize(rows.withColumns({**as_text, _PART: F.spark_partition_id()}))
+        types = {**_STANDARD_TYPES, **_OWN_TYPES.get(self._product, {}), **self.column_types}
+        columns = (f"{self._quoted(spark, name)} {types[kind]}" for name, kind in rows.dtypes)
+        self._execute(spark, f"CREATE TABLE {staging} ({', '.join(columns)})")
+        wanted, pending = dict(rows.groupBy(_PART).count().collect()), rows
+        for _ in range(_LOAD_ATTEMPTS):
+            self._append(staging, pending)
+            loaded = self._pairs(spark, f"SELECT {part}, COUNT(*) FROM {staging} GROUP BY {part}")
+            faulty = [number for number, count in wanted.items() if loaded.get(number) != count]
+            if not faulty:
+                break
+            self._execute(spark, *(f"DELETE FROM {staging} WHERE {part} = {n}" for n in faulty))
+            pending = rows.where(F.col(_PART).isin(faulty))
+        # Without the column, a straggling copy of a task can no longer insert.
+        self._execute(spark, f"ALTER TABLE {staging} DROP COLUMN {part}")
+        if self._pairs(spark, f"SELECT 0, COUNT(*) FROM {staging}")[0] != sum(wanted.values()):
+            raise RuntimeError(f"{staging} does not hold the rows that were written to it")
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        dealt = rows.coalesce(self.max_connections)
+        dealt.write.jdbc(self.url, table, "append", self._properties())
+
+    def _rename(self, spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+        if self._product in _RENAME_TABLES:
+            statements = ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in pairs)]
+        elif self._product in _RENAME_TABLE:
+            statements = [f"RENAME TABLE {old} TO {new}" for old, new in pairs]
+        else:
+            statements = [f"ALTER TABLE {old} RENAME TO {new}" for old, new in pairs]
+        self._execute(spark, *statements)
+
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement.executeUpdate(text)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _pairs(self, spark: SparkSession, query: str) -> dict[int, int]:
+        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+            result, pairs = statement.executeQuery(query), {}
+            while result.next():
+                key = result.getLong(1)
+                pairs[key] = result.getLong(2)
+        return pairs
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1]
+
     def _properties(self) -> dict[str, str]:
         return {"batchsize": "5000", "fetchsize": "5000", **self.options}
 
