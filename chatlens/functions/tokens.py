@@ -7,12 +7,12 @@ text may be of any length. Offsets count code points from 0.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatlens.functions.arrays import piece_offsets
+from chatlens.functions.arrays import bind, neighbours, piece_offsets, positions
 from chatlens.functions.text import WHITE_SPACE, is_capitalised, starts_with_digit
 
 TOKEN = rf"(?:[\p{{L}}\p{{M}}]++|\p{{Nd}}++(?:[.,](?=\p{{Nd}}))?+)++|[^{WHITE_SPACE}]"
@@ -24,14 +24,27 @@ ABBREVIATIONS = ("Mr", "Mrs", "Ms", "Dr")
 SUFFIX_TAGS = {"ing": "VBG", "ed": "VBD", "ly": "RB", "s": "NNS"}
 
 
-def tokens(text: Column) -> Column:
+def tokens(text: Column, pattern: str = TOKEN) -> Column:
     """Runs of letters, marks and digits (``1,200.50`` is one), and every other visible sign."""
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def token_offsets(text: Column, origin: Column | int = 0) -> Column:
+def token_offsets(text: Column, origin: Column | int = 0, pattern: str = TOKEN) -> Column:
     """The start of each of the :func:`tokens`, for a text that itself starts at ``origin``."""
-    return _match_offsets(text, TOKEN, origin)
+    return _match_offsets(text, pattern, origin)
+
+
+def token_pattern(whole: Sequence[str], clitics: Sequence[str]) -> str:
+    """The pattern for :func:`tokens` that keeps some tokens ``whole`` and cuts ``clitics`` off."""
+
+    def any_of(words: Sequence[str]) -> str:
+        longest_first = sorted(words, key=lambda word: (-len(word), word))
+        inside_word = r"(?<=[\p{L}\p{M}\p{Nd}])[\p{L}\p{M}\p{Nd}]"
+        return f"(?:{'|'.join(map(re.escape, longest_first))})(?!{inside_word})"
+
+    endings = [clitic for clitic in clitics if clitic[0].isalpha()]
+    hosts = [rf"[\p{{L}}\p{{M}}]+?(?={any_of(endings)})"] if endings else []
+    return "|".join([*([any_of(whole)] if whole else []), *hosts, TOKEN])
 
 
 def sentence_spans(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -> Column:
@@ -39,20 +52,37 @@ def sentence_spans(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -
 
     A sentence ends at ``.``, ``!`` or ``?`` before white space, except after an abbreviation.
     """
-    parts = [
-        *(re.escape(f"{abbreviation}.") for abbreviation in abbreviations),
-        r"[\p{L}\p{M}\p{Nd}]++",
-        rf"{WHITE_SPACE}++(?!\z)",
-        f"[^.!?{WHITE_SPACE}]",
-        f"[.!?](?!{WHITE_SPACE})",
-    ]
-    sentence = f"(?=[^{WHITE_SPACE}])(?:{'|'.join(parts)})*+[.!?]?"
+    sentence = _sentence_pattern(abbreviations)
     return F.arrays_zip(
         F.regexp_extract_all(text, F.lit(sentence), 0).alias("sentence_text"),
         _match_offsets(text, sentence, 0).alias("char_offset"),
     )
 
 
+def joined_sentence_spans(text: Column, goes_on: Callable[[Column, Column], Column]) -> Column:
+    """As :func:`sentence_spans` without abbreviations, but a piece ``goes_on`` into the next."""
+    padded = F.regexp_extract_all(text, F.lit(f"(?:{_sentence_pattern(())}){WHITE_SPACE}*+"), 0)
+
+    def joined(own: Column) -> Column:
+        def piece(number: Column) -> Column:
+            return F.get(own["spans"], number - 1)["sentence_text"]
+
+        def sentence(bound: Column) -> Column:
+            body = F.slice(own["padded"], bound.left + 1, bound.right - bound.left - 1)
+            return F.struct(
+                F.concat(F.array_join(body, ""), piece(bound.right)).alias("sentence_text"),
+                F.get(own["spans"], bound.left)["char_offset"].alias("char_offset"),
+            )
+
+        def is_last(number: Column) -> Column:
+            return piece(number + 1).isNull() | ~goes_on(piece(number), piece(number + 1))
+
+        lasts = F.array_prepend(F.filter(positions(own["spans"]), is_last), 0)
+        return F.transform(bind(lasts, neighbours), sentence)
+
+    return bind(F.struct(sentence_spans(text, ()).alias("spans"), padded.alias("padded")), joined)
+
+
 def guess_word_class(token: Column) -> Column:
     """A Penn-style tag from the shape and ending of a token."""
     tag = (
@@ -85,6 +115,17 @@ def guess_entity_tag(previous: Column, token: Column, following: Column) -> Colu
     )
 
 
+def _sentence_pattern(abbreviations: Sequence[str]) -> str:
+    parts = [
+        *(re.escape(f"{abbreviation}.") for abbreviation in abbreviations),
+        r"[\p{L}\p{M}\p{Nd}]++",
+        rf"{WHITE_SPACE}++(?!\z)",
+        f"[^.!?{WHITE_SPACE}]",
+        f"[.!?](?!{WHITE_SPACE})",
+    ]
+    return f"(?=[^{WHITE_SPACE}])(?:{'|'.join(parts)})*+[.!?]?"
+
+
 def _match_offsets(text: Column, pattern: str, origin: Column | int) -> Column:
     """Starts of the matches of a pattern that leaves nothing but white space unmatched."""
     indent = F.length(F.regexp_extract(text, rf"\A{WHITE_SPACE}*+", 0))

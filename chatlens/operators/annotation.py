@@ -6,7 +6,7 @@ it, and are joined by shuffle otherwise, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from chatlens.operators.copies import collapse_copies, restore_copies
 from chatlens.operators.joins import broadcast_if, fits_broadcast
 from chatlens.operators.lookups import entries_of, phrase_tags
 
+# Finds the ``(sentence_text, char_offset)`` in a text.
+Spans = Callable[[Column], Column]
+
 
 def tokenize(texts: DataFrame, text: str) -> DataFrame:
     """Replace column ``text`` by a row per token: ``token_index``, ``token``, ``char_offset``."""
@@ -27,12 +30,9 @@ def tokenize(texts: DataFrame, text: str) -> DataFrame:
     return _explode_spans(texts, text, spans, "token_index")
 
 
-def split_sentences(
-    texts: DataFrame, text: str, abbreviations: Sequence[str] = rules.ABBREVIATIONS
-) -> DataFrame:
+def split_sentences(texts: DataFrame, text: str, spans: Spans = rules.sentence_spans) -> DataFrame:
     """Replace column ``text`` by rows of ``sentence_index``, ``sentence_text``, ``char_offset``."""
-    spans = rules.sentence_spans(F.col(text), abbreviations)
-    return _explode_spans(texts, text, spans, "sentence_index")
+    return _explode_spans(texts, text, spans(F.col(text)), "sentence_index")
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
@@ -71,7 +71,20 @@ def tag_entities(texts: DataFrame, text: str, gazetteer: DataFrame) -> DataFrame
     )
 
 
-def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def tag_token_lists(sentences: DataFrame, gazetteer: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``: the entity tags of ``tokens`` that were cut elsewhere."""
+    key = F.sha2(F.to_json("tokens"), 224)
+    tags = (
+        _entity_claims(sentences.select(key.alias("_key"), "tokens").distinct(), gazetteer)
+        .groupBy("_key")
+        .agg(_winning_claims("ner_tag")["ner_tag"].alias(name))
+    )
+    return sentences.withColumn("_key", key).join(tags, "_key", "left").drop("_key")
+
+
+def annotate_sentences(
+    turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame, spans: Spans = rules.sentence_spans
+) -> DataFrame:
     """The sentences table for ``doc_id`` and ``chat``, followed by any further columns.
 
     With lookups of ordinary size nothing is shuffled. The two dependency columns are null;
@@ -79,7 +92,7 @@ def annotate_sentences(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFram
     """
     carried = [column for column in turns.columns if column not in ("doc_id", "chat")]
     travels = fits_broadcast(lexicon) and fits_broadcast(gazetteer)
-    return (_tag_in_place if travels else _tag_by_joins)(turns, lexicon, gazetteer).select(
+    return (_tag_in_place if travels else _tag_by_joins)(turns, lexicon, gazetteer, spans).select(
         "doc_id",
         "sentence_index",
         "sentence_text",
@@ -103,11 +116,14 @@ def sentence_totals() -> list[Column]:
     ]
 
 
-def _tokenized_sentences(turns: DataFrame) -> DataFrame:
-    return split_sentences(turns, "chat").withColumn("tokens", rules.tokens(F.col("sentence_text")))
+def _tokenized_sentences(turns: DataFrame, spans: Spans) -> DataFrame:
+    sentences = split_sentences(turns, "chat", spans)
+    return sentences.withColumn("tokens", rules.tokens(F.col("sentence_text")))
 
 
-def _tag_in_place(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _tag_in_place(
+    turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame, spans: Spans
+) -> DataFrame:
     """Look up whole lists of tokens, and apply the rules where the lookups know nothing."""
     tokens, lowered = F.col("tokens"), F.transform("tokens", F.lower)
     phrases = (
@@ -122,7 +138,7 @@ def _tag_in_place(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) ->
     def entity_tag(tag: Column, at: Column) -> Column:
         return F.coalesce(tag, rules.guess_entity_tag(*(F.get(tokens, at + n) for n in (-1, 0, 1))))
 
-    looked_up = _tokenized_sentences(turns).select(
+    looked_up = _tokenized_sentences(turns, spans).select(
         "*",
         entries_of(lowered, lexicon_entries(lexicon)).alias("_entries"),
         phrase_tags(lowered, phrases).alias("_phrases"),
@@ -135,9 +151,11 @@ def _tag_in_place(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) ->
     )
 
 
-def _tag_by_joins(turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _tag_by_joins(
+    turns: DataFrame, lexicon: DataFrame, gazetteer: DataFrame, spans: Spans
+) -> DataFrame:
     """Join a row per token to lookups of any size, and gather the sentences again."""
-    sentences = _tokenized_sentences(collapse_copies(turns))
+    sentences = _tokenized_sentences(collapse_copies(turns), spans)
     whole = F.struct(*sentences.columns).alias("sentence")
     packed = sentences.select("row_key", "sentence_index", "tokens", whole)
     claims = tag_words(_entity_claims(packed, gazetteer, sent_once="sentence"), lexicon)
