@@ -54,6 +54,12 @@ def training_dir(sample_root):
     return OTHER_TABLES or str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_root):
+    """Sample tables that are large enough to tell good models apart."""
+    return str(sample_root / "sf0.1")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
