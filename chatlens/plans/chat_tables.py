@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.functions.chat import transcript_id
-from chatlens.models.dependencies import DependencyModel
-from chatlens.operators.annotation import annotate_sentences, sentence_totals
+from chatlens.operators.annotation import sentence_totals
 from chatlens.operators.joins import join_lookup
-from chatlens.operators.turns import annotatable_turns, distinct_agents, split_turns
+from chatlens.operators.turns import distinct_agents, split_turns
+from chatlens.plans.annotators import AnnotatorFiles
 from chatlens.session import spread
 from chatlens.sources import folders
-from chatlens.sources.documents import read_gazetteer, read_lexicon
-from chatlens.sources.lines import read_lines, store_judged
+from chatlens.sources.deliveries import Delivery
+from chatlens.sources.lines import store_judged
 from chatlens.sources.tables import read_table, save_table
-from chatlens.sources.transcripts import judge_archives, judge_plain_files
+from chatlens.sources.transcripts import judge_delivery
 
 SCHEMAS = {
     "transcripts": schemas.TRANSCRIPTS,
@@ -37,14 +37,12 @@ class ChatTables:
 
     A table is current if it is finished, no older than the table it derives from, and made from
     the files that are given now. That is all the state there is, so any step may stop at any point
-    and simply be run again. With a saved parser, the sentences get their dependency columns.
+    and simply be run again.
     """
 
     spark: SparkSession
     folder: str
-    lexicon_path: str | None = None
-    gazetteer_path: str | None = None
-    parser_path: str | None = None
+    annotator: AnnotatorFiles = field(default_factory=AnnotatorFiles)
 
     def read(self, table: str) -> DataFrame:
         """A stored table, or the ``quarantine`` of the last load."""
@@ -61,12 +59,12 @@ class ChatTables:
 
     def load(self, input_folder: str, only_if_changed: bool = False) -> None:
         """Replace the transcripts by those in the plain and archived files of a folder."""
-        files = folders.fingerprint(self.spark, input_folder)
+        delivery = Delivery.at(self.spark, input_folder)
+        files = delivery.fingerprint()
         if only_if_changed and self._is_made_from("transcripts", files):
             return
-        plain = judge_plain_files(read_lines(self.spark, input_folder))
-        judged = plain.unionByName(judge_archives(self.spark, input_folder))
-        store_judged(judged, input_folder, self._path("transcripts"), self._path("quarantine"))
+        paths = self._path("transcripts"), self._path("quarantine")
+        store_judged(judge_delivery(delivery), delivery.unread(), *paths)
         folders.record_inputs(self.spark, self._path("transcripts"), files)
 
     def build(self, table: str) -> None:
@@ -122,18 +120,10 @@ class ChatTables:
             folders.record_inputs(self.spark, self._path(table), lookups)
 
     def _annotate(self, turns: DataFrame) -> DataFrame:
-        sentences = annotate_sentences(
-            annotatable_turns(spread(turns)),
-            read_lexicon(self.spark, self.lexicon_path),
-            read_gazetteer(self.spark, self.gazetteer_path),
-        )
-        if self.parser_path:
-            return DependencyModel.load(self.spark, self.parser_path).parse(sentences)
-        return sentences
+        return self.annotator.annotate(spread(turns))
 
     def _lookups(self) -> str:
-        paths = self.lexicon_path, self.gazetteer_path, self.parser_path
-        return folders.fingerprint(self.spark, *paths)
+        return self.annotator.fingerprint(self.spark)
 
     def _is_made_from(self, table: str, files: str) -> bool:
         finished = self._finished_at(table) is not None
@@ -155,16 +145,20 @@ def build_chat_tables(
     gazetteer_path: str | None = None,
     reload: bool = False,
     parser_path: str | None = None,
+    boundaries_path: str | None = None,
+    annotator_path: str | None = None,
 ) -> ChatTables:
     """Build one table, or all four, from a folder of plain and archived transcript files.
 
     Tables that are current are kept, and missing inputs are built first. The files are read again
     if any was added, changed or removed, or on ``reload``; that makes every derived table out of
-    date. Another lexicon, gazetteer or parser makes the sentences out of date.
+    date. Sentences are annotated by a saved, trained annotator, or else by rules with any lexicon,
+    gazetteer, parser and learned sentence boundaries. A change in these makes them out of date.
     """
     if table is not None and table not in TABLES:
         raise ValueError(f"unknown table {table!r}; choose one of {', '.join(TABLES)}")
-    tables = ChatTables(spark, output_folder, lexicon_path, gazetteer_path, parser_path)
+    paths = lexicon_path, gazetteer_path, parser_path, boundaries_path, annotator_path
+    tables = ChatTables(spark, output_folder, AnnotatorFiles(*paths))
     tables.load(input_folder, only_if_changed=not reload)
     for name in [table] if table else TABLES:
         tables.build(name)

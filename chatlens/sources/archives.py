@@ -1,4 +1,8 @@
-"""Files that arrive packed, each alone in a gzipped tar that is named after it."""
+"""Files that arrive packed, each alone in a gzipped tar that is named after it.
+
+An archive is read as a stream, twice: once to check all of it and find its member, and once to
+pass that member on a few megabytes at a time. So it may be of any size.
+"""
 
 from __future__ import annotations
 
@@ -8,86 +12,80 @@ import posixpath
 import tarfile
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.sources.folders import listing
-from chatlens.sources.lines import decode_lines, file_name_below
+from chatlens.sources.deliveries import Delivery, open_content
+from chatlens.sources.lines import decode_lines
 
 ARCHIVE_SUFFIX = ".tar.gz"
 UNREADABLE_ARCHIVE = "unreadable_archive"
 MISSING_MEMBER = "missing_member"
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 4 * 2**20
 _UNPACKED = "file_name string, raw_line binary, fault string"
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_name`` and ``archive_bytes`` of the archives whose plain file is absent.
+def displaced_archives(files: DataFrame) -> DataFrame:
+    """Of a table of ``file_name``, the archives whose plain file is in it too."""
+    names = files.select("file_name")
+    return names.intersect(names.select(F.concat("file_name", F.lit(ARCHIVE_SUFFIX))))
 
-    Plain files are only listed, not read. Spark holds each archive in memory, up to 2 GB, so the
-    work is shared out by the number of archives.
-    """
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    name, is_archive = F.col("archive_name"), F.col("archive_name").endswith(ARCHIVE_SUFFIX)
-    listed = listing(scan).select(file_name_below(spark, folder, "uri").alias("archive_name"))
-    files = scan.select(file_name_below(spark, folder), "content")
-    scanned = files.toDF("archive_name", "archive_bytes").where(is_archive)
-    # The scan passes over empty files, which must be reported like any other broken archive.
-    empty = listed.where(is_archive).subtract(scanned.select(name))
-    archives = scanned.unionByName(empty.withColumn("archive_bytes", F.lit(b"")))
-    shadowed = listed.select(F.concat(name, F.lit(ARCHIVE_SUFFIX)).alias("archive_name"))
-    return archives.join(shadowed.intersect(listed), "archive_name", "left_anti")
-
-
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """The lines in each archive, under its name as ``file_name``.
-
-    A broken archive gives no lines at all, only one row that names its ``fault``.
+
+def archived_lines(delivery: Delivery) -> DataFrame:
+    """The lines in every archive whose plain file is absent, under the archive's ``file_name``.
+
+    Plain files are only listed, not read. A broken archive gives no lines at all, only one row that
+    names its ``fault``. A file system that fails is no fault of the archive, and fails the task.
     """
-    packed = archives.select("archive_name", "archive_bytes")
+    displaced = displaced_archives(delivery.names())
+    packed = delivery.contents(ARCHIVE_SUFFIX).join(displaced, "file_name", "left_anti")
     return decode_lines(packed.mapInArrow(_unpack_batches, _UNPACKED))
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(batch["archive_name"].to_pylist(), batch["archive_bytes"]):
-            for lines, fault in _unpack(name, content.as_py()):
-                yield pa.record_batch(
-                    {
-                        "file_name": pa.array([name] * len(lines), pa.string()),
-                        "raw_line": pa.array(lines, pa.binary()),
-                        "fault": pa.array([fault] * len(lines), pa.string()),
-                    }
-                )
-
-
-def _unpack(name: str, content: bytes) -> Iterator[tuple[list[bytes | None], str | None]]:
-    """Check the whole archive, then stream its member, so that memory use stays flat."""
+        for name, path, content in zip(*batch.columns):
+            source = open_content(path.as_py(), content.as_py())
+            with io.BufferedReader(source, _CHUNK_BYTES) as file:
+                for lines, fault in _unpack(name.as_py(), file):
+                    yield pa.record_batch(
+                        {
+                            "file_name": pa.repeat(name, len(lines)),
+                            "raw_line": pa.array(lines, pa.binary()),
+                            "fault": pa.array([fault] * len(lines), pa.string()),
+                        }
+                    )
+
+
+def _unpack(name: str, file: BinaryIO) -> Iterator[tuple[list[bytes | None], str | None]]:
     try:
-        member = _find_member(posixpath.basename(name).removesuffix(ARCHIVE_SUFFIX), content)
-    except (tarfile.TarError, zlib.error, EOFError, OSError):
+        member = _find_member(posixpath.basename(name).removesuffix(ARCHIVE_SUFFIX), file)
+    except (tarfile.TarError, zlib.error, gzip.BadGzipFile, EOFError):
         yield [None], UNREADABLE_ARCHIVE
         return
     if member is None:
         yield [None], MISSING_MEMBER
         return
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as archive:
+    file.seek(0)
+    with tarfile.open(fileobj=file, mode="r:gz") as archive:
         stream = archive.extractfile(member)
         while lines := stream.readlines(_CHUNK_BYTES):
             yield [line.removesuffix(b"\r\n").removesuffix(b"\n") for line in lines], None
 
 
-def _find_member(wanted: str, content: bytes) -> tarfile.TarInfo | None:
+def _find_member(wanted: str, file: BinaryIO) -> tarfile.TarInfo | None:
     """The last regular member of that name. Raises if the archive is damaged anywhere."""
     found = None
-    with gzip.open(io.BytesIO(content)) as stream:
+    with gzip.open(file) as stream:
         with tarfile.open(fileobj=stream, mode="r:") as archive:
-            for member in archive:
+            while member := archive.next():
                 if member.isreg() and member.name.removeprefix("./") == wanted:
                     found = member
+                archive.members.clear()
             closing_block_end = archive.offset + tarfile.BLOCKSIZE
         # Seeking to the end makes gzip verify its checksum.
         if stream.seek(0, io.SEEK_END) < closing_block_end:

@@ -117,14 +117,18 @@ def keep_judged(judged: DataFrame) -> DataFrame:
 
 
 def store_judged(
-    judged: DataFrame, folder: str, table_path: str, quarantine_path: str, *leading: str | Column
+    judged: DataFrame,
+    unread: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    *leading: str | Column,
 ) -> DataFrame:
-    """Write what ``folder`` gave to a table and its quarantine, and return the stored rows.
+    """Write a table, and its quarantine with the ``unread`` files; return the stored rows.
 
     The table comes last, so once it is finished its quarantine is too. Scanning plain files twice
     moves less data than keeping a copy of them between the two writes.
     """
-    save_table(rejected(judged).union(hidden_files(judged.sparkSession, folder)), quarantine_path)
+    save_table(rejected(judged).union(unread), quarantine_path)
     return save_table(accepted(judged, *leading), table_path)
 
 

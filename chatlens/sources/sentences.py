@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import schemas
-from chatlens.sources.lines import judge_lines, keep_judged, read_lines, store_judged
+from chatlens.sources.lines import hidden_files, judge_lines, keep_judged, read_lines, store_judged
 
 
 def judge_sentence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,4 +18,4 @@ def load_sentences(
 ) -> DataFrame:
     """Load a delivery into a table, set bad lines aside, and return the table."""
     judged = keep_judged(judge_sentence_files(spark, folder))
-    return store_judged(judged, folder, table_path, quarantine_path)
+    return store_judged(judged, hidden_files(spark, folder), table_path, quarantine_path)

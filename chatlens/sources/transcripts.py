@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens import schemas
-from chatlens.sources.archives import ARCHIVE_SUFFIX, read_archives, unpack_archives
+from chatlens.sources.archives import ARCHIVE_SUFFIX, archived_lines
+from chatlens.sources.deliveries import Delivery
 from chatlens.sources.lines import (
     BAD_FIELDS,
     BLANK,
+    hidden_files,
     judge_lines,
     keep_judged,
     read_lines,
@@ -42,29 +44,35 @@ def judge_plain_files(lines: DataFrame) -> DataFrame:
     return judge_transcript_lines(lines.where(~F.col("file_name").endswith(ARCHIVE_SUFFIX)))
 
 
-def judge_archives(spark: SparkSession, folder: str) -> DataFrame:
+def judge_archives(delivery: Delivery) -> DataFrame:
     """The judged lines of the archives without a plain file, and one reject per broken archive.
 
     Unpacking is the costly part, so the outcome is stored for the two writes that follow.
     """
-    judged = judge_transcript_lines(unpack_archives(read_archives(spark, folder)))
+    judged = judge_transcript_lines(archived_lines(delivery))
     return keep_judged(judged.withColumn("reason", F.coalesce("fault", "reason")))
 
 
+def judge_delivery(delivery: Delivery) -> DataFrame:
+    """The judged lines of plain and archived files together."""
+    return judge_plain_files(delivery.lines()).unionByName(judge_archives(delivery))
+
+
 def load_transcripts(
     spark: SparkSession, folder: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Load the plain files of a folder into a table, set bad lines aside, and return the table."""
     judged = judge_plain_files(read_lines(spark, folder))
-    return store_judged(judged, folder, table_path, quarantine_path)
+    return store_judged(judged, hidden_files(spark, folder), table_path, quarantine_path)
 
 
 def load_transcript_archives(
     spark: SparkSession, folder: str, table_path: str, quarantine_path: str
 ) -> DataFrame:
     """Like :func:`load_transcripts` for archives. Every row starts with its ``archive_name``."""
-    origin = F.col("file_name").alias("archive_name")
-    return store_judged(judge_archives(spark, folder), folder, table_path, quarantine_path, origin)
+    delivery, origin = Delivery.at(spark, folder), F.col("file_name").alias("archive_name")
+    judged = judge_archives(delivery)
+    return store_judged(judged, delivery.unread(), table_path, quarantine_path, origin)
 
 
 def audit_transcript_lines(lines: DataFrame) -> DataFrame:
