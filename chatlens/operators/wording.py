@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from chatlens.functions import chat, text
 from chatlens.functions.arrays import neighbours
 from chatlens.functions.dates import utc_week
 from chatlens.operators import terms
+from chatlens.operators.heavy_hitters import HeavyHitters
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.ordering import top_per_group
 from chatlens.operators.stop_list import StopList
@@ -124,13 +127,11 @@ def frequent_terms(
 ) -> DataFrame:
     """Words that make up at least ``min_share`` of all words, with their counts and the total.
 
-    The counts are exact. Tasks add up their own words before the shuffle, which takes one pass
-    over the text; finding candidates with a sketch and then counting them would take two.
+    The total is exact. A count is too low by at most a twentieth of that share of the total, and a
+    word that misses the share by less than that may be listed too.
     """
-    uses = _word_uses(transcripts, stop_words, _spoken_words())
-    counts = materialize(uses.groupBy("word").agg(F.count("*").alias("est_count")))
-    totalled = counts.withColumn("total_words", _total(counts, "est_count"))
-    return totalled.where(F.col("est_count") / F.col("total_words") >= min_share)
+    summary = HeavyHitters.of(chat_terms(transcripts, stop_words), math.ceil(20 / min_share))
+    return summary.frequent(min_share)
 
 
 def vocabulary_growth(

@@ -1,7 +1,14 @@
 """Sketches must stay within their stated error."""
 
+from collections import Counter
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from chatlens.operators import heavy_hitters
+from chatlens.operators.heavy_hitters import HeavyHitters
 from chatlens.queries import chats, terms
 from tests import brute_force
 from tests.support import grouped, rows_of, table
@@ -43,3 +50,42 @@ def test_vocabulary_growth(spark, training_dir):
         for estimate, counted in ((row.est_distinct, this_week), (row.est_distinct_so_far, so_far)):
             exact = len({word for *_, word in counted})
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
+
+
+def assert_frequent(rows, counts):
+    """Every word with a thousandth of all uses is there, and none with under half of that."""
+    total = counts.total()
+    assert {word for word in counts if 1_000 * counts[word] >= total} <= {row.word for row in rows}
+    for word, estimate, reported_total in rows:
+        assert reported_total == total <= 2_000 * counts[word]
+        assert 0 <= counts[word] - estimate <= total / 2_000
+
+
+def test_frequent_terms(spark, training_dir):
+    annotator, rows = brute_force.Annotator(training_dir), table(training_dir, "transcripts")
+    counts = Counter(word for row in rows for word in annotator.chat_words(row.chat))
+    assert_frequent(rows_of(terms.approx_frequent_terms(spark, training_dir)), counts)
+
+
+def test_summaries_of_a_large_vocabulary_merge_within_their_error(spark, tmp_path):
+    draws = np.random.default_rng(0).zipf(1.1, size=(2, 3_000, 100)).astype(str)
+    days = [spark.createDataFrame(pa.table({"terms": day.tolist()})) for day in draws]
+    days = [day.repartition(5) for day in days]
+    HeavyHitters.of(days[0], 2_000).save(f"{tmp_path}/monday")
+    both = HeavyHitters.load(spark, f"{tmp_path}/monday").merge(HeavyHitters.of(days[1], 2_000))
+    counts = Counter(draws.ravel().tolist())
+    assert both.counters.count() <= 2_001 < len(counts) / 50
+    assert_frequent(rows_of(both.frequent(0.001)), counts)
+    assert HeavyHitters.of(days[0].limit(0)).frequent(0.001).collect() == []
+    with pytest.raises(ValueError, match="can miss"):
+        both.frequent(0.0001)
+
+
+@pytest.mark.parametrize("n_words", [1_000, 1_200_000])
+def test_a_task_sends_no_more_for_a_larger_vocabulary(n_words):
+    places = np.arange(1_200_000)
+    words = pa.array(places % n_words * (places % 2)).cast(pa.string())
+    lists = pa.table({"terms": pa.ListArray.from_arrays(np.arange(0, 1_200_001, 100), words)})
+    sent = pa.Table.from_batches(heavy_hitters._summarise(50, lists.to_batches(1_000)))
+    counts = dict(zip(*sent.to_pydict().values()))
+    assert len(sent) <= 51 and sum(counts.values()) == len(words) and counts["0"] > 570_000
