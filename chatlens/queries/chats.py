@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import activity, messages, turns
 from chatlens.operators.annotation import annotate_sentences
-from chatlens.plans import publishing
+from chatlens.plans import faq_gaps, publishing
 from chatlens.plans.revisions import RevisedTranscripts
 from chatlens.queries import inputs
 from chatlens.session import materialize, scratch_folder
 from chatlens.sources.database import Database
+from chatlens.sources.documents import faq_documents
 from chatlens.sources.lines import write_lines
 from chatlens.sources.tables import input_table, save_table
 
@@ -68,6 +69,17 @@ def question_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
+def find_faq_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather what customers ask into distinct questions, and draft FAQs for the uncovered ones."""
+    return faq_gaps.find_faq_gaps(
+        input_table(spark, data_dir, "transcripts"),
+        faq_documents(input_table(spark, data_dir, "faq_lines")),
+        inputs.stop_words(spark, data_dir),
+        inputs.lexicon(spark, data_dir),
+        scratch_folder(spark, "faqs"),
+    )
+
+
 def agent_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each agent by chats, their typical length and how many ended unanswered."""
     return activity.agent_workload(input_table(spark, data_dir, "transcripts"))

@@ -1,7 +1,9 @@
 """What the whole jobs should produce from a folder of tables, worked out in plain Python."""
 
+import re
 from collections import Counter
 from datetime import timedelta
+from itertools import pairwise
 
 from tests import brute_force
 from tests.support import grouped, table
@@ -21,6 +23,50 @@ def chat_table_summary(data_dir):
     return expected
 
 
+def sync_report(data_dir, earlier, present):
+    """``earlier`` and ``present`` map file names to bytes; the latter are those of ``data_dir``."""
+    annotator = brute_force.Annotator(data_dir)
+    judged = brute_force.judged_transcripts(data_dir)
+    by_file = grouped(judged + brute_force.judged_transcripts(data_dir, True), lambda one: one[0])
+    for name in earlier | present:
+        outcome = "changed" if earlier.get(name) != present.get(name) else "unchanged"
+        outcome = "added" if name not in earlier else outcome if name in present else "removed"
+        rows = brute_force.loaded(by_file[name])
+        sentences = [one for row in rows for one in annotator.annotate(row[0], row[-1])]
+        n_turns = sum(len(brute_force.turns(row[-1])) for row in rows)
+        yield name, outcome, len(rows), n_turns, *brute_force.sentence_totals(sentences)[:2]
+
+
+def current_chats(data_dir):
+    def precedence(row):
+        fields = row.chat, row.chat_date, row.department, row.agent
+        return row.batch_no, len(row.chat or ""), *((x is not None, x or "") for x in fields)
+
+    versions = grouped(table(data_dir, "transcripts"), lambda row: row.id)
+    return [max(rows, key=precedence) for key, rows in versions.items() if key is not None]
+
+
+def faq_coverage(data_dir):
+    lemmas, asks = brute_force.Annotator(data_dir).content_lemmas, []
+    for chat in current_chats(data_dir):
+        for asked, replied in pairwise(brute_force.turns(chat.chat)):
+            question, answer = (re.sub("[\t\n\r]", " ", turn[2]) for turn in (asked, replied))
+            if (asked[0], replied[0]) == ("User", "Agent") and answer:
+                texts = [text for text, _ in brute_force.sentences(question) if text[-1] == "?"]
+                asks += [(frozenset(lemmas(text)), chat.id, text, answer) for text in texts]
+    listed = table(data_dir, "faq_lines")
+    lines = [(row.line_id, row.line_text.rstrip("\t").split("\t")) for row in listed]
+    faqs = [(line_id, set(lemmas(fields[1]))) for line_id, fields in lines if len(fields) == 3]
+    for terms, rows in grouped(asks, lambda ask: ask[0]).items():
+        _, ids, texts, answers = zip(*rows)
+        question = min(set(texts), key=lambda text: (-texts.count(text), text))
+        answer = min(answers, key=lambda text: (-len(terms & set(lemmas(text))), text))
+        covering = [line_id for line_id, own in faqs if terms <= own]
+        if len(terms) >= 2:
+            coverage = len(covering), min(covering, default=None)
+            yield " ".join(sorted(terms)), len(rows), len(set(ids)), question, answer, *coverage
+
+
 def backlog_progress(data_dir):
     annotator, expected = brute_force.Annotator(data_dir), []
     for batch, chats in grouped(table(data_dir, "transcripts"), lambda row: row.batch_no).items():
