@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.models import topics
+from chatlens.models.sharded_topics import ShardedTopics
 from chatlens.models.topics import TopicModel
 from chatlens.operators.terms import content_words
 from chatlens.session import materialize
@@ -40,8 +41,7 @@ def run_topic_job(
         raise ValueError("need at least two topics, one iteration and one term")
     if model_path and folders.exists(spark, f"{model_path}/lda"):
         raise FileExistsError(f"{model_path} already holds a topic model")
-    texts = adhoc_documents(read_lines(spark, input_path), strict=True).select("id", "text")
-    documents = materialize(content_words(texts, read_stop_words(spark, stop_words_path)))
+    documents = _documents(spark, input_path, stop_words_path)
     model = TopicModel.fit(
         documents, n_topics, vocabulary_size, iterations, seed, max_iter, n_partitions
     )
@@ -56,3 +56,33 @@ def run_topic_job(
         fields.insert(1, counts.alias("counts"))
     reports.append_csv(model.mixtures(documents).select(*fields), f"{output_folder}/documents")
     return top_terms
+
+
+def run_full_topic_job(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    stop_words_path: str | None = None,
+    model_path: str | None = None,
+    n_topics: int = 10,
+    n_passes: int = 6,
+    seed: int = topics.SEED,
+) -> DataFrame:
+    """The topic job without a limit on the vocabulary, whose model stays on the cluster.
+
+    It appends the same ``topics/`` and ``documents/``, and replaces any model at ``model_path``.
+    """
+    documents = _documents(spark, input_path, stop_words_path)
+    model = ShardedTopics.fit(documents, n_topics, n_passes, seed=seed)
+    if model_path:
+        model.save(model_path)
+    top_terms = materialize(model.top_terms())
+    mixtures = model.mixtures(documents).withColumn("mixture", reports.joined(F.col("mixture")))
+    reports.append_csv(reports.format_topics(top_terms), f"{output_folder}/topics")
+    reports.append_csv(mixtures, f"{output_folder}/documents")
+    return top_terms
+
+
+def _documents(spark: SparkSession, input_path: str, stop_words_path: str | None) -> DataFrame:
+    texts = adhoc_documents(read_lines(spark, input_path), strict=True).select("id", "text")
+    return materialize(content_words(texts, read_stop_words(spark, stop_words_path)))

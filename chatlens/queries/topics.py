@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.chat import USER
 from chatlens.functions.dates import utc_week
 from chatlens.models import topics
+from chatlens.models.sharded_topics import ShardedTopics
 from chatlens.models.topics import TopicModel
 from chatlens.operators.wording import chat_terms
 from chatlens.queries import inputs
@@ -38,3 +39,8 @@ def department_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     model = TopicModel.fit(chats, n_topics=10, iterations=30)
     shares = topics.topic_shares(model, chats.dropna(subset=["week_start"]))
     return shares.withColumnRenamed("n_documents", "n_chats")
+
+
+def full_vocabulary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ten topics over all words of the case notes, and list the leading terms of each."""
+    return ShardedTopics.fit(materialize(inputs.note_words(spark, data_dir))).top_terms()
