@@ -5,13 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlens.models.annotator import train_annotator
 from chatlens.models.dependencies import train_parser
+from chatlens.plans.annotators import AnnotatorFiles, learn_boundaries
 from chatlens.plans.chat_tables import TABLES, build_chat_tables
 from chatlens.plans.concept_job import LAYOUTS, run_concept_job
-from chatlens.plans.topic_job import run_topic_job
+from chatlens.plans.folder_sync import sync_chat_folder
+from chatlens.plans.topic_job import run_full_topic_job, run_topic_job
 from chatlens.queries import annotation, chats, concepts, files, knowledge, learning, terms, topics
 from chatlens.session import build_session
 from chatlens.sources.documents import read_lexicon, read_stop_words
@@ -105,16 +109,13 @@ def _argument_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option.replace('_', '-')}", help=hint, **reading)
         return added
 
-    command(
-        "build",
-        build_chat_tables,
-        "input_folder",
-        "output_folder",
-        lexicon_path=str,
-        gazetteer_path=str,
-        parser_path=str,
-        reload=bool,
-    ).add_argument("--table", choices=TABLES)
+    folders = "input_folder", "output_folder"
+    models = dict.fromkeys((field.name for field in fields(AnnotatorFiles)), str)
+    build = command("build", build_chat_tables, *folders, **models, reload=bool)
+    build.add_argument("--table", choices=TABLES)
+    command("sync", sync_chat_folder, *folders, **models, rehash=bool)
+    command("train-annotator", train_annotator, "sentences_path", "annotator_path")
+    command("learn-boundaries", learn_boundaries, "turns_path", "boundaries_path")
     command("train-parser", train_parser, "sentences_path", "parser_path")
     command("load-sentences", load_sentences, "folder", "table_path", "quarantine_path")
     command(
@@ -147,6 +148,17 @@ def _argument_parser() -> argparse.ArgumentParser:
         max_iter=int,
         n_partitions=int,
     )
+    command(
+        "full-topics",
+        run_full_topic_job,
+        "input_path",
+        "output_folder",
+        stop_words_path=str,
+        model_path=str,
+        n_topics=int,
+        n_passes=int,
+        seed=int,
+    )
     stream = command(
         "stream", run_stream, interval=str, stop_words_path=str, lexicon_path=str, model_path=str
     )

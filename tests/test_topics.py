@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chatlens import cli
+from chatlens.models.sharded_topics import ShardedTopics
 from chatlens.models.topic_updates import TopicCounts
 from chatlens.models.topics import TopicModel, sampling_rate
 from chatlens.queries import topics
 from tests import brute_force
-from tests.support import grouped, rows_of, table
+from tests.support import assert_same_rows, grouped, rows_of, table, write_files, write_stop_words
 
 
 def planted(spark, *themes, n=200):
@@ -138,3 +140,48 @@ def test_topic_shares_by_department_and_week(spark, training_dir):
     assert len(labels) == 10 and all(len(kept & set(label.split("|"))) == 10 for label in labels)
     leaders = {max(rows, key=lambda row: row.mean_share).topic for rows in groups.values()}
     assert len(leaders) >= 5
+
+
+def test_sharded_topics_are_recovered_over_a_vocabulary_that_is_never_collected(spark, monkeypatch):
+    draw, themes = np.random.default_rng(5), ["roof", "card", "pets", "trip"]
+    ranks = np.exp(draw.uniform(0, np.log(20_000), size=(2_000, 60))).astype(int)
+    terms = [[f"{themes[at % 4]}{rank}" for rank in row] for at, row in enumerate(ranks)]
+    documents = spark.createDataFrame(pa.table({"id": range(2_001), "terms": [*terms, []]}))
+    fetched, frame = [], type(documents)
+    with monkeypatch.context() as patch:
+        collect = frame.collect
+        patch.setattr(frame, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+        patch.setattr(frame, "toArrow", None)
+        model = ShardedTopics.fit(documents, 4, n_passes=2, starting_uses=20_000)
+    assert max(map(len, fetched)) == 1
+
+    rows = rows_of(model.table)
+    assert len(rows) == len({term for row in terms for term in row}) > 20_000
+    homes = Counter((row.term[:4], np.argmax(row.counts)) for row in rows).most_common(4)
+    topic_of = dict(pair for pair, _ in homes)
+    assert sorted(topic_of.values()) == [0, 1, 2, 3] and sum(n for _, n in homes) > 0.99 * len(rows)
+    *worded, empty = sorted(rows_of(model.mixtures(documents)))
+    assert all(row.mixture[topic_of[themes[row.id % 4]]] > 0.9 for row in worded)
+    assert empty.mixture == [0.25] * 4
+    regrouped = ShardedTopics.fit(documents.repartition(3), 4, 2, 20_000, block_weights=40_000)
+    assert_same_rows(regrouped.top_terms(), model.top_terms())
+
+
+def test_full_topic_job_counts_every_word(spark, data_dir, tmp_path):
+    folder = write_files(table(data_dir, "adhoc_lines"), tmp_path / "in")
+    stop_words = write_stop_words(data_dir, tmp_path / "stop.txt")
+    options = ["--stop-words-path", stop_words, "--model-path", f"{tmp_path}/model"]
+    cli.main(["full-topics", folder, f"{tmp_path}/out", *options])
+    model = ShardedTopics.load(spark, f"{tmp_path}/model")
+    notes, words = brute_force.note_words(data_dir)
+    counts = Counter(word for note in words for word in note)
+    assert {row.term: sum(row.counts) for row in rows_of(model.table)} == pytest.approx(counts)
+    assert spark.read.csv(f"{tmp_path}/out/documents").count() == len(notes)
+    assert_same_rows(topics.full_vocabulary_topics(spark, data_dir), model.top_terms())
+
+
+def test_sharded_topics_of_wordless_documents(spark):
+    documents = spark.sql("SELECT 1 AS id, cast(array() AS array<string>) AS terms")
+    model = ShardedTopics.fit(documents, 2, n_passes=1)
+    assert model.top_terms().collect() == []
+    assert rows_of(model.mixtures(documents)) == [(1, [0.5, 0.5])]
