@@ -20,6 +20,7 @@ from chatlens.operators.ordering import top_per_group
 from chatlens.session import materialize, task_count
 from chatlens.sources.tables import empty_table
 
+LEVELS_SETTING = "spark.chatlens.search.levels"
 MAX_EXACT_QUERIES = 1_000
 COSINE_DECIMALS = 6
 
@@ -52,16 +53,20 @@ class CellSearch:
     """Approximate search by cluster pruning (Chierichetti et al., 2007).
 
     One item in ``cell_size`` leads a cell, every item joins its closest leader, and a query is
-    compared with all items in the cells of its ``probes`` closest leaders. The work per query
-    therefore stays the same as the items grow. Up to ``max_leaders`` leaders are broadcast; when
-    there are more, the closest ones are found by this same search, one level up. A crowded cell
-    is cut into tiles of ``tile_size``, all of which are searched.
+    compared with all items in the cells of its ``probes`` closest leaders. With several ``levels``
+    the closest leaders are themselves found by this search. That is less exact, and pays from a few
+    million items on: each level divides the leaders that every row must meet by ``cell_size``.
+    The default is ``spark.chatlens.search.levels``, or else one.
+
+    The top level is always searched exactly: up to ``max_leaders`` by a broadcast, and beyond that
+    in tiles of ``tile_size``, as crowded cells are. Neither number affects the result.
     """
 
     cell_size: int = 128
     probes: int = 12
     max_leaders: int = 8_192
     tile_size: int = 4_096
+    levels: int | None = None
 
     def neighbours(self, queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
         """``n`` close items for every query, or all items if there are fewer."""
@@ -93,10 +98,17 @@ class CellSearch:
 
         def by_search(rows: DataFrame, n: int) -> DataFrame:
             rows = materialize(rows)
-            closest = self._search(rows, leaders, n, level + 1).groupBy("key")
-            return rows.join(closest.agg(F.collect_list("neighbour").alias("cells")), "key")
-
-        if len(few) > self.max_leaders:
+            if is_top:
+                sides = (side.withColumn("cells", F.array(F.lit(0))) for side in (rows, leaders))
+                closest = _best(self._compare_in_cells(*sides, n), n)
+            else:
+                closest = self._search(rows, leaders, n, level + 1)
+            cells = closest.groupBy("key").agg(F.collect_list("neighbour").alias("cells"))
+            return rows.join(cells, "key")
+
+        levels = self.levels or int(leaders.sparkSession.conf.get(LEVELS_SETTING, "1"))
+        is_top = level + 1 >= levels
+        if not is_top or len(few) > self.max_leaders:
             leaders = materialize(leaders)
             return by_search
         few = few.sort_by("key")

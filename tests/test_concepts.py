@@ -180,7 +180,7 @@ def assert_close_neighbours(found, keys, units, n):
     assert sum(near) >= 0.9 * len(near)
 
 
-@pytest.fixture(params=[{}, {"cell_size": 2}, {"cell_size": 2, "max_leaders": 12}], ids=str)
+@pytest.fixture(params=[{}, {"cell_size": 2}, {"cell_size": 2, "levels": 2}], ids=str)
 def cells(request, monkeypatch):
     """The usual cells, and ones so small that the samples are pruned on one level or on several."""
     monkeypatch.setattr(concepts, "CellSearch", partial(CellSearch, **request.param))
@@ -192,12 +192,19 @@ def test_related_documents(spark, data_dir, notes, cells):
     assert_close_neighbours(found, [notes.documents[at][0] for at in usable], units, 5)
 
 
-@pytest.mark.parametrize("max_leaders", [1000, 50], ids=["one level", "two levels"])
-def test_cell_search_with_crowded_cells_and_many_copies(spark, max_leaders):
+def test_leaders_that_cannot_travel_give_the_same_neighbours(spark):
+    _, units = brute_force.directions(np.random.default_rng(8).normal(size=(900, 30)))
+    items = keyed_vectors(spark, units)
+    searches = (CellSearch(cell_size=8, probes=4, max_leaders=n, tile_size=60) for n in (1000, 5))
+    assert_same_rows(*(search.other_neighbours(items, 3) for search in searches), 1e-5)
+
+
+@pytest.mark.parametrize("levels", [1, 2])
+def test_cell_search_with_crowded_cells_and_many_copies(spark, levels):
     random = np.random.default_rng(7)
     points = random.normal(size=(30, 12)).repeat(100, axis=0) + random.normal(size=(3000, 12)) / 3
     _, units = brute_force.directions(np.vstack([points, np.tile(points[0], (1500, 1))]))
-    search = CellSearch(cell_size=16, probes=6, max_leaders=max_leaders, tile_size=40)
+    search = CellSearch(cell_size=16, probes=6, levels=levels, tile_size=40)
     found = search.other_neighbours(keyed_vectors(spark, units), 3)
     found = rows_of(found.select("key", "rank", "neighbour", "cosine"))
     assert_close_neighbours(found, range(len(units)), units, 3)
