@@ -60,7 +60,9 @@ def build_knowledge_base(
     mentions = store(canonical(found.withColumn("entity", F.col("mention")), "entity"), "mentions")
     stated = materialize(canonical(statements(sentences, gazetteer), "subject", "object"))
     stated = stated.where(F.col("subject") != F.col("object"))
-    facts = store(weigh_statements(stated, canonical(known_facts, "subject", "object")), "facts")
+    labels = canonical(known_facts.withColumn("relation", F.lower("relation")), "subject", "object")
+    labels = labels.where((F.col("subject") != "") & (F.col("object") != ""))
+    facts = store(weigh_statements(stated, labels), "facts")
     store(stated.where(~F.col("denied")).select(*FACT, *SENTENCE_KEY).distinct(), "evidence")
     return store(_entities(mentions, spellings, facts, current), "entities")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlens.models.facts import infer_facts
 from chatlens.operators import entities, relations
@@ -11,6 +12,9 @@ from chatlens.queries import inputs
 from chatlens.session import scratch_folder, spread
 from chatlens.sources.tables import input_table
 
+# Known facts about subjects that sort before this are held out, to measure the inferred ones by.
+FIRST_TRAINING_SUBJECT = "m"
+
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the entity mentions of the imported sentences as spans."""
@@ -60,11 +64,12 @@ def infer_relation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the entities and facts of all chats, and list each entity with its likeliest fact."""
+    known_facts = input_table(spark, data_dir, "known_facts")
     return knowledge_base.build_knowledge_base(
         input_table(spark, data_dir, "transcripts"),
         spread(inputs.parsed_sentences(spark, data_dir)),
         inputs.lexicon(spark, data_dir),
         inputs.gazetteer(spark, data_dir),
-        input_table(spark, data_dir, "known_facts"),
+        known_facts.where(F.lower("subject") >= FIRST_TRAINING_SUBJECT),
         scratch_folder(spark, "knowledge"),
     )

@@ -12,7 +12,7 @@ from chatlens import schemas
 from chatlens.models.facts import CUE_CONFIDENCE, infer_facts
 from chatlens.operators.entities import shared_chats
 from chatlens.operators.graphs import connected_components, page_rank
-from chatlens.plans.knowledge_base import build_knowledge_base
+from chatlens.plans.knowledge_base import MAIN_RELATIONS, build_knowledge_base
 from chatlens.queries import knowledge
 from chatlens.sources.tables import input_table, small_table
 from tests import brute_force
@@ -187,3 +187,17 @@ def test_knowledge_base_merges_spellings_and_leaves_nothing_stale(spark, data_di
     assert_same_rows(spark.read.parquet(f"{tmp_path}/evidence"), evidence)
     sizes = {"spellings": 3, "mentions": 6, "facts": 1}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
+
+
+def test_best_facts_agree_with_the_held_out_register(spark, large_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(knowledge, "scratch_folder", lambda *_: str(tmp_path))
+    entities = rows_of(knowledge.build_knowledge_base(spark, large_dir))
+    canonical = dict(row[:2] for row in rows_of(spark.read.parquet(f"{tmp_path}/spellings")))
+    complete = filter(all, table(large_dir, "known_facts"))
+    entries = [[part.lower() for part in row] for row in complete]
+    held_out = [entry for entry in entries if entry[1] < knowledge.FIRST_TRAINING_SUBJECT]
+    held_out = {(entry[0], *map(canonical.get, entry[1:], entry[1:])) for entry in held_out}
+    subjects = {entry[:2] for entry in held_out}
+    best = [(MAIN_RELATIONS.get(row.entity_type), row.entity, row.best_object) for row in entities]
+    verdicts = [fact in held_out for fact in best if fact[2] and fact[:2] in subjects]
+    assert len(verdicts) >= 200 and np.mean(verdicts) >= 0.65
