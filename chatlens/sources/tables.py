@@ -22,6 +22,7 @@ N_BUCKETS = 16
 _BUCKET, _HASHED = "bucket_of_", "hashed"
 _CHANGES, _SINCE, _SNAPSHOT = "changes", "since", "snapshot"
 _HIDDEN_COLUMNS = "_cleared boolean, _hash bigint, _version string"
+_HASH_BITS = 40
 
 # Few keys are found by the statistics of small pages, more by the Bloom filters of row groups.
 _ROW_GROUP_BYTES = 32 * 2**20
@@ -131,9 +132,9 @@ class KeyedTable:
         if keys is None or not live:
             return self._visible(self._merge(n_buckets, live))
         keys = keys.select(self.key).distinct()
-        hashes = keys.select(F.xxhash64(self.key)).limit(_MAX_ROW_GROUP_KEYS + 1)
+        hashes = keys.select(self._hash(n_buckets)).limit(_MAX_ROW_GROUP_KEYS + 1)
         hashes = hashes.toArrow()[0].to_pylist()
-        touched = {one % n_buckets for one in hashes}
+        touched = {one >> _HASH_BITS for one in hashes}
         if len(hashes) > _MAX_ROW_GROUP_KEYS:
             touched = {row[0] for row in keys.select(self._bucket(n_buckets)).distinct().collect()}
         live = {bucket: live[bucket] for bucket in touched & live.keys()}
@@ -156,7 +157,7 @@ class KeyedTable:
             column = f"{_BUCKET}{n_buckets}"
             folder = f"{self.path}/_version={version:012d}-{_HASHED}-{kind}"
             dealt = rows.withColumn(column, self._bucket(n_buckets)).hint("rebalance", column)
-            hashed = dealt.withColumn("_hash", F.xxhash64(self.key))
+            hashed = dealt.withColumn("_hash", self._hash(n_buckets))
             writer = folders.replacing(hashed.sortWithinPartitions(column, "_hash"), folder, column)
             writer.format("parquet").options(**_SKIPPABLE_FILES).save()
 
@@ -251,6 +252,11 @@ class KeyedTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(n_buckets))
 
+    def _hash(self, n_buckets: int) -> Column:
+        """It starts with the bucket, so a key lies in the range of no other bucket's pages."""
+        within = F.shiftrightunsigned(F.xxhash64(self.key), 64 - _HASH_BITS)
+        return F.shiftleft(self._bucket(n_buckets), _HASH_BITS) + within
+
     def _columns(self) -> list[str]:
         return schemas.column_names(self.schema)
 
