@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chatlens.models.linalg import to_lists, to_matrix
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.ordering import top_per_group
-from chatlens.session import materialize, task_count, using_settings
+from chatlens.session import materialize, task_count
 from chatlens.sources.tables import read_table, save_table
 
 TERM_PRIOR, TOPIC_PRIOR = 0.01, 0.1
@@ -134,9 +134,7 @@ class _Blocks:
         n_blocks = max(task_count(spark), (n_uses or 0) // block_uses)
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks)).cast("int")
         dealt = documents.withColumn("_block", block).repartitionById(n_blocks, "_block")
-        # Spark remembers the layout of a stored result only if its plan was fixed beforehand.
-        with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            rows = materialize(dealt.sortWithinPartitions("_block"))
+        rows = materialize(dealt.sortWithinPartitions("_block"), keep_layout=True)
         routes = rows.select("_block", F.explode("terms")).distinct().toDF("_block", "term")
         return cls(rows, materialize(routes), n_blocks)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chatlens.models.concepts import MIN_DOC_FREQ, NEGLIGIBLE
 from chatlens.models.linalg import SparseRows, sum_over_tasks
 from chatlens.operators.terms import term_frequencies, weighted_terms, with_idf
-from chatlens.session import materialize, task_count, using_settings
+from chatlens.session import materialize, task_count
 
 ENTRIES_PER_BLOCK = 500_000
 FAN_IN = 1_024
@@ -74,9 +74,7 @@ def _singular_values(
     """The largest singular values of a matrix stored as ``document``, ``term`` and ``weight``."""
     width = 2 * n_values
     laid_out = _dealt(entries, "block", n_blocks, "document").sortWithinPartitions("block")
-    # Spark remembers the layout of a stored result only if its plan was fixed beforehand.
-    with using_settings(entries.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        blocks = materialize(laid_out).groupBy("block")
+    blocks = materialize(laid_out, keep_layout=True).groupBy("block")
     shares = blocks.applyInArrow(lambda block: _start(block, width), _MESSAGES)
     allowed = np.where(np.arange(n_values) < 10, tolerance / 10, tolerance)
     is_gram = F.col("block").isNull()

@@ -35,6 +35,7 @@ def page_rank(
     quadratic in the size of a group, are never formed: visits go from nodes to their groups and
     back, and a node gives up what returns of its own. So a step is linear in the memberships.
     These are packed into lists once, and those of a hub into shards that different tasks follow.
+    The lists are stored sorted, so a step moves only the visits.
 
     Iteration ends when no score moves by more than the share ``tolerance``. A walk on an undirected
     graph has real eigenvalues, so Chebyshev acceleration applies and needs about a quarter of the
@@ -55,14 +56,17 @@ def page_rank(
     nodes = numbered(members, "node", 0, *totals)
     members = materialize(join_lookup(members.where(others > 0), nodes, ["node"]))
     has_hubs = not members.where(F.greatest("node_size", "group_size") > links_per_shard).isEmpty()
+    keys = ["id", "shard"] if has_hubs else ["id"]
     per_link = F.coalesce(F.try_divide(F.lit(1), "strength"), F.lit(0.0))
     outwards = _move_lists(
         members.select("node_vertex", "group_vertex", per_link),
         nodes.select("node_vertex", "node_vertex", -per_link * F.col("n_shared")),
+        keys,
     )
     back = _move_lists(
         members.select("group_vertex", "node_vertex", F.lit(1.0)),
         nodes.select("node_vertex", "node_vertex", F.lit(1.0)),
+        keys,
     )
 
     # Visits are those of one walker from every node, who stops where it would have jumped.
@@ -70,7 +74,7 @@ def page_rank(
     state = nodes.select("node_vertex.*", start.alias("visits"), start.alias("before"))
     visits, before = F.col("visits"), F.col("before")
     for step, momentum in zip(range(1, _MAX_STEPS + 1), _chebyshev_momenta(damping)):
-        arrived = _hop(_hop(state.withColumn("amount", visits), outwards, has_hubs), back, has_hubs)
+        arrived = _hop(_hop(state.withColumn("amount", visits), outwards, keys), back, keys)
         moved = before + momentum * (1 + damping * F.col("amount") - before)
         state = arrived.select("id", "n_shards", moved.alias("visits"), visits.alias("before"))
         if step % _STEPS_PER_CHECKPOINT == 0:
@@ -82,15 +86,18 @@ def page_rank(
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps")
 
 
-def _move_lists(moves: DataFrame, loops: DataFrame) -> DataFrame:
+def _move_lists(moves: DataFrame, loops: DataFrame, keys: list[str]) -> DataFrame:
     """Per vertex ``id`` and ``shard``: its ``moves``, each a ``target`` and a ``share``."""
     shard = F.pmod(F.xxhash64("target.id"), "source.n_shards")
-    return materialize(
+    lists = (
         moves.union(loops)
         .toDF("source", "target", "share")
-        .groupBy(F.col("source.id").alias("id"), shard.alias("shard"))
+        .select("source.id", shard.alias("shard"), "target", "share")
+        .repartition(*keys)
+        .groupBy("id", "shard")
         .agg(F.collect_list(F.struct("target", "share")).alias("moves"))
     )
+    return materialize(lists.sortWithinPartitions(keys), keep_layout=True)
 
 
 def _chebyshev_momenta(damping: float) -> Iterator[float]:
@@ -102,13 +109,13 @@ def _chebyshev_momenta(damping: float) -> Iterator[float]:
         yield math.ceil(momentum * 1000) / 1000
 
 
-def _hop(state: DataFrame, moves: DataFrame, has_hubs: bool) -> DataFrame:
+def _hop(state: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
     """Pass each ``amount`` along the moves. A node's loop also carries its visits through."""
-    if has_hubs:
+    if "shard" in keys:
         state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     own, is_loop = ["visits", "before"], F.col("source") == F.col("id")
     return (
-        moves.join(state.hint("merge"), ["id", "shard"] if has_hubs else ["id"])
+        moves.join(state.hint("merge"), keys)
         .select(F.col("id").alias("source"), "amount", *own, F.inline_outer("moves"))
         .select("*", "target.*")
         .groupBy("id")

@@ -76,16 +76,21 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor.
 
     In any session, its joins split their hot keys, and Spark frees its shuffle files as soon as
     the rows are stored. A job of many steps thus needs the disk of its largest step only.
+
+    With ``keep_layout``, later joins on the keys that ``df`` is partitioned and sorted by do not
+    move it. Spark remembers that only of a plan that was fixed beforehand, so ``df`` is then
+    computed without adaptive execution.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    with using_settings(df.sparkSession, _WHILE_STORING):
+    fixed_plan = {"spark.sql.adaptive.enabled": "false"} if keep_layout else {}
+    with using_settings(df.sparkSession, {**_WHILE_STORING, **fixed_plan}):
         return df.select("*").checkpoint()
 
 
