@@ -5,11 +5,15 @@ deviation ``d``. So each vector opens a window around itself on every sorted pro
 pair that collides in enough windows is verified exactly (Huang, Feng, Zhang, Fang and Ng, 2015).
 The count is the highest that a pair just at the threshold reaches with the wanted probability.
 
+A window is a range of its sorted projection, so its members are the difference of two prefix
+bitmaps, and 64 pairs are counted with each machine word.
+
 Windows hold a fixed share of any collection, so counting within a whole label would be quadratic.
 A label is therefore cut into cells by random hyperplanes, several times over, as often as the same
-probability needs. A pair is handled in the first cut that keeps it together. Cells that stay large,
-such as a crowd of near copies, are worked off in tiles, which return link counts and a spanning
-forest but never their pairs.
+probability needs. The number of planes is the one that costs least, given how often a plane is
+measured to part two vectors of that label; for a small label that is none. A pair is handled in the
+first cut that keeps it together. Cells that stay large, such as a crowd of near copies, are worked
+off in tiles, which return link counts and a spanning forest but never their pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +41,8 @@ from chatlens.session import materialize, task_count
 _WINDOW = 1.5
 _ROWS_AT_ONCE = 8_192
 _COMPONENTS_AT_ONCE = 2**20
-_RESULTS = "node long, n_links long, target long"
+_TRIAL_PLANES, _MAX_PLANES = 24, 40
+_RESULTS = "node long, n_verified long, n_links long, target long"
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,7 @@ class CollisionDedup:
     def groups(self, rows: DataFrame) -> DataFrame:
         """Add ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
+        ``n_verified`` says with how many other distinct vectors a row's cosine had to be computed.
         Every row is a vector of its own, so a repeated row links with its repeats. A row with a
         null id links like any other, and is kept only if its group has no id at all.
         """
@@ -87,19 +93,20 @@ class CollisionDedup:
             .mapInArrow(self._search_tiles, _RESULTS)
         )
         edges = found.where(F.isnotnull("target")).select(F.col("node").alias("source"), "target")
-        totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        totals = found.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("n_links", "n_verified")))
         labelled = materialize(
             nodes.join(totals, "node", "left")
             .join(connected_components(edges), "node", "left")
             .select(
                 "key",
                 "id",
+                "n_verified",
                 (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("component"),
             )
         )
         leaders = labelled.groupBy("component").agg(F.min("id").alias("leader"))
-        by_key = join_lookup(labelled, leaders, ["component"]).select("key", "n_links", "leader")
+        by_key = join_lookup(labelled, leaders, ["component"]).drop("id", "component")
 
         def results(entry: Column) -> Column:
             component = F.coalesce(entry["leader"], own_id)
@@ -107,6 +114,7 @@ class CollisionDedup:
                 F.coalesce(entry["n_links"], F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
                 own_id.eqNullSafe(component).alias("kept"),
+                F.coalesce(entry["n_verified"], F.lit(0)).alias("n_verified"),
             )
 
         return with_lookup(rows, key, by_key, results)
@@ -120,19 +128,38 @@ class CollisionDedup:
                 return count
         return n
 
+    def _cuts(self, nodes: DataFrame) -> DataFrame:
+        """Per ``group``, the ``n_planes`` and ``n_cuts`` with the least work for each vector.
+
+        Embeddings that are not centred lie on one side of most planes, and need more of them.
+        """
+        trial = batch_function(self._cells, "array<long>")("vector", F.lit(_TRIAL_PLANES), F.lit(1))
+        shares = [F.avg(F.getbit("trial", F.lit(plane))) for plane in range(_TRIAL_PLANES)]
+        together = sum(share**2 + (1 - share) ** 2 for share in shares) / _TRIAL_PLANES
+
+        def option(n_planes: Column) -> Column:
+            kept = F.pow(F.lit(1 - math.acos(self.threshold) / math.pi), n_planes)
+            needed = F.ceil(math.log((1 - self.recall) / 2) / F.log1p(-kept))
+            n_cuts = F.when(n_planes > 0, needed).otherwise(1)
+            work = n_cuts * (F.col("n") * F.pow("together", n_planes) + self.cell_rows)
+            return F.struct(work.alias("work"), n_planes.alias("n_planes"), n_cuts.alias("n_cuts"))
+
+        best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(_MAX_PLANES)), option))
+        return (
+            nodes.select("group", trial[0].alias("trial"))
+            .groupBy("group")
+            .agg(F.count("*").alias("n"), together.alias("together"))
+            .select("group", best.alias("best"))
+            .select("group", "best.n_planes", "best.n_cuts")
+        )
+
     def _tiles(self, nodes: DataFrame) -> DataFrame:
         """Every vector once per cut and ``tile``, with its cells in the ``earlier`` cuts."""
-        n_planes = F.greatest(F.ceil(F.log2(F.count("*") / self.cell_rows)), F.lit(0))
-        apart = 1 - F.pow(F.lit(1 - math.acos(self.threshold) / math.pi), n_planes)
-        n_cuts = F.when(n_planes > 0, F.ceil(math.log((1 - self.recall) / 2) / F.log(apart)))
-        cuts = nodes.groupBy("group").agg(
-            n_planes.alias("n_planes"), n_cuts.otherwise(1).alias("n_cuts")
-        )
+        planned = join_lookup(nodes, self._cuts(nodes), ["group"])
         cells_of = batch_function(self._cells, "array<long>")
         cells = cells_of("vector", "n_planes", "n_cuts").alias("cells")
-        placed = materialize(
-            join_lookup(nodes, cuts, ["group"]).select("node", "copies", "group", "vector", cells)
-        ).select("*", F.posexplode("cells").alias("cut", "cell"))
+        placed = materialize(planned.select("node", "copies", "group", "vector", cells))
+        placed = placed.select("*", F.posexplode("cells").alias("cut", "cell"))
         cell = ["group", "cut", "cell"]
         crowded = placed.groupBy(cell).agg(
             F.ceil(F.count("*") / (2 * self.cell_rows)).alias("n_parts")
@@ -177,39 +204,51 @@ class CollisionDedup:
                 if stop - start > 1:
                     tile = batch[start:stop]
                     units = _units(to_matrix(tile["vector"]))
-                    collisions = self._count_collisions(directions(units.shape[1]) @ units.T)
-                    yield self._verify(tile, units, *np.nonzero(collisions >= needed))
+                    pairs = self._colliding(directions(units.shape[1]) @ units.T, needed)
+                    yield self._verify(tile, units, *pairs)
 
-    def _count_collisions(self, projections: np.ndarray) -> np.ndarray:
-        """For every two vectors: on how many projections the window of one holds the other."""
+    def _colliding(self, projections: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of which one lies in the other's window on ``needed`` projections or more."""
         n, half_width = projections.shape[1], _WINDOW * math.sqrt(2 - 2 * self.threshold)
-        counts = np.zeros((n, n), np.min_scalar_type(self.n_projections))
+        passed = np.zeros((n, -(-n // 64)), np.uint64)
+        # The counters have a bitmap per binary digit, and overflow just when they reach the count.
+        n_digits = needed.bit_length()
+        digits = [~passed if -needed >> digit & 1 else passed for digit in range(n_digits)]
         for values in projections:
-            edges = np.searchsorted(np.sort(values), values + [[-half_width], [0], [half_width]])
-            first, rank, stop = edges.astype(np.min_scalar_type(n))
-            # A rank before the window wraps around to a large unsigned number.
-            counts += (rank - first[:, None] < (stop - first)[:, None]).view(np.uint8)
-        return counts
+            order, prefixes = np.argsort(values), np.zeros((n + 1, passed.shape[1]), np.uint64)
+            prefixes[np.arange(1, n + 1), order // 64] = np.uint64(1) << np.uint64(order % 64)
+            np.bitwise_or.accumulate(prefixes, out=prefixes)
+            first, stop = np.searchsorted(values[order], values + [[-half_width], [half_width]])
+            carry = prefixes[stop] ^ prefixes[first]
+            for at, digit in enumerate(digits):
+                digits[at], carry = digit ^ carry, digit & carry
+            passed = passed | carry
+        rows, words = np.nonzero(passed)
+        bits = np.unpackbits(passed[rows, words, None].view(np.uint8), axis=1, bitorder="little")
+        which, bit = np.nonzero(bits)
+        return rows[which], 64 * words[which] + bit
 
     def _verify(
         self, tile: pa.RecordBatch, units: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> pa.RecordBatch:
-        """Per linked node: its number of links in this tile, and its link in a spanning forest."""
+        """Per node: its numbers of cosines and links in this tile, and its link in a forest."""
         nodes, copies, side = (tile[name].to_numpy() for name in ("node", "copies", "side"))
         earlier = to_matrix(tile["earlier"])
         pairs = np.stack([left, right])[:, (left < right) & (side[left] == -side[right])]
-        linked = np.zeros(pairs.shape[1], bool)
+        verified, linked = np.zeros((2, pairs.shape[1]), bool)
         for some in batches.pieces(np.full(len(linked), units.shape[1]), _COMPONENTS_AT_ONCE):
-            is_new = np.not_equal(*earlier[pairs[:, some]]).all(axis=1)
+            verified[some] = is_new = np.not_equal(*earlier[pairs[:, some]]).all(axis=1)
             cosines = np.einsum("ij,ij->i", *units[pairs[:, some][:, is_new]])
             linked[some][is_new] = cosines >= self.threshold
+        n_verified = np.bincount(pairs[:, verified].ravel(), minlength=len(tile))
         pairs = pairs[:, linked]
         n_links = np.int64(np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(tile)))
         targets = np.full(len(tile), -1)
         sources, roots = batches.spanning_links(*pairs)
         targets[sources] = roots
-        columns = [nodes, n_links, pa.array(nodes[targets], mask=targets < 0)]
-        return pa.record_batch(columns, ["node", "n_links", "target"]).filter(n_links > 0)
+        columns = [nodes, n_verified, n_links, pa.array(nodes[targets], mask=targets < 0)]
+        results = pa.record_batch(columns, ["node", "n_verified", "n_links", "target"])
+        return results.filter(n_verified > 0)
 
 
 def _units(matrix: np.ndarray) -> np.ndarray:

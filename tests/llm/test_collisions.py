@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chatlens.llm import queries
@@ -13,6 +14,7 @@ from tests.support import assert_same_rows, rows_of, table
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
+COUNTS = ["n_links", "n_verified"]
 
 
 def units(matrix):
@@ -30,17 +32,35 @@ def embeddings(spark, vectors, labels):
     return small_table(spark, rows, EMBEDDINGS)
 
 
-def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
+@pytest.mark.parametrize("centre", [0, 1.2], ids=["centred", "mean cosine 0.6"])
+def test_recall_just_above_the_threshold_and_no_link_just_below(spark, centre):
     rng, n = np.random.default_rng(0), 2_000
-    bases, noise = units(rng.normal(size=(n, 64))), rng.normal(size=(n, 64))
+    bases, noise = units(rng.normal(centre, size=(n, 64))), rng.normal(size=(n, 64))
     across = units(noise - bases * (noise * bases).sum(axis=1, keepdims=True))
     cosines = np.where(np.arange(n) % 4 == 0, 0.9299, 0.9301)[:, None]
     vectors = np.concatenate([bases, 3 * (cosines * bases + np.sqrt(1 - cosines**2) * across)])
     labels = np.zeros(2 * n, int)
     found = CollisionDedup(cell_rows=64).groups(embeddings(spark, vectors, labels))
-    n_found = np.array([row.n_links for row in sorted(rows_of(found))])
+    n_found, n_verified = np.array(sorted(rows_of(found.select("vec_id", *COUNTS)))).T[1:]
     n_true = np.array([row[1] for row in expected_rows(vectors, labels)])
     assert (n_found <= n_true).all() and n_found.sum() >= 0.985 * n_true.sum()
+    assert n_found.sum() <= n_verified.sum() < 0.05 * len(vectors) ** 2
+
+
+def test_bitmaps_count_the_collisions_of_every_pair():
+    projections = np.random.default_rng(2).normal(scale=0.4, size=(32, 130))
+    gaps = np.abs(projections[:, :, None] - projections[:, None])
+    counts = (gaps < 1.5 * math.sqrt(2 - 2 * 0.93)).sum(axis=0)
+    for needed in (1, 16, 22, 32):
+        pairs = CollisionDedup()._colliding(projections, needed)
+        assert np.array_equal(pairs, np.nonzero(counts >= needed))
+
+
+def test_vectors_that_are_not_centred_get_more_planes(spark):
+    rng, dedup = np.random.default_rng(3), CollisionDedup(cell_rows=2)
+    rows = [(at, row) for at in (0, 1) for row in rng.normal(at / 2, size=(3_000, 32)).tolist()]
+    cuts = sorted(rows_of(dedup._cuts(small_table(spark, rows, "group int, vector array<double>"))))
+    assert 0 < cuts[0].n_planes < cuts[1].n_planes
 
 
 def test_crowds_copies_and_chains_are_counted_once(spark):
@@ -74,3 +94,14 @@ def test_query_matches_brute_force(spark, corpus_dir):
     _, vectors, labels = map(np.array, zip(*sorted(table(corpus_dir, "embeddings"))))
     found = queries.near_duplicate_vectors(spark, corpus_dir)
     assert_same_rows(found, expected_rows(vectors, labels))
+
+
+def test_query_finds_planted_links(spark, corpus_dir, tmp_path):
+    _, vectors, labels = map(np.array, zip(*sorted(table(corpus_dir, "embeddings"))))
+    noise = 0.25 * units(np.random.default_rng(4).normal(size=vectors.shape))
+    vectors = np.vstack([vectors, (units(vectors) + noise)[::2]])
+    labels = np.append(labels, np.where(np.arange(len(labels)) % 8, labels, -1)[::2])
+    embeddings(spark, vectors, labels).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = expected_rows(vectors, labels)
+    assert sum(row[1] for row in expected) > len(labels) / 3
+    assert_same_rows(queries.near_duplicate_vectors(spark, str(tmp_path)), expected)
