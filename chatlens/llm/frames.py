@@ -48,7 +48,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def in_written_order(rows: DataFrame, name: str) -> DataFrame:
-    """Range-sort a table that was read from Spark's part files into the order that it was written in.
+    """Range-sort a table that was read from Spark's part files into the order it was written in.
 
     A scan deals out files by size, which loses that order. Column ``name`` makes it explicit: it
     ascends, with gaps. Rows that do not come straight from Parquet keep the order that they have.

@@ -157,7 +157,7 @@ def _prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _with_shards(prefixes: DataFrame, shard_prefixes: int) -> DataFrame:
-    """Add the ``shard``, and what it cannot know of a trunk node: its ``first`` member, and more."""
+    """Add the ``shard``, and what no shard knows of a trunk node, such as its ``first`` member."""
     n_prefixes, n_convs = prefixes.agg(F.count("*"), F.count_if("is_end")).first()
     n_shards = max(task_count(prefixes.sparkSession), n_prefixes // shard_prefixes)
     branch_members = max(n_convs // (_BRANCHES_PER_SHARD * n_shards), 1)

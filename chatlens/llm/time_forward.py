@@ -31,6 +31,8 @@ from chatlens.session import materialize
 # A node's label within its block: where its span of positions ends, and its level.
 Label = tuple[int, int]
 
+_PROOF = "top binary, siblings array<binary>, places array<byte>"
+
 
 class Message(NamedTuple):
     """A ``payload`` for the node with this ``label``, which reads its messages by ``sender``."""
@@ -91,7 +93,8 @@ class HashTrees:
         tiers, last = [leaves], leaves.agg(F.max("position")).first()[0]
         schema = "tree string, position long, digest binary"
         while last:
-            tiers.append(materialize(self._blocks(tiers[-1]).applyInArrow(self._top(), schema)))
+            tops = self._blocks(tiers[-1]).applyInArrow(lambda block: self._top(block), schema)
+            tiers.append(materialize(tops))
             last //= self.fanout**self.tier_levels
         return tiers
 
@@ -105,37 +108,31 @@ class HashTrees:
         proven = tops.withColumn("top", F.col("digest"))
         for tier in reversed(tiers[:-1]):
             suffixes = proven.select("tree", "position", "top", "siblings", "places")
-            schema = f"{tier.schema.toDDL()}, top binary, siblings array<binary>, places array<byte>"
+            schema = f"{tier.schema.toDDL()}, {_PROOF}"
             blocks = self._blocks(tier).cogroup(suffixes.groupBy("tree", "position"))
-            proven = blocks.applyInArrow(self._proofs(), schema)
+            proven = blocks.applyInArrow(lambda block, above: self._proofs(block, above), schema)
         return proven
 
     def _blocks(self, nodes: DataFrame) -> GroupedData:
         block = F.expr(f"position div {self.fanout**self.tier_levels}")
         return nodes.withColumn("block", block).groupBy("tree", "block")
 
-    def _top(self):
-        def top_of(block: pa.Table) -> pa.Table:
-            *_, (_, digest, _) = self._forward(block.sort_by("position"))
-            named = block.select(["tree", "block"])[:1].rename_columns(["tree", "position"])
-            return named.append_column("digest", [[digest]])
-
-        return top_of
-
-    def _proofs(self):
-        def proofs_of(block: pa.Table, above: pa.Table) -> pa.Table:
-            block, (suffix,) = block.sort_by("position"), above.to_pylist()
-            steps = list(zip(suffix["siblings"], suffix["places"]))
-            proofs = self._backward({label: run for label, _, run in self._forward(block)}, steps)
-            taken = np.fromiter(chain.from_iterable(proofs), np.int64)
-            bounds = bounds_of([len(proof) for proof in proofs])
-            block = block.drop_columns("block").append_column("top", [[suffix["top"]] * len(block)])
-            for at, (name, kind) in enumerate([("siblings", pa.binary()), ("places", pa.int8())]):
-                values = pa.array([step[at] for step in steps], kind)
-                block = block.append_column(name, to_list_column(values.take(taken), bounds))
-            return block
-
-        return proofs_of
+    def _top(self, block: pa.Table) -> pa.Table:
+        *_, (_, digest, _) = self._forward(block.sort_by("position"))
+        named = block.select(["tree", "block"])[:1].rename_columns(["tree", "position"])
+        return named.append_column("digest", [[digest]])
+
+    def _proofs(self, block: pa.Table, above: pa.Table) -> pa.Table:
+        block, (suffix,) = block.sort_by("position"), above.to_pylist()
+        steps = list(zip(suffix["siblings"], suffix["places"]))
+        proofs = self._backward({label: run for label, _, run in self._forward(block)}, steps)
+        taken = np.fromiter(chain.from_iterable(proofs), np.int64)
+        bounds = bounds_of([len(proof) for proof in proofs])
+        block = block.drop_columns("block").append_column("top", [[suffix["top"]] * len(block)])
+        for at, (name, kind) in enumerate([("siblings", pa.binary()), ("places", pa.int8())]):
+            values = pa.array([step[at] for step in steps], kind)
+            block = block.append_column(name, to_list_column(values.take(taken), bounds))
+        return block
 
     def _forward(self, block: pa.Table) -> Iterator[tuple[Label, bytes, list[bytes]]]:
         """The label, digest and children of the nodes of a sorted block, the top last."""

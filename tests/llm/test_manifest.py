@@ -47,7 +47,10 @@ def plain_manifest(rows, fanout=2):
 
 
 def assert_plain_entries(entries, rows, fanout=2):
-    wanted = [(r[0], *tops, "".join(map("".join, p))) for r, *tops, p in plain_manifest(rows, fanout)]
+    wanted = [
+        (row[0], *digests, "".join(map("".join, proof)))
+        for row, *digests, proof in plain_manifest(rows, fanout)
+    ]
     spelled = proof_text(F.col("siblings")).alias("proof")
     assert_same_rows(entries.select("id", "leaf", "subroot", "root", spelled), wanted)
 

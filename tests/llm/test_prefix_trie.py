@@ -35,7 +35,8 @@ def plain_trie(conversations):
         ends = ",".join(str(i) for i in members[node] if len(conversations[i]) == len(node))
         parent = members[node[:-1]][0] if node else None
         counts = len(members[node]), len(children[node]), leaves[node], saved[node]
-        yield members[node][0], len(node), parent, *counts, hashlib.sha256(ends.encode()).hexdigest()
+        digest = hashlib.sha256(ends.encode()).hexdigest()
+        yield members[node][0], len(node), parent, *counts, digest
 
 
 def turns_table(spark, conversations):

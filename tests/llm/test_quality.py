@@ -96,7 +96,8 @@ def plain_posteriors(ballots):
     """Expectation-maximisation, one document and one labeller at a time."""
     good = [0.1 if BAD in votes else 1.0 for votes in ballots]
     for _ in range(100):
-        sizes, seen = [1.0, 1.0], [[list(row) for _ in ballots[0]] for row in internals._PRIOR_VOTES]
+        sizes = [1.0, 1.0]
+        seen = [[list(row) for _ in ballots[0]] for row in internals._PRIOR_VOTES]
         for votes, chance in zip(ballots, good):
             for kind, share in enumerate((1 - chance, chance)):
                 sizes[kind] += share
