@@ -121,9 +121,11 @@ class Delivery:
         return rows if self.chosen is None else rows.join(self.chosen, "file_name", "left_semi")
 
     def _by_size(self, wanted: Column) -> tuple[DataFrame, DataFrame]:
-        is_small = F.col("length") <= int(self.spark.conf.get(INLINE_SETTING, str(INLINE_BYTES)))
-        files = self.among_chosen(self.scan.select(self._name(), "*").where(wanted))
-        return files.where(is_small), files.where(~is_small).drop("content")
+        size = F.col("file_size")
+        limit = int(self.spark.conf.get(INLINE_SETTING, str(INLINE_BYTES)))
+        files = self.scan.select(self._name(), "_metadata.file_size", "*")
+        files = self.among_chosen(files.where(wanted))
+        return files.where(size <= limit), files.where(size > limit).drop("content")
 
     def _name(self, uri: str = "_metadata.file_path") -> Column:
         return file_name_below(self.spark, self.path, uri).alias("file_name")

@@ -25,7 +25,7 @@ _HIDDEN_COLUMNS = "_cleared boolean, _hash bigint, _version string"
 _HASH_BITS = 40
 
 # Few keys are found by the statistics of small pages, more by the Bloom filters of row groups.
-_ROW_GROUP_BYTES = 32 * 2**20
+_PAGE_BYTES, _ROW_GROUP_BYTES = 16 * 2**10, 32 * 2**20
 _MAX_PAGE_KEYS, _MAX_ROW_GROUP_KEYS = 500, 100_000
 _SKIPPABLE_FILES = {
     "parquet.block.size": _ROW_GROUP_BYTES,
@@ -215,10 +215,10 @@ class KeyedTable:
         # Folders of earlier releases have no hashes.
         if not all(_HASHED in name for names in live.values() for name in names):
             return None
-        if len(hashes) <= _MAX_PAGE_KEYS:
+        n_bytes = sum(self._stored_bytes(live).values())
+        if len(hashes) <= min(_MAX_PAGE_KEYS, n_bytes / _PAGE_BYTES):
             return F.expr(_any_of(hashes))
-        n_row_groups = sum(self._stored_bytes(live).values()) / _ROW_GROUP_BYTES
-        if len(hashes) <= min(_MAX_ROW_GROUP_KEYS, n_row_groups):
+        if len(hashes) <= min(_MAX_ROW_GROUP_KEYS, n_bytes / _ROW_GROUP_BYTES):
             return F.expr(f"_hash IN ({', '.join(map(str, hashes))})")
         return None
 
