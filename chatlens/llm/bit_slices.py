@@ -33,7 +33,7 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_rows: int = 16_384,
-    group_queries: int = 1_024,
+    group_queries: int = 32_768,
 ) -> DataFrame:
     """Per query its ``k`` best other rows: ``query_id``, ``rank`` from 1, the row's id, ``score``.
 
@@ -44,6 +44,8 @@ def top_inner_products(
     A row takes no part if its id or vector is null, or if a component is null or not finite. Rows
     with the same id and quantised vector count once; other rows that share an id stay separate.
     Quantised components saturate at 2**60, and scores at the ends of the 64-bit range.
+
+    The rows are shuffled and indexed once for every ``group_queries`` queries.
     """
     queries, rows = (_quantised(side, scale, id_column, vector_column) for side in (queries, rows))
     n_groups = max(math.ceil(queries.count() / group_queries), 1)

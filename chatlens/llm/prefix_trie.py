@@ -79,7 +79,10 @@ class PrefixTrie:
         text is empty, a null turn number comes first, and a row with a null id is in no
         conversation. Tied turns follow each other by digest, and a repeated row is a further turn.
         Texts of any length count whole, and other columns play no part. Without conversations there
-        is not even a root. ``shard_prefixes`` sets the size of a task, never the result.
+        is not even a root.
+
+        ``shard_prefixes`` sets the size of a task, never the result. Any number of conversations
+        may be alike, but a single one is not split: each of its turns takes about 200 bytes there.
         """
         conv_id = named(id_column).cast("long").alias("conv_id")
         role, text = (F.coalesce(named(name), F.lit("")) for name in (role_column, text_column))

@@ -82,6 +82,7 @@ def test_thousands_of_copies_change_neither_the_sample_nor_the_verdicts(spark):
 
 def test_random_letters_are_rejected_and_another_language_is_not(spark, corpus_dir):
     def mashed(seed):
+        """Junk that is made up for the test."""
         rng = random.Random(seed)
         letters = (rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9)) for _ in range(200))
         return " ".join(map("".join, letters))
