@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.arrow import batch_function
 from chatlens.llm import batches
 from chatlens.llm.frames import with_fields
-from chatlens.llm.transducer import MergeTransducer, Utf8Streams
+from chatlens.llm.transducer import MergeTransducer, PackedArcs, Utf8Streams
 
 # Contractions; then letters, digits or other characters after an optional space; then white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,8 +34,8 @@ class Tokenizer:
 
     Every match of ``pattern`` is encoded on its own; what counts as a letter follows the Unicode
     version of the ``regex`` package. There are no special tokens, so their spelling in a text is
-    ordinary text. A worker keeps about ``max_arcs`` arcs of the transducer. Rows are handled
-    one by one, so repeated rows, ids and other columns play no part.
+    ordinary text. A task keeps about ``max_arcs`` arcs of the transducer, and packs them when it
+    ends. Rows are handled one by one, so repeated rows, ids and other columns play no part.
     """
 
     ranks: Mapping[bytes, int]
@@ -97,12 +97,12 @@ class Tokenizer:
 
         def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # A worker keeps a broadcast between tasks, and with it the arcs that it has built.
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = _Encoder(*shared.value["settings"])
+            encoder = _Encoder(*shared.value["settings"], shared.value.pop("arcs", None))
             for texts in columns:
                 pa.default_memory_pool().release_unused()
                 for rows in batches.text_pieces(texts, _BYTES_AT_ONCE):
-                    yield method(shared.value["encoder"], texts[rows])
+                    yield method(encoder, texts[rows])
+            shared.value["arcs"] = encoder.transducer.close()
 
         text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
         return batch_function(encode_texts, result_type)(text)
@@ -111,9 +111,15 @@ class Tokenizer:
 class _Encoder:
     """Splits texts into matches, and sends each distinct match through the transducer."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str, max_arcs: int):
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        pattern: str,
+        max_arcs: int,
+        built: PackedArcs | None = None,
+    ):
         self._split, self._is_usual = regex.compile(pattern).findall, pattern == SPLIT_PATTERN
-        self._transducer = MergeTransducer(ranks, max_arcs)
+        self.transducer = MergeTransducer(ranks, max_arcs, built)
         self._tokens, self._by_id = pa.array(list(ranks), pa.binary()), _tokens_by_id(ranks)
         self._own_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
@@ -139,7 +145,7 @@ class _Encoder:
     def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
         """A match that is a token stays whole, whether or not merging would arrive at it."""
         found = pc.index_in(matches, self._tokens).fill_null(-1).to_numpy()
-        merged = self._transducer.encode(matches.filter(found < 0))
+        merged = self.transducer.encode(matches.filter(found < 0))
         places = np.where(found < 0, np.cumsum(found < 0) - 1, len(merged) + found)
         return pa.concat_arrays([merged, self._own_ids]).take(places)
 

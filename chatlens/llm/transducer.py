@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,16 @@ class Memo(dict):
         return value
 
 
+class PackedArcs(NamedTuple):
+    """The states and arcs that a transducer has built, in flat arrays of about 40 bytes an arc."""
+
+    pending: pa.Array
+    keys: np.ndarray
+    targets: array
+    ids: array
+    id_bounds: array
+
+
 class MergeTransducer:
     """Reads bytes one by one and emits the tokens that merging by rank would give.
 
@@ -42,16 +53,22 @@ class MergeTransducer:
     the current token began. It is determinised lazily: a state is the bytes read but not yet
     emitted, and an arc is built when first needed. An arc emits the tokens on which all open
     guesses agree, so the lookahead is bounded by the vocabulary and not by the text. The machine
-    starts afresh when it has more than ``max_arcs`` arcs.
+    starts afresh when it has more than ``max_arcs`` arcs. It can go on from arcs ``built`` before.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int, built: PackedArcs | None = None):
         self._ranks, self._max_arcs = ranks, max_arcs
         self._alone = {token: (token,) for token in ranks}
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
         self._paths = Memo(self._build_path, max_arcs // 3)
         self._may_follow = Memo(self._stay_apart, max_arcs // 2)
+        self._states, self._arcs = Memo(self._build_state), Memo(self._build_arc)
         self._start_afresh()
+        if built:
+            self._pending = built.pending.to_pylist()
+            self._states.update(zip(self._pending, range(len(self._pending))))
+            self._arcs.update(zip(built.keys.tolist(), range(len(built.keys))))
+            self._targets, self._ids, self._id_bounds = built.targets, built.ids, built.id_bounds
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The token ids of every piece. All pieces go through the machine side by side."""
@@ -76,6 +93,14 @@ class MergeTransducer:
         order = np.argsort(places, kind="stable")
         return to_list_column(ids[order], np.searchsorted(places[order], bounds))
 
+    def close(self) -> PackedArcs:
+        """Pack the arcs and free all tables, which refer back to the machine and would linger."""
+        keys = np.fromiter(self._arcs, np.int64, len(self._arcs))
+        pending = pa.array(self._pending, pa.binary())
+        packed = PackedArcs(pending, keys, self._targets, self._ids, self._id_bounds)
+        vars(self).clear()
+        return packed
+
     def _step_together(self, inputs: np.ndarray, at: np.ndarray, states: np.ndarray) -> _Steps:
         """One byte of every piece. Each distinct arc is looked up once."""
         which, keys = pd.factorize(states * (_END + 1) + inputs[at])
@@ -103,7 +128,8 @@ class MergeTransducer:
 
     def _start_afresh(self) -> None:
         """States and arcs are numbered as they are built. State 0 has nothing pending."""
-        self._states, self._arcs = Memo(self._build_state), Memo(self._build_arc)
+        self._states.clear()
+        self._arcs.clear()
         self._pending, self._states[b""] = [b""], 0
         self._targets, self._ids, self._id_bounds = array("q"), array("i"), array("q", [0])
 

@@ -40,7 +40,9 @@ def tokenizer():
 def test_transducer_merges_by_any_ranks_and_with_little_memory(merged, text):
     ranks = {token: rank for rank, token in enumerate(BYTES + [one.encode() for one in merged])}
     texts = [text * 40, *("".join(opening) + text for opening in product("abc", repeat=4))]
-    ids = MergeTransducer(ranks, max_arcs=80).encode(pa.array(texts))
+    machine = MergeTransducer(ranks, max_arcs=80)
+    ids = machine.encode(pa.array(texts))
+    assert MergeTransducer(ranks, 80, machine.close()).encode(pa.array(texts)) == ids
     assert ids.to_pylist() == list(map(library_encoding(ranks).encode_ordinary, texts))
 
 
