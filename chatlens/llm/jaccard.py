@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatlens.llm import batches
-from chatlens.llm.frames import keyed_texts, named, text_key, unused_name, with_lookup
+from chatlens.llm.frames import named, text_key, unused_name, with_lookup
 from chatlens.llm.set_relations import derive_links, difference, probe_lists, shared_lists, suffices
 from chatlens.llm.words import PhraseHashes, Words
 from chatlens.models.linalg import sum_over_tasks
@@ -45,9 +45,7 @@ _ROUNDING = 1e-9
 
 _MATCHES = "a long, b long, n_matches long, spare long"
 _SHINGLES = pa.list_(pa.int64())
-_PROFILES = pa.schema(
-    {"text_key": pa.binary(), "size": pa.int32(), "n_rare": pa.int32(), "kin": pa.int64()}
-)
+_PROFILES = pa.schema({"size": pa.int32(), "n_rare": pa.int32(), "kin": pa.int64()})
 _SETS = pa.schema(
     {
         "node": pa.int64(),
@@ -145,15 +143,11 @@ class JaccardJoin:
 
     def _text_groups(self, docs: DataFrame) -> DataFrame:
         """Per ``text_key`` with any word: its ``size`` and the ``leader`` of its group."""
-        texts = keyed_texts(docs, self.text_column)
+        texts = self._distinct_texts(docs)
         levels = self._frequency_levels(texts)
-        nodes = materialize(
-            texts.mapInArrow(partial(self._profiles, levels), from_arrow_schema(_PROFILES))
-            .distinct()
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        texts = texts.dropDuplicates(["text_key"])
-        texts = nodes.select("text_key", "node").join(texts, "text_key")
+        schema = f"{texts.drop('text').schema.toDDL()}, {from_arrow_schema(_PROFILES).toDDL()}"
+        nodes = materialize(texts.mapInArrow(partial(self._profiles, levels), schema))
+        texts = texts.select("text_key", "node", "text")
         sets = materialize(self._families(nodes, texts, levels))
         unit = F.when(F.col("tight"), F.col("family")).otherwise(F.col("node")).alias("unit")
         members = materialize(
@@ -162,13 +156,9 @@ class JaccardJoin:
         gaps = self._compare_pivots(materialize(self._candidates(sets)), nodes, texts)
         components = connected_components(self._links(gaps, members)).toDF("unit", "component")
 
-        ids = docs.groupBy(text_key(F.col(self.text_column)).alias("text_key")).agg(
-            F.min(self.id_column).alias("id")
-        )
         labelled = materialize(
             join_lookup(members.select("node", "unit"), components, ["unit"], "left")
             .join(nodes, "node")
-            .join(ids, "text_key")
             .select("text_key", "size", "id", F.coalesce("component", "unit").alias("component"))
         )
         leader = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "text_key")).alias("leader")
@@ -177,6 +167,19 @@ class JaccardJoin:
             join_lookup(labelled, leaders, ["component"]).select("text_key", "size", "leader")
         )
 
+    def _distinct_texts(self, docs: DataFrame) -> DataFrame:
+        """Every ``text`` once, with its ``text_key``, its smallest ``id`` and a ``node`` number.
+
+        They are stored sorted by key, so the joins that fetch a text never move the others.
+        """
+        text = F.col(self.text_column)
+        distinct = (
+            docs.groupBy(text_key(text).alias("text_key"))
+            .agg(F.min(self.id_column).alias("id"), F.first(text).alias("text"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        return materialize(distinct, keep_layout=True)
+
     def _frequency_levels(self, texts: DataFrame) -> np.ndarray:
         """Per counter: 0, or the binary magnitude of a count that stands out from the noise."""
 
@@ -217,6 +220,9 @@ class JaccardJoin:
         Every set also lists all of its rare shingles up to a common horizon. One of those that no
         other family lists is in no other family, and lowers the reach of the whole set. So sets
         that merely share a passage never pair up, however many they are.
+
+        A full sketch takes ever longer lists for rare, so none is trusted to be short. They are cut
+        into ranges to find the shared ones, and those into tiles by their counted length.
         """
         n_tasks, position = task_count(sets.sparkSession), F.col("position")
         postings = sets.select("*", F.posexplode("prefix").alias("position", "list"))
@@ -224,20 +230,20 @@ class JaccardJoin:
         shared = materialize(
             postings.where(is_rare)
             .select("list", "family", "node", "position")
-            .repartition(n_tasks, "list")
+            .repartitionByRange(n_tasks, "list", "node")
             .sortWithinPartitions("list")
             .mapInArrow(shared_lists, "list long, family long, node long, position int")
         ).join(sets.select("node", "size", "spare", "n_early"), "node")
         n_unique = F.max("n_early") - F.count_if(position < F.col("n_early"))
         unique = shared.groupBy("node").agg(n_unique.cast("int").alias("n_unique"))
         reach = F.col("size") - position + F.col("spare")
-        frequent = self._tile_lists(postings.where(~is_rare).withColumn("reach", reach))
+        frequent = postings.where(~is_rare).withColumn("reach", reach)
+        lowered = F.least(reach, F.col("size") - F.col("n_unique"))
+        rare = shared.join(unique, "node").withColumn("reach", lowered)
         columns = ["list", "family", "size", "reach", "spare"]
         return (
-            shared.join(unique, "node")
-            .withColumn("reach", F.least(reach, F.col("size") - F.col("n_unique")))
+            self._tile_lists(rare.select(columns).union(frequent.select(columns)))
             .select(columns)
-            .union(frequent.select(columns))
             .repartition(n_tasks, "list")
             .sortWithinPartitions("list")
             .mapInArrow(partial(probe_lists, self.percent), _MATCHES)
@@ -248,11 +254,13 @@ class JaccardJoin:
         )
 
     def _tile_lists(self, postings: DataFrame) -> DataFrame:
-        """Cut lists of frequent shingles into tiles, so that each probe meets each entry in one."""
+        """Cut the lists into tiles, so that each probe meets each entry in one."""
+        reach, size = (F.col(name).cast("long") for name in ("reach", "size"))
         entries = materialize(
-            postings.groupBy("list", "family", "size", "spare").agg(F.max("reach").alias("reach"))
+            postings.where(100 * reach >= self.percent * size)
+            .groupBy("list", "family", "size", "spare")
+            .agg(F.max("reach").alias("reach"))
         )
-        reach, size = (F.col(name).cast("long") for name in ("reach", "size"))
         indexed = suffices(self.percent, reach, 2 * size)
         grids = entries.groupBy("list").agg(
             F.ceil(F.count_if(indexed) / self.list_entries).alias("height"),
@@ -332,14 +340,15 @@ class JaccardJoin:
     ) -> Iterator[pa.RecordBatch]:
         """``kin`` is the smallest shingle of median frequency, which boilerplate does not sway."""
         for batch in batches.text_batches(rows):
-            profiles = []
-            for key, shingles in zip(batch["text_key"], self._shingle_sets(batch["text"])):
-                if len(shingles):
-                    level = levels[shingles % len(levels)]
-                    up_to = np.cumsum(np.bincount(level))
-                    typical = np.argmax(level == np.searchsorted(up_to, len(shingles) / 2))
-                    profiles.append((key, len(shingles), up_to[0], shingles[typical]))
-            yield _to_batch(profiles, _PROFILES)
+            sets, profiles = self._shingle_sets(batch["text"]), []
+            for shingles in filter(len, sets):
+                level = levels[shingles % len(levels)]
+                up_to = np.cumsum(np.bincount(level))
+                typical = np.argmax(level == np.searchsorted(up_to, len(shingles) / 2))
+                profiles.append((len(shingles), up_to[0], shingles[typical]))
+            worded = batch.drop_columns("text").filter([len(shingles) > 0 for shingles in sets])
+            columns = worded.columns + _to_batch(profiles, _PROFILES).columns
+            yield pa.record_batch(columns, worded.column_names + _PROFILES.names)
 
     def _relate(
         self, levels: np.ndarray, rows: Iterable[pa.RecordBatch]

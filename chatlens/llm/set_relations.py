@@ -27,10 +27,14 @@ def difference(percent: int, one: np.ndarray, other: np.ndarray) -> tuple[np.nda
 
 
 def shared_lists(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of postings that are sorted by ``list``, those whose list holds more than one ``family``."""
-    for batch in batches.whole_groups(rows, "list", _POSTINGS_AT_ONCE):
+    """Of postings that are sorted by ``list``, those whose list may hold more than one ``family``.
+
+    The first and last list of a batch may go on elsewhere, so they always count as shared.
+    """
+    for batch in filter(len, rows):
         starts, family = batches.run_starts(batch["list"].to_numpy()), batch["family"].to_numpy()
         mixed = np.minimum.reduceat(family, starts) != np.maximum.reduceat(family, starts)
+        mixed[[0, -1]] = True
         yield batch.filter(np.repeat(mixed, np.diff(starts, append=len(batch))))
 
 

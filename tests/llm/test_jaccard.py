@@ -75,6 +75,22 @@ def test_dense_small_sets(spark, percent):
     assert_exact(spark, texts, JaccardJoin(percent, 1, sketch_cells=101, list_entries=10))
 
 
+def test_a_saturated_sketch_leaves_no_long_list_in_one_piece(spark, monkeypatch):
+    lengths, tile_lists = [], JaccardJoin._tile_lists
+
+    def measured(join, postings):
+        tiles = tile_lists(join, postings)
+        for lists in (postings, tiles):
+            lengths.append(lists.groupBy("list").count().agg(F.max("count")).first()[0])
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_tile_lists", measured)
+    rng, vocabulary = random.Random(2), [f"w{i}" for i in range(25)]
+    texts = [" ".join(rng.sample(vocabulary, rng.randint(6, 9))) for _ in range(500)]
+    assert_exact(spark, texts, JaccardJoin(shingle_words=1, sketch_cells=1, list_entries=10))
+    assert lengths[0] > 100 and lengths[1] < 50
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(7, text), (4, text + " more"), (4, text + " more"), (None, text), (None, other)]
