@@ -9,7 +9,7 @@ letters follow each other in the corpus, which tells words from a mashed keyboar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chatlens.llm import batches
 from chatlens.llm.frames import hash_sample, text_function, with_fields
 from chatlens.llm.words import Words, scramble
-from chatlens.models.linalg import sum_over_tasks, to_lists, to_matrix
+from chatlens.models.linalg import sum_over_tasks
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 MAX_LABELLERS = 12
@@ -94,7 +94,7 @@ class Profile:
 
     @cached_property
     def oddness(self) -> np.ndarray:
-        """Per text: 0 if its letters follow each other as in some language, up to 1 if at random."""
+        """Per text: 0 if its letters follow each other as in a language, up to 1 if at random."""
         worded, oddness = self.n_words > 0, np.zeros(len(self.n_words))
         starts = self.words.starts[self.words.bounds[:-1][worded]]
         bits = np.pad(np.float32(self._letter_bits), (0, 1)).take(_letter_pairs(self.words.data))
@@ -209,21 +209,24 @@ class QualityClassifier:
             codes = np.ravel_multi_index([label(profile) for label in labellers.values()], grid)
             return pa.array(codes, mask=profile.n_words == 0)
 
-        def votes_of(codes: pa.ChunkedArray) -> np.ndarray:
+        def votes_of(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
             return np.stack(np.unravel_index(codes.to_numpy(), grid), axis=1)
 
-        def features(texts: pa.Array) -> pa.Array:
-            return to_lists(_features(Profile(texts, letter_bits), n_features))
+        def train(sample: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = []
+            for piece in batches.text_batches(sample):
+                codes = ballots(piece["text"])
+                profile = Profile(piece["text"].filter(codes.is_valid()), letter_bits)
+                labels = label_model.posterior(votes_of(codes.drop_null()))
+                blocks.append((_features(profile, n_features), labels))
+            yield pa.record_batch({"weight": _logistic_regression(blocks, n_features)})
 
         ballot = text_function(ballots, "long")("text").alias("ballot")
         tally = texts.select(ballot).groupBy("ballot").count().toArrow().drop_null()
         label_model = LabelModel.fit(votes_of(tally["ballot"]), tally["count"].to_numpy())
-        vector = text_function(features, "array<float>")("text").alias("features")
-        sample = hash_sample(texts, max_training_rows).select(ballot, vector).toArrow().drop_null()
-        weights = np.zeros(n_features)
-        if len(sample):
-            labels = label_model.posterior(votes_of(sample["ballot"]))
-            weights = _logistic_regression(to_matrix(sample["features"]), labels)
+        sample = hash_sample(texts, max_training_rows).coalesce(1)
+        weights = sample.mapInArrow(train, "weight double").toArrow()["weight"].to_numpy()
+        weights = weights if len(weights) else np.zeros(n_features)
         return cls(weights, dict(zip(labellers, label_model.accuracies().tolist())), letter_bits)
 
     def score(
@@ -251,7 +254,7 @@ class QualityClassifier:
 
 
 def _letter_pairs(data: np.ndarray) -> np.ndarray:
-    """A cell for every two neighbouring bytes, in a square whose last row and column are no letter."""
+    """A cell for every two neighbouring bytes. The last row and column stand for no letter."""
     letters = np.minimum((data | 0x20) - np.uint8(ord("a")), _N_LETTERS)
     return letters[:-1] * np.uint16(_N_LETTERS + 1) + letters[1:]
 
@@ -283,16 +286,18 @@ def _features(texts: Profile, width: int) -> np.ndarray:
     return features
 
 
-def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton's method for labels that are probabilities."""
-    prior = np.zeros(features.shape[1], np.float32)
+def _logistic_regression(blocks: list[tuple[np.ndarray, np.ndarray]], width: int) -> np.ndarray:
+    """Newton's method on blocks of features and of labels that are probabilities."""
+    prior = np.zeros(width, np.float32)
     prior[_ODDNESS] = _PRIOR_ODDNESS_WEIGHT
     weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
-        scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
-        curvature = scaled.T @ scaled + _RIDGE * np.eye(len(weights))
-        slope = np.float32(predicted - labels) @ features + _RIDGE * (weights - prior)
+        curvature, slope = _RIDGE * np.eye(width), _RIDGE * (weights - prior)
+        for features, labels in blocks:
+            predicted = _sigmoid(features @ weights)
+            scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
+            curvature += scaled.T @ scaled
+            slope += np.float32(predicted - labels) @ features
         weights -= np.linalg.solve(curvature, slope)
     return weights.astype(float)
 
