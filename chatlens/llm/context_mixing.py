@@ -4,55 +4,96 @@ Each hashed context predicts the next bit from its counts, and one more predicto
 the sequence being coded. Their logits are added with weights that are gated by how much evidence
 the contexts have and how deep the bit lies, and an adaptive map refines the sum. Weights and map
 learn online: a stretch of symbols is first coded and then learned from.
+
+Only a *passage* of a few thousand symbols is turned into bits at a time. Short sequences share one
+and go through their stretches side by side. A long one takes several, and carries its weights, its
+map and its own counts from each to the next, so memory does not depend on its length.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from chatlens.llm import batches
 from chatlens.llm.words import scramble
 
 _EVIDENCE_LEVELS = [1, 8, 64]
+_MAX_COUNT = 255
 _BITS_PER_DEPTH = 4
 _N_GATES = 64
 _N_MAP_CELLS = 24
-_SMOOTHING, _LOCAL_SMOOTHING_BY_DEPTH = 3.0, np.float32([8, 8, 2, 0.5])
-_LOCAL_WEIGHT = 0.5
+_SMOOTHING, _OWN_SMOOTHING_BY_DEPTH = 3.0, np.float32([8, 8, 2, 0.5])
+_OWN_WEIGHT = 0.5
 _WEIGHT_DAMPING, _MAP_DAMPING = 150.0, 300.0
-_FIRST_STRETCHES, _STRETCH = [4, 8, 16, 32], 64
-_SYMBOLS_AT_ONCE = 4_096
+_FIRST_STRETCHES, _STRETCH, _PASSAGE = [4, 8, 16, 32, 64, 128], 256, 4_096
+_CARRIED_CELLS = 2**20
 _MAX_LOGIT = 30
+# The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
 
 
-class Sequences(NamedTuple):
-    """Symbols laid end to end, one row of ``contexts`` (hashes) per predictor, and the bounds.
+class Contexts(NamedTuple):
+    """One array of ``hashes`` per predictor.
 
-    Where several symbols spell one thing, ``stems`` has a hash of its part before each symbol, and
-    ``stem_bits`` about how many bits that part took.
+    Where several symbols spell one thing, ``stems`` stands for its part before each symbol, and
+    ``stem_bits`` says about how many bits that part took.
     """
 
-    symbols: np.ndarray
-    contexts: np.ndarray
-    bounds: np.ndarray
-    stems: np.ndarray | None = None
+    hashes: list[np.ndarray]
+    stems: np.ndarray | int = 0
     stem_bits: np.ndarray | None = None
 
-    def pieces(self) -> Iterator[Sequences]:
-        """Whole sequences, a few thousand symbols at a time."""
-        for some in batches.pieces(np.diff(self.bounds), _SYMBOLS_AT_ONCE):
-            bounds = self.bounds[some.start : some.stop + 1]
-            at = slice(bounds[0], bounds[-1])
-            stems = () if self.stems is None else (self.stems[at], self.stem_bits[at])
-            if at.stop > at.start:
-                yield Sequences(self.symbols[at], self.contexts[:, at], bounds - at.start, *stems)
+
+# Makes contexts from a function that gives the symbols some places back, or -1 before the start.
+ContextRule = Callable[[Callable[[int], np.ndarray]], Contexts]
+
+
+class _Passage(NamedTuple):
+    """Symbols by stretch, and within one by their ``owners``; ``stretches`` has the bounds."""
+
+    symbols: np.ndarray
+    owners: np.ndarray
+    stretches: np.ndarray
+    contexts: Contexts
+
+
+class Sequences(NamedTuple):
+    """Symbols laid end to end, the bounds of each sequence, and the rule for their contexts."""
+
+    symbols: np.ndarray
+    bounds: np.ndarray
+    rule: ContextRule
+
+    def groups(self) -> Iterator[np.ndarray]:
+        """The numbers of sequences of like length that fill a passage, or of a single long one."""
+        lengths = np.diff(self.bounds)
+        order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        return (order[some] for some in batches.pieces(lengths[order], _PASSAGE))
+
+    def passages(self, group: np.ndarray) -> Iterator[_Passage]:
+        """The passages of a group, in order."""
+        starts, lengths = self.bounds[group], self.bounds[group + 1] - self.bounds[group]
+        for first in range(0, lengths[0], _PASSAGE):
+            edges = np.arange(first, min(first + _PASSAGE, lengths[0]) + _STRETCH, _STRETCH)
+            edges = edges if first else np.union1d(edges, _FIRST_STRETCHES)
+            sizes = np.diff(np.minimum(edges[:, None], lengths), axis=0)
+            cells, places = batches.expand(edges[:-1].repeat(len(group)), sizes.ravel())
+            owners = cells % len(group)
+            stretches = np.unique(batches.bounds_of(sizes.sum(axis=1)))
+            yield self._passage(starts[owners] + places, places, owners, stretches)
+
+    def _passage(self, at: np.ndarray, places: np.ndarray, *layout: np.ndarray) -> _Passage:
+        def back(distance: int) -> np.ndarray:
+            symbols = self.symbols.take(at - distance, mode="clip").astype(np.int64)
+            return np.where(places >= distance, symbols, -1)
+
+        return _Passage(back(0), *layout, self.rule(back))
 
 
 class Code(NamedTuple):
@@ -61,7 +102,7 @@ class Code(NamedTuple):
     Equally frequent symbols form groups, each a power of two in size, that begin at the symbols
     ``firsts``. A symbol's code, after a leading one, is its group's ``prefixes`` entry plus its
     place in the group. ``bounds`` delimits a group's steps. Of each step, ``shifts`` has the number
-    of bits that follow it, ``depths`` of those before, and ``shares`` the probability of its bit.
+    of bits that follow it, ``depths`` of those before, and ``shares`` the probability of a one.
     """
 
     firsts: np.ndarray
@@ -86,35 +127,50 @@ class Code(NamedTuple):
             batches.bounds_of(1 << np.array(widths))[:-1],
             np.int64([int("1" + "".join(str(bit) for bit, _ in path), 2) for path in paths]),
             batches.bounds_of(lengths),
-            np.uint8(lengths[groups] - 1 - depths),
+            lengths[groups] - 1 - depths,
             np.uint8(depths),
             np.float32([share for path in paths for _, share in path]).clip(1e-6, 1 - 1e-6),
         )
 
     def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The length of each symbol's code; and per bit its step and the code as far as it."""
+        """Per bit of some symbols: which of them it is in, its step, and the code as far as it."""
         groups = np.searchsorted(self.firsts, symbols, "right") - 1
-        lengths = self.bounds[groups + 1] - self.bounds[groups]
-        steps = batches.expand(self.bounds[groups], lengths)[1]
-        codes = self.prefixes[groups] + symbols - self.firsts[groups]
-        return lengths, steps, codes.repeat(lengths) >> self.shifts.take(steps)
-
-    def count_into(self, counts: np.ndarray, sequences: Sequences, predictor: int) -> None:
-        """Add every bit to a predictor's hashed table, in which zeros and ones alternate."""
-        for piece in sequences.pieces():
-            lengths, _, paths = self.walk(piece.symbols)
-            np.add.at(counts, _cells(piece.contexts[predictor], lengths, paths, len(counts)), 1.0)
+        starts = self.bounds.take(groups)
+        lengths = self.bounds.take(groups + 1) - starts
+        which = np.arange(len(symbols)).repeat(lengths)
+        steps = _take(starts - batches.bounds_of(lengths)[:-1], which)
+        steps += np.arange(len(which))
+        paths = _take(symbols + (self.prefixes - self.firsts).take(groups), which)
+        paths >>= _take(self.shifts, steps)
+        return which, steps, paths
+
+    def count_into(self, counts: np.ndarray, sequences: Sequences) -> None:
+        """Add every bit to each predictor's row: a power of two of alternating zeros and ones."""
+        one = counts.dtype.type(1)
+        for group in sequences.groups():
+            for passage in sequences.passages(group):
+                which, _, paths = self.walk(passage.symbols)
+                for table, hashes in zip(counts, passage.contexts.hashes):
+                    np.add.at(table, _cells(hashes << 1, which, paths, len(table)), one)
 
 
 class _Bits(NamedTuple):
-    """Binary decisions: their values as -1 or 1, and what was predicted for them."""
+    """Binary decisions: their values, their sequences, and what was predicted for them."""
 
-    signs: np.ndarray
+    values: np.ndarray
+    owners: np.ndarray
     priors: np.ndarray
     gates: np.ndarray
     inputs: np.ndarray
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts of zeros and ones as one byte each. A pair that is too large keeps its ratio."""
+    pairs = counts.reshape(-1, 2)
+    scales = np.maximum(np.maximum(pairs[:, :1], pairs[:, 1:]), _MAX_COUNT)
+    return np.uint8(-(-np.int64(pairs) * _MAX_COUNT // scales)).reshape(counts.shape)
+
+
 @dataclass(frozen=True)
 class Predictors:
     """The ``counts`` of every predictor, and its ``noise``: what a cell holds of other contexts."""
@@ -125,43 +181,46 @@ class Predictors:
 
     @classmethod
     def of(cls, code: Code, counts: np.ndarray) -> Predictors:
-        """Build on one table of :meth:`Code.count_into` per predictor."""
-        counts = np.asarray(counts, np.float32)
-        return cls(code, counts, [float(np.median(row[::2] + row[1::2])) for row in counts])
-
-    def __reduce__(self):
-        """Pickle the tables compressed, since a broadcast is stored on every machine's disk."""
-        tables = list(map(compress, self.counts))
-        return _unpickle_predictors, (self.code, tables, self.counts.shape, self.noise)
+        """Build on the :func:`narrowed` table of :meth:`Code.count_into`."""
+        noise = [float(np.median(np.uint16(row[::2]) + row[1::2])) for row in counts]
+        return cls(code, counts, noise)
 
-    def predict(self, sequences: Sequences, counted: bool = False) -> _Bits:
-        """Predictions for all bits, as logits less the prior's.
+    def predict(
+        self, sequences: Sequences, group: np.ndarray, counted: bool = False
+    ) -> Iterator[tuple[_Bits, np.ndarray]]:
+        """Per passage: its bits with their logits less the prior's, and its stretches' bounds.
 
         A bit that was ``counted`` is predicted without its own count, since a context would
         otherwise seem to predict what it has merely seen.
         """
-        lengths, steps, paths = self.code.walk(sequences.symbols)
-        signs, shares = np.float32(2 * (paths & 1) - 1), self.code.shares.take(steps)
-        depths = self.code.depths.take(steps)
-        places = scramble(batches.expand(0, np.diff(sequences.bounds))[0])
-        if sequences.stems is not None:
-            depths, places = depths + sequences.stem_bits.repeat(lengths), places + sequences.stems
-        depths = np.uint8(np.minimum(depths // _BITS_PER_DEPTH, 3))
-
-        def shift(same: np.ndarray, other: np.ndarray, smoothing) -> np.ndarray:
-            return signs * _logit(same / shares + smoothing, other / (1 - shares) + smoothing)
-
-        inputs, levels = np.empty((len(self.counts) + 1, len(paths)), np.float32), []
-        for into, table, noise, hashes in zip(inputs, self.counts, self.noise, sequences.contexts):
-            cells = _cells(hashes, lengths, paths, len(table))
-            same, other = table.take(cells) - np.float32(counted), table.take(cells ^ 1)
-            into[:] = shift(same, other, _SMOOTHING)
-            evidence = (same + other - noise) / (1 + noise / 8)
-            levels.append(sum((evidence >= level).view(np.uint8) for level in _EVIDENCE_LEVELS))
-        earlier = _earlier_bits(scramble(places.repeat(lengths) + np.uint64(paths >> 1)), signs > 0)
-        inputs[-1] = shift(*earlier, _LOCAL_SMOOTHING_BY_DEPTH.take(depths))
-        gates = depths * 16 + levels[0] * 4 + levels[-1]
-        return _Bits(signs, signs * _logit(shares, 1 - shares), gates, inputs)
+        is_long = sequences.bounds[group[0] + 1] - sequences.bounds[group[0]] > _PASSAGE
+        carried = np.zeros(_CARRIED_CELLS, np.int64) if is_long else None
+        for symbols, owners, stretches, contexts in sequences.passages(group):
+            which, steps, paths = self.code.walk(symbols)
+            nodes, values = paths >> 1, paths.astype(np.uint8) & 1
+            shares, depths = _take(self.code.shares, steps), _take(self.code.depths, steps)
+            if contexts.stem_bits is not None:
+                depths += _take(contexts.stem_bits, which)
+            depths = np.minimum(depths // _BITS_PER_DEPTH, 3)
+            scales = 1 / (1 - shares), 1 / shares
+            own_count = (values * np.uint16(255) + 1) * counted
+
+            inputs, levels = np.empty((len(self.counts) + 1, len(paths)), np.float32), []
+            for into, table, noise, hashes in zip(inputs, self.counts, self.noise, contexts.hashes):
+                pairs = _take(table.view("<u2"), _cells(hashes, which, nodes, len(table) // 2))
+                pairs -= own_count
+                zeros, ones = pairs & 255, pairs >> 8
+                _shift(zeros, ones, scales, _SMOOTHING, into)
+                seen = zeros + ones
+                needed = (int(np.ceil(noise + n * (1 + noise / 8))) for n in _EVIDENCE_LEVELS)
+                levels.append(sum((seen >= count).view(np.uint8) for count in needed))
+            nodes += _take(scramble(scramble(owners) + contexts.stems).view(np.int64), which)
+            earlier = _earlier_bits(nodes * _SPREAD, values, carried)
+            _shift(*earlier, scales, _take(_OWN_SMOOTHING_BY_DEPTH, depths), inputs[-1])
+            gates = depths * 16 + levels[0] * 4 + levels[-1]
+            priors = np.log(shares * scales[0])
+            bits = _Bits(np.float32(values), _take(owners, which), priors, gates, inputs)
+            yield bits, np.searchsorted(which, stretches)
 
 
 @dataclass(frozen=True)
@@ -179,7 +238,7 @@ class ContextMixer:
     def untrained(cls, n_predictors: int, adaptive: bool = True) -> ContextMixer:
         """A mixer that trusts all contexts alike."""
         weights = np.full((n_predictors + 1, _N_GATES), 1 / (n_predictors + 1), np.float32)
-        weights[-1] = _LOCAL_WEIGHT
+        weights[-1] = _OWN_WEIGHT
         return cls(weights, np.zeros(_N_MAP_CELLS, np.float32), adaptive)
 
     @property
@@ -189,15 +248,20 @@ class ContextMixer:
 
     def add_sums(self, sums: np.ndarray, predictors: Predictors, sequences: Sequences) -> None:
         """Add the gradient and curvature of the code length of training sequences to ``sums``."""
-        for piece in sequences.pieces():
-            bits = predictors.predict(piece, counted=True)
-            gates, cells, likelihoods = _mix(bits, 0, self.weights, self.corrections)
-            errors, variances = bits.signs * (1 - likelihoods), likelihoods * (1 - likelihoods)
-            keys, inputs = gates * _N_MAP_CELLS + cells, [*bits.inputs, 1]
-            for i, values in enumerate(inputs):
-                sums[i, -1] += np.bincount(keys, errors * values, sums.shape[-1])
-            for i, j in combinations_with_replacement(range(len(inputs)), 2):
-                sums[i, j] += np.bincount(keys, variances * inputs[i] * inputs[j], sums.shape[-1])
+        for group in sequences.groups():
+            for bits, _ in predictors.predict(sequences, group, counted=True):
+                state = self.weights, self.corrections
+                gates, cells, errors, _ = _mix(bits._replace(owners=0), *state)
+                keys = np.uint16(gates * _N_MAP_CELLS + cells)
+                order = np.argsort(keys, kind="stable")
+                keys, errors = _take(keys, order), _take(errors, order)
+                starts, inputs = batches.run_starts(keys), [*_take(bits.inputs, order), 1]
+                keys, variances = keys[starts], _variances(errors)
+                weighted = [variances * values for values in inputs]
+                for i, values in enumerate(inputs):
+                    sums[i, -1, keys] += np.add.reduceat(errors * values, starts)
+                for i, j in combinations_with_replacement(range(len(inputs)), 2):
+                    sums[i, j, keys] += np.add.reduceat(weighted[i] * inputs[j], starts)
 
     def improved(self, sums: np.ndarray) -> ContextMixer:
         """The mixer after one damped Newton step on the sums of :meth:`add_sums`."""
@@ -216,115 +280,116 @@ class ContextMixer:
 
     def bits(self, predictors: Predictors, sequences: Sequences) -> np.ndarray:
         """The length of every sequence's code, which is minus the binary log of its probability."""
-        order = np.argsort(-np.diff(sequences.bounds), kind="stable")
-        starts, lengths = sequences.bounds[order], np.diff(sequences.bounds)[order]
-        totals = np.zeros(len(order))
-        if not len(sequences.symbols):
-            return totals
-        parts = zip(*map(predictors.predict, sequences.pieces()))
-        fields = [np.concatenate(part, axis=-1) for part in parts]
-        bit_bounds = batches.bounds_of(predictors.code.walk(sequences.symbols)[0])
-        state = np.tile(self.weights, len(order)), np.tile(self.corrections, len(order))
-        edges = [0, *_FIRST_STRETCHES, *range(_STRETCH, lengths[0] + _STRETCH, _STRETCH)]
-        for begin, end in zip(edges, edges[1:]):
-            going = np.flatnonzero(lengths > begin)
-            first = bit_bounds[starts[going] + begin]
-            last = bit_bounds[starts[going] + np.minimum(lengths[going], end)]
-            owners, at = batches.expand(first, last - first)
-            bits = _Bits(*(field.take(at, axis=-1) for field in fields))
-            gates, cells, likelihoods = _mix(bits, owners, *state)
-            totals[order[going]] -= np.bincount(owners, np.log2(likelihoods))
-            if self.adaptive:
-                _learn(bits, gates, cells, likelihoods, *state)
-        return totals
-
-
-def compress(values: np.ndarray) -> bytes:
-    """Numbers with their like bytes side by side, so that small ones take little room."""
-    return pa.compress(values[:, None].view(np.uint8).T.tobytes(), "zstd", asbytes=True)
-
-
-def decompress(data: bytes, kind: type, n_values: int) -> np.ndarray:
-    """The inverse of :func:`compress`."""
-    by_byte = pa.decompress(data, n_values * np.dtype(kind).itemsize, "zstd")
-    return np.frombuffer(by_byte, np.uint8).reshape(-1, n_values).T.ravel().view(kind)
-
-
-def _unpickle_predictors(
-    code: Code, tables: list[bytes], shape: tuple[int, int], noise: list[float]
-) -> Predictors:
-    counts = np.empty(shape, np.float32)
-    for row, table in zip(counts, tables):
-        row[:] = decompress(table, np.float32, len(row))
-    return Predictors(code, counts, noise)
-
-
-def _cells(contexts: np.ndarray, lengths: np.ndarray, paths: np.ndarray, size: int) -> np.ndarray:
+        totals = np.zeros(len(sequences.bounds) - 1)
+        # An unpickled array has a type object of its own, for which ``add.at`` has no fast loop.
+        start = self.weights.view(np.float32), self.corrections.view(np.float32)
+        for group in sequences.groups():
+            state = [np.tile(part, len(group)) for part in start]
+            for passage, stretches in predictors.predict(sequences, group):
+                odds = []
+                for begin, end in pairwise(stretches.tolist()):
+                    bits = _Bits(*(field[..., begin:end] for field in passage))
+                    gates, cells, errors, against = _mix(bits, *state)
+                    odds.append(against)
+                    if self.adaptive:
+                        _learn(bits.inputs, gates, cells, errors, *state)
+                runs, costs = batches.run_starts(passage.owners), np.log1p(np.concatenate(odds))
+                by_run = np.add.reduceat(np.double(costs), runs)
+                np.add.at(totals, group[passage.owners[runs]], by_run)
+        return totals / np.log(2)
+
+
+def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Index the last axis, without the cost of checking indices that are known to be in range."""
+    return values.take(at, axis=-1, mode="wrap")
+
+
+def _cells(hashes: np.ndarray, which: np.ndarray, paths: np.ndarray, size: int) -> np.ndarray:
     """Where a table counts each bit. The first bits after one context lie close together."""
-    cells = (2 * (contexts % np.uint64(size // 2)).view(np.int64)).repeat(lengths) + paths
-    return cells - cells // size * size
-
-
-def _earlier_bits(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit, how many before it have its hash and the same value, and the other value."""
-    width, numbers = len(hashes).bit_length(), np.arange(len(hashes))
-    keys = np.sort(hashes.view(np.int64) >> width << width | numbers)
-    order, starts = keys & (2**width - 1), batches.run_starts(keys >> width)
-    firsts = np.zeros_like(numbers)
-    firsts[starts] = starts
-    firsts, values = np.maximum.accumulate(firsts), values.take(order)
-    ones = np.cumsum(values) - values
-    seen, ones = numbers - firsts, ones - ones.take(firsts)
-    unlike = ones + values * (seen - 2 * ones)
-    same, other = np.empty((2, len(order)), np.float32)
-    same[order], other[order] = np.float32(seen - unlike), np.float32(unlike)
-    return same, other
-
-
-def _mix(
-    bits: _Bits, owners: np.ndarray | int, weights: np.ndarray, corrections: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gate and the map cell that each bit has in its owner's state, and its probability."""
-    gates = owners * _N_GATES + bits.gates.astype(np.int64)
-    mixed = bits.priors + (weights.take(gates, axis=1) * bits.inputs).sum(axis=0)
-    cells = (2 * mixed + _N_MAP_CELLS // 2).clip(0, _N_MAP_CELLS - 1).astype(np.int64)
-    cells += owners * _N_MAP_CELLS
-    refined = (mixed + corrections[cells]).clip(-_MAX_LOGIT, _MAX_LOGIT)
-    return gates, cells, 1 / (1 + np.exp(-bits.signs * refined))
+    cells = _take(hashes.view(np.int64), which)
+    cells += paths
+    cells &= size - 1
+    return cells
+
+
+def _shift(zeros: np.ndarray, ones: np.ndarray, scales: tuple, smoothing, into: np.ndarray) -> None:
+    """How far counts move the logit of a prior that is worth ``smoothing`` observations."""
+    below, above = (n.astype(np.float32) * by + smoothing for n, by in zip((zeros, ones), scales))
+    np.log(above / below, out=into)
+
+
+def _earlier_bits(hashes: np.ndarray, values: np.ndarray, carried: np.ndarray | None) -> np.ndarray:
+    """For each bit, how many zeros and how many ones came before it with the same hash.
+
+    Both counts share one integer. ``carried`` has those of earlier passages, and gains these.
+    """
+    low_bits = 2 ** (len(hashes).bit_length() + 1) - 1
+    keys = hashes & ~low_bits
+    keys |= np.arange(0, 2 * len(keys), 2, np.int32) | values
+    keys.sort()
+    steps = (keys & 1) * (2**32 - 1) + 1
+    before = np.cumsum(steps) - steps
+    is_first = (keys[1:] ^ keys[:-1]).view(np.uint64) > low_bits
+    before[1:] -= np.maximum.accumulate(before[1:] * is_first)
+    if carried is not None:
+        cells = keys >> 64 - (len(carried) - 1).bit_length()
+        before += _take(carried, cells)
+        np.add.at(carried, cells, steps)
+    keys &= low_bits
+    steps[keys >> 1] = before
+    return steps.view("<i4").reshape(-1, 2).T
+
+
+def _mix(bits: _Bits, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per bit: its gate and map cell in its owner's state, its error, and the odds against it."""
+    gates = bits.owners * _N_GATES + bits.gates.astype(np.int64)
+    mixed = bits.priors + np.einsum("ij,ij->j", _take(weights, gates), bits.inputs)
+    cells = np.minimum(np.maximum(2 * mixed + _N_MAP_CELLS // 2, 0), _N_MAP_CELLS - 1)
+    cells = bits.owners * _N_MAP_CELLS + cells.astype(np.int32)
+    refined = np.minimum(np.maximum(mixed + _take(corrections, cells), -_MAX_LOGIT), _MAX_LOGIT)
+    signs = 2 * bits.values - 1
+    against = np.exp(-signs * refined)
+    return gates, cells, signs * against / (1 + against), against
+
+
+def _variances(errors: np.ndarray) -> np.ndarray:
+    return np.abs(errors) - np.square(errors)
 
 
 def _learn(
-    bits: _Bits,
+    inputs: np.ndarray,
     gates: np.ndarray,
     cells: np.ndarray,
-    likelihoods: np.ndarray,
+    errors: np.ndarray,
     weights: np.ndarray,
     corrections: np.ndarray,
 ) -> None:
     """A damped Newton step on the weights and the map, in place."""
-    errors, variances = bits.signs * (1 - likelihoods), likelihoods * (1 - likelihoods)
-    energy = np.bincount(gates, variances * np.square(bits.inputs).sum(axis=0))
-    for row, values in zip(weights, bits.inputs):
-        row[: len(energy)] += np.bincount(gates, errors * values) / (_WEIGHT_DAMPING + energy)
-    change = np.bincount(cells, errors) / (_MAP_DAMPING + np.bincount(cells, variances))
-    corrections[: len(change)] += change
+
+    def damped(keys: np.ndarray, curvatures: np.ndarray, size: int, damping: float) -> np.ndarray:
+        totals = np.full(size, damping, np.float32)
+        np.add.at(totals, keys, curvatures)
+        return errors / _take(totals, keys)
+
+    variances = _variances(errors)
+    energies = variances * np.einsum("ij,ij->j", inputs, inputs)
+    steps = inputs * damped(gates, energies, weights.shape[1], _WEIGHT_DAMPING)
+    for row, changes in zip(weights, steps):
+        np.add.at(row, gates, changes)
+    np.add.at(corrections, cells, damped(cells, variances, len(corrections), _MAP_DAMPING))
 
 
 def _huffman_paths(masses: list[float]) -> list[list[tuple[int, float]]]:
-    """For each leaf, the bits that lead to it from the root, each with its probability."""
+    """For each leaf, the bits that lead to it from the root, each with the probability of a one."""
     heap = [(mass, [leaf]) for leaf, mass in enumerate(masses)]
     heapq.heapify(heap)
     paths = [[] for _ in heap]
     while len(heap) > 1:
         sides = heapq.heappop(heap), heapq.heappop(heap)
         total = sides[0][0] + sides[1][0]
-        for bit, (mass, leaves) in enumerate(sides):
-            step = bit, mass / total
+        for bit, (_, leaves) in enumerate(sides):
+            step = bit, sides[1][0] / total
             for leaf in leaves:
                 paths[leaf].insert(0, step)
         heapq.heappush(heap, (total, sides[0][1] + sides[1][1]))
     return paths
-
-
-def _logit(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    return np.log(ones / zeros)

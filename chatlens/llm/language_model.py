@@ -5,9 +5,8 @@ Huffman code of its own, all bits of which a :class:`ContextMixer` predicts from
 before it and from the text so far. An unseen word is an escape, predicted in the same way, and its
 bytes, which a second mixer predicts from the bytes before and from the text's other unseen words.
 
-The context counts are hashed into tables that grow with the square root of the corpus. The word
-counts are exact, so they stay a table on the cluster: the most frequent entries travel with the
-tasks, and all other words are looked up by a join, with the same result.
+The word counts are exact and stay on the cluster, in a :class:`WordTable`. The contexts of all
+training texts are hashed into tables of a fixed size, so nothing that travels grows with them.
 """
 
 from __future__ import annotations
@@ -18,56 +17,49 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.llm import batches
 from chatlens.llm.context_mixing import (
     Code,
     ContextMixer,
+    Contexts,
     Predictors,
     Sequences,
-    compress,
-    decompress,
+    narrowed,
 )
 from chatlens.llm.frames import text_function, with_fields
-from chatlens.llm.words import Words, scramble
+from chatlens.llm.word_table import END, FIRST_WORD, TRAVELLING_WORDS, UNSEEN, WordTable
+from chatlens.llm.words import scramble
 from chatlens.models.linalg import sum_over_tasks
-from chatlens.operators.joins import join_lookup
-from chatlens.operators.ordering import number_rows
-from chatlens.session import materialize
+from chatlens.session import materialize, task_count
 
-_END, _UNSEEN, _FIRST_WORD = range(3)
-_END_OF_WORD = 256
+N_BUCKETS = 8_192
+
+_CELLS_PER_BUCKET, _SPELLING_CELLS_PER_BUCKET = 512, 128
 _DISCOUNT = 0.75
-_COUNTING_BYTES, _CODING_BYTES = 6 * 2**20, 2**19
-_CELLS_PER_BUCKET = 512
+_END_OF_WORD = ord(" ")
+_BITS_PER_LETTER, _STEM_LETTERS = 4, 7
 _STRIPE, _STRIPES = 2**16, "first long, counts binary"
-_BITS_PER_LETTER = 4
-_FITTING_PASSES = 2
-_TRAVELLING_WORDS = 1_000_000
-_ENTRIES = "array<struct<hash: long, symbol: long>>"
-_SUMS = "n_tokens long, n_bytes long, n_known long, log_counts double, bits double"
+_MAX_TASK_SYMBOLS = 2**29
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A model of ``n_tokens`` training tokens, ``n_texts`` of them ends, ``n_distinct`` different.
 
-    ``vocabulary`` has the ``count``, ``hash`` and ``symbol`` of every ``word``. A null, empty or
-    wordless text is just its end token. Texts of any length count whole, and so does every repeat
-    of a row. A model without training texts knows no token, and still gives every text a
-    probability.
+    A null, empty or wordless text is just its end token. Texts of any length count whole, and so
+    does every repeat of a row; a task needs a small multiple of its longest text in memory. A model
+    without training texts knows no token, and still gives every text a probability.
     """
 
-    vocabulary: DataFrame
+    vocabulary: WordTable
     n_texts: int
     n_tokens: int
     n_distinct: int
-    runs: _Runs
     words: _Coder
     spelling: _Coder
 
@@ -76,55 +68,65 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         text_column: str = "text",
-        n_buckets: int = 2_048,
-        travelling_words: int = _TRAVELLING_WORDS,
+        n_buckets: int = N_BUCKETS,
+        travelling_words: int = TRAVELLING_WORDS,
     ) -> LanguageModel:
         """Count all words and contexts, and learn the mixers' starting weights from all of them.
 
-        Each kind of context is hashed into ``n_buckets`` buckets of 512 cells, and as many more as
-        the square root of the number of symbols counted.
+        Each kind of context is hashed into ``n_buckets`` buckets, a power of two. All tables
+        together take 4 kB a bucket, and a task that counts them 12 kB. More buckets keep the rarer
+        contexts of a large corpus apart.
         """
-        texts = docs.select(F.col(text_column).alias("text"))
-        vocabulary = _numbered(
-            texts.mapInArrow(_count_words, "word binary, count long")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"))
+        texts = docs.select(F.col(text_column).alias("text"), F.lit(True).alias("trains"))
+        settings = n_buckets, travelling_words
+        return cls.fit_and_score(texts, F.col("trains"), ["trains"], "text", *settings)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        trains: Column,
+        keep: Sequence[str] = ("doc_id",),
+        text_column: str = "text",
+        n_buckets: int = N_BUCKETS,
+        travelling_words: int = TRAVELLING_WORDS,
+    ) -> tuple[LanguageModel, DataFrame]:
+        """Fit on the rows for which ``trains`` holds and score all, tokenising each text once."""
+        if n_buckets.bit_count() != 1:
+            raise ValueError("the number of buckets is a power of two")
+        texts = _texts(docs, keep, text_column, trains.alias("trains"))
+        vocabulary = WordTable.count(texts.where("trains"))
+        tokens = materialize(vocabulary.tokenize(texts, travelling_words))
+        training = tokens.where("trains").select(F.col("symbols").alias("text"))
+        n_texts, (n_words, n_uses) = training.count(), vocabulary.levels.T
+        # Unseen words get what is discounted from all others, and stand where single ones did.
+        of_unseen = _DISCOUNT * n_words.sum() + 1
+        frequencies = [n_texts + 0.5, of_unseen, *(n_uses / n_words - _DISCOUNT)]
+        first_single = FIRST_WORD + int(n_words[n_uses > n_words].sum())
+        words = _Coder.fit(
+            training,
+            partial(_word_sequences, vocabulary.symbol_type, first_unseen=first_single),
+            Code.of(np.array(frequencies), np.append([1, 1], n_words)),
+            (3, 2 * _CELLS_PER_BUCKET * n_buckets),
         )
-        n_texts = texts.count()
-        of_words = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        runs = _Runs(*np.int64([(n_texts, 1), (0, 1), *of_words]).T)
-        n_words, n_tokens = sum(n for _, n in of_words), int(runs.counts @ runs.n_symbols)
-        rows, frequent = _with_rare_entries(texts, vocabulary, travelling_words)
-        if n_words > travelling_words:
-            rows = materialize(rows)
-
-        def tokens_of(batch: pa.RecordBatch) -> Sequences:
-            words = Words.of(batch["text"], lower=True)
-            hashes = words.hashes()
-            symbols = _look_up(hashes, frequent.value, batch["rare"])
-            # Words that occur once show where unseen words are to be expected.
-            symbols[runs.count_of(symbols) == 1] = _UNSEEN
-            return _word_sequences(symbols, hashes, words.bounds)
-
-        words = _Coder.fit(rows, tokens_of, runs.code(), 3, n_buckets + math.isqrt(n_tokens))
-        frequent.destroy()
-        spelled = vocabulary.select(F.col("word").alias("text"))
-        letters = sum_over_tasks(spelled, _count_letters, (_END_OF_WORD + 1,))
+        spelled = vocabulary.words.select(F.concat("word", F.lit(b" ")).alias("text"))
+        spelled = materialize(spelled.repartition(task_count(docs.sparkSession), "text"))
         spelling = _Coder.fit(
             spelled,
-            lambda batch: _spelling_sequences(batch["text"], np.arange(len(batch) + 1)),
-            Code.of(letters + 0.5),
-            4,
-            n_buckets + math.isqrt(int(letters.sum())),
+            _spelling_sequences,
+            Code.of(sum_over_tasks(spelled, _count_letters, (256,)) + 0.5),
+            (4, 2 * _SPELLING_CELLS_PER_BUCKET * n_buckets),
         )
-        return cls(vocabulary, n_texts, n_tokens, n_words + (n_texts > 0), runs, words, spelling)
+        totals = n_texts + int(n_uses.sum()), int(n_words.sum()) + (n_texts > 0)
+        model = cls(vocabulary, n_texts, *totals, words, spelling)
+        return model, model._scores(tokens, keep)
 
     def score(
         self,
         docs: DataFrame,
         keep: Sequence[str] = ("doc_id",),
         text_column: str = "text",
-        travelling_words: int = _TRAVELLING_WORDS,
+        travelling_words: int = TRAVELLING_WORDS,
     ) -> DataFrame:
         """One row per row of ``docs``, with its columns ``keep``, which need not identify it, and:
 
@@ -132,42 +134,30 @@ class LanguageModel:
         - ``score``: the decimal logarithm of the model's probability of the text;
         - ``bits_per_byte``: its code length over the bytes of its words plus one per token;
         - ``base_score``: as ``score``, for word counts alone with one added to each.
-
-        At most ``travelling_words`` entries are sent to the tasks. Only if the vocabulary has more
-        are texts joined with the entries of their other words.
         """
-        texts = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"))
-        rows, frequent = _with_rare_entries(texts, self.vocabulary, travelling_words)
-        scorer = partial(_score_texts, self.runs, self.words, self.spelling, frequent)
-        sums = rows.select("kept", text_function(scorer, _SUMS)("text", "rare").alias("sums"))
+        tokens = self.vocabulary.tokenize(_texts(docs, keep, text_column), travelling_words)
+        return self._scores(tokens, keep)
+
+    def _scores(self, tokens: DataFrame, keep: Sequence[str]) -> DataFrame:
+        kind, by_word, by_letter = self.vocabulary.symbol_type, self.words, self.spelling
+
+        def code_lengths(symbols: pa.Array, unseen: pa.Array) -> pa.Array:
+            of_words = by_word.bits(_word_sequences(kind, symbols))
+            return pa.array(of_words + by_letter.bits(_spelling_sequences(unseen)))
+
+        bits, n_tokens = F.col("bits"), (F.length("symbols") / kind.itemsize).cast("long") + 1
+        log_counts = F.col("log_counts") + math.log10(self.n_texts + 1)
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         scores = F.struct(
-            "sums.n_tokens",
-            "sums.n_known",
-            (F.col("sums.log_counts") - F.col("sums.n_tokens") * log_total).alias("base_score"),
-            (-math.log10(2) * F.col("sums.bits")).alias("score"),
-            (F.col("sums.bits") / F.col("sums.n_bytes")).alias("bits_per_byte"),
+            n_tokens.alias("n_tokens"),
+            (F.col("n_known") + int(self.n_texts > 0)).alias("n_known"),
+            (log_counts - n_tokens * log_total).alias("base_score"),
+            (-math.log10(2) * bits).alias("score"),
+            (bits / (F.col("n_bytes") + F.length("text") + 1)).alias("bits_per_byte"),
         )
         name = "_".join(["scores", *keep])
-        scored = materialize(sums).select("kept.*", scores.alias(name))
-        return with_fields(scored, F.col(name)).drop(name)
-
-
-@dataclass(frozen=True)
-class _Runs:
-    """Runs of ``n_symbols`` consecutive symbols that have the same one of ``counts``."""
-
-    counts: np.ndarray
-    n_symbols: np.ndarray
-
-    def count_of(self, symbols: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(np.cumsum(self.n_symbols), symbols, "right")]
-
-    def code(self) -> Code:
-        """Unseen words get what is discounted from all others."""
-        unseen = _DISCOUNT * self.n_symbols[_FIRST_WORD:].sum() + 1
-        discounted = self.counts[_FIRST_WORD:] - _DISCOUNT
-        return Code.of(np.append([self.counts[_END] + 0.5, unseen], discounted), self.n_symbols)
+        coded = tokens.withColumn("bits", text_function(code_lengths, "double")("symbols", "text"))
+        return with_fields(coded.select("kept.*", scores.alias(name)), F.col(name)).drop(name)
 
 
 @dataclass(frozen=True)
@@ -181,174 +171,94 @@ class _Coder:
     def fit(
         cls,
         rows: DataFrame,
-        sequences_of: Callable[[pa.RecordBatch], Sequences],
+        sequences_of: Callable[[pa.Array], Sequences],
         code: Code,
-        n_predictors: int,
-        n_buckets: int,
+        shape: tuple[int, int],
     ) -> _Coder:
-        def sequences(batch: pa.RecordBatch) -> Iterator[Sequences]:
-            return map(sequences_of, batches.text_batches([batch]))
-
-        def add_counts(predictor: int, batch: pa.RecordBatch, table: np.ndarray) -> None:
-            for some in sequences(batch):
-                code.count_into(table, some, predictor)
-
-        def add_sums(mixer: ContextMixer, batch: pa.RecordBatch, sums: np.ndarray) -> None:
-            for some in sequences(batch):
-                mixer.add_sums(sums, predictors.value, some)
-
-        # Every task holds a whole table, so the tables are counted one by one.
-        counts = np.empty((n_predictors, 2 * _CELLS_PER_BUCKET * n_buckets), np.float32)
-        for predictor, table in enumerate(counts):
-            table[:] = _count_over_tasks(rows, partial(add_counts, predictor), len(table))
-        predictors = rows.sparkSession.sparkContext.broadcast(Predictors.of(code, counts))
-        mixer = ContextMixer.untrained(n_predictors)
-        for _ in range(_FITTING_PASSES):
-            mixer = mixer.improved(sum_over_tasks(rows, partial(add_sums, mixer), mixer.sums_shape))
-        return cls(predictors, mixer)
+        """One pass over column ``text`` counts the contexts, and one more weighs them."""
+        untrained = ContextMixer.untrained(shape[0])
+
+        def sequences(some: Iterable[pa.RecordBatch]) -> Iterator[Sequences]:
+            return (sequences_of(piece["text"]) for piece in batches.text_batches(some))
+
+        def count(some: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts, n_symbols = np.zeros(shape, np.uint32), 0
+            for piece in sequences(some):
+                if (n_symbols := n_symbols + len(piece.symbols)) > _MAX_TASK_SYMBOLS:
+                    yield from _stripes(counts.reshape(-1))
+                    counts[:], n_symbols = 0, len(piece.symbols)
+                code.count_into(counts, piece)
+            yield from _stripes(counts.reshape(-1))
+
+        def add_sums(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+            for piece in sequences([batch]):
+                untrained.add_sums(sums, predictors.value, piece)
+
+        context, table = rows.sparkSession.sparkContext, np.zeros(math.prod(shape), np.uint8)
+        stripes = rows.coalesce(context.defaultParallelism).mapInArrow(count, _STRIPES)
+        totals = materialize(stripes.groupBy("first").applyInArrow(_add_stripes, _STRIPES))
+        for first, counts in totals.collect():
+            table[first : first + _STRIPE] = np.frombuffer(counts, np.uint8)[: len(table) - first]
+        predictors = context.broadcast(Predictors.of(code, table.reshape(shape)))
+        sums = sum_over_tasks(rows, add_sums, untrained.sums_shape)
+        return cls(predictors, untrained.improved(sums))
 
     def bits(self, sequences: Sequences) -> np.ndarray:
         return self.mixer.bits(self.predictors.value, sequences)
 
 
-def _count_over_tasks(
-    rows: DataFrame, add_batch: Callable[[pa.RecordBatch, np.ndarray], None], size: int
-) -> np.ndarray:
-    """As :func:`sum_over_tasks`, for a table full of small counts, which travel compressed."""
+def _texts(docs: DataFrame, keep: Sequence[str], text_column: str, *others: Column) -> DataFrame:
+    return docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"), *others)
 
-    def pack(first: int, counts: np.ndarray) -> dict[str, list]:
-        return {"first": [first], "counts": [compress(counts.astype(np.int64))]}
 
-    def unpack(first: int, counts: bytes) -> np.ndarray:
-        return decompress(counts, np.int64, min(_STRIPE, size - first))
+def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A table in parts, compressed with like bytes side by side, as most counts are small."""
+    for first in range(0, len(counts), _STRIPE):
+        if (stripe := counts[first : first + _STRIPE]).any():
+            by_byte = np.resize(stripe, (_STRIPE, 1)).view(np.uint8).T.tobytes()
+            packed = pa.compress(by_byte, "zstd", asbytes=True)
+            yield pa.record_batch({"first": [first], "counts": [packed]})
 
-    def add_rows(some: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size)
-        for batch in some:
-            add_batch(batch, table)
-        for first in range(0, size, _STRIPE):
-            yield pa.record_batch(pack(first, table[first : first + _STRIPE]))
 
-    def add_stripes(stripes: pa.Table) -> pa.Table:
-        total = sum(unpack(**stripe) for stripe in stripes.to_pylist())
-        return pa.table(pack(stripes["first"][0].as_py(), total))
+def _add_stripes(stripes: pa.Table) -> pa.Table:
+    total = np.zeros((4, _STRIPE), np.int64)
+    for packed in stripes["counts"]:
+        by_byte = pa.decompress(packed.as_py(), total.size, "zstd")
+        total += np.frombuffer(by_byte, np.uint8).reshape(total.shape)
+    counts = narrowed(256 ** np.arange(4) @ total)
+    return pa.table({"first": stripes["first"][:1], "counts": [counts.tobytes()]})
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    stripes = rows.coalesce(cores).mapInArrow(add_rows, _STRIPES)
-    totals = materialize(stripes.groupBy("first").applyInArrow(add_stripes, _STRIPES)).collect()
-    table = np.zeros(size, np.int64)
-    for first, counts in totals:
-        table[first : first + _STRIPE] = unpack(first, counts)
-    return table
 
+def _count_letters(words: pa.RecordBatch, counts: np.ndarray) -> None:
+    counts += np.bincount(batches.bytes_of(words["text"])[0], minlength=len(counts))
 
-def _count_words(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches.text_batches(rows, _COUNTING_BYTES):
-        counted = Words.of(batch["text"], lower=True).take().value_counts()
-        yield pa.record_batch(counted.flatten(), ["word", "count"])
 
+def _word_sequences(kind: np.dtype, packed: pa.Array, first_unseen: int | None = None) -> Sequences:
+    data, bounds = batches.bytes_of(packed)
+    bounds //= kind.itemsize
+    symbols = np.insert(data.view(kind), bounds[1:], END)
+    if first_unseen is not None:
+        symbols[symbols >= first_unseen] = UNSEEN
+    return Sequences(symbols, bounds + np.arange(len(bounds)), _word_contexts)
+
+
+def _word_contexts(back: Callable[[int], np.ndarray]) -> Contexts:
+    """The whole previous word, the one before that, and both together."""
+    last, earlier = scramble(back(1)), back(2).view(np.uint64)
+    return Contexts([last, scramble(earlier), scramble(last + earlier)])
+
+
+def _spelling_sequences(words: pa.Array) -> Sequences:
+    return Sequences(*batches.bytes_of(words), _spelling_contexts)
 
-def _count_letters(words: pa.RecordBatch, counts: np.ndarray) -> None:
-    counts += np.bincount(batches.bytes_of(words["text"])[0], minlength=len(counts))
-    counts[_END_OF_WORD] += len(words)
-
-
-def _word_hashes(words: pa.Array) -> pa.Array:
-    return pa.array(Words.of(words).hashes().view(np.int64))
-
-
-def _numbered(counts: DataFrame) -> DataFrame:
-    """Add each word's ``hash``, and consecutive numbers by falling count as ``symbol``."""
-    ranked = number_rows(materialize(counts), "rank", [(-F.col("count")).alias("falling"), "word"])
-    hashed, symbol = text_function(_word_hashes, "long")("word"), F.col("rank") + _FIRST_WORD
-    return materialize(ranked.select("word", "count", hashed.alias("hash"), symbol.alias("symbol")))
-
-
-def _with_rare_entries(
-    texts: DataFrame, vocabulary: DataFrame, limit: int
-) -> tuple[DataFrame, Broadcast]:
-    """Broadcast the ``limit`` most frequent entries, and add the others of a text as ``rare``."""
-    travels = F.col("symbol") < _FIRST_WORD + limit
-    top = vocabulary.where(travels).select("hash", "symbol").toArrow()
-    frequent = texts.sparkSession.sparkContext.broadcast(_by_hash(*top.columns))
-    if vocabulary.where(~travels).isEmpty():
-        return texts.withColumn("rare", F.array().cast(_ENTRIES)), frequent
-
-    def missing_hashes(some: pa.Array) -> pa.Array:
-        words = Words.of(some, lower=True)
-        hashes = words.hashes().view(np.int64)
-        missing = np.flatnonzero(frequent.value.index.get_indexer(hashes) < 0)
-        return batches.to_list_column(hashes[missing], np.searchsorted(missing, words.bounds))
-
-    # Texts that share a key get each other's entries too, which does no harm.
-    keyed = texts.withColumn("key", F.xxhash64("text"))
-    missing = keyed.withColumn("hashes", text_function(missing_hashes, "array<long>")("text"))
-    asked = missing.select("key", F.explode(F.array_distinct("hashes")).alias("hash"))
-    found = (
-        join_lookup(asked, vocabulary.where(~travels).select("hash", "symbol"), ["hash"])
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("hash", "symbol")).alias("rare"))
-    )
-    return join_lookup(keyed, materialize(found), ["key"], "left").drop("key"), frequent
-
-
-def _by_hash(hashes: pa.Array, symbols: pa.Array) -> pd.Series:
-    distinct, first = np.unique(hashes.to_numpy(), return_index=True)
-    return pd.Series(symbols.to_numpy()[first], distinct)
-
-
-def _look_up(hashes: np.ndarray, frequent: pd.Series, rare: pa.ListArray) -> np.ndarray:
-    symbols = np.full(len(hashes), _UNSEEN)
-    for entries in (frequent, _by_hash(*rare.flatten().flatten())):
-        asked = np.flatnonzero(symbols == _UNSEEN)
-        at = entries.index.get_indexer(hashes[asked].view(np.int64))
-        symbols[asked[at >= 0]] = entries.to_numpy()[at[at >= 0]]
-    return symbols
-
-
-def _word_sequences(symbols: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> Sequences:
-    """Contexts: the whole previous word, the one before that, and both together."""
-    symbols, hashes = np.insert(symbols, bounds[1:], _END), np.insert(hashes, bounds[1:], 0)
-    one_back = scramble(np.roll(hashes, 1))
-    two_back = np.where(np.roll(symbols, 1) == _END, 0, np.roll(hashes, 2))
-    contexts = np.stack([one_back, scramble(two_back + 1), scramble(one_back + two_back)])
-    return Sequences(symbols, contexts, bounds + np.arange(len(bounds)))
-
-
-def _spelling_sequences(words: pa.Array, word_bounds: np.ndarray) -> Sequences:
-    """The bytes and an end mark of every word. Contexts: up to one, two, three and four bytes."""
-    data, bounds = batches.bytes_of(words)
-    symbols = np.insert(data.astype(np.int64), bounds[1:], _END_OF_WORD)
-    bounds = bounds + np.arange(len(bounds))
-    owners, offsets = batches.expand(0, np.diff(bounds))
-    contexts, history = np.empty((4, len(symbols)), np.uint64), np.zeros_like(symbols)
-    for back, context in enumerate(contexts):
-        history = history << 8 | np.where(offsets > back, np.roll(symbols, back + 1), ord(" "))
-        context[:] = scramble(history if back else history << 8 | offsets.clip(0, 20))
-    placed = scramble(offsets << 9 | symbols)
-    before = np.cumsum(placed) - placed
-    stems = before - before[bounds[owners]]
-    return Sequences(symbols, contexts, bounds[word_bounds], stems, _BITS_PER_LETTER * offsets)
-
-
-def _score_texts(
-    runs: _Runs, by_word: _Coder, by_letter: _Coder, frequent: Broadcast, *columns: pa.Array
-) -> pa.StructArray:
-    def score(texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
-        words = Words.of(texts, lower=True)
-        hashes = words.hashes()
-        symbols = _look_up(hashes, frequent.value, rare)
-        tokens = _word_sequences(symbols, hashes, words.bounds)
-        unseen = np.flatnonzero(symbols == _UNSEEN)
-        letters = _spelling_sequences(words.take(unseen), np.searchsorted(unseen, words.bounds))
-        counts = runs.count_of(tokens.symbols)
-        return batches.to_structs(
-            n_tokens=words.counts() + 1,
-            n_bytes=np.diff(batches.bounds_of(words.ends - words.starts + 1)[words.bounds]) + 1,
-            n_known=np.diff(batches.bounds_of(counts > 0)[tokens.bounds]),
-            log_counts=np.add.reduceat(np.log10(counts + 1), tokens.bounds[:-1]),
-            bits=by_word.bits(tokens) + by_letter.bits(letters),
-        )
 
-    pieces = batches.text_pieces(columns[0], _CODING_BYTES)
-    return pa.concat_arrays([score(*(column[rows] for column in columns)) for rows in pieces])
+def _spelling_contexts(back: Callable[[int], np.ndarray]) -> Contexts:
+    """Up to one, two, three and four bytes of the word so far; the first also with its length."""
+    stems, inside, length = [0], True, 0
+    for distance in range(1, _STEM_LETTERS + 1):
+        byte = back(distance)
+        inside = inside & (byte >= 0) & (byte != _END_OF_WORD)
+        stems.append(stems[-1] << 8 | np.where(inside, byte, _END_OF_WORD))
+        length = length + inside
+    hashes = [scramble(stem) for stem in (stems[1] << 8 | length, *stems[2:5])]
+    return Contexts(hashes, stems[-1].view(np.uint64), np.uint8(_BITS_PER_LETTER * length))

@@ -102,8 +102,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is under a model from which a seventh of them was held out."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 7
     docs = corpus_table(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
-    model = LanguageModel.fit(docs.where(~F.col("held_out")))
-    return model.score(docs, keep=["doc_id", "held_out"]).select(
+    model, scores = LanguageModel.fit_and_score(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+    return scores.select(
         "doc_id",
         "held_out",
         "n_tokens",

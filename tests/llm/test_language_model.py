@@ -2,18 +2,27 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chatlens.llm import queries
-from chatlens.llm.context_mixing import Code, ContextMixer, Predictors, Sequences
+from chatlens.llm import language_model, queries, word_table
+from chatlens.llm.context_mixing import (
+    Code,
+    ContextMixer,
+    Contexts,
+    Predictors,
+    Sequences,
+    narrowed,
+)
 from chatlens.llm.language_model import LanguageModel
-from chatlens.llm.words import scramble
+from chatlens.llm.words import Words, scramble
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of, table
 
@@ -32,21 +41,66 @@ def count_scores(training, texts):
 
 def sequences(rows):
     """Sequences whose one context is the symbol before."""
-    before = np.concatenate([[9, *row[:-1]] for row in rows])
-    return Sequences(np.concatenate(rows), scramble(before[None]), np.cumsum([0, *map(len, rows)]))
+    bounds = np.cumsum([0, *map(len, rows)])
+    return Sequences(np.concatenate(rows), bounds, lambda back: Contexts([scramble(back(1))]))
+
+
+def trained(rows, adaptive=True):
+    code, counts = Code.of(np.bincount(rows.ravel())), np.zeros((1, 4_096), np.uint32)
+    code.count_into(counts, sequences(rows))
+    predictors, mixer = Predictors.of(code, narrowed(counts)), ContextMixer.untrained(1, adaptive)
+    sums = np.zeros(mixer.sums_shape)
+    mixer.add_sums(sums, predictors, sequences(rows[:10]))
+    return mixer.improved(sums), predictors
+
+
+def plain_bits(mixer, predictors, symbols, rule):
+    """The code length of one sequence, worked out bit by bit."""
+    weights, corrections = mixer.weights.astype(float), mixer.corrections.astype(float)
+    code, own, stretch, total = predictors.code, Counter(), [], 0.0
+    for place, symbol in enumerate(symbols):
+        contexts = rule(lambda n, at=place: np.array([int(symbols[at - n]) if at >= n else -1]))
+        stem, stem_bits = (int(np.sum(part if part is not None else 0)) for part in contexts[1:])
+        _, steps, paths = code.walk(np.array([int(symbol)]))
+        for nth, (share, path) in enumerate(zip(code.shares[steps].tolist(), paths.tolist())):
+            (node, bit), depth = divmod(path, 2), min((nth + stem_bits) // 4, 3)
+            counts, levels = [], []
+            tables = zip(predictors.counts, predictors.noise, contexts.hashes)
+            for table, noise, (hashed,) in tables:
+                at = 2 * (int(hashed) + node) % len(table)
+                zeros, ones = table[at : at + 2].tolist()
+                counts.append((zeros, ones, 3))
+                evidence = (zeros + ones - noise) / (1 + noise / 8)
+                levels.append(sum(evidence >= level for level in (1, 8, 64)))
+            counts.append((own[stem, node, 0], own[stem, node, 1], (8, 8, 2, 0.5)[depth]))
+            odds = [(ones / share + s) / (zeros / (1 - share) + s) for zeros, ones, s in counts]
+            inputs = np.log(odds)
+            gate = 16 * depth + 4 * levels[0] + levels[-1]
+            mixed = math.log(share / (1 - share)) + weights[:, gate] @ inputs
+            cell = int(min(max(2 * mixed + 12, 0), 23))
+            one = 1 / (1 + math.exp(-min(max(mixed + corrections[cell], -30), 30)))
+            total -= math.log2(one if bit else 1 - one)
+            own[stem, node, bit] += 1
+            stretch.append((gate, cell, inputs, bit - one, one * (1 - one)))
+        if place + 1 in (4, 8, 16, 32, 64, 128) or (place + 1) % 256 == 0:
+            of_gate, of_cell = Counter(), Counter()
+            for gate, cell, inputs, _, variance in stretch:
+                of_gate[gate] += variance * inputs @ inputs
+                of_cell[cell] += variance
+            for gate, cell, inputs, error, _ in stretch:
+                weights[:, gate] += error * inputs / (150 + of_gate[gate])
+                corrections[cell] += error / (300 + of_cell[cell])
+            stretch = []
+    return total
 
 
 @pytest.mark.parametrize("adaptive", [False, True])
 def test_probabilities_of_all_continuations_add_up(adaptive):
     rows = np.cumsum(np.random.default_rng(0).integers(0, 2, (50, 80)), axis=1) % 5
-    code, counts = Code.of(np.bincount(rows.ravel())), np.zeros((1, 64 * 5))
-    code.count_into(counts[0], sequences(rows), 0)
-    predictors, mixer = Predictors.of(code, counts), ContextMixer.untrained(1, adaptive)
-    sums = np.zeros(mixer.sums_shape)
-    mixer.add_sums(sums, predictors, sequences(rows[:10]))
-    bits = partial(mixer.improved(sums).bits, predictors)
-    for length in (3, 4, 70):
-        start = rows[-1, :length].tolist()
+    mixer, predictors = trained(rows, adaptive)
+    bits = partial(mixer.bits, predictors)
+    for length in (3, 4, 70, 4_096, 5_000):
+        start = np.resize(rows[-1], length).tolist()
         alone, *continued = bits(sequences([start, *([*start, last] for last in range(5))]))
         assert np.exp2(alone - np.array(continued)).sum() == pytest.approx(1, abs=1e-4)
     assert bits(sequences(rows[-1:]))[0] < 1.2 * 80
@@ -144,6 +198,42 @@ def test_odd_rows_score_alike_by_join_and_by_broadcast(spark):
     assert_same_rows(by_join, scored, 1e-6)
 
 
+def test_score_equals_coding_bit_by_bit(spark):
+    model = LanguageModel.fit(documents(spark, [prose(i, 200) for i in range(60)]), n_buckets=64)
+    entries = model.vocabulary.words.join(model.vocabulary.entries, "hash").select("word", "symbol")
+    symbol_of = {word.decode(): symbol for word, symbol in rows_of(entries)}
+    texts, expected = [None, "one", prose(3, 200), prose("new", 700), prose("long", 4_500)], []
+    for words in (words_of(ascii_lower(text)) for text in texts):
+        symbols = [*(symbol_of.get(word, word_table.UNSEEN) for word in words), word_table.END]
+        unseen = "".join(f"{word} " for word in words if word not in symbol_of).encode()
+        parts = [
+            (model.words, symbols, language_model._word_contexts),
+            (model.spelling, unseen, language_model._spelling_contexts),
+        ]
+        bits = sum(plain_bits(coder.mixer, coder.predictors.value, *rest) for coder, *rest in parts)
+        expected.append(-bits * math.log10(2))
+    scores = model.score(documents(spark, texts)).select("doc_id", "score")
+    assert_same_rows(scores.where("doc_id < 3"), enumerate(expected[:3]), 1e-5)
+    # Between the passages of a long text, its own counts are kept in a hashed table.
+    assert_same_rows(scores, enumerate(expected), 2e-3)
+
+
+def test_a_text_of_eight_megabytes_is_scored_in_little_memory():
+    text = pa.array([" ".join([prose("long", 13_000)] * 100).encode()])
+    known = Words.of(pa.array([prose("long", 12_900)]), lower=True)
+    hashes = np.unique(known.hashes().view(np.int64))
+    kind, ones = np.dtype(np.uint32), np.ones(len(hashes), int)
+    entries = word_table._Entries(hashes, ones, np.arange(len(hashes)) + 2, kind)
+    predictors = Predictors.of(Code.of(np.ones(1), len(hashes) + 2), np.zeros((3, 512), np.uint8))
+    row = pa.record_batch({"text": text, "n_bytes": [0], "n_known": [0], "log_counts": [0.0]})
+    tracemalloc.start()
+    tokens = language_model._word_sequences(kind, entries.fill_in(row)["symbols"])
+    (bits,) = ContextMixer.untrained(3).bits(predictors, tokens)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(tokens.symbols) == 1_300_001 and bits > 0 and peak < 3 * text.nbytes
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []), n_buckets=16)
     assert model.score(documents(spark, [])).collect() == []
