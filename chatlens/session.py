@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -94,6 +96,11 @@ def materialize(df: DataFrame, keep_layout: bool = False) -> DataFrame:
         return df.select("*").checkpoint()
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may not have."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in computing, so that its bytes understate it."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -104,3 +111,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a file scan that has too few splits to keep the cluster busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+class _ByValue:
+    """Spark pickles a broadcast by plain pickle, which only names the classes in it."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -1,5 +1,7 @@
 """Properties of the plans that matter on a cluster, checked on small data."""
 
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatlens import session
+from chatlens.models.neighbours import CellSearch
 from chatlens.operators import joins
 from chatlens.operators.annotation import annotate_sentences
 from chatlens.operators.copies import canonical_order, collapse_copies, restore_copies
@@ -136,3 +139,9 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_broadcast_model_loads_where_the_library_is_not_installed(spark, tmp_path):
+    shared = session.broadcast_model(spark, CellSearch(probes=7))
+    script = f"import pickle; assert pickle.load(open({shared._path!r}, 'rb')).probes == 7"
+    subprocess.run([sys.executable, "-I", "-c", script], cwd=tmp_path, check=True)
