@@ -35,7 +35,7 @@ from chatlens.llm.frames import text_function, with_fields
 from chatlens.llm.word_table import END, FIRST_WORD, TRAVELLING_WORDS, UNSEEN, WordTable
 from chatlens.llm.words import scramble
 from chatlens.models.linalg import sum_over_tasks
-from chatlens.session import materialize, task_count
+from chatlens.session import broadcast_model, materialize, task_count
 
 N_BUCKETS = 8_192
 
@@ -194,12 +194,12 @@ class _Coder:
             for piece in sequences([batch]):
                 untrained.add_sums(sums, predictors.value, piece)
 
-        context, table = rows.sparkSession.sparkContext, np.zeros(math.prod(shape), np.uint8)
-        stripes = rows.coalesce(context.defaultParallelism).mapInArrow(count, _STRIPES)
+        spark, table = rows.sparkSession, np.zeros(math.prod(shape), np.uint8)
+        stripes = rows.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(count, _STRIPES)
         totals = materialize(stripes.groupBy("first").applyInArrow(_add_stripes, _STRIPES))
         for first, counts in totals.collect():
             table[first : first + _STRIPE] = np.frombuffer(counts, np.uint8)[: len(table) - first]
-        predictors = context.broadcast(Predictors.of(code, table.reshape(shape)))
+        predictors = broadcast_model(spark, Predictors.of(code, table.reshape(shape)))
         sums = sum_over_tasks(rows, add_sums, untrained.sums_shape)
         return cls(predictors, untrained.improved(sums))
 
