@@ -117,16 +117,10 @@ class DepartmentHours(StreamJob):
             on_time.cast("int").alias("n_chats"),
             F.when(on_time, count_turns(F.col("chat"))).otherwise(0).alias("n_turns"),
             F.col("late").cast("int").alias("n_late"),
-            F.lit(True).alias("touched"),
         )
         totals = [F.sum(name).alias(name) for name in ("n_chats", "n_turns", "n_late")]
-        merged = (
-            added.unionByName(self.hours.read(before=number), allowMissingColumns=True)
-            .groupBy("department", "hour_start")
-            .agg(*totals, F.bool_or("touched").alias("touched"))
-            .withColumn("touched", F.bool_or("touched").over(Window.partitionBy("hour_start")))
-        )
-        self.hours.replace(merged.where("touched"), version=number)
+        merged = added.unionByName(self.hours.read(before=number, keys=added))
+        self.hours.replace(merged.groupBy("department", "hour_start").agg(*totals), version=number)
 
     def _with_lateness(self, batch: DataFrame, number: int) -> DataFrame:
         table = self._appended("marks", "batch_no int, chat_date timestamp")
