@@ -37,7 +37,7 @@ def text_batches(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, n_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup batches, sorted by ``key``, into ones of about ``n_rows`` that split no key."""
+    """Regroup batches, grouped by ``key``, into ones of about ``n_rows`` that split no key."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)

@@ -41,6 +41,7 @@ _FAMILY_RADIUS = 0.5
 _HORIZON = 2.25
 _SIZE_PER_SPARE = 32
 _MEMBER_LOAD = 200
+_ENTRIES_PER_HOME = 500
 _ROUNDING = 1e-9
 
 _MATCHES = "a long, b long, n_matches long, spare long"
@@ -243,9 +244,9 @@ class JaccardJoin:
         columns = ["list", "family", "size", "reach", "spare"]
         return (
             self._tile_lists(rare.select(columns).union(frequent.select(columns)))
+            .repartition(n_tasks, "home")
+            .sortWithinPartitions("home", "list")
             .select(columns)
-            .repartition(n_tasks, "list")
-            .sortWithinPartitions("list")
             .mapInArrow(partial(probe_lists, self.percent), _MATCHES)
             .groupBy("a", "b")
             .agg((F.sum("n_matches") > F.min("spare")).alias("enough"))
@@ -254,7 +255,11 @@ class JaccardJoin:
         )
 
     def _tile_lists(self, postings: DataFrame) -> DataFrame:
-        """Cut the lists into tiles, so that each probe meets each entry in one."""
+        """Cut the lists into tiles, so that each probe meets each entry in one.
+
+        Two similar sets meet in many lists. Short lists with much the same families get the same
+        ``home``, so that one task adds up their matches instead of every task sending a part.
+        """
         reach, size = (F.col(name).cast("long") for name in ("reach", "size"))
         entries = materialize(
             postings.where(100 * reach >= self.percent * size)
@@ -265,6 +270,8 @@ class JaccardJoin:
         grids = entries.groupBy("list").agg(
             F.ceil(F.count_if(indexed) / self.list_entries).alias("height"),
             F.ceil(F.count("*") / self.list_entries).alias("width"),
+            F.min(F.xxhash64("family")).alias("first"),
+            F.pmod("list", F.ceil(F.count("*") / _ENTRIES_PER_HOME)).alias("share"),
         )
         height, width, salt = F.col("height"), F.col("width"), F.xxhash64("family", "size")
         row_start = F.pmod(salt, height) * width
@@ -275,6 +282,7 @@ class JaccardJoin:
             join_lookup(entries, grids.where(height > 0), ["list"])
             .withColumn("tile", F.explode(tiles))
             .withColumn("list", F.xxhash64("list", "tile"))
+            .withColumn("home", F.xxhash64("first", "share", "tile"))
         )
 
     def _compare_pivots(self, pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:

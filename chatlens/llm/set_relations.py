@@ -41,14 +41,14 @@ def shared_lists(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def probe_lists(percent: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Let every posting probe the blocks of its list that hold sets no larger than its own.
 
-    Postings are ``list``, by which they are sorted, ``family``, ``size``, ``reach`` and ``spare``.
+    Postings are ``list``, by which they are grouped, ``family``, ``size``, ``reach`` and ``spare``.
     Similar sets match in hundreds of lists, so matches are counted here: each pair of families,
     ``a`` and ``b``, comes with its ``n_matches`` and the smallest ``spare`` among them.
     """
     for batch in batches.whole_groups(rows, "list", _POSTINGS_AT_ONCE):
         columns = np.stack([column.to_numpy() for column in batch.columns])
         lists, _, size, reach, _ = columns
-        _, family, size, reach, spare = columns[:, np.lexsort((-reach, size, lists))]
+        lists, family, size, reach, spare = columns[:, np.lexsort((-reach, size, lists))]
         list_numbers = np.unique(lists, return_inverse=True)[1]
         for probe, entry in _unskipped(percent, list_numbers, size, reach):
             once = (size[probe] > size[entry]) | (family[probe] > family[entry])
