@@ -49,11 +49,11 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [path.split("/")[0] for path in matching(spark, folder, f"*/{SUCCESS_MARKER}")]
 
 
-def bytes_per_child(spark: SparkSession, folder: str) -> float:
-    """The bytes of all files below a folder, divided by its number of sub-folders."""
-    file_system, location = _locate(spark, folder)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getDirectoryCount() - 1, 1)
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files below the paths that match a glob pattern."""
+    file_system, _ = _locate(spark, pattern)
+    paths = (status.getPath() for status in _glob(spark, pattern))
+    return sum(file_system.getContentSummary(path).getLength() for path in paths)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +23,7 @@ _BUCKET, _HASHED = "bucket_of_", "hashed"
 _CHANGES, _SINCE, _SNAPSHOT = "changes", "since", "snapshot"
 _HIDDEN_COLUMNS = "_cleared boolean, _hash bigint, _version string"
 _HASH_BITS = 40
+_MEASURED_BUCKETS = 4
 
 # Few keys are found by the statistics of small pages, more by the Bloom filters of row groups.
 _PAGE_BYTES, _ROW_GROUP_BYTES = 16 * 2**10, 32 * 2**20
@@ -192,11 +193,16 @@ class KeyedTable:
         return int(n_buckets), live
 
     def _stored_bytes(self, live: dict[int, list[str]]) -> dict[int, float]:
-        """About how much each version holds of these buckets."""
-        sizes = Counter()
-        for name, n_used in Counter(name for names in live.values() for name in names).items():
-            mean = folders.bytes_per_child(self.spark, f"{self.path}/{name}")
-            sizes[_version_number(name)] += n_used * mean
+        """About how much each version holds of these buckets, judging by a few of them."""
+        buckets_of, sizes = defaultdict(list), Counter()
+        for bucket, names in live.items():
+            for name in names:
+                buckets_of[name].append(str(bucket))
+        for name, buckets in buckets_of.items():
+            some = buckets[:_MEASURED_BUCKETS]
+            pattern = f"{self.path}/{name}/{_BUCKET}*={{{','.join(some)}}}"
+            mean = folders.size(self.spark, pattern) / len(some)
+            sizes[_version_number(name)] += len(buckets) * mean
         return sizes
 
     def _worth_merging(self, due: dict[int, list[str]]) -> int:
