@@ -5,17 +5,17 @@ the sequence being coded. Their logits are added with weights that are gated by
 the contexts have and how deep the bit lies, and an adaptive map refines the sum. Weights and map
 learn online: a stretch of symbols is first coded and then learned from.
 
-Only a *passage* of a few thousand symbols is turned into bits at a time. Short sequences share one
-and go through their stretches side by side. A long one takes several, and carries its weights, its
-map and its own counts from each to the next, so memory does not depend on its length.
+Only a *passage* of some thousand symbols is turned into bits at a time. Sequences of like length
+share it and go through their stretches side by side. Long ones take several, and carry weights, map
+and own counts from each to the next, so memory does not depend on their length.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,13 +26,15 @@ from chatlens.llm.words import scramble
 _EVIDENCE_LEVELS = [1, 8, 64]
 _MAX_COUNT = 255
 _BITS_PER_DEPTH = 4
+_BITS_PER_BLOCK = 4
 _N_GATES = 64
 _N_MAP_CELLS = 24
 _SMOOTHING, _OWN_SMOOTHING_BY_DEPTH = 3.0, np.float32([8, 8, 2, 0.5])
 _OWN_WEIGHT = 0.5
 _WEIGHT_DAMPING, _MAP_DAMPING = 150.0, 300.0
 _FIRST_STRETCHES, _STRETCH, _PASSAGE = [4, 8, 16, 32, 64, 128], 256, 4_096
-_CARRIED_CELLS = 2**20
+# Four long sequences go side by side, each with a million cells of its own counts.
+_LANE_BITS, _CARRIED_BITS = 2, 20
 _MAX_LOGIT = 30
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
@@ -70,11 +72,13 @@ class Sequences(NamedTuple):
     bounds: np.ndarray
     rule: ContextRule
 
-    def groups(self) -> Iterator[np.ndarray]:
-        """The numbers of sequences of like length that fill a passage, or of a single long one."""
+    def groups(self, width: int = 1) -> Iterator[np.ndarray]:
+        """The numbers of ``width`` long sequences, or of short ones that take as much room."""
         lengths = np.diff(self.bounds)
         order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
-        return (order[some] for some in batches.pieces(lengths[order], _PASSAGE))
+        for alike in np.split(order, [np.count_nonzero(lengths > _PASSAGE)]):
+            shares = np.minimum(lengths[alike], _PASSAGE)
+            yield from (alike[some] for some in batches.pieces(shares, width * _PASSAGE))
 
     def passages(self, group: np.ndarray) -> Iterator[_Passage]:
         """The passages of a group, in order."""
@@ -133,7 +137,10 @@ class Code(NamedTuple):
         )
 
     def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per bit of some symbols: which of them it is in, its step, and the code as far as it."""
+        """Per bit of some symbols: which of them it is in, its step, and twice its node plus it.
+
+        Nodes are numbered in blocks of a few levels, so a walk through a table reads few places.
+        """
         groups = np.searchsorted(self.firsts, symbols, "right") - 1
         starts = self.bounds.take(groups)
         lengths = self.bounds.take(groups + 1) - starts
@@ -142,6 +149,12 @@ class Code(NamedTuple):
         steps += np.arange(len(which))
         paths = _take(symbols + (self.prefixes - self.firsts).take(groups), which)
         paths >>= _take(self.shifts, steps)
+        n_inner = (_take(self.depths, steps) & _BITS_PER_BLOCK - 1) + 1
+        leading_one = np.uint8(1) << n_inner
+        inner = paths.astype(np.uint8) & leading_one - 1 | leading_one
+        paths >>= n_inner
+        paths <<= _BITS_PER_BLOCK + 1
+        paths |= inner
         return which, steps, paths
 
     def count_into(self, counts: np.ndarray, sequences: Sequences) -> None:
@@ -155,13 +168,13 @@ class Code(NamedTuple):
 
 
 class _Bits(NamedTuple):
-    """Binary decisions: their values, their sequences, and what was predicted for them."""
+    """Binary decisions: 1 or -1, their predictions, and their places in the weights and the map."""
 
-    values: np.ndarray
-    owners: np.ndarray
+    signs: np.ndarray
     priors: np.ndarray
-    gates: np.ndarray
     inputs: np.ndarray
+    gates: np.ndarray
+    first_cells: np.ndarray | int = 0
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -173,54 +186,59 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Predictors:
-    """The ``counts`` of every predictor, and its ``noise``: what a cell holds of other contexts."""
+    """The ``counts`` of every predictor, and its ``noise``: what a cell holds of other contexts.
+
+    ``priors`` has the logit of a one at every step of the ``code``, without any context.
+    """
 
     code: Code
     counts: np.ndarray
     noise: list[float]
+    priors: np.ndarray
 
     @classmethod
     def of(cls, code: Code, counts: np.ndarray) -> Predictors:
         """Build on the :func:`narrowed` table of :meth:`Code.count_into`."""
         noise = [float(np.median(np.uint16(row[::2]) + row[1::2])) for row in counts]
-        return cls(code, counts, noise)
+        return cls(code, counts, noise, np.log(code.shares / (1 - code.shares)))
 
     def predict(
         self, sequences: Sequences, group: np.ndarray, counted: bool = False
-    ) -> Iterator[tuple[_Bits, np.ndarray]]:
-        """Per passage: its bits with their logits less the prior's, and its stretches' bounds.
+    ) -> Iterator[tuple[_Bits, _Passage, np.ndarray]]:
+        """Per passage: its bits with their logits less the prior's, itself, and each bit's symbol.
 
         A bit that was ``counted`` is predicted without its own count, since a context would
         otherwise seem to predict what it has merely seen.
         """
         is_long = sequences.bounds[group[0] + 1] - sequences.bounds[group[0]] > _PASSAGE
-        carried = np.zeros(_CARRIED_CELLS, np.int64) if is_long else None
-        for symbols, owners, stretches, contexts in sequences.passages(group):
-            which, steps, paths = self.code.walk(symbols)
-            nodes, values = paths >> 1, paths.astype(np.uint8) & 1
+        carried = np.zeros(len(group) << _CARRIED_BITS, np.int64) if is_long else None
+        for passage in sequences.passages(group):
+            contexts, (which, steps, paths) = passage.contexts, self.code.walk(passage.symbols)
+            values, nodes = paths.astype(np.uint8) & 1, np.right_shift(paths, 1, out=paths)
             shares, depths = _take(self.code.shares, steps), _take(self.code.depths, steps)
             if contexts.stem_bits is not None:
                 depths += _take(contexts.stem_bits, which)
-            depths = np.minimum(depths // _BITS_PER_DEPTH, 3)
+            depths = _level(depths, range(_BITS_PER_DEPTH, 4 * _BITS_PER_DEPTH, _BITS_PER_DEPTH))
             scales = 1 / (1 - shares), 1 / shares
-            own_count = (values * np.uint16(255) + 1) * counted
+            own_count = values * np.uint16(255) + 1 if counted else 0
 
-            inputs, levels = np.empty((len(self.counts) + 1, len(paths)), np.float32), []
-            for into, table, noise, hashes in zip(inputs, self.counts, self.noise, contexts.hashes):
+            inputs, seen = np.empty((len(self.counts) + 1, len(nodes)), np.float32), []
+            for into, table, hashes in zip(inputs, self.counts, contexts.hashes):
                 pairs = _take(table.view("<u2"), _cells(hashes, which, nodes, len(table) // 2))
                 pairs -= own_count
                 zeros, ones = pairs & 255, pairs >> 8
                 _shift(zeros, ones, scales, _SMOOTHING, into)
-                seen = zeros + ones
-                needed = (int(np.ceil(noise + n * (1 + noise / 8))) for n in _EVIDENCE_LEVELS)
-                levels.append(sum((seen >= count).view(np.uint8) for count in needed))
-            nodes += _take(scramble(scramble(owners) + contexts.stems).view(np.int64), which)
-            earlier = _earlier_bits(nodes * _SPREAD, values, carried)
+                seen.append(zeros + ones)
+            earlier = _earlier_bits(_own_keys(nodes, passage, which, is_long), values, carried)
             _shift(*earlier, scales, _take(_OWN_SMOOTHING_BY_DEPTH, depths), inputs[-1])
-            gates = depths * 16 + levels[0] * 4 + levels[-1]
-            priors = np.log(shares * scales[0])
-            bits = _Bits(np.float32(values), _take(owners, which), priors, gates, inputs)
-            yield bits, np.searchsorted(which, stretches)
+            gates = depths * 16 + self._evidence(seen, 0) * 4 + self._evidence(seen, -1)
+            signs, priors = 2 * values.astype(np.float32) - 1, _take(self.priors, steps)
+            yield _Bits(signs, priors, inputs, gates), passage, which
+
+    def _evidence(self, seen: list[np.ndarray], predictor: int) -> np.ndarray:
+        noise = self.noise[predictor]
+        needed = (int(np.ceil(noise + n * (1 + noise / 8))) for n in _EVIDENCE_LEVELS)
+        return _level(seen[predictor], needed)
 
 
 @dataclass(frozen=True)
@@ -249,19 +267,20 @@ class ContextMixer:
     def add_sums(self, sums: np.ndarray, predictors: Predictors, sequences: Sequences) -> None:
         """Add the gradient and curvature of the code length of training sequences to ``sums``."""
         for group in sequences.groups():
-            for bits, _ in predictors.predict(sequences, group, counted=True):
-                state = self.weights, self.corrections
-                gates, cells, errors, _ = _mix(bits._replace(owners=0), *state)
-                keys = np.uint16(gates * _N_MAP_CELLS + cells)
+            for bits, *_ in predictors.predict(sequences, group, counted=True):
+                cells, errors, _ = _mix(bits, self.weights, self.corrections)
+                keys = bits.gates * np.uint16(_N_MAP_CELLS) + cells.astype(np.uint16)
                 order = np.argsort(keys, kind="stable")
-                keys, errors = _take(keys, order), _take(errors, order)
-                starts, inputs = batches.run_starts(keys), [*_take(bits.inputs, order), 1]
-                keys, variances = keys[starts], _variances(errors)
-                weighted = [variances * values for values in inputs]
+                keys, errors, inputs = (_take(part, order) for part in (keys, errors, bits.inputs))
+                starts, variances = batches.run_starts(keys), _variances(errors)
+                gains = np.zeros((*sums.shape[:-1], len(starts)), np.float32)
                 for i, values in enumerate(inputs):
-                    sums[i, -1, keys] += np.add.reduceat(errors * values, starts)
-                for i, j in combinations_with_replacement(range(len(inputs)), 2):
-                    sums[i, j, keys] += np.add.reduceat(weighted[i] * inputs[j], starts)
+                    weighted = variances * values
+                    np.add.reduceat(weighted * inputs[i:], starts, axis=1, out=gains[i, i:-2])
+                    gains[i, -2] = np.add.reduceat(weighted, starts)
+                    gains[i, -1] = np.add.reduceat(errors * values, starts)
+                gains[-1, -2:] = [np.add.reduceat(of, starts) for of in (variances, errors)]
+                sums[..., keys[starts]] += gains
 
     def improved(self, sums: np.ndarray) -> ContextMixer:
         """The mixer after one damped Newton step on the sums of :meth:`add_sums`."""
@@ -283,18 +302,24 @@ class ContextMixer:
         totals = np.zeros(len(sequences.bounds) - 1)
         # An unpickled array has a type object of its own, for which ``add.at`` has no fast loop.
         start = self.weights.view(np.float32), self.corrections.view(np.float32)
-        for group in sequences.groups():
-            state = [np.tile(part, len(group)) for part in start]
-            for passage, stretches in predictors.predict(sequences, group):
-                odds = []
-                for begin, end in pairwise(stretches.tolist()):
-                    bits = _Bits(*(field[..., begin:end] for field in passage))
-                    gates, cells, errors, against = _mix(bits, *state)
-                    odds.append(against)
-                    if self.adaptive:
-                        _learn(bits.inputs, gates, cells, errors, *state)
-                runs, costs = batches.run_starts(passage.owners), np.log1p(np.concatenate(odds))
-                by_run = np.add.reduceat(np.double(costs), runs)
+        for group in sequences.groups(2**_LANE_BITS):
+            state, lesson = [np.tile(part, len(group)) for part in start], None
+            for bits, passage, which in predictors.predict(sequences, group):
+                owners, costs = passage.owners, np.empty(len(which), np.float32)
+                bits = bits._replace(
+                    gates=_take(owners * _N_GATES, which) + bits.gates,
+                    first_cells=_take(owners.astype(np.int32) * _N_MAP_CELLS, which),
+                )
+                for begin, end in pairwise(np.searchsorted(which, passage.stretches).tolist()):
+                    # A stretch is learned from only once another follows it.
+                    if lesson and self.adaptive:
+                        _learn(*lesson, *state)
+                    stretch = _Bits._make([field[..., begin:end] for field in bits])
+                    cells, errors, surprises = _mix(stretch, *state)
+                    np.log(surprises, out=costs[begin:end])
+                    lesson = stretch.inputs, stretch.gates, cells, errors
+                runs = batches.run_starts(passage.owners)
+                by_run = np.add.reduceat(costs.astype(float), np.searchsorted(which, runs))
                 np.add.at(totals, group[passage.owners[runs]], by_run)
         return totals / np.log(2)
 
@@ -312,44 +337,75 @@ def _cells(hashes: np.ndarray, which: np.ndarray, paths: np.ndarray, size: int)
     return cells
 
 
+def _level(values: np.ndarray, thresholds: Iterable[int]) -> np.ndarray:
+    """How many of a few thresholds each value reaches."""
+    return sum((values >= threshold).view(np.uint8) for threshold in thresholds)
+
+
 def _shift(zeros: np.ndarray, ones: np.ndarray, scales: tuple, smoothing, into: np.ndarray) -> None:
     """How far counts move the logit of a prior that is worth ``smoothing`` observations."""
-    below, above = (n.astype(np.float32) * by + smoothing for n, by in zip((zeros, ones), scales))
-    np.log(above / below, out=into)
+    below, above = zeros.astype(np.float32), ones.astype(np.float32)
+    for counts, scale in zip((below, above), scales):
+        counts *= scale
+        counts += smoothing
+    above /= below
+    np.log(above, out=into)
+
+
+def _own_keys(nodes: np.ndarray, passage: _Passage, which: np.ndarray, is_long: bool) -> np.ndarray:
+    """Hash ``nodes`` in place with their stem and sequence.
+
+    A long sequence leads the key instead, so its carried counts do not depend on its neighbours.
+    """
+    stems = scramble(scramble(passage.owners * (not is_long)) + passage.contexts.stems)
+    nodes += _take(stems.view(np.int64), which)
+    nodes *= _SPREAD
+    if is_long:
+        unsigned = nodes.view(np.uint64)
+        unsigned >>= _LANE_BITS
+        nodes |= _take(passage.owners << 64 - _LANE_BITS, which)
+    return nodes
 
 
-def _earlier_bits(hashes: np.ndarray, values: np.ndarray, carried: np.ndarray | None) -> np.ndarray:
-    """For each bit, how many zeros and how many ones came before it with the same hash.
+def _earlier_bits(keys: np.ndarray, values: np.ndarray, carried: np.ndarray | None) -> np.ndarray:
+    """For each bit, how many zeros and how many ones came before it with the same hashed key.
 
     Both counts share one integer. ``carried`` has those of earlier passages, and gains these.
+    The array of ``keys`` is used up.
     """
-    low_bits = 2 ** (len(hashes).bit_length() + 1) - 1
-    keys = hashes & ~low_bits
+    low_bits, half = 2 ** (len(keys).bit_length() + 1) - 1, 2 if carried is None else 4
+    keys &= ~low_bits
     keys |= np.arange(0, 2 * len(keys), 2, np.int32) | values
     keys.sort()
-    steps = (keys & 1) * (2**32 - 1) + 1
-    before = np.cumsum(steps) - steps
-    is_first = (keys[1:] ^ keys[:-1]).view(np.uint64) > low_bits
-    before[1:] -= np.maximum.accumulate(before[1:] * is_first)
+    places = keys.astype(np.int32) & low_bits
+    steps = (places & 1).astype(f"i{2 * half}", copy=False) * (256**half - 1) + 1
+    # The first bit of each key takes back what the key before it has added to the running sum.
+    firsts = np.flatnonzero((keys[1:] ^ keys[:-1]).view(np.uint64) > low_bits) + 1
+    before = np.cumsum(steps, dtype=steps.dtype) - steps
+    resets = np.zeros_like(steps)
+    resets[firsts] = np.diff(_take(before, firsts), prepend=before[:1])
+    before -= np.cumsum(resets, dtype=steps.dtype)
     if carried is not None:
-        cells = keys >> 64 - (len(carried) - 1).bit_length()
-        before += _take(carried, cells)
-        np.add.at(carried, cells, steps)
-    keys &= low_bits
-    steps[keys >> 1] = before
-    return steps.view("<i4").reshape(-1, 2).T
+        cells = keys.view(np.uint64) >> 64 - _LANE_BITS - _CARRIED_BITS
+        before += _take(carried, cells.view(np.int64))
+        np.add.at(carried, cells.view(np.int64), steps)
+    steps[(places >> 1).astype(np.intp)] = before
+    return steps.view(f"<i{half}").reshape(-1, 2).T
 
 
 def _mix(bits: _Bits, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per bit: its gate and map cell in its owner's state, its error, and the odds against it."""
-    gates = bits.owners * _N_GATES + bits.gates.astype(np.int64)
-    mixed = bits.priors + np.einsum("ij,ij->j", _take(weights, gates), bits.inputs)
-    cells = np.minimum(np.maximum(2 * mixed + _N_MAP_CELLS // 2, 0), _N_MAP_CELLS - 1)
-    cells = bits.owners * _N_MAP_CELLS + cells.astype(np.int32)
-    refined = np.minimum(np.maximum(mixed + _take(corrections, cells), -_MAX_LOGIT), _MAX_LOGIT)
-    signs = 2 * bits.values - 1
-    against = np.exp(-signs * refined)
-    return gates, cells, signs * against / (1 + against), against
+    """Per bit: its map cell, its error, and one over the probability that it was given."""
+    mixed = np.einsum("ij,ij->j", _take(weights, bits.gates), bits.inputs)
+    mixed += bits.priors
+    cells = (2 * mixed + _N_MAP_CELLS // 2).clip(0, _N_MAP_CELLS - 1).astype(np.int32)
+    cells = np.add(cells, bits.first_cells, dtype=np.intp)
+    mixed += _take(corrections, cells)
+    mixed *= bits.signs
+    against = np.exp(-mixed.clip(-_MAX_LOGIT, _MAX_LOGIT))
+    surprises = 1 + against
+    against *= bits.signs
+    against /= surprises
+    return cells, against, surprises
 
 
 def _variances(errors: np.ndarray) -> np.ndarray:
