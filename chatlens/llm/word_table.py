@@ -1,8 +1,8 @@
 """Exact counts of all words of a corpus, and texts as the numbers of their words.
 
 The counts stay a table on the cluster. A fixed number of the most frequent entries travel with the
-tasks, and the words that these leave open are looked up by a join, with the same result. No text
-is shuffled for that, only its numbers and its open words.
+tasks, and the words that these leave open are looked up in shards of the others, with the same
+result. No text is shuffled for that, only its numbers and its open words.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +30,13 @@ END, UNSEEN, FIRST_WORD = range(3)
 TRAVELLING_WORDS = 1_000_000
 
 _LEVELS_PER_DOUBLING = 16
+_SHARD_WORDS, _LANE_PIECES = 1_000_000, 500_000
 _COUNTING_BYTES, _STRETCH_BYTES = 6 * 2**20, 2**19
 # Spark's ascending ids have the partition above this many bits of row number.
 _ROW_BITS = 33
 _SUMS = {"n_bytes": "long", "n_known": "long", "log_counts": "double"}
+_ENTRY = ("hash", "count", "symbol")
+_ANSWERS = ", ".join(["piece long", *(f"{name} array<long>" for name in _ENTRY)])
 
 
 @dataclass(frozen=True)
@@ -98,19 +103,40 @@ class WordTable:
 
         def by_fetched(rows: pa.Table, fetched: pa.Table) -> pa.Table:
             (batch,) = rows.combine_chunks().to_batches()
-            return pa.Table.from_batches([_Entries(*_columns(fetched), kind).fill_in(batch)])
+            found = pa.table({name: pc.list_flatten(fetched[name]) for name in _ENTRY})
+            return pa.Table.from_batches([_Entries(*_columns(found), kind).fill_in(batch)])
 
         tokens = texts.mapInArrow(by_frequent, schema)
         if self.levels[:, 0].sum() <= travelling_words:
             return tokens.drop("piece")
         tokens = compressed_copy(tokens)
         frequent.destroy()
-        asked = tokens.select("piece", "text").mapInArrow(_open_hashes, "piece long, hash long")
-        fetched = compressed_copy(asked.join(self.entries.where(~travels).hint("merge"), "hash"))
+        fetched = compressed_copy(self._fetch(tokens, self.entries.where(~travels)))
         sides = (side.repartition(task_count(spark), "piece") for side in (tokens, fetched))
         pieces = next(sides).groupBy("piece").cogroup(next(sides).groupBy("piece"))
         return pieces.applyInArrow(by_fetched, schema).drop("piece")
 
+    def _fetch(self, tokens: DataFrame, entries: DataFrame) -> DataFrame:
+        """The entries of the open words of every piece, as one row of lists from each shard.
+
+        Shards are sized by their entries and requests. As a word may be open in every piece, a
+        large corpus is also dealt to *lanes*, each of which asks its own copy of a shard.
+        """
+        n_bytes, n_pieces = tokens.agg(F.sum(F.length("text")), F.count_distinct("piece")).first()
+        n_tasks, n_words = task_count(tokens.sparkSession), int(self.levels[:, 0].sum())
+        n_shards = max(n_tasks, (n_words + (n_bytes or 0) // 2) // _SHARD_WORDS)
+        n_lanes = F.lit(n_pieces // _LANE_PIECES + 1).cast("long")
+        requests = (
+            tokens.select("piece", "text")
+            .mapInArrow(partial(_requests, n_shards), "piece long, shard long, hash array<long>")
+            .withColumn("lane", F.pmod(F.xxhash64("piece"), n_lanes))
+        )
+        copies = entries.withColumn("shard", F.pmod("hash", F.lit(n_shards)))
+        copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        keys = "shard", "lane"
+        sides = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (requests, copies))
+        return next(sides).cogroup(next(sides)).applyInArrow(_answers, _ANSWERS)
+
 
 class _Entries:
     """Some entries, indexed by hash."""
@@ -185,9 +211,21 @@ def _word_hashes(words: pa.Array) -> pa.Array:
     return pa.array(Words.of(words).hashes().view(np.int64))
 
 
-def _open_hashes(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _requests(n_shards: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes that each piece asks of each shard."""
     for batch in batches.text_batches(rows):
         words = Words.of(batch["text"])
-        hashes = words.hashes().view(np.int64)
-        asked = pa.table({"piece": batch["piece"].take(words.owners()), "hash": hashes})
-        yield from asked.group_by(asked.column_names, use_threads=False).aggregate([]).to_batches()
+        hashes, pieces = words.hashes().view(np.int64), batch["piece"].take(words.owners())
+        asked = pa.table({"piece": pieces, "shard": hashes % n_shards, "hash": hashes})
+        by_shard = asked.group_by(["piece", "shard"], use_threads=False)
+        packed = by_shard.aggregate([("hash", "distinct")])
+        yield from packed.rename_columns({"hash_distinct": "hash"}).to_batches()
+
+
+def _answers(requests: pa.Table, entries: pa.Table) -> pa.Table:
+    """For every request to one shard, the entries that it has of these hashes."""
+    columns, asked = _columns(entries), requests["hash"].combine_chunks()
+    at = pd.Index(columns[0]).get_indexer(asked.flatten().to_numpy())
+    bounds = batches.bounds_of(at >= 0)[batches.bounds_of(asked.value_lengths().to_numpy())]
+    lists = (batches.to_list_column(column[at[at >= 0]], bounds) for column in columns)
+    return pa.table([requests["piece"], *lists], ["piece", *_ENTRY])

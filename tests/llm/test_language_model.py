@@ -198,6 +198,23 @@ def test_odd_rows_score_alike_by_join_and_by_broadcast(spark):
     assert_same_rows(by_join, scored, 1e-6)
 
 
+def test_a_word_that_is_open_everywhere_is_asked_in_several_lanes(spark, monkeypatch):
+    vocabulary = word_table.WordTable.count(documents(spark, [prose(i, 80) for i in range(20)]))
+    texts = documents(spark, [f"unseen {prose(i, 60)}" for i in range(10, 40)])
+    expected = rows_of(vocabulary.tokenize(texts))
+    monkeypatch.setattr(word_table, "_LANE_PIECES", 1)
+    monkeypatch.setattr(word_table, "_SHARD_WORDS", 300)
+    assert_same_rows(vocabulary.tokenize(texts, travelling_words=5), expected)
+
+
+def test_a_sequence_costs_the_same_beside_any_others():
+    draw = np.random.default_rng(0)
+    mixer, predictors = trained(draw.integers(0, 3_000, (20, 2_000)))
+    rows = [draw.integers(0, 3_000, n) for n in (9_000, 1, 4_097, 4_096, 300, 5_000, 8_192, 6_000)]
+    alone = [mixer.bits(predictors, sequences([row]))[0] for row in rows]
+    assert mixer.bits(predictors, sequences(rows)) == pytest.approx(alone, rel=1e-6)
+
+
 def test_score_equals_coding_bit_by_bit(spark):
     model = LanguageModel.fit(documents(spark, [prose(i, 200) for i in range(60)]), n_buckets=64)
     entries = model.vocabulary.words.join(model.vocabulary.entries, "hash").select("word", "symbol")
