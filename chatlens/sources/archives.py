@@ -43,6 +43,15 @@ def archived_lines(delivery: Delivery) -> DataFrame:
     """
     displaced = displaced_archives(delivery.names())
     packed = delivery.contents(ARCHIVE_SUFFIX).join(displaced, "file_name", "left_anti")
+    return unpacked_lines(packed)
+
+
+def unpacked_lines(packed: DataFrame) -> DataFrame:
+    """The lines or the fault of every archive in a table or stream, as in :func:`archived_lines`.
+
+    Each has a ``file_name``, and its ``content`` or else a ``path`` to stream it from.
+    """
+    packed = packed.select("file_name", "path", "content")
     return decode_lines(packed.mapInArrow(_unpack_batches, _UNPACKED))
 
 

@@ -121,8 +121,7 @@ class Delivery:
         return rows if self.chosen is None else rows.join(self.chosen, "file_name", "left_semi")
 
     def _by_size(self, wanted: Column) -> tuple[DataFrame, DataFrame]:
-        size = F.col("file_size")
-        limit = int(self.spark.conf.get(INLINE_SETTING, str(INLINE_BYTES)))
+        size, limit = F.col("file_size"), inline_bytes(self.spark)
         files = self.scan.select(self._name(), "_metadata.file_size", "*")
         files = self.among_chosen(files.where(wanted))
         return files.where(size <= limit), files.where(size > limit).drop("content")
@@ -131,6 +130,11 @@ class Delivery:
         return file_name_below(self.spark, self.path, uri).alias("file_name")
 
 
+def inline_bytes(spark: SparkSession) -> int:
+    """The size up to which a file reaches a task as one value."""
+    return int(spark.conf.get(INLINE_SETTING, str(INLINE_BYTES)))
+
+
 def open_content(path: str | None, content: bytes | None) -> pa.NativeFile:
     """Within a task: a seekable stream of ``content``, or if that is null of the file itself."""
     if content is not None:

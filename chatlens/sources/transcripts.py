@@ -49,8 +49,12 @@ def judge_archives(delivery: Delivery) -> DataFrame:
 
     Unpacking is the costly part, so the outcome is stored for the two writes that follow.
     """
-    judged = judge_transcript_lines(archived_lines(delivery))
-    return keep_judged(judged.withColumn("reason", F.coalesce("fault", "reason")))
+    return keep_judged(judge_unpacked(archived_lines(delivery)))
+
+
+def judge_unpacked(lines: DataFrame) -> DataFrame:
+    """Judge lines from archives. The ``fault`` of a broken one is the reason of its only row."""
+    return judge_transcript_lines(lines).withColumn("reason", F.coalesce("fault", "reason"))
 
 
 def judge_delivery(delivery: Delivery) -> DataFrame:

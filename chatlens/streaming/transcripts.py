@@ -10,13 +10,21 @@ from chatlens.functions.chat import count_turns
 from chatlens.functions.dates import MICROS_PER_HOUR, slot_start
 from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import split_turns
-from chatlens.sources.archives import ARCHIVE_SUFFIX
-from chatlens.sources.lines import accepted, file_name_below, rejected
+from chatlens.session import materialize
+from chatlens.sources.archives import (
+    ARCHIVE_SUFFIX,
+    MISSING_MEMBER,
+    UNREADABLE_ARCHIVE,
+    unpacked_lines,
+)
+from chatlens.sources.deliveries import inline_bytes
+from chatlens.sources.lines import accepted, file_name_below, keep_judged, rejected
 from chatlens.sources.tables import AppendedTable, KeyedTable
-from chatlens.sources.transcripts import judge_plain_files
+from chatlens.sources.transcripts import judge_plain_files, judge_unpacked
 from chatlens.streaming.job import StreamJob
 
 ARCHIVE_IN_STREAM = "archive_in_stream"
+LOADED_IN_OTHER_FORM = "loaded_in_other_form"
 ROSTER = "agent string, n_rows bigint, first_batch int, first_chat timestamp, last_chat timestamp"
 HOURS = "department string, hour_start timestamp, n_chats bigint, n_turns bigint, n_late bigint"
 
@@ -43,10 +51,8 @@ class TranscriptFiles(StreamJob):
 
     def updates(self) -> DataFrame:
         # Archives are only listed. Opening a damaged one would stop the stream.
-        listed = self._reader().format("binaryFile").schema(_BINARY_FILES)
-        archives = listed.load(self.landing, pathGlobFilter=f"*{ARCHIVE_SUFFIX}").select(
-            file_name_below(self.spark, self.landing).alias("file_name"),
-            F.lit(ARCHIVE_IN_STREAM).alias("reason"),
+        archives = self._landed_archives().select(
+            "file_name", F.lit(ARCHIVE_IN_STREAM).alias("reason")
         )
         judged = judge_plain_files(self._landed_lines())
         return judged.unionByName(archives, allowMissingColumns=True)
@@ -56,6 +62,52 @@ class TranscriptFiles(StreamJob):
         stored = self.transcripts.write(accepted(batch), number)
         self.turns.write(split_turns(stored), number)
 
+    def _landed_archives(self) -> DataFrame:
+        listed = self._reader().format("binaryFile").schema(_BINARY_FILES)
+        files = listed.load(self.landing, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+        return files.select(file_name_below(self.spark, self.landing).alias("file_name"), "*")
+
+
+class TranscriptDeliveries(TranscriptFiles):
+    """Loads transcript files as they land, plain or archived, and each in one form only.
+
+    The form that arrives first is loaded; within one micro-batch, the plain one. The other gets a
+    single row in the quarantine. So does a broken archive, which leaves its name free for the plain
+    file. Large archives are streamed, and files without any bytes are not seen.
+    """
+
+    @property
+    def loaded(self) -> KeyedTable:
+        """For every ``plain_name``, the file that it was ``loaded_from``."""
+        return self._keyed("loaded", "plain_name string, loaded_from string", "plain_name")
+
+    def updates(self) -> DataFrame:
+        files, is_small = self._landed_archives(), F.col("length") <= inline_bytes(self.spark)
+        large = files.where(~is_small).drop("content")
+        packed = files.where(is_small).unionByName(large, allowMissingColumns=True)
+        plain = judge_plain_files(self._landed_lines())
+        return plain.unionByName(judge_unpacked(unpacked_lines(packed)).select(plain.columns))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        judged = keep_judged(batch)
+        is_fault = F.col("reason").isin(UNREADABLE_ARCHIVE, MISSING_MEMBER).eqNullSafe(True)
+        displaced = self._displaced(judged.where(~is_fault), number)
+        notes = displaced.withColumn("reason", F.lit(LOADED_IN_OTHER_FORM))
+        admitted = join_lookup(judged, displaced, ["file_name"], "left_anti")
+        super().store(admitted.unionByName(notes, allowMissingColumns=True), number)
+
+    def _displaced(self, lines: DataFrame, number: int) -> DataFrame:
+        """Record the files that are the first of their name, and return the names of the others."""
+        name = F.col("file_name")
+        unpacked = F.left(name, F.length(name) - len(ARCHIVE_SUFFIX))
+        plain_name = F.when(name.endswith(ARCHIVE_SUFFIX), unpacked).otherwise(name)
+        files = materialize(lines.select(name).distinct().withColumn("plain_name", plain_name))
+        first = F.coalesce("loaded_from", F.min(name).over(Window.partitionBy("plain_name")))
+        known = files.join(self.loaded.read(before=number, keys=files), "plain_name", "left")
+        decided = materialize(known.withColumn("loaded_from", first))
+        self.loaded.replace(decided.where(name == F.col("loaded_from")), version=number)
+        return decided.where(name != F.col("loaded_from")).select(name)
+
 
 class AgentRoster(StreamJob):
     """Keeps a row per agent, from Parquet deliveries of transcripts. No row is too late."""

@@ -1,6 +1,7 @@
 """Every stream must end up with the batch answer, across restarts and a replayed micro-batch."""
 
 import random
+import tarfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,16 @@ import pytest
 
 from chatlens.models.concepts import ConceptModel
 from chatlens.queries import inputs
+from chatlens.sources.deliveries import INLINE_SETTING
 from chatlens.sources.tables import BUCKETS_SETTING
 from chatlens.streaming.documents import TermStatistics, TopicUpdates
 from chatlens.streaming.messages import ConceptScores, LongestConversations, MessageSessions
-from chatlens.streaming.transcripts import AgentRoster, DepartmentHours, TranscriptFiles
+from chatlens.streaming.transcripts import (
+    AgentRoster,
+    DepartmentHours,
+    TranscriptDeliveries,
+    TranscriptFiles,
+)
 from tests import brute_force, expectations
 from tests.support import assert_same_rows, grouped, rows_of, table, write_files
 
@@ -60,6 +67,32 @@ def feed_files(job, data_dir, name):
     feed(job, (lines[::2], lines[1::2]), land)
 
 
+def test_a_file_is_loaded_in_the_form_that_arrives_first(spark, folders, tmp_path, settings):
+    settings({INLINE_SETTING: "1000", "spark.sql.sources.binaryFile.maxLength": "1000"})
+    settings({BUCKETS_SETTING: "2"})
+    job = TranscriptDeliveries(spark, *folders)
+
+    def land(_, names):
+        # Made up for the test: each file holds one chat, which is the name of that file.
+        for name in names:
+            path, plain = Path(job.landing, name), tmp_path / name.removesuffix(".tar.gz")
+            line = f"00000000-0000-0000-0000-000000000000\t\\N\tPets\tSam\t{name}\n"
+            for file in (path, plain):
+                file.write_text(line)
+            if name != plain.name and not name.startswith("broken"):
+                with tarfile.open(path, "w:gz", compresslevel=0 if "large" in name else 9) as tar:
+                    tar.add(plain, plain.name)
+
+    first = ["both", "both.tar.gz", "plain", "packed.tar.gz", "broken.tar.gz"]
+    feed(job, [first, ["plain.tar.gz", "packed", "broken", "large.tar.gz"]], land)
+    loaded = ["both", "plain", "packed.tar.gz", "broken", "large.tar.gz"]
+    assert_same_rows(job.transcripts.read().select("chat"), zip(loaded))
+    assert_same_rows(job.loaded.read().select("loaded_from"), zip(loaded))
+    others = [(name, "loaded_in_other_form") for name in ("both.tar.gz", "plain.tar.gz", "packed")]
+    set_aside = job.quarantine.read().select("file_name", "reason")
+    assert_same_rows(set_aside, [*others, ("broken.tar.gz", "unreadable_archive")])
+
+
 def test_transcript_files(spark, data_dir, folders):
     job = TranscriptFiles(spark, *folders)
     write_files(table(data_dir, "transcript_archives"), job.landing)
