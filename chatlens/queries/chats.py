@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens import schemas
 from chatlens.operators import activity, messages, turns
 from chatlens.operators.annotation import annotate_sentences
 from chatlens.plans import faq_gaps, publishing
@@ -131,6 +132,14 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.published_turn_totals(spark, database)
 
 
+def publish_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send a database only what each delivery changes, and read back the turns that it holds."""
+    database = Database.from_session(spark)
+    store = publishing.published_revisions(spark, scratch_folder(spark, "revisions"), database)
+    store.merge_in_steps(input_table(spark, data_dir, "transcripts"), MERGE_STEPS)
+    return database.read(spark, publishing.CURRENT_TURNS, schemas.TURNS, split_by="chat")
+
+
 def publish_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish own and imported sentences to a database, and read them back from it."""
     own = annotate_sentences(

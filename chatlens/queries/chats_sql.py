@@ -118,6 +118,8 @@ SELECT * REPLACE (chat_date AT TIME ZONE 'UTC' AS chat_date) FROM {CURRENT_TRANS
 
 REFRESH_CHANGED_TURNS = f"WITH {turns_of(CURRENT_TRANSCRIPTS)} SELECT {_TURN_COLUMNS} FROM turns"
 
+PUBLISH_REVISIONS = REFRESH_CHANGED_TURNS
+
 PUBLISH_TO_DATABASE = f"""
 WITH {TURNS}
 SELECT trans_id, count(*) AS n_turns, count(*) FILTER (agent_or_user = 'Agent') AS n_agent_turns,

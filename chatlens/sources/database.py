@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -33,9 +34,18 @@ _RENAME_TABLE = ("db2", "derby")
 _RENAME_TABLES = ("mariadb", "mysql")
 
 _PART = "chatlens_part"
+_KEY, _KEY_TYPE = "chatlens_key", "CHAR(64)"
 _LOAD_ATTEMPTS = 3
 
 
+class KeyedChange(NamedTuple):
+    """Every ``key`` in ``rows`` or ``cleared`` is to have exactly the rows that ``rows`` has."""
+
+    key: str
+    rows: DataFrame
+    cleared: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC ``url``, the ``options`` to connect with, and how many connections may be open.
@@ -86,15 +96,40 @@ class Database:
         try:
             for table, rows in tables.items():
                 self._load(staging[table], rows)
-            retired = {name: f"{name}_old_{run}" for name in tables if self._exists(spark, name)}
+            retired = {name: f"{name}_old_{run}" for name in tables if self.exists(spark, name)}
             self._rename(spark, [*retired.items(), *zip(staging.values(), staging)])
         except BaseException:
-            for name in staging.values():
-                with suppress(Py4JJavaError):
-                    self._execute(spark, f"DROP TABLE {name}")
+            self._discard(spark, staging.values())
             raise
         self._execute(spark, *(f"DROP TABLE {name}" for name in retired.values()))
 
+    def update(self, changes: Mapping[str, KeyedChange]) -> None:
+        """Replace the rows of some keys in place, in all tables within one transaction.
+
+        Only the changes are sent, through staging tables, and the live tables keep their views and
+        grants. Applying the same changes again does no harm. An absent table is created; one that
+        :meth:`publish` made cannot be updated.
+
+        Keys are texts or integers. They are matched by an indexed digest in the added column
+        ``chatlens_key``, so null, padded and very long ones match exactly under any collation.
+        """
+        spark, run = next(iter(changes.values())).rows.sparkSession, uuid.uuid4().hex[:8]
+        staging = {table: (f"{table}_new_{run}", f"{table}_key_{run}") for table in changes}
+        try:
+            steps = [self._stage(table, changes[table], *staging[table]) for table in changes]
+            self._execute(spark, *(statement for step in steps for statement in step))
+        finally:
+            self._discard(spark, (name for names in staging.values() for name in names))
+
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database has a readable table of that name."""
+        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     def read(self, spark: SparkSession, table: str, schema: str, split_by: str) -> DataFrame:
         """Read a table back. Connections share it by the length of text column ``split_by``."""
         share = f"MOD(COALESCE(LENGTH({self._quoted(spark, split_by)}), 0), {self.max_connections})"
@@ -105,6 +140,27 @@ class Database:
         columns = [F.col(one.name).cast(one.dataType) for one in declared]
         return rows.withColumns(lists).select(columns)
 
+    def _stage(self, table: str, change: KeyedChange, of_rows: str, of_keys: str) -> list[str]:
+        """Load a change into staging tables, and return the statements that put it into effect."""
+        spark = change.rows.sparkSession
+        digest = F.coalesce(F.sha2(F.col(change.key).cast("string"), 256), F.lit("null"))
+        rows, key = change.rows.withColumn(_KEY, digest), self._quoted(spark, _KEY)
+        self._load(of_rows, rows)
+        if not self.exists(spark, table):
+            index = f"CREATE INDEX {table}_by_key ON {table} ({key})"
+            return [*self._renaming([(of_rows, table)]), index]
+        keys = rows.select(_KEY)
+        if change.cleared is not None:
+            keys = keys.union(change.cleared.select(digest))
+        self._load(of_keys, keys.distinct())
+        # Told that the keys are distinct, a database can look each up instead of scanning.
+        self._execute(spark, f"CREATE UNIQUE INDEX {of_keys}_once ON {of_keys} ({key})")
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        return [
+            f"DELETE FROM {table} WHERE {table}.{key} IN (SELECT {key} FROM {of_keys})",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {of_rows}",
+        ]
+
     def _load(self, staging: str, rows: DataFrame) -> None:
         """Fill a new table with exactly ``rows``, whichever tasks run twice or not to their end.
 
@@ -115,7 +171,8 @@ class Database:
         as_text = {one.name: F.to_json(one.name) for one in _lists(rows.schema)}
         rows = materialize(rows.withColumns({**as_text, _PART: F.spark_partition_id()}))
         types = {**_STANDARD_TYPES, **_OWN_TYPES.get(self._product, {}), **self.column_types}
-        columns = (f"{self._quoted(spark, name)} {types[kind]}" for name, kind in rows.dtypes)
+        declared = {name: _KEY_TYPE if name == _KEY else types[kind] for name, kind in rows.dtypes}
+        columns = (f"{self._quoted(spark, name)} {kind}" for name, kind in declared.items())
         self._execute(spark, f"CREATE TABLE {staging} ({', '.join(columns)})")
         wanted, pending = dict(rows.groupBy(_PART).count().collect()), rows
         for _ in range(_LOAD_ATTEMPTS):
@@ -136,21 +193,19 @@ class Database:
         dealt.write.jdbc(self.url, table, "append", self._properties())
 
     def _rename(self, spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+        self._execute(spark, *self._renaming(pairs))
+
+    def _renaming(self, pairs: list[tuple[str, str]]) -> list[str]:
         if self._product in _RENAME_TABLES:
-            statements = ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in pairs)]
-        elif self._product in _RENAME_TABLE:
-            statements = [f"RENAME TABLE {old} TO {new}" for old, new in pairs]
-        else:
-            statements = [f"ALTER TABLE {old} RENAME TO {new}" for old, new in pairs]
-        self._execute(spark, *statements)
-
-    def _exists(self, spark: SparkSession, table: str) -> bool:
-        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
+            return ["RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in pairs)]
+        if self._product in _RENAME_TABLE:
+            return [f"RENAME TABLE {old} TO {new}" for old, new in pairs]
+        return [f"ALTER TABLE {old} RENAME TO {new}" for old, new in pairs]
+
+    def _discard(self, spark: SparkSession, staging: Iterable[str]) -> None:
+        for name in staging:
+            with suppress(Py4JJavaError):
+                self._execute(spark, f"DROP TABLE {name}")
 
     def _execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in one transaction."""

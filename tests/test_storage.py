@@ -13,9 +13,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.plans.publishing import CURRENT_TRANSCRIPTS, published_revisions
 from chatlens.plans.revisions import RevisedTranscripts
 from chatlens.sources import archives, database, deliveries, tables
-from chatlens.sources.database import Database
+from chatlens.sources.database import Database, KeyedChange
 from chatlens.sources.deliveries import INLINE_SETTING, Delivery
 from chatlens.sources.tables import KeyedTable, small_table
 from tests.awkward_rows import LINE
@@ -150,6 +151,36 @@ def test_a_task_that_runs_twice_adds_no_rows(spark, monkeypatch):
     assert_same_rows(target.read(spark, "pairs", PAIRS, "name"), rows)
 
 
+def test_an_update_replaces_exactly_its_keys_in_all_tables_or_in_none(spark):
+    def change(*rows, cleared=None):
+        return KeyedChange("name", small_table(spark, rows, PAIRS).coalesce(1), cleared)
+
+    target, long = Database.from_session(spark), "k" * 40_000
+    untouched = [("a ", 1), ("A", 1), ("null", 1), (f"{long}!", 1)]
+    target.update({"pairs": change(*untouched, ("a", 1), ("a", 1), (None, 1), (long, 1))})
+    target._execute(spark, "CREATE VIEW seen AS SELECT * FROM pairs")
+    new = [("a", 2), (None, 2), ("b", 2), ("b", 2)]
+    for _ in range(2):
+        target.update({"pairs": change(*new, cleared=change((long, 0)).rows)})
+    with pytest.raises(Exception, match="not updatable"):
+        target.update({"pairs": change(("a", 3)), "seen": change(("b", 3))})
+    assert_same_rows(target.read(spark, "seen", PAIRS, "name"), untouched + new)
+    assert table_names(spark, target.url) == {"PAIRS", "SEEN"}
+
+
+def test_a_database_catches_up_with_a_store_and_after_a_failure(spark, tmp_path, settings):
+    settings({tables.BUCKETS_SETTING: "1"})
+    target, delivery = Database.from_session(spark), chats(spark, spark.range(2, 4, 1, 1), 2)
+    RevisedTranscripts(spark, str(tmp_path)).transcripts.replace(chats(spark, spark.range(3), 1))
+    store = published_revisions(spark, str(tmp_path), target)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="does not hold"):
+        patch.setattr(Database, "_append", lambda *_: None)
+        store.merge(delivery)
+    store.merge(delivery)
+    published = target.read(spark, CURRENT_TRANSCRIPTS, "id string, batch_no int", "id")
+    assert_same_rows(published, [("0", 1), ("1", 1), ("2", 2), ("3", 2)])
+
+
 def test_streaming_gives_the_same_lines_faults_and_digests(spark, data_dir, tmp_path, settings):
     folder = write_files(table(data_dir, "transcript_archives"), tmp_path / "in put")
     delivery = Delivery.at(spark, folder)
