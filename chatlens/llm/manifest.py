@@ -92,6 +92,30 @@ class MerkleManifest:
             .drop("own_leaf")
         )
 
+    def differences(self, docs: DataFrame, entries: DataFrame) -> DataFrame:
+        """Every ``id`` whose rows in a whole copy are not exactly those of the manifest.
+
+        :meth:`verify` cannot notice rows that were lost or doubled; this does. ``n_missing``
+        entries have no row and ``n_extra`` rows no entry, and the ``difference`` is ``missing``,
+        ``extra`` or, with both, ``changed``. Repeats count one by one, and null is an id too. A
+        faithful copy gives no rows, and an empty one misses everything.
+        """
+        received = self._leaves(docs).select("id", "digest", F.lit(1).alias("surplus"))
+        listed, surplus = entries.select("id", F.unhex("leaf"), F.lit(-1)), F.col("surplus")
+        kind = F.when(F.col("n_extra") == 0, "missing").when(F.col("n_missing") == 0, "extra")
+        return (
+            received.union(listed)
+            .groupBy("id", "digest")
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+            .groupBy("id")
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("n_extra"),
+            )
+            .withColumn("difference", kind.otherwise("changed"))
+        )
+
     def _leaves(self, docs: DataFrame) -> DataFrame:
         def spelled(name: str) -> Column:
             value = named(name).cast("string")

@@ -94,5 +94,23 @@ def test_a_stored_manifest_exposes_changed_moved_and_foreign_rows(spark, tmp_pat
     assert [row.folded_root is None for row in checked] == [False, False, False, True]
 
 
+def test_differences_name_lost_doubled_and_changed_rows(spark):
+    texts, ids = ["same", "lost", "doubled", "", "twin", "twin", None], [0, 1, 2, 3, 4, 4, None]
+    manifest, docs = MerkleManifest(), documents(spark, texts, ids)
+    entries = manifest.write(docs)
+    copy = documents(spark, ["same", "doubled", "doubled", None, "twin", "new"], [0, 2, 2, 3, 4, 5])
+    assert_same_rows(
+        manifest.differences(copy.withColumn("surplus", F.lit("mine")), entries),
+        [
+            *((i, 1, 0, "missing") for i in (1, 4, None)),
+            *((i, 0, 1, "extra") for i in (2, 5)),
+            (3, 1, 1, "changed"),
+        ],
+    )
+    assert manifest.differences(docs, entries).collect() == []
+    lost = rows_of(manifest.differences(documents(spark, []), entries))
+    assert sum(row.n_missing for row in lost) == len(texts)
+
+
 def test_empty_table(spark):
     assert queries.manifest_audit(documents(spark, []), documents(spark, [])).collect() == []
