@@ -15,6 +15,7 @@ from chatlens.plans.annotators import AnnotatorFiles, learn_boundaries
 from chatlens.plans.chat_tables import TABLES, build_chat_tables
 from chatlens.plans.concept_job import LAYOUTS, run_concept_job
 from chatlens.plans.folder_sync import sync_chat_folder
+from chatlens.plans.publishing import publish_delivery
 from chatlens.plans.topic_job import run_full_topic_job, run_topic_job
 from chatlens.queries import annotation, chats, concepts, files, knowledge, learning, terms, topics
 from chatlens.session import build_session
@@ -23,10 +24,16 @@ from chatlens.sources.sentences import load_sentences
 from chatlens.sources.tables import save_table
 from chatlens.streaming.documents import DocumentJob, TermStatistics, TopicUpdates
 from chatlens.streaming.messages import ConceptScores, LongestConversations, MessageSessions
-from chatlens.streaming.transcripts import AgentRoster, DepartmentHours, TranscriptFiles
+from chatlens.streaming.transcripts import (
+    AgentRoster,
+    DepartmentHours,
+    TranscriptDeliveries,
+    TranscriptFiles,
+)
 
 STREAMS = {
     "transcript-files": TranscriptFiles,
+    "transcript-deliveries": TranscriptDeliveries,
     "agent-roster": AgentRoster,
     "department-hours": DepartmentHours,
     "longest-conversations": LongestConversations,
@@ -114,6 +121,7 @@ def _argument_parser() -> argparse.ArgumentParser:
     build = command("build", build_chat_tables, *folders, **models, reload=bool)
     build.add_argument("--table", choices=TABLES)
     command("sync", sync_chat_folder, *folders, **models, rehash=bool)
+    command("publish-delivery", publish_delivery, "delivery_path", "store_folder")
     command("train-annotator", train_annotator, "sentences_path", "annotator_path")
     command("learn-boundaries", learn_boundaries, "turns_path", "boundaries_path")
     command("train-parser", train_parser, "sentences_path", "parser_path")
