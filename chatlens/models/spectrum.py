@@ -3,6 +3,9 @@
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Documents are grouped
 into blocks and terms into buckets, and the two exchange one short vector for every term that a
 block uses. Neither side is ever gathered: only small square matrices leave the executors.
+
+Blocks are as large as a task can hold, since most terms recur in each of them. A pass stores one
+vector per term, over those of the pass before last, so more passes need no more disk.
 """
 
 from __future__ import annotations
@@ -12,20 +15,28 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.models.concepts import MIN_DOC_FREQ, NEGLIGIBLE
 from chatlens.models.linalg import SparseRows, sum_over_tasks
 from chatlens.operators.terms import term_frequencies, weighted_terms, with_idf
-from chatlens.session import materialize, task_count
+from chatlens.session import materialize, scratch_folder
+from chatlens.sources.tables import save_intermediate
 
-ENTRIES_PER_BLOCK = 500_000
+ENTRIES_PER_BLOCK = 8_000_000
+TERMS_PER_BLOCK = 100_000
 FAN_IN = 1_024
+_ENTRIES_PER_PIECE = 250_000
 _MAX_PASSES = 30
 
 # A row is either a vector for one term of one block, or a square matrix under a null block.
 _MESSAGES = "block int, term bigint, numbers binary"
+# The same, with a term's vector only once for all the blocks that use it.
+_SUMS = "block array<int>, term bigint, numbers binary"
+# Some documents of a block as sparse rows, whose columns are places among the piece's terms.
+_PIECES = "block int, terms binary, hefts binary, lengths binary, columns binary, weights binary"
+_PIECE_TYPES = {"terms": "i8", "hefts": "f8", "lengths": "i8", "columns": "i4", "weights": "f8"}
 _DOCUMENT_SIDE, _TERM_SIDE = 0, 1
 
 
@@ -55,10 +66,11 @@ def spectrum(
     n_entries, energy, n_terms = entries.agg(
         F.count("*"), F.sum(F.col("weight") ** 2), weights.agg(F.count("*")).scalar()
     ).first()
-    n_blocks = max(task_count(entries.sparkSession), math.ceil(n_entries / entries_per_block))
     sigmas = np.zeros(0)
     if energy:
-        sigmas = _singular_values(entries, n_blocks, n_values, tolerance, fan_in)
+        n_blocks = _block_count(weights, math.ceil(n_entries / entries_per_block))
+        n_pieces = n_blocks * math.ceil(n_entries / n_blocks / _ENTRIES_PER_PIECE)
+        sigmas = _singular_values(entries, n_blocks, n_pieces, n_values, tolerance, fan_in)
     report = {
         "concept": np.arange(len(sigmas), dtype=np.int32),
         "n_terms": np.full(len(sigmas), n_terms),
@@ -68,20 +80,29 @@ def spectrum(
     return documents.sparkSession.createDataFrame(pa.table(report))
 
 
+def _block_count(weights: DataFrame, least: int) -> int:
+    """Enough blocks to use every core, and for none to expect over ``TERMS_PER_BLOCK`` terms."""
+    least = max(least, weights.sparkSession.sparkContext.defaultParallelism)
+    options = [least * 2**step for step in range(10)]
+    sizes = weights.agg(*(F.sum(F.least(F.col("doc_freq") / n, F.lit(1))) for n in options)).first()
+    return next((n for n, size in zip(options, sizes) if size <= TERMS_PER_BLOCK), options[-1])
+
+
 def _singular_values(
-    entries: DataFrame, n_blocks: int, n_values: int, tolerance: float, fan_in: int
+    entries: DataFrame, n_blocks: int, n_pieces: int, n_values: int, tolerance: float, fan_in: int
 ) -> np.ndarray:
     """The largest singular values of a matrix stored as ``document``, ``term`` and ``weight``."""
-    width = 2 * n_values
-    laid_out = _dealt(entries, "block", n_blocks, "document").sortWithinPartitions("block")
+    width, folder = 2 * n_values, scratch_folder(entries.sparkSession, "spectrum")
+    by_piece = _dealt(entries, "piece", n_pieces, "document").groupBy("piece")
+    pieces = by_piece.applyInArrow(lambda piece: _pack_piece(piece, n_blocks), _PIECES)
+    laid_out = pieces.repartitionById(n_blocks, "block").sortWithinPartitions("block")
     blocks = materialize(laid_out, keep_layout=True).groupBy("block")
     shares = blocks.applyInArrow(lambda block: _start(block, width), _MESSAGES)
     allowed = np.where(np.arange(n_values) < 10, tolerance / 10, tolerance)
     is_gram = F.col("block").isNull()
     for n_passes in range(1, _MAX_PASSES + 1):
-        shares = materialize(shares)
-        answers = materialize(_answers(shares.where(~is_gram), n_blocks, n_blocks, fan_in))
-        before, sigmas, basis = _estimate(shares.union(answers).where(is_gram), width)
+        answers = _answers(shares, n_blocks, n_blocks, fan_in, f"{folder}/{n_passes % 2}")
+        before, sigmas, basis = _estimate(answers.where(is_gram), width)
         sigmas = sigmas[sigmas > NEGLIGIBLE * sigmas[0]][:n_values]
         # On a flat spectrum the error falls like 1/passes, so it is about passes x the last gain.
         error = n_passes * np.abs(1 - before[: len(sigmas)] / sigmas)
@@ -92,28 +113,49 @@ def _singular_values(
     raise RuntimeError(f"the singular values did not settle in {_MAX_PASSES} passes")
 
 
-def _dealt(rows: DataFrame, group: str, n_groups: int, *keys: str) -> DataFrame:
+def _dealt(rows: DataFrame, group: str, n_groups: int, *keys: str | Column) -> DataFrame:
     """Add column ``group``, a hash of the keys, and give every group a task."""
     number = F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int")
     return rows.withColumn(group, number).repartitionById(n_groups, group)
 
 
-def _answers(shares: DataFrame, n_blocks: int, n_buckets: int, fan_in: int) -> DataFrame:
+def _answers(
+    shares: DataFrame, n_blocks: int, n_buckets: int, fan_in: int, folder: str
+) -> DataFrame:
     """Every share of a term's vector, replaced by the sum of all; and the Gram matrix of the sums.
 
     No more than ``fan_in`` shares of a term ever meet. More blocks than that form teams, whose
-    subtotals are answered in the same way, one level up.
+    subtotals are answered in the same way, one level up. Matrices among the shares are passed on.
+    What is needed twice is stored below ``folder``, in place of what an earlier pass left there.
     """
+    is_gram = F.col("block").isNull()
     if n_blocks <= fan_in:
-        buckets = _dealt(shares, "bucket", n_buckets, "term").groupBy("bucket")
-        return buckets.applyInArrow(_add_up, _MESSAGES)
-    team = (F.col("block") / fan_in).cast("int")
+        buckets = _dealt(shares, "bucket", n_buckets, "term", F.when(is_gram, F.col("numbers")))
+        sums = buckets.groupBy("bucket").applyInArrow(_add_up, _SUMS)
+        sums = save_intermediate(sums, f"{folder}/sums")
+        return sums.withColumn("block", F.explode_outer("block"))
+    stored = save_intermediate(shares, f"{folder}/shares")
+    shares, team = stored.where(~is_gram), (F.col("block") / fan_in).cast("int")
     teams = _dealt(shares.withColumn("block", team), "bucket", n_buckets, "block", "term")
-    subtotals = materialize(teams.groupBy("bucket").applyInArrow(_subtotals, _MESSAGES))
-    totals = materialize(_answers(subtotals, math.ceil(n_blocks / fan_in), n_buckets, fan_in))
-    asking = shares.select("block", "term", team.alias("team"))
+    subtotals = teams.groupBy("bucket").applyInArrow(_subtotals, _MESSAGES)
+    totals = _answers(subtotals, math.ceil(n_blocks / fan_in), n_buckets, fan_in, f"{folder}/teams")
+    asking = shares.select("block", "term", team.alias("team")).hint("merge")
     answered = asking.join(totals.withColumnRenamed("block", "team"), ["team", "term"])
-    return answered.select(totals.columns).union(totals.where(F.col("block").isNull()))
+    return answered.select(totals.columns).union(totals.union(stored).where(is_gram))
+
+
+def _pack_piece(entries: pa.Table, n_blocks: int) -> pa.Table:
+    """The entries of some documents as one row, so that no pass has to sort or number them."""
+    terms, first, columns, _ = np.unique_all(entries["term"].to_numpy())
+    _, rows = _dense_ids(entries["document"])
+    documents = SparseRows.from_entries(rows, columns, entries["weight"].to_numpy())
+    arrays = zip(_PIECE_TYPES.items(), (terms, entries["heft"].to_numpy()[first], *documents))
+    packed = {name: [values.astype(kind).tobytes()] for (name, kind), values in arrays}
+    return pa.table({"block": np.int32([entries["piece"][0].as_py() % n_blocks]), **packed})
+
+
+def _per_piece(block: pa.Table, name: str) -> list[np.ndarray]:
+    return [np.frombuffer(packed.as_buffer(), _PIECE_TYPES[name]) for packed in block[name]]
 
 
 def _start(block: pa.Table, width: int) -> pa.Table:
@@ -121,10 +163,11 @@ def _start(block: pa.Table, width: int) -> pa.Table:
 
     Heavier terms get longer vectors, which saves about one pass.
     """
-    terms, first = np.unique(block["term"].to_numpy(), return_index=True)
+    terms, first = np.unique(np.concatenate(_per_piece(block, "terms")), return_index=True)
+    hefts = np.concatenate(_per_piece(block, "hefts"))[first]
     multipliers = np.random.default_rng(0).integers(2**63, size=width) | 1
     uniform = terms[:, None] * multipliers / 2**63
-    return _multiply(block, uniform * block["heft"].to_numpy()[first, None], np.eye(width))
+    return _multiply(block, uniform * hefts[:, None], np.eye(width))
 
 
 def _stepper(basis: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -136,21 +179,29 @@ def _stepper(basis: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 def _multiply(block: pa.Table, term_vectors: np.ndarray, basis: np.ndarray) -> pa.Table:
     """Take the vectors of a block's terms to its documents, change basis, and take them back."""
-    (_, rows), (terms, columns) = _dense_ids(block["document"]), _dense_ids(block["term"])
-    weights = block["weight"].to_numpy()
-    document_vectors = SparseRows.from_entries(rows, columns, weights).dot(term_vectors) @ basis
-    sums = SparseRows.from_entries(columns, rows, weights).dot(document_vectors)
+    terms = np.unique(np.concatenate(_per_piece(block, "terms")))
+    sums, gram = np.zeros(term_vectors.shape), np.zeros(basis.shape)
+    parts = (_per_piece(block, name) for name in ("terms", "lengths", "columns", "weights"))
+    for own, lengths, columns, weights in zip(*parts):
+        places, rows = np.searchsorted(terms, own), np.arange(len(lengths)).repeat(lengths)
+        document_vectors = SparseRows(lengths, places[columns], weights).dot(term_vectors) @ basis
+        sums[places] += SparseRows.from_entries(columns, rows, weights).dot(document_vectors)
+        gram += document_vectors.T @ document_vectors
     shares = _pack(pa.repeat(block["block"][0], len(terms)), terms, sums)
-    return pa.concat_tables([shares, _pack_gram(_DOCUMENT_SIDE, document_vectors)])
+    return pa.concat_tables([shares, _pack_gram(_DOCUMENT_SIDE, gram)])
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each block's share of a term's vector with the sum over all blocks."""
-    shares = bucket.sort_by("block")
-    _, term = _dense_ids(shares["term"])
-    sums = _sum_by(term, shares)
-    answers = _pack(shares["block"], shares["term"], sums[term])
-    return pa.concat_tables([answers, _pack_gram(_TERM_SIDE, sums)])
+    """The sum of the shares of each term's vector, with the blocks that they came from."""
+    grams, answers = bucket.filter(bucket["block"].is_null()).drop_columns("bucket"), []
+    shares = bucket.drop_null().sort_by([("term", "ascending"), ("block", "ascending")])
+    if len(shares):
+        terms, term = _dense_ids(shares["term"])
+        sums, bounds = _sum_by(term, shares), np.append(0, np.bincount(term).cumsum())
+        answers = [_pack(pa.ListArray.from_arrays(bounds, shares["block"].to_numpy()), terms, sums)]
+        grams = pa.concat_tables([grams, _pack_gram(_TERM_SIDE, sums.T @ sums)])
+    no_blocks = pa.nulls(len(grams), pa.list_(pa.int32()))
+    return pa.concat_tables([*answers, grams.set_column(0, "block", no_blocks)])
 
 
 def _subtotals(bucket: pa.Table) -> pa.Table:
@@ -198,8 +249,8 @@ def _pack(blocks: Sequence, terms: Sequence, vectors: np.ndarray) -> pa.Table:
     return pa.table({"block": blocks, "term": terms, "numbers": numbers.cast(pa.binary())})
 
 
-def _pack_gram(side: int, vectors: np.ndarray) -> pa.Table:
-    return _pack(pa.nulls(1, pa.int32()), [side], (vectors.T @ vectors).reshape(1, -1))
+def _pack_gram(side: int, gram: np.ndarray) -> pa.Table:
+    return _pack(pa.nulls(1, pa.int32()), [side], gram.reshape(1, -1))
 
 
 def _unpack(messages: pa.Table) -> np.ndarray:

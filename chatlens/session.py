@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_WHILE_STORING = {
+WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -92,7 +92,7 @@ def materialize(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     fixed_plan = {"spark.sql.adaptive.enabled": "false"} if keep_layout else {}
-    with using_settings(df.sparkSession, {**_WHILE_STORING, **fixed_plan}):
+    with using_settings(df.sparkSession, {**WHILE_STORING, **fixed_plan}):
         return df.select("*").checkpoint()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from chatlens import schemas
 from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
+from chatlens.session import WHILE_STORING, using_settings
 from chatlens.sources import folders
 
 BUCKETS_SETTING = "spark.chatlens.keyed.buckets"
@@ -54,6 +55,12 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_intermediate(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`save_table` for one step of a long job, whose shuffle files are freed at once."""
+    with using_settings(rows.sparkSession, WHILE_STORING):
+        return save_table(rows, path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares its readers a Python worker."""
     declared = StructType.fromDDL(schema)

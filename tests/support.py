@@ -5,6 +5,7 @@ import math
 from collections import defaultdict, namedtuple
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow.parquet as pq
@@ -80,6 +81,12 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def stored_files(spark, *folders):
+    """The data files among this session's own checkpoints, and below any other folders."""
+    roots = filter(None, [spark.sparkContext.getCheckpointDir(), *folders])
+    return {file for root in roots for file in Path(urlparse(str(root)).path).rglob("part-*")}
+
+
 def _named_rows(arrow_table):
     row_type = namedtuple("Row", arrow_table.column_names, rename=True)
     return [row_type(*row) for row in zip(*(column.to_pylist() for column in arrow_table.columns))]

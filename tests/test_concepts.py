@@ -15,7 +15,7 @@ from chatlens.models.neighbours import CellSearch
 from chatlens.models.spectrum import spectrum
 from chatlens.queries import concepts
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, rows_of, table
+from tests.support import assert_same_rows, grouped, rows_of, stored_files, table
 
 TERMS = "id string, terms array<string>"
 SIGMAS = math.log(2) * np.array([2 + 2**0.5, (3 + 5**0.5) / 2, 2 - 2**0.5, (3 - 5**0.5) / 2])
@@ -302,3 +302,20 @@ def test_many_blocks_never_bring_more_than_a_few_shares_of_a_term_together(spark
 def test_spectrum_of_a_low_rank_matrix_is_exact(spark, small_corpus):
     assert [row.sigma for row in spectrum(small_corpus).collect()] == pytest.approx(SIGMAS)
     assert spectrum(corpus(spark, "always", "always")).isEmpty()
+
+
+def test_further_passes_of_the_spectrum_need_no_further_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(spectra, "scratch_folder", lambda *_: str(tmp_path), raising=False)
+    earlier, sizes, estimate = stored_files(spark), [], spectra._estimate
+    # Holding on to the tables rules out that a chance garbage collection frees their files.
+    held = []
+
+    def unsettled_at_first(grams, width):
+        held.append(grams)
+        sizes.append(sum(file.stat().st_size for file in stored_files(spark, tmp_path) - earlier))
+        before, after, basis = estimate(grams, width)
+        return before * (len(sizes) > 3), after, basis
+
+    monkeypatch.setattr(spectra, "_estimate", unsettled_at_first)
+    spectrum(corpus(spark, *random_texts(100, 12, 6)), n_values=20)
+    assert sizes[3] < 1.2 * sizes[1]
