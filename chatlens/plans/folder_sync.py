@@ -20,7 +20,7 @@ from chatlens.plans.annotators import AnnotatorFiles
 from chatlens.plans.chat_tables import SCHEMAS
 from chatlens.session import materialize, spread
 from chatlens.sources.archives import displaced_archives
-from chatlens.sources.deliveries import Delivery
+from chatlens.sources.deliveries import Delivery, packing_small_files
 from chatlens.sources.lines import accepted, rejected
 from chatlens.sources.tables import AppendedTable
 from chatlens.sources.transcripts import judge_delivery
@@ -66,7 +66,8 @@ class SyncedChatTables:
         redoes all files. Once over half of a part is retracted, its other rows move to the new one.
         """
         delivery, part = Delivery.at(self.spark, input_folder), len(self._parts("ledger").parts())
-        files = materialize(self._compare(delivery, rehash))
+        with packing_small_files(self.spark):
+            files = materialize(self._compare(delivery, rehash))
         if not files.where("outcome != 'unchanged' OR to_load OR restamped").isEmpty():
             present = files.where("outcome != 'removed'")
             weights = self._weights(present.where("NOT to_load"))
@@ -129,9 +130,10 @@ class SyncedChatTables:
             stored = self._parts(table).write(rows.unionByName(kept[table]), part)
             return delivery.among_chosen(spread(stored))
 
-        judged = judge_delivery(delivery)
-        store("quarantine", rejected(judged).union(delivery.unread()))
-        transcripts = store("transcripts", accepted(judged, "file_name"))
+        with packing_small_files(self.spark):
+            judged = judge_delivery(delivery)
+            store("quarantine", rejected(judged).union(delivery.unread()))
+            transcripts = store("transcripts", accepted(judged, "file_name"))
         store("agents", transcripts.select(F.col("agent").alias("name"), "file_name").distinct())
         turns = store("turns", split_turns(transcripts, "file_name"))
         store("sentences", self.annotator.annotate(turns, "file_name"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import schemas
+from chatlens.functions.arrays import bind
 from chatlens.operators.joins import broadcast_if, fits_broadcast
-from chatlens.session import task_count
+from chatlens.session import task_count, using_settings
 from chatlens.sources import folders
 from chatlens.sources.lines import HIDDEN_NAME, as_lines, file_name_below
 from chatlens.sources.tables import small_table
@@ -23,6 +25,8 @@ INLINE_SETTING = "spark.chatlens.files.inlineBytes"
 INLINE_BYTES = 32 * 2**20
 
 _MAX_PRUNED_FILES = 100_000
+_HASH_BYTES = 8
+_OPEN_COST_SETTING, _OPEN_COST = "spark.sql.files.openCostInBytes", "64k"
 _RANGE_BYTES, _BUFFER_BYTES = 256 * 2**20, 2**20
 
 
@@ -39,7 +43,7 @@ class Delivery:
     scan: DataFrame
     hidden: list[str]
     chosen: DataFrame | None = None
-    chosen_hashes: list[int] | None = None
+    chosen_hashes: bytes | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Delivery:
@@ -50,8 +54,8 @@ class Delivery:
     def only(self, files: DataFrame) -> Delivery:
         """The same folder, of which only the files in a stored table of ``file_name`` are read."""
         names = files.select("file_name")
-        hashes = names.select(F.xxhash64("file_name")).limit(_MAX_PRUNED_FILES + 1).toArrow()[0]
-        few = hashes.to_pylist() if len(hashes) <= _MAX_PRUNED_FILES else None
+        hashes = names.select(_name_hash()).limit(_MAX_PRUNED_FILES + 1).toArrow()[0]
+        few = b"".join(sorted(hashes.to_pylist())) if len(hashes) <= _MAX_PRUNED_FILES else None
         return replace(self, chosen=broadcast_if(fits_broadcast(names), names), chosen_hashes=few)
 
     def names(self) -> DataFrame:
@@ -116,8 +120,7 @@ class Delivery:
         Spark applies a filter on names to its listing, so the other files are never opened.
         """
         if self.chosen_hashes is not None:
-            listed = ", ".join(map(str, self.chosen_hashes)) or "NULL"
-            rows = rows.where(f"xxhash64(file_name) IN ({listed})")
+            rows = rows.where(_is_listed(self.chosen_hashes))
         return rows if self.chosen is None else rows.join(self.chosen, "file_name", "left_semi")
 
     def _by_size(self, wanted: Column) -> tuple[DataFrame, DataFrame]:
@@ -130,6 +133,15 @@ class Delivery:
         return file_name_below(self.spark, self.path, uri).alias("file_name")
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Let the scans in a ``with`` block give a task many small files, unless the session objects.
+
+    By default Spark counts every file as four megabytes, so a task would get only a handful.
+    """
+    cost = spark.conf.get(_OPEN_COST_SETTING, None) or _OPEN_COST
+    return using_settings(spark, {_OPEN_COST_SETTING: cost})
+
+
 def inline_bytes(spark: SparkSession) -> int:
     """The size up to which a file reaches a task as one value."""
     return int(spark.conf.get(INLINE_SETTING, str(INLINE_BYTES)))
@@ -143,6 +155,31 @@ def open_content(path: str | None, content: bytes | None) -> pa.NativeFile:
     return file_system.open_input_file(location)
 
 
+def _name_hash() -> Column:
+    return F.substring(F.unhex(F.sha2("file_name", 256)), 1, _HASH_BYTES)
+
+
+def _is_listed(hashes: bytes) -> Column:
+    """Whether ``file_name`` has one of some sorted hashes, by binary search.
+
+    They stay one value. As a list, each would cost time in every plan and again in every task.
+    """
+    n_hashes = len(hashes) // _HASH_BYTES
+    steps = F.lit([2**power for power in reversed(range(max(n_hashes, 1).bit_length()))])
+
+    def search(listed: Column, own: Column) -> Column:
+        def entry(at: Column) -> Column:
+            return F.substring(listed, at * _HASH_BYTES + 1, _HASH_BYTES)
+
+        def advance(at: Column, step: Column) -> Column:
+            goes_on = (at + step < n_hashes) & (entry(at + step) <= own)
+            return F.when(goes_on, at + step).otherwise(at)
+
+        return entry(F.aggregate(steps, F.lit(0), advance)) == own
+
+    return bind(_name_hash(), lambda own: bind(F.lit(hashes), lambda listed: search(listed, own)))
+
+
 def _hash_ranges(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(path: str, start: int) -> str:
         state = hashlib.sha256()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatlens import schemas
 from chatlens.sources.archives import ARCHIVE_SUFFIX, archived_lines
-from chatlens.sources.deliveries import Delivery
+from chatlens.sources.deliveries import Delivery, packing_small_files
 from chatlens.sources.lines import (
     BAD_FIELDS,
     BLANK,
@@ -49,7 +49,8 @@ def judge_archives(delivery: Delivery) -> DataFrame:
 
     Unpacking is the costly part, so the outcome is stored for the two writes that follow.
     """
-    return keep_judged(judge_unpacked(archived_lines(delivery)))
+    with packing_small_files(delivery.spark):
+        return keep_judged(judge_unpacked(archived_lines(delivery)))
 
 
 def judge_unpacked(lines: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from chatlens import cli
 from chatlens.plans.annotators import AnnotatorFiles
 from chatlens.plans.chat_tables import SCHEMAS, build_chat_tables
 from chatlens.plans.folder_sync import SyncedChatTables, sync_chat_folder
+from chatlens.sources.deliveries import Delivery
+from chatlens.sources.transcripts import judge_archives
 from tests.awkward_rows import UUID, archive
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def line(agent, text="Hello there. Bye."):
@@ -121,3 +123,22 @@ def test_a_stop_has_no_effect_and_settled_files_stay_closed(spark, tmp_path, fol
 
     tables.update(str(folder), rehash=True)
     assert_like_a_fresh_build(spark, tables, folder)
+
+
+def test_many_chosen_files_make_no_long_plan_and_others_stay_closed(spark, folder):
+    deliver(folder, {f"{number}.tsv": line("Sam") for number in range(40)})
+    chosen = spark.range(0, 10_000, 2).selectExpr("concat(id, '.tsv') AS file_name")
+    delivery = Delivery.at(spark, str(folder)).only(chosen)
+    # Opening a file that went after the listing would fail.
+    deliver(folder, {f"{number}.tsv": None for number in range(1, 40, 2)})
+    digests = delivery.digests()
+    assert {row.file_name for row in rows_of(digests)} == {f"{n}.tsv" for n in range(0, 40, 2)}
+    assert len(final_plan(digests)) < 50_000
+
+
+def test_small_archives_share_their_tasks(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"})
+    names = [f"{number}.tsv" for number in range(60)]
+    deliver(folder, {f"{name}.tar.gz": archive((name, line("Sam"))) for name in names})
+    judged = judge_archives(Delivery.at(spark, str(folder)))
+    assert judged.count() == 60 and judged.rdd.getNumPartitions() < 15
