@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.chat import transcript_id
 from chatlens.functions.text import squeeze_white_space
 from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
-from chatlens.operators.relations import mention_pairs
+from chatlens.operators.relations import mention_pairs, with_several_names
 from chatlens.operators.validation import SENTENCE_KEY
 from chatlens.session import materialize
 
@@ -110,7 +110,7 @@ def statements(
     """
     top, before_a, before_b = F.col("top.token"), F.col("a.preposition"), F.col("b.preposition")
     link = F.when(top == F.col("a.token"), before_b).when(top == F.col("b.token"), before_a)
-    pairs = mention_pairs(sentences.distinct()).select(
+    pairs = mention_pairs(with_several_names(sentences).distinct()).select(
         *SENTENCE_KEY,
         F.col("top.negated").alias("denied"),
         *(F.lower(f"{side}.text").alias(f"name_{side}") for side in "ab"),

@@ -53,6 +53,11 @@ def subject_verb_object_facts(sentences: DataFrame) -> DataFrame:
     )
 
 
+def with_several_names(sentences: DataFrame) -> DataFrame:
+    """The sentences that can give :func:`mention_pairs`."""
+    return sentences.where(F.array_size(_named_spans()) > 1)
+
+
 def mention_pairs(sentences: DataFrame) -> DataFrame:
     """A row for every two named mentions of a well-formed sentence: ``a``, and the later ``b``.
 
@@ -88,8 +93,8 @@ def mention_pairs(sentences: DataFrame) -> DataFrame:
     def spelled(types: Column, arrow: str) -> Column:
         return F.array_join(F.array_prepend(types, ""), arrow)
 
-    named = F.filter(mention_spans(F.col("ner_tags")), lambda span: span.value.isin(*NAMED_TYPES))
-    crowded = sentences.withColumn("spans", evaluated_once(named)).where(F.array_size("spans") > 1)
+    named = sentences.withColumn("spans", evaluated_once(_named_spans()))
+    crowded = named.where(F.array_size("spans") > 1)
     ascent, descent = F.col("ascent"), F.col("descent")
     return (
         well_formed(crowded)
@@ -124,6 +129,10 @@ def relation_candidates(sentences: DataFrame) -> DataFrame:
     return candidates.distinct()
 
 
+def _named_spans() -> Column:
+    return F.filter(mention_spans(F.col("ner_tags")), lambda span: span.value.isin(*NAMED_TYPES))
+
+
 def _tokens_by_type(*dep_types: str) -> Column:
     """For column ``typed``: the positions of the tokens that have each of these relations."""
 

@@ -13,8 +13,8 @@ from chatlens.operators.joins import join_lookup
 from chatlens.operators.turns import annotatable_turns, split_turns
 from chatlens.operators.validation import SENTENCE_KEY, well_formed
 from chatlens.operators.versions import current_versions
-from chatlens.session import materialize
-from chatlens.sources.tables import save_table
+from chatlens.session import materialize, scratch_folder
+from chatlens.sources.tables import save_intermediate, save_table
 
 # The relation whose likeliest object is shown beside an entity of each type.
 MAIN_RELATIONS = {"PERSON": "works_for", "ORGANIZATION": "located_in"}
@@ -43,8 +43,11 @@ def build_knowledge_base(
     own = annotate_sentences(annotatable_turns(split_turns(current)), lexicon, gazetteer)
     names_someone = F.arrays_overlap("ner_tags", F.lit(list(NAMED_TYPES)))
     parser = DependencyModel.fit(materialize(treebank(imported)))
-    parsed = parser.parse(materialize(own.where(names_someone)))
-    sentences = materialize(parsed.unionByName(well_formed(imported).select(parsed.columns)))
+    parsed = parser.parse(own.where(names_someone))
+    sentences = save_intermediate(
+        parsed.unionByName(well_formed(imported).select(parsed.columns)),
+        scratch_folder(transcripts.sparkSession, "sentences"),
+    )
 
     found = materialize(entity_mentions(sentences).where(F.col("entity_type").isin(*NAMED_TYPES)))
     groups = spelling_groups(found).select("entity", "canonical", "n_mentions")

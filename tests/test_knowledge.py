@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlens import schemas
-from chatlens.models.facts import CUE_CONFIDENCE, infer_facts
+from chatlens.models.facts import CUE_CONFIDENCE, infer_facts, statements
 from chatlens.operators.entities import shared_chats
 from chatlens.operators.graphs import connected_components, page_rank
 from chatlens.plans.knowledge_base import MAIN_RELATIONS, build_knowledge_base
@@ -17,7 +17,7 @@ from chatlens.queries import knowledge
 from chatlens.sources.tables import input_table, small_table
 from tests import brute_force
 from tests.awkward_rows import sentence
-from tests.support import assert_same_rows, grouped, rows_of, table
+from tests.support import assert_same_rows, final_plan, grouped, rows_of, table
 
 
 def named_mentions(data_dir):
@@ -201,3 +201,11 @@ def test_best_facts_agree_with_the_held_out_register(spark, large_dir, tmp_path,
     best = [(MAIN_RELATIONS.get(row.entity_type), row.entity, row.best_object) for row in entities]
     verdicts = [fact in held_out for fact in best if fact[2] and fact[:2] in subjects]
     assert len(verdicts) >= 200 and np.mean(verdicts) >= 0.65
+
+
+def test_sentences_without_two_names_are_not_shuffled_for_statements(spark, data_dir):
+    tables = (input_table(spark, data_dir, name) for name in ("parsed_sentences", "gazetteer"))
+    lines = final_plan(statements(*tables)).splitlines()
+    scan = next(at for at, line in enumerate(lines) if "FileScan" in line and "ner_tags" in line)
+    shuffle = max(at for at in range(scan) if "- Exchange " in lines[at])
+    assert any("Filter" in line and "PERSON" in line for line in lines[shuffle:scan])
