@@ -11,6 +11,7 @@ from chatlens import schemas
 from chatlens.operators.annotation import annotate_sentences, sentence_totals
 from chatlens.operators.turns import annotatable_turns, split_turns
 from chatlens.operators.versions import batch_ranges
+from chatlens.session import task_count
 from chatlens.sources.tables import AppendedTable
 
 _SENTENCES = f"{schemas.SENTENCES}, batch_no int"
@@ -54,8 +55,13 @@ class SentenceBacklog:
         return [Stage(number, *batches) for number, batches in enumerate(ranges, len(finished))]
 
     def write(self, stage: Stage) -> None:
-        """Store the sentences of a stage in place of any earlier attempt."""
-        turns = split_turns(self._rows_of(stage), "batch_no")
+        """Store the sentences of a stage in place of any earlier attempt.
+
+        A few batches tend to lie in a few files, so their chats are first dealt out to all cores.
+        """
+        chats = self._rows_of(stage)
+        n_tasks = max(task_count(chats.sparkSession), self._transcripts.rdd.getNumPartitions())
+        turns = split_turns(chats.repartition(n_tasks), "batch_no")
         selected = annotatable_turns(turns, "batch_no")
         sentences = annotate_sentences(selected, self._lexicon, self._gazetteer)
         self._table.write(sentences, stage.number)
