@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
+WHITE_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 MARKUP_TAG = r"<[A-Za-z/!?][^<>]*+>"
 MIN_WORD_LENGTH = 4
 MIN_LEMMA_LENGTH = 3

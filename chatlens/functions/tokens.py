@@ -9,11 +9,20 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatlens.functions.arrays import bind, neighbours, piece_offsets, positions
-from chatlens.functions.text import WHITE_SPACE, is_capitalised, starts_with_digit
+from chatlens.functions.arrow import batch_function, list_bounds, shaped_like
+from chatlens.functions.text import (
+    WHITE_SPACE,
+    WHITE_SPACE_CHARACTERS,
+    is_capitalised,
+    starts_with_digit,
+)
 
 TOKEN = rf"(?:[\p{{L}}\p{{M}}]++|\p{{Nd}}++(?:[.,](?=\p{{Nd}}))?+)++|[^{WHITE_SPACE}]"
 
@@ -34,6 +43,25 @@ def token_offsets(text: Column, origin: Column | int = 0, pattern: str = TOKEN)
     return _match_offsets(text, pattern, origin)
 
 
+def offsets_of(pieces: Column, text: Column, origin: Column) -> Column:
+    """As :func:`token_offsets`, for ``pieces`` already cut that leave out nothing but white space.
+
+    It works on whole batches, which pays where the rows pass through Python anyway.
+    """
+
+    def locate(lists: pa.Array, texts: pa.Array, origins: pa.Array) -> pa.Array:
+        texts, bounds = texts.fill_null(""), list_bounds(lists)
+        joined = "".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le")
+        is_space = np.isin(np.frombuffer(joined, "<i4"), [*map(ord, WHITE_SPACE_CHARACTERS)])
+        visible = np.flatnonzero(~is_space)
+        starts = np.append(0, pc.utf8_length(texts).to_numpy().cumsum())[:-1]
+        n_before = np.append(0, pc.utf8_length(lists.flatten()).to_numpy().cumsum())[:-1]
+        shifts = (origins.fill_null(0).to_numpy() - starts).repeat(np.diff(bounds))
+        return shaped_like(lists, pa.array(visible[n_before] + shifts, pa.int32()))
+
+    return batch_function(locate, "array<int>")(pieces, text, origin)
+
+
 def token_pattern(whole: Sequence[str], clitics: Sequence[str]) -> str:
     """The pattern for :func:`tokens` that keeps some tokens ``whole`` and cuts ``clitics`` off."""
 
@@ -52,16 +80,18 @@ def sentence_spans(text: Column, abbreviations: Sequence[str] = ABBREVIATIONS) -
 
     A sentence ends at ``.``, ``!`` or ``?`` before white space, except after an abbreviation.
     """
-    sentence = _sentence_pattern(abbreviations)
-    return F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(sentence), 0).alias("sentence_text"),
-        _match_offsets(text, sentence, 0).alias("char_offset"),
-    )
+
+    def spans(padded: Column) -> Column:
+        trimmed = F.transform(padded, lambda piece: F.rtrim(piece, F.lit(WHITE_SPACE_CHARACTERS)))
+        offsets = piece_offsets(padded, _indent(text))
+        return F.arrays_zip(trimmed.alias("sentence_text"), offsets.alias("char_offset"))
+
+    return bind(_padded_matches(text, _sentence_pattern(abbreviations)), spans)
 
 
 def joined_sentence_spans(text: Column, goes_on: Callable[[Column, Column], Column]) -> Column:
     """As :func:`sentence_spans` without abbreviations, but a piece ``goes_on`` into the next."""
-    padded = F.regexp_extract_all(text, F.lit(f"(?:{_sentence_pattern(())}){WHITE_SPACE}*+"), 0)
+    padded = _padded_matches(text, _sentence_pattern(()))
 
     def joined(own: Column) -> Column:
         def piece(number: Column) -> Column:
@@ -128,6 +158,12 @@ def _sentence_pattern(abbreviations: Sequence[str]) -> str:
 
 def _match_offsets(text: Column, pattern: str, origin: Column | int) -> Column:
     """Starts of the matches of a pattern that leaves nothing but white space unmatched."""
-    indent = F.length(F.regexp_extract(text, rf"\A{WHITE_SPACE}*+", 0))
-    padded = F.regexp_extract_all(text, F.lit(f"(?:{pattern}){WHITE_SPACE}*+"), 0)
-    return piece_offsets(padded, indent + origin)
+    return piece_offsets(_padded_matches(text, pattern), _indent(text) + origin)
+
+
+def _padded_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?:{pattern}){WHITE_SPACE}*+"), 0)
+
+
+def _indent(text: Column) -> Column:
+    return F.length(F.regexp_extract(text, rf"\A{WHITE_SPACE}*+", 0))

@@ -100,7 +100,7 @@ def annotate_sentences(
         "lemmas",
         "pos_tags",
         "ner_tags",
-        rules.token_offsets(F.col("sentence_text"), F.col("char_offset")).alias("doc_offsets"),
+        "doc_offsets",
         F.lit(None).cast("array<string>").alias("dep_types"),
         F.lit(None).cast("array<int>").alias("dep_tokens"),
         *carried,
@@ -142,6 +142,7 @@ def _tag_in_place(
         "*",
         entries_of(lowered, lexicon_entries(lexicon)).alias("_entries"),
         phrase_tags(lowered, phrases).alias("_phrases"),
+        rules.offsets_of(tokens, F.col("sentence_text"), F.col("char_offset")).alias("doc_offsets"),
     )
     return looked_up.select(
         "*",
@@ -165,7 +166,8 @@ def _tag_by_joins(
         _winning_claims("ner_tag", "lemma", "pos_tag").alias("winners"),
     )
     lists = [F.col("winners")[name].alias(f"{name}s") for name in ("lemma", "pos_tag", "ner_tag")]
-    return restore_copies(gathered.select("sentence.*", *lists))
+    offsets = rules.token_offsets(F.col("sentence_text"), F.col("char_offset"))
+    return restore_copies(gathered.select("sentence.*", *lists).withColumn("doc_offsets", offsets))
 
 
 def _explode_spans(texts: DataFrame, text: str, spans: Column, index: str) -> DataFrame:

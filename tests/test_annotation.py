@@ -5,8 +5,11 @@ from itertools import groupby
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from chatlens import schemas
+from chatlens.functions.text import WHITE_SPACE, WHITE_SPACE_CHARACTERS
+from chatlens.functions.tokens import TOKEN
 from chatlens.operators import joins, terms, validation
 from chatlens.operators.annotation import annotate_sentences
 from chatlens.operators.stop_list import StopList
@@ -14,7 +17,7 @@ from chatlens.operators.table_function import apply_table_function
 from chatlens.queries import annotation
 from chatlens.sources.documents import read_gazetteer, read_lexicon
 from tests import awkward_rows, brute_force
-from tests.support import assert_same_rows, grouped, table
+from tests.support import assert_same_rows, final_plan, grouped, table
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 0])
@@ -100,3 +103,20 @@ def test_extractor_rows_that_break_the_schema_fail_the_job(spark, row):
     source = spark.range(1, numPartitions=1)
     with pytest.raises(PythonException):
         apply_table_function(source, lambda _: [row], ["id"], "n int, name string").collect()
+
+
+def test_offsets_take_no_second_search_and_know_all_white_space(spark):
+    signs = F.lit("".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)])))
+    (spaces,) = spark.range(1).select(F.regexp_extract_all(signs, F.lit(WHITE_SPACE), 0)).first()
+    assert "".join(spaces) == WHITE_SPACE_CHARACTERS
+
+    chat = "".join(f"{space}Mr. Lée{space}paid 😀\x1c$1,200.50!{space}" for space in spaces)
+    turns = spark.range(3).select(F.col("id").cast("string").alias("doc_id"))
+    turns = turns.withColumn("chat", F.concat(F.lit(chat), "doc_id")).coalesce(1)
+    sentences = annotate_sentences(turns, read_lexicon(spark, None), read_gazetteer(spark, None))
+    assert final_plan(sentences).count(TOKEN) == 1
+    rows = sentences.collect()
+    assert len(rows) == 3 * (len(spaces) + 1)
+    for row in rows:
+        for token, offset in zip(row.tokens, row.doc_offsets, strict=True):
+            assert (chat + row.doc_id).startswith(token, offset)
