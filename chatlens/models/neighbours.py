@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.models.linalg import to_lists, to_matrix
-from chatlens.operators.joins import join_lookup
+from chatlens.operators.joins import broadcast_if, fits_broadcast, join_lookup
 from chatlens.operators.ordering import top_per_group
 from chatlens.session import materialize, task_count
 from chatlens.sources.tables import empty_table
@@ -26,6 +26,7 @@ COSINE_DECIMALS = 6
 
 _MATCHES = "key bigint, neighbour bigint, cosine double"
 _ROWS_PER_PRODUCT = 1_024
+_TILES_PER_TASK = 16
 
 
 def exact_neighbours(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
@@ -151,19 +152,24 @@ class CellSearch:
         asks = F.col("asks")
         located = materialize(side(askers, True).unionByName(side(members, False)))
         visits = located.withColumn("cell", F.explode("cells")).drop("cells")
-        crowded = (
-            visits.groupBy("cell")
-            .agg(
-                (F.floor(F.count_if(asks) / self.tile_size) + 1).alias("n_rows"),
-                (F.floor(F.count_if(~asks) / self.tile_size) + 1).alias("n_columns"),
+        n_askers, n_members = F.count_if(asks), F.count_if(~asks)
+        n_rows, n_columns = (F.floor(count / self.tile_size) + 1 for count in (n_askers, n_members))
+        cells = materialize(
+            visits.groupBy("cell").agg(
+                n_rows.alias("n_rows"),
+                n_columns.alias("n_columns"),
+                (n_askers * n_columns + n_members * n_rows).alias("n_vectors"),
             )
-            .where(F.col("n_rows") * F.col("n_columns") > 1)
         )
+        # Tasks grow in number with the vectors that they are sent, not in size.
+        n_tiles = (cells.agg(F.sum("n_vectors")).first()[0] or 0) // self.tile_size
+        n_tasks = max(task_count(askers.sparkSession), n_tiles // _TILES_PER_TASK)
+        crowded = cells.where(F.col("n_rows") * F.col("n_columns") > 1).drop("n_vectors")
         return (
-            join_lookup(visits, crowded, ["cell"], "left")
+            join_lookup(visits, broadcast_if(fits_broadcast(crowded), crowded), ["cell"], "left")
             .withColumn("row", tile("n_rows", asks))
             .withColumn("column", tile("n_columns", ~asks))
-            .repartition(task_count(askers.sparkSession), "cell", "row", "column")
+            .repartition(n_tasks, "cell", "row", "column")
             .groupBy("cell", "row", "column")
             .applyInArrow(compare, _MATCHES)
         )

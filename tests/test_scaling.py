@@ -1,5 +1,6 @@
 """Properties of the plans that matter on a cluster, checked on small data."""
 
+import re
 import subprocess
 import sys
 from unittest.mock import Mock
@@ -128,6 +129,16 @@ def test_canonical_order_is_even_and_independent_of_the_input_layout(skewed):
     assert max(partition_sizes(laid_out)) < 5_500
 
 
+def test_more_vectors_are_searched_by_more_tasks(spark):
+    def n_tasks(n_vectors):
+        items = spark.range(n_vectors).selectExpr("id AS key", "array(sin(id), cos(id)) AS vector")
+        search = CellSearch(cell_size=8, probes=2, tile_size=16)
+        plan = final_plan(search.neighbours(items, items, 1))
+        return int(re.search(r"hashpartitioning\(cell#\w+, row#\w+, column#\w+, (\d+)\)", plan)[1])
+
+    assert n_tasks(3_200) > 3 * n_tasks(800)
+
+
 def test_scratch_space_is_below_the_shared_folder(spark):
     shared = session.shared_folder(spark)
     assert shared == spark.conf.get(session.SHARED_FOLDER_SETTING).rstrip("/")
