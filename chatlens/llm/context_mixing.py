@@ -8,6 +8,9 @@ learn online: a stretch of symbols is first coded and then learned from.
 Only a *passage* of some thousand symbols is turned into bits at a time. Sequences of like length
 share it and go through their stretches side by side. Long ones take several, and carry weights, map
 and own counts from each to the next, so memory does not depend on their length.
+
+Codes are cut into *blocks* of four bits. Hashing and sorting are done once per block, and what
+differs from bit to bit is an array of four rows, with a column for each block.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +30,11 @@ _EVIDENCE_LEVELS = [1, 8, 64]
 _MAX_COUNT = 255
 _BITS_PER_DEPTH = 4
 _BITS_PER_BLOCK = 4
+_ROWS = np.arange(_BITS_PER_BLOCK, dtype=np.uint8)[:, None]
+# As many as keep the arrays of one step in a processor's cache.
+_SYMBOLS_AT_ONCE, _SYMBOLS_PER_SUM = 2_048, 4_096
+_BLOCKS_PER_SORT = 2**21
+_LISTED_SYMBOLS = 2**16
 _N_GATES = 64
 _N_MAP_CELLS = 24
 _SMOOTHING, _OWN_SMOOTHING_BY_DEPTH = 3.0, np.float32([8, 8, 2, 0.5])
@@ -34,7 +42,10 @@ _OWN_WEIGHT = 0.5
 _WEIGHT_DAMPING, _MAP_DAMPING = 150.0, 300.0
 _FIRST_STRETCHES, _STRETCH, _PASSAGE = [4, 8, 16, 32, 64, 128], 256, 4_096
 # Four long sequences go side by side, each with a million cells of its own counts.
-_LANE_BITS, _CARRIED_BITS = 2, 20
+_N_LANES, _CARRIED_BITS = 4, 20
+# Up to this many passages, 16 bits hold each of these counts with room to spare.
+_NARROW_PASSAGES = 4
+_TALLY_BITS = _PASSAGE.bit_length()
 _MAX_LOGIT = 30
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
@@ -57,11 +68,16 @@ ContextRule = Callable[[Callable[[int], np.ndarray]], Contexts]
 
 
 class _Passage(NamedTuple):
-    """Symbols by stretch, and within one by their ``owners``; ``stretches`` has the bounds."""
+    """Symbols by stretch, and within one by their ``owners``.
+
+    ``parts`` has bounds, between which lies one whole stretch of each of a few sequences.
+    ``are_continued`` says of each part whether any of these goes on.
+    """
 
     symbols: np.ndarray
     owners: np.ndarray
-    stretches: np.ndarray
+    parts: np.ndarray
+    are_continued: np.ndarray
     contexts: Contexts
 
 
@@ -72,13 +88,13 @@ class Sequences(NamedTuple):
     bounds: np.ndarray
     rule: ContextRule
 
-    def groups(self, width: int = 1) -> Iterator[np.ndarray]:
-        """The numbers of ``width`` long sequences, or of short ones that take as much room."""
+    def groups(self) -> Iterator[np.ndarray]:
+        """The numbers of a few long sequences, or of short ones that take as much room."""
         lengths = np.diff(self.bounds)
         order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
         for alike in np.split(order, [np.count_nonzero(lengths > _PASSAGE)]):
             shares = np.minimum(lengths[alike], _PASSAGE)
-            yield from (alike[some] for some in batches.pieces(shares, width * _PASSAGE))
+            yield from (alike[some] for some in batches.pieces(shares, _N_LANES * _PASSAGE))
 
     def passages(self, group: np.ndarray) -> Iterator[_Passage]:
         """The passages of a group, in order."""
@@ -88,18 +104,54 @@ class Sequences(NamedTuple):
             edges = edges if first else np.union1d(edges, _FIRST_STRETCHES)
             sizes = np.diff(np.minimum(edges[:, None], lengths), axis=0)
             cells, places = batches.expand(edges[:-1].repeat(len(group)), sizes.ravel())
-            owners = cells % len(group)
-            stretches = np.unique(batches.bounds_of(sizes.sum(axis=1)))
-            yield self._passage(starts[owners] + places, places, owners, stretches)
+            owners = _take(np.arange(sizes.size) % len(group), cells)
+            totals = sizes.sum(axis=1, keepdims=True).clip(1)
+            nth_part = (sizes.cumsum(axis=1) - sizes) * -(-totals // _SYMBOLS_AT_ONCE) // totals
+            opens = (np.diff(nth_part, axis=1, prepend=-1) > 0) & (sizes > 0)
+            parts = batches.bounds_of(sizes.ravel())[np.append(opens, True)]
+            are_continued = (lengths > edges[1:, None])[opens]
+            yield self._passage(starts[owners] + places, places, owners, parts, are_continued)
 
     def _passage(self, at: np.ndarray, places: np.ndarray, *layout: np.ndarray) -> _Passage:
         def back(distance: int) -> np.ndarray:
             symbols = self.symbols.take(at - distance, mode="clip").astype(np.int64)
-            return np.where(places >= distance, symbols, -1)
+            symbols[places < distance] = -1
+            return symbols
 
         return _Passage(back(0), *layout, self.rule(back))
 
 
+class _Blocks(NamedTuple):
+    """Per block: ``which`` symbol it is in, its number in the code, and how many bits it has.
+
+    ``digits`` has these bits, filled up with zeros. Its nodes are numbered on from its ``bases``.
+    """
+
+    which: np.ndarray
+    numbers: np.ndarray
+    widths: np.ndarray
+    digits: np.ndarray
+    bases: np.ndarray
+
+    def paths(self) -> np.ndarray:
+        """Per bit: twice the number of its node within the block, plus the bit."""
+        return (self.digits | 2**_BITS_PER_BLOCK) >> _ROWS[::-1]
+
+    def cut(self, bounds: np.ndarray) -> Iterator[slice]:
+        """The blocks between the given bounds among the symbols."""
+        return starmap(slice, pairwise(self.which.searchsorted(bounds).tolist()))
+
+    def cut_evenly(self, limit: int) -> Iterator[slice]:
+        """The blocks of at most ``limit`` symbols at a time."""
+        n_symbols = int(self.which[-1]) + 1
+        n_parts = -(-n_symbols // limit)
+        return self.cut(np.arange(n_parts + 1) * n_symbols // n_parts)
+
+    def are_real(self) -> np.ndarray:
+        """Per bit: whether it belongs to the code."""
+        return self.widths > _ROWS
+
+
 class Code(NamedTuple):
     """A Huffman code for any number of symbols, whose size depends on their distinct frequencies.
 
@@ -107,6 +159,8 @@ class Code(NamedTuple):
     ``firsts``. A symbol's code, after a leading one, is its group's ``prefixes`` entry plus its
     place in the group. ``bounds`` delimits a group's steps. Of each step, ``shifts`` has the number
     of bits that follow it, ``depths`` of those before, and ``shares`` the probability of a one.
+    ``block_bounds`` delimits a group's blocks, which begin at the steps ``block_steps``.
+    ``listed`` has the groups of the first symbols, which spares searching for them.
     """
 
     firsts: np.ndarray
@@ -115,6 +169,9 @@ class Code(NamedTuple):
     shifts: np.ndarray
     depths: np.ndarray
     shares: np.ndarray
+    block_bounds: np.ndarray
+    block_steps: np.ndarray
+    listed: np.ndarray
 
     @classmethod
     def of(cls, frequencies: np.ndarray, n_symbols: np.ndarray | int = 1) -> Code:
@@ -127,13 +184,17 @@ class Code(NamedTuple):
         paths = [path + [(0, 0.5)] * width for path, width in zip(_huffman_paths(masses), widths)]
         lengths = np.array([len(path) for path in paths])
         groups, depths = batches.expand(0, lengths)
+        edges = batches.bounds_of(1 << np.array(widths))
         return cls(
-            batches.bounds_of(1 << np.array(widths))[:-1],
+            edges[:-1],
             np.int64([int("1" + "".join(str(bit) for bit, _ in path), 2) for path in paths]),
             batches.bounds_of(lengths),
             lengths[groups] - 1 - depths,
             np.uint8(depths),
             np.float32([share for path in paths for _, share in path]).clip(1e-6, 1 - 1e-6),
+            batches.bounds_of(-(-lengths // _BITS_PER_BLOCK)),
+            np.flatnonzero(depths % _BITS_PER_BLOCK == 0),
+            np.int32(edges[1:].searchsorted(np.arange(min(edges[-1], _LISTED_SYMBOLS)), "right")),
         )
 
     def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,24 +218,62 @@ class Code(NamedTuple):
         paths |= inner
         return which, steps, paths
 
+    def blocks(self, symbols: np.ndarray) -> _Blocks:
+        """The bits of :meth:`walk`, a block at a time."""
+        groups = self.listed.take(symbols, mode="clip").astype(np.intp)
+        others = np.flatnonzero(symbols >= len(self.listed))
+        groups[others] = self.firsts.searchsorted(symbols[others], "right") - 1
+        n_blocks = _take(np.diff(self.block_bounds), groups)
+        which = np.arange(len(symbols)).repeat(n_blocks)
+        numbers = _take(_take(self.block_bounds[1:], groups) - n_blocks.cumsum(), which)
+        numbers += np.arange(len(which))
+        codes = symbols + _take(self.prefixes - self.firsts, groups)
+        following = _take(np.uint8(self.shifts[self.block_steps]), numbers)
+        bases = _take(codes << _BITS_PER_BLOCK - 1, which)
+        bases >>= following
+        digits = bases.astype(np.uint8) & 2**_BITS_PER_BLOCK - 1
+        bases &= -(2**_BITS_PER_BLOCK)
+        return _Blocks(which, numbers, (following + 1).clip(1, _BITS_PER_BLOCK), digits, bases)
+
     def count_into(self, counts: np.ndarray, sequences: Sequences) -> None:
         """Add every bit to each predictor's row: a power of two of alternating zeros and ones."""
-        one = counts.dtype.type(1)
+        n_pairs, held, n_held = counts.shape[1] // 2, [[] for _ in counts], 0
+        kind = np.min_scalar_type((n_pairs << _BITS_PER_BLOCK + 1) - 1)
         for group in sequences.groups():
             for passage in sequences.passages(group):
-                which, _, paths = self.walk(passage.symbols)
-                for table, hashes in zip(counts, passage.contexts.hashes):
-                    np.add.at(table, _cells(hashes << 1, which, paths, len(table)), one)
+                blocks = self.blocks(passage.symbols)
+                ends = (blocks.digits | 2**_BITS_PER_BLOCK) >> _BITS_PER_BLOCK - blocks.widths
+                for keys, hashes in zip(held, passage.contexts.hashes):
+                    cells = _first_cells(hashes, blocks.which, blocks.bases, n_pairs)
+                    keys.append(cells.astype(kind) << _BITS_PER_BLOCK + 1 | ends)
+                if (n_held := n_held + len(ends)) >= _BLOCKS_PER_SORT:
+                    _count_blocks(counts, held)
+                    held, n_held = [[] for _ in counts], 0
+        if n_held:
+            _count_blocks(counts, held)
 
 
 class _Bits(NamedTuple):
-    """Binary decisions: 1 or -1, their predictions, and their places in the weights and the map."""
+    """Binary decisions: 1 or -1, their predictions, and their places in the weights.
+
+    What only fills up a block has the sign 0, and therefore no error.
+    """
 
     signs: np.ndarray
     priors: np.ndarray
     inputs: np.ndarray
     gates: np.ndarray
-    first_cells: np.ndarray | int = 0
+
+
+class _Evidence(NamedTuple):
+    """Per bit of a passage: the predictors' counts in ``pairs``, and its sequence's ``own``."""
+
+    blocks: _Blocks
+    pairs: np.ndarray
+    own: np.ndarray
+    own_smoothing: np.ndarray
+    signs: np.ndarray
+    gates: np.ndarray
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -188,7 +287,8 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
 class Predictors:
     """The ``counts`` of every predictor, and its ``noise``: what a cell holds of other contexts.
 
-    ``priors`` has the logit of a one at every step of the ``code``, without any context.
+    ``priors`` has, for the bits of every block of the ``code`` and without any context, one over
+    the probability of a zero, the same of a one, and the logit of a one.
     """
 
     code: Code
@@ -200,45 +300,106 @@ class Predictors:
     def of(cls, code: Code, counts: np.ndarray) -> Predictors:
         """Build on the :func:`narrowed` table of :meth:`Code.count_into`."""
         noise = [float(np.median(np.uint16(row[::2]) + row[1::2])) for row in counts]
-        return cls(code, counts, noise, np.log(code.shares / (1 - code.shares)))
+        shares = code.shares.take(code.block_steps + _ROWS, mode="clip")
+        priors = np.stack([1 / (1 - shares), 1 / shares, np.log(shares / (1 - shares))])
+        return cls(code, counts, noise, priors)
 
-    def predict(
+    def look_up(
         self, sequences: Sequences, group: np.ndarray, counted: bool = False
-    ) -> Iterator[tuple[_Bits, _Passage, np.ndarray]]:
-        """Per passage: its bits with their logits less the prior's, itself, and each bit's symbol.
+    ) -> Iterator[tuple[_Passage, _Evidence]]:
+        """Every passage of a group, with the counts for its bits.
 
         A bit that was ``counted`` is predicted without its own count, since a context would
         otherwise seem to predict what it has merely seen.
         """
-        is_long = sequences.bounds[group[0] + 1] - sequences.bounds[group[0]] > _PASSAGE
-        carried = np.zeros(len(group) << _CARRIED_BITS, np.int64) if is_long else None
+        longest = sequences.bounds[group[0] + 1] - sequences.bounds[group[0]]
+        own = _OwnCounts(len(group), n_passages=-(-longest // _PASSAGE))
         for passage in sequences.passages(group):
-            contexts, (which, steps, paths) = passage.contexts, self.code.walk(passage.symbols)
-            values, nodes = paths.astype(np.uint8) & 1, np.right_shift(paths, 1, out=paths)
-            shares, depths = _take(self.code.shares, steps), _take(self.code.depths, steps)
+            contexts, blocks = passage.contexts, self.code.blocks(passage.symbols)
+            paths = blocks.paths()
+            values, pairs = paths & 1, self._pairs(contexts, blocks, paths >> 1)
+            if counted:
+                pairs -= values * np.uint16(255) + 1
+            depths = _take(self.code.depths[self.code.block_steps], blocks.numbers)
             if contexts.stem_bits is not None:
-                depths += _take(contexts.stem_bits, which)
+                depths = depths + _take(contexts.stem_bits, blocks.which) + _ROWS
             depths = _level(depths, range(_BITS_PER_DEPTH, 4 * _BITS_PER_DEPTH, _BITS_PER_DEPTH))
-            scales = 1 / (1 - shares), 1 / shares
-            own_count = values * np.uint16(255) + 1 if counted else 0
-
-            inputs, seen = np.empty((len(self.counts) + 1, len(nodes)), np.float32), []
-            for into, table, hashes in zip(inputs, self.counts, contexts.hashes):
-                pairs = _take(table.view("<u2"), _cells(hashes, which, nodes, len(table) // 2))
-                pairs -= own_count
-                zeros, ones = pairs & 255, pairs >> 8
-                _shift(zeros, ones, scales, _SMOOTHING, into)
-                seen.append(zeros + ones)
-            earlier = _earlier_bits(_own_keys(nodes, passage, which, is_long), values, carried)
-            _shift(*earlier, scales, _take(_OWN_SMOOTHING_BY_DEPTH, depths), inputs[-1])
-            gates = depths * 16 + self._evidence(seen, 0) * 4 + self._evidence(seen, -1)
-            signs, priors = 2 * values.astype(np.float32) - 1, _take(self.priors, steps)
-            yield _Bits(signs, priors, inputs, gates), passage, which
-
-    def _evidence(self, seen: list[np.ndarray], predictor: int) -> np.ndarray:
+            gates = depths * 16 + self._strength(pairs, 0) * 4 + self._strength(pairs, -1)
+            signs = (2 * values.view(np.int8) - 1) * blocks.are_real().view(np.int8)
+            earlier, smoothing = own.before(passage, blocks), _take(_OWN_SMOOTHING_BY_DEPTH, depths)
+            yield passage, _Evidence(blocks, pairs, earlier, smoothing, signs, gates)
+
+    def predict(self, evidence: _Evidence, some: slice) -> _Bits:
+        """Some blocks' bits, with how far counts move a prior that is worth a few observations."""
+        priors, pairs = _take(self.priors, evidence.blocks.numbers[some]), evidence.pairs[..., some]
+        counts = np.empty((2, len(pairs) + 1, *pairs.shape[1:]), np.float32)
+        counts[0, :-1] = pairs & 255
+        counts[1, :-1] = pairs >> 8
+        counts[:, -1] = evidence.own[..., some]
+        counts *= priors[:2, None]
+        counts[:, :-1] += _SMOOTHING
+        counts[:, -1] += evidence.own_smoothing[..., some]
+        zeros, odds = counts
+        odds /= zeros
+        signs, gates = np.float32(evidence.signs[:, some]), evidence.gates[:, some]
+        return _Bits(signs, priors[2], np.log(odds, out=odds), gates)
+
+    def _pairs(self, contexts: Contexts, blocks: _Blocks, nodes: np.ndarray) -> np.ndarray:
+        pairs = np.empty((len(self.counts), *nodes.shape), np.uint16)
+        for some in blocks.cut_evenly(_SYMBOLS_AT_ONCE):
+            inner, which, bases = np.intp(nodes[:, some]), blocks.which[some], blocks.bases[some]
+            for into, table, hashes in zip(pairs, self.counts.view("<u2"), contexts.hashes):
+                cells = inner + _first_cells(hashes, which, bases, len(table))
+                into[:, some] = table.take(cells, mode="wrap")
+        return pairs
+
+    def _strength(self, pairs: np.ndarray, predictor: int) -> np.ndarray:
         noise = self.noise[predictor]
         needed = (int(np.ceil(noise + n * (1 + noise / 8))) for n in _EVIDENCE_LEVELS)
-        return _level(seen[predictor], needed)
+        return _level((pairs[predictor] & 255) + (pairs[predictor] >> 8), needed)
+
+
+class _OwnCounts:
+    """The zeros and ones that some sequences have had so far, by stem and node.
+
+    They are exact within a passage, and pass from one to the next in a hashed table.
+    """
+
+    def __init__(self, n_sequences: int, n_passages: int):
+        self._salts, self._n_to_come = scramble(np.arange(n_sequences)), n_passages
+        self._pair_type = np.uint32 if n_passages <= _NARROW_PASSAGES else np.uint64
+        self._carried: np.ndarray | None = None
+
+    def before(self, passage: _Passage, blocks: _Blocks) -> np.ndarray:
+        """Both counts for every bit of the next passage."""
+        stems = scramble(_take(self._salts, passage.owners) + passage.contexts.stems)
+        keys = (_take(stems.view(np.int64), blocks.which) + blocks.bases) * _SPREAD
+        counts = _earlier_bits(keys, blocks.digits)
+        self._n_to_come -= 1
+        if self._carried is None and not self._n_to_come:
+            return counts
+        paths = blocks.paths()
+        cells = self._cells(passage, blocks, paths >> 1)
+        kind, half = self._pair_type, np.iinfo(self._pair_type).bits // 2
+        if self._carried is None:
+            self._carried = np.zeros(len(self._salts) << _CARRIED_BITS, kind)
+        else:
+            pairs = _take(self._carried, cells)
+            counts = counts + np.int32([pairs & 2**half - 1, pairs >> half])
+        if self._n_to_come:
+            gains = blocks.are_real().astype(kind) << (paths & 1) * half
+            np.add.at(self._carried, cells.ravel(), gains.ravel())
+        return counts
+
+    def _cells(self, passage: _Passage, blocks: _Blocks, nodes: np.ndarray) -> np.ndarray:
+        """Each sequence has its own cells and all hash alike, so none depends on its neighbours."""
+        stems = scramble(self._salts[:1].repeat(len(passage.owners)) + passage.contexts.stems)
+        keys = _take(stems.view(np.int64), blocks.which) + blocks.bases + nodes
+        keys *= _SPREAD
+        unsigned = keys.view(np.uint64)
+        unsigned >>= 64 - _CARRIED_BITS
+        keys |= _take(passage.owners << _CARRIED_BITS, blocks.which)
+        return keys
 
 
 @dataclass(frozen=True)
@@ -266,21 +427,22 @@ class ContextMixer:
 
     def add_sums(self, sums: np.ndarray, predictors: Predictors, sequences: Sequences) -> None:
         """Add the gradient and curvature of the code length of training sequences to ``sums``."""
+        n_inputs, first_gate = len(self.weights), self.weights[:, :1]
+        weights = first_gate if (self.weights == first_gate).all() else self.weights
+        by_gate = np.zeros((_N_GATES, n_inputs + 1, n_inputs))
+        by_cell = np.zeros((_N_GATES * _N_MAP_CELLS, n_inputs + 2))
         for group in sequences.groups():
-            for bits, *_ in predictors.predict(sequences, group, counted=True):
-                cells, errors, _ = _mix(bits, self.weights, self.corrections)
-                keys = bits.gates * np.uint16(_N_MAP_CELLS) + cells.astype(np.uint16)
-                order = np.argsort(keys, kind="stable")
-                keys, errors, inputs = (_take(part, order) for part in (keys, errors, bits.inputs))
-                starts, variances = batches.run_starts(keys), _variances(errors)
-                gains = np.zeros((*sums.shape[:-1], len(starts)), np.float32)
-                for i, values in enumerate(inputs):
-                    weighted = variances * values
-                    np.add.reduceat(weighted * inputs[i:], starts, axis=1, out=gains[i, i:-2])
-                    gains[i, -2] = np.add.reduceat(weighted, starts)
-                    gains[i, -1] = np.add.reduceat(errors * values, starts)
-                gains[-1, -2:] = [np.add.reduceat(of, starts) for of in (variances, errors)]
-                sums[..., keys[starts]] += gains
+            for _, evidence in predictors.look_up(sequences, group, counted=True):
+                for some in evidence.blocks.cut_evenly(_SYMBOLS_PER_SUM):
+                    bits = predictors.predict(evidence, some)
+                    cells, errors, _ = _mix(bits, weights, self.corrections)
+                    _add_products(bits, cells, errors, by_gate, by_cell)
+        # What concerns the weights alone stands in the first map cell of its gate.
+        sums[:-1, :-2, ::_N_MAP_CELLS] += np.tril(by_gate[:, :-1]).T
+        sums[:-1, -1, ::_N_MAP_CELLS] += by_gate[:, -1].T
+        sums[:-1, -2] += by_cell.T[:-2]
+        sums[-1, -1] += by_cell.T[-2]
+        sums[-1, -2] += by_cell.T[-1]
 
     def improved(self, sums: np.ndarray) -> ContextMixer:
         """The mixer after one damped Newton step on the sums of :meth:`add_sums`."""
@@ -300,108 +462,139 @@ class ContextMixer:
     def bits(self, predictors: Predictors, sequences: Sequences) -> np.ndarray:
         """The length of every sequence's code, which is minus the binary log of its probability."""
         totals = np.zeros(len(sequences.bounds) - 1)
-        # An unpickled array has a type object of its own, for which ``add.at`` has no fast loop.
-        start = self.weights.view(np.float32), self.corrections.view(np.float32)
-        for group in sequences.groups(2**_LANE_BITS):
-            state, lesson = [np.tile(part, len(group)) for part in start], None
-            for bits, passage, which in predictors.predict(sequences, group):
-                owners, costs = passage.owners, np.empty(len(which), np.float32)
-                bits = bits._replace(
-                    gates=_take(owners * _N_GATES, which) + bits.gates,
-                    first_cells=_take(owners.astype(np.int32) * _N_MAP_CELLS, which),
-                )
-                for begin, end in pairwise(np.searchsorted(which, passage.stretches).tolist()):
-                    # A stretch is learned from only once another follows it.
-                    if lesson and self.adaptive:
-                        _learn(*lesson, *state)
-                    stretch = _Bits._make([field[..., begin:end] for field in bits])
-                    cells, errors, surprises = _mix(stretch, *state)
-                    np.log(surprises, out=costs[begin:end])
-                    lesson = stretch.inputs, stretch.gates, cells, errors
+        for group in sequences.groups():
+            weights = np.tile(self.weights[:, None], (len(group), 1))
+            corrections = np.tile(self.corrections, (len(group), 1))
+            for passage, evidence in predictors.look_up(sequences, group):
+                costs = self._costs(predictors, passage, evidence, weights, corrections)
                 runs = batches.run_starts(passage.owners)
-                by_run = np.add.reduceat(costs.astype(float), np.searchsorted(which, runs))
+                by_run = np.add.reduceat(costs, evidence.blocks.which.searchsorted(runs))
                 np.add.at(totals, group[passage.owners[runs]], by_run)
         return totals / np.log(2)
 
+    def _costs(
+        self,
+        predictors: Predictors,
+        passage: _Passage,
+        evidence: _Evidence,
+        weights: np.ndarray,
+        corrections: np.ndarray,
+    ) -> np.ndarray:
+        """The nats of every block, while each sequence's weights and map learn in place."""
+        owners = _take(passage.owners, evidence.blocks.which)
+        costs = np.empty(len(owners))
+        for some, is_continued in zip(evidence.blocks.cut(passage.parts), passage.are_continued):
+            lanes = slice(owners[some.start], owners[some.stop - 1] + 1)
+            state = weights[:, lanes].reshape(len(weights), -1), corrections[lanes].reshape(-1)
+            bits, nth_lane = predictors.predict(evidence, some), owners[some] - lanes.start
+            gates = np.intp(bits.gates)
+            gates += nth_lane * _N_GATES
+            bits = bits._replace(gates=gates)
+            cells, errors, surprises = _mix(bits, *state, nth_lane * _N_MAP_CELLS)
+            np.log(surprises, out=surprises)
+            costs[some] = np.einsum("ij,ij->j", surprises, np.abs(bits.signs))
+            # A stretch is learned from only if another follows it.
+            if is_continued and self.adaptive:
+                _learn(bits.inputs, bits.gates, cells, errors, *state)
+        return costs
+
 
 def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Index the last axis, without the cost of checking indices that are known to be in range."""
     return values.take(at, axis=-1, mode="wrap")
 
 
-def _cells(hashes: np.ndarray, which: np.ndarray, paths: np.ndarray, size: int) -> np.ndarray:
-    """Where a table counts each bit. The first bits after one context lie close together."""
+def _first_cells(hashes: np.ndarray, which: np.ndarray, bases: np.ndarray, size: int) -> np.ndarray:
+    """Where the nodes of each block begin in a table. They lie side by side and may wrap around."""
     cells = _take(hashes.view(np.int64), which)
-    cells += paths
+    cells += bases
     cells &= size - 1
     return cells
 
 
-def _level(values: np.ndarray, thresholds: Iterable[int]) -> np.ndarray:
-    """How many of a few thresholds each value reaches."""
-    return sum((values >= threshold).view(np.uint8) for threshold in thresholds)
+def _count_blocks(counts: np.ndarray, held: list[list[np.ndarray]]) -> None:
+    """Count blocks that are given as their first cell, a leading one and their bits.
 
+    Once sorted, equal blocks are added together, and a table is passed through in order.
+    """
+    for table, parts in zip(counts, held):
+        keys = np.concatenate(parts)
+        keys.sort()
+        for some in np.array_split(keys, len(parts)):
+            starts = batches.run_starts(some)
+            distinct, gains = _take(some, starts), np.diff(starts, append=len(some))
+            gains, paths = gains.astype(table.dtype.type), distinct & 2 ** (_BITS_PER_BLOCK + 1) - 1
+            firsts = (distinct - paths) >> _BITS_PER_BLOCK
+            for _ in range(_BITS_PER_BLOCK):
+                cells = np.intp((firsts + paths) & len(table) - 1)
+                np.add.at(table, cells, gains * (paths > 1))
+                paths >>= 1
 
-def _shift(zeros: np.ndarray, ones: np.ndarray, scales: tuple, smoothing, into: np.ndarray) -> None:
-    """How far counts move the logit of a prior that is worth ``smoothing`` observations."""
-    below, above = zeros.astype(np.float32), ones.astype(np.float32)
-    for counts, scale in zip((below, above), scales):
-        counts *= scale
-        counts += smoothing
-    above /= below
-    np.log(above, out=into)
 
+def _level(values: np.ndarray, thresholds: Iterable[int]) -> np.ndarray:
+    """How many of a few thresholds each value reaches."""
+    return sum((values >= threshold).view(np.uint8) for threshold in thresholds)
 
-def _own_keys(nodes: np.ndarray, passage: _Passage, which: np.ndarray, is_long: bool) -> np.ndarray:
-    """Hash ``nodes`` in place with their stem and sequence.
 
-    A long sequence leads the key instead, so its carried counts do not depend on its neighbours.
-    """
-    stems = scramble(scramble(passage.owners * (not is_long)) + passage.contexts.stems)
-    nodes += _take(stems.view(np.int64), which)
-    nodes *= _SPREAD
-    if is_long:
-        unsigned = nodes.view(np.uint64)
-        unsigned >>= _LANE_BITS
-        nodes |= _take(passage.owners << 64 - _LANE_BITS, which)
-    return nodes
+def _earlier_bits(keys: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    """Per bit: the zeros and the ones at its node in earlier blocks with the same key."""
+    counts = np.empty((2, _BITS_PER_BLOCK, len(keys)), np.uint16)
+    for row, half, stems in (0, digits >> 2, keys), (2, digits & 3, keys + (digits >> 2)):
+        tallies = _tallies(stems, half)
+        of_value = [(tallies >> _TALLY_BITS * value).astype(np.uint16) for value in range(4)]
+        leading = np.uint16(half >> 1)
+        for bit in (0, 1):
+            np.add(of_value[2 * bit], of_value[2 * bit + 1], out=counts[bit, row])
+            counts[bit, row + 1] = of_value[bit] + leading * (of_value[2 + bit] - of_value[bit])
+    counts &= 2**_TALLY_BITS - 1
+    return counts
 
 
-def _earlier_bits(keys: np.ndarray, values: np.ndarray, carried: np.ndarray | None) -> np.ndarray:
-    """For each bit, how many zeros and how many ones came before it with the same hashed key.
+def _tallies(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How often each of the values 0 to 3 came before with the same key, packed in one integer.
 
-    Both counts share one integer. ``carried`` has those of earlier passages, and gains these.
-    The array of ``keys`` is used up.
+    Keys are compared by a hash, and their array is used up.
     """
-    low_bits, half = 2 ** (len(keys).bit_length() + 1) - 1, 2 if carried is None else 4
+    low_bits = 2 ** (len(keys).bit_length() + 2) - 1
+    keys *= _SPREAD
     keys &= ~low_bits
-    keys |= np.arange(0, 2 * len(keys), 2, np.int32) | values
+    keys |= np.arange(0, 4 * len(keys), 4, np.int32) | values
     keys.sort()
     places = keys.astype(np.int32) & low_bits
-    steps = (places & 1).astype(f"i{2 * half}", copy=False) * (256**half - 1) + 1
-    # The first bit of each key takes back what the key before it has added to the running sum.
-    firsts = np.flatnonzero((keys[1:] ^ keys[:-1]).view(np.uint64) > low_bits) + 1
-    before = np.cumsum(steps, dtype=steps.dtype) - steps
-    resets = np.zeros_like(steps)
-    resets[firsts] = np.diff(_take(before, firsts), prepend=before[:1])
-    before -= np.cumsum(resets, dtype=steps.dtype)
-    if carried is not None:
-        cells = keys.view(np.uint64) >> 64 - _LANE_BITS - _CARRIED_BITS
-        before += _take(carried, cells.view(np.int64))
-        np.add.at(carried, cells.view(np.int64), steps)
-    steps[(places >> 1).astype(np.intp)] = before
-    return steps.view(f"<i{half}").reshape(-1, 2).T
-
-
-def _mix(bits: _Bits, weights: np.ndarray, corrections: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per bit: its map cell, its error, and one over the probability that it was given."""
-    mixed = np.einsum("ij,ij->j", _take(weights, bits.gates), bits.inputs)
+    keys &= ~low_bits
+    firsts = np.flatnonzero(keys[1:] != keys[:-1])
+    steps = np.int64((places.astype(np.uint8) & 3) * _TALLY_BITS)
+    np.left_shift(1, steps, out=steps)
+    # A running sum, less what it had reached before the first item of each key.
+    sums, before = steps[:-1].cumsum(), np.zeros(len(keys) - 1, np.int64)
+    before[firsts] = _take(sums, firsts)
+    sums -= np.maximum.accumulate(before, out=before)
+    places >>= 2
+    keys[places[0]], keys[np.intp(places[1:])] = 0, sums
+    return keys
+
+
+def _mix(
+    bits: _Bits, weights: np.ndarray, corrections: np.ndarray, first_cells: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """Per bit: its map cell, its error, and one over the probability that it was given.
+
+    A single column of ``weights`` serves all gates.
+    """
+    if weights.shape[1] == 1:
+        mixed = (weights.ravel() @ bits.inputs.reshape(len(weights), -1)).reshape(bits.signs.shape)
+    else:
+        mixed = np.einsum("ijk,ijk->jk", _take(weights, bits.gates), bits.inputs)
     mixed += bits.priors
-    cells = (2 * mixed + _N_MAP_CELLS // 2).clip(0, _N_MAP_CELLS - 1).astype(np.int32)
-    cells = np.add(cells, bits.first_cells, dtype=np.intp)
+    cells = 2 * mixed
+    cells += _N_MAP_CELLS // 2
+    cells = np.intp(np.int32(cells.clip(0, _N_MAP_CELLS - 1, out=cells)))
+    if first_cells is not None:
+        cells += first_cells
     mixed += _take(corrections, cells)
     mixed *= bits.signs
-    against = np.exp(-mixed.clip(-_MAX_LOGIT, _MAX_LOGIT))
+    mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
+    against = np.exp(np.negative(mixed, out=mixed), out=mixed)
     surprises = 1 + against
     against *= bits.signs
     against /= surprises
@@ -412,6 +605,34 @@ def _variances(errors: np.ndarray) -> np.ndarray:
     return np.abs(errors) - np.square(errors)
 
 
+def _add_products(
+    bits: _Bits, cells: np.ndarray, errors: np.ndarray, by_gate: np.ndarray, by_cell: np.ndarray
+) -> None:
+    """Add up the *terms* of the bits: each input times the variance, the error and the variance.
+
+    ``by_cell`` gains them by gate and map cell, and ``by_gate`` all but the last times each input.
+    """
+    place_bits, fills = cells.size.bit_length(), bits.signs == 0
+    gates = bits.gates + fills.view(np.uint8) * _N_GATES
+    keys = np.uint32(np.uint16(gates) * _N_MAP_CELLS + np.uint16(cells)).ravel()
+    keys <<= place_bits
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    keys = keys[: len(keys) - np.count_nonzero(fills)]
+    order = np.intp(keys & 2**place_bits - 1)
+    keys >>= place_bits
+    inputs = _take(bits.inputs.reshape(-1, cells.size), order)
+    terms = np.empty((len(inputs) + 2, len(keys)), np.float32)
+    terms[-2] = _take(errors.ravel(), order)
+    terms[-1] = _variances(terms[-2])
+    np.multiply(inputs, terms[-1], out=terms[:-2])
+    starts = batches.run_starts(keys)
+    by_cell[keys[starts]] += np.add.reduceat(terms, starts, axis=1).T
+    starts = starts[batches.run_starts(keys[starts] // _N_MAP_CELLS)]
+    runs = starmap(slice, pairwise([*starts.tolist(), len(keys)]))
+    by_gate[keys[starts] // _N_MAP_CELLS] += [terms[:-1, run] @ inputs.T[run] for run in runs]
+
+
 def _learn(
     inputs: np.ndarray,
     gates: np.ndarray,
@@ -420,19 +641,18 @@ def _learn(
     weights: np.ndarray,
     corrections: np.ndarray,
 ) -> None:
-    """A damped Newton step on the weights and the map, in place."""
-
-    def damped(keys: np.ndarray, curvatures: np.ndarray, size: int, damping: float) -> np.ndarray:
-        totals = np.full(size, damping, np.float32)
-        np.add.at(totals, keys, curvatures)
-        return errors / _take(totals, keys)
-
-    variances = _variances(errors)
-    energies = variances * np.einsum("ij,ij->j", inputs, inputs)
-    steps = inputs * damped(gates, energies, weights.shape[1], _WEIGHT_DAMPING)
-    for row, changes in zip(weights, steps):
-        np.add.at(row, gates, changes)
-    np.add.at(corrections, cells, damped(cells, variances, len(corrections), _MAP_DAMPING))
+    """A damped Newton step on the weights and the map, in place. ``inputs`` is used up."""
+    gates, cells, errors = gates.ravel(), cells.ravel(), errors.ravel()
+    inputs, variances = inputs.reshape(len(inputs), -1), _variances(errors)
+    energies = np.einsum("ij,ij->j", inputs, inputs)
+    energies *= variances
+    inputs *= errors
+    for into, keys, rows, damping in (
+        (weights, gates, [*inputs, energies], _WEIGHT_DAMPING),
+        (corrections[None], cells, [errors, variances], _MAP_DAMPING),
+    ):
+        totals = np.array([np.bincount(keys, values, into.shape[1]) for values in rows])
+        into += totals[:-1] / (totals[-1] + damping)
 
 
 def _huffman_paths(masses: list[float]) -> list[list[tuple[int, float]]]:

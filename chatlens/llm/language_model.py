@@ -215,7 +215,7 @@ def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A table in parts, compressed with like bytes side by side, as most counts are small."""
     for first in range(0, len(counts), _STRIPE):
         if (stripe := counts[first : first + _STRIPE]).any():
-            by_byte = np.resize(stripe, (_STRIPE, 1)).view(np.uint8).T.tobytes()
+            by_byte = np.resize(stripe, (_STRIPE, 1)).view(np.uint8).T.copy()
             packed = pa.compress(by_byte, "zstd", asbytes=True)
             yield pa.record_batch({"first": [first], "counts": [packed]})
 
@@ -254,11 +254,11 @@ def _spelling_sequences(words: pa.Array) -> Sequences:
 
 def _spelling_contexts(back: Callable[[int], np.ndarray]) -> Contexts:
     """Up to one, two, three and four bytes of the word so far; the first also with its length."""
-    stems, inside, length = [0], True, 0
+    stems, inside, length = [0], True, np.uint8(0)
     for distance in range(1, _STEM_LETTERS + 1):
-        byte = back(distance)
+        byte = np.int16(back(distance))
         inside = inside & (byte >= 0) & (byte != _END_OF_WORD)
-        stems.append(stems[-1] << 8 | np.where(inside, byte, _END_OF_WORD))
-        length = length + inside
+        stems.append(stems[-1] << 8 | np.int64(_END_OF_WORD + inside * (byte - _END_OF_WORD)))
+        length = length + inside.view(np.uint8)
     hashes = [scramble(stem) for stem in (stems[1] << 8 | length, *stems[2:5])]
-    return Contexts(hashes, stems[-1].view(np.uint64), np.uint8(_BITS_PER_LETTER * length))
+    return Contexts(hashes, stems[-1].view(np.uint64), _BITS_PER_LETTER * length)

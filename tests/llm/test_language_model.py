@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chatlens.llm import language_model, queries, word_table
+from chatlens.llm import context_mixing, language_model, queries, word_table
 from chatlens.llm.context_mixing import (
     Code,
     ContextMixer,
@@ -215,6 +215,47 @@ def test_a_sequence_costs_the_same_beside_any_others():
     assert mixer.bits(predictors, sequences(rows)) == pytest.approx(alone, rel=1e-6)
 
 
+def test_equal_contexts_are_added_to_a_table_together():
+    n_updates = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, function, method, table, cells, gains):
+            n_updates.append(cells.size)
+            getattr(function, method)(np.asarray(table), cells, gains)
+
+    code, counts = Code.of(np.ones(1), 16), np.zeros((1, 4_096), np.uint32)
+    rows = np.random.default_rng(0).integers(0, 16, (50, 1_000))
+    code.count_into(counts.view(Watched), sequences(rows))
+    assert counts.sum() == 4 * rows.size
+    assert 0 < sum(n_updates) < 2_000
+
+
+@pytest.mark.parametrize("n_cells", [64, 2**16])
+def test_counting_blocks_equals_counting_bit_by_bit(monkeypatch, n_cells):
+    monkeypatch.setattr(context_mixing, "_BLOCKS_PER_SORT", 20_000)
+    code = Code.of(np.array([9_000, 700, 30, 1]), np.array([3, 50, 999, 90_000]))
+    draw = np.random.default_rng(0)
+    rows = [np.int64(91_052 ** draw.random(n)) - 1 for n in (1, 0, 300, 9_000, 4_096)]
+    counts, expected = np.zeros((1, n_cells), np.uint32), np.zeros(n_cells, int)
+    code.count_into(counts, sequences(rows))
+    for row in rows:
+        which, _, paths = code.walk(row)
+        hashes = scramble(np.append(-1, row[:-1])).view(np.int64)
+        np.add.at(expected, (2 * hashes[which] + paths) % n_cells, 1)
+    assert counts[0].tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("length", [1, 4_096, 16_384, 80_000])
+def test_own_counts_of_one_repeated_symbol_do_not_overflow(length):
+    predictors = Predictors.of(Code.of(np.ones(1), 16), np.zeros((1, 64), np.uint8))
+    for symbol in (0, 6, 9, 15):
+        passages = predictors.look_up(sequences([np.full(length, symbol)]), np.arange(1))
+        own = np.concatenate([evidence.own for _, evidence in passages], axis=-1)
+        for depth, bit in enumerate(map(int, f"{symbol:04b}")):
+            assert own[bit, depth].tolist() == list(range(length))
+            assert not own[1 - bit, depth].any()
+
+
 def test_score_equals_coding_bit_by_bit(spark):
     model = LanguageModel.fit(documents(spark, [prose(i, 200) for i in range(60)]), n_buckets=64)
     entries = model.vocabulary.words.join(model.vocabulary.entries, "hash").select("word", "symbol")
